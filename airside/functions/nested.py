@@ -4,13 +4,15 @@ The raw layer spells lists as ``['SCH', 'EXP']`` and objects as JSON in either k
 Nearly all values are short plain codes, which are read without starting a JSON parser.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airside.schemas import DESTINATIONS, FLIGHTS
 
 _PLAIN_LIST = r"^\['\w*+'(?:, '\w*+')*+\]\z"
-_PLAIN_AIRCRAFT = r'^\{"iataMain": ?"\w*+", ?"iataSub": ?"\w*+"\}\z'
+_PLAIN_AIRCRAFT = r"^\{'iataMain': '\w{3}', 'iataSub': '\w{3}'\}\z"
 _ESCAPED_APOSTROPHE = r"\u0027"
 
 
@@ -47,14 +49,9 @@ def parse_aircraft_type(text: Column) -> Column:
 
     Every apostrophe is taken for a quote, so one inside a code makes the text unreadable.
     """
-    json = F.replace(text, F.lit("'"), F.lit('"'))
-
-    def nth_string(n: int) -> Column:
-        return F.substring_index(F.substring_index(json, '"', 2 * n), '"', -1)
-
-    plain = F.struct(nth_string(2).alias("iataMain"), nth_string(4).alias("iataSub"))
-    return F.when(json.rlike(_PLAIN_AIRCRAFT), plain).otherwise(
-        strict_json(json, FLIGHTS.fields["aircraftType"])
+    plain = F.struct(text.substr(15, 3).alias("iataMain"), text.substr(33, 3).alias("iataSub"))
+    return F.when(text.rlike(_PLAIN_AIRCRAFT), plain).otherwise(
+        strict_json(F.replace(text, F.lit("'"), F.lit('"')), FLIGHTS.fields["aircraftType"])
     )
 
 
@@ -73,12 +70,32 @@ def bare_list(text: Column) -> Column:
 
 def list_text(items: Column) -> Column:
     """Spell an ``array<string>`` for the raw layer, so that ``parse_list`` restores it."""
-    # The stand-in for a null item is no word character, which sends such lists to JSON too.
-    is_plain = F.array_join(items, "", "?").rlike(r"^\w+\z")
-    quoted = F.concat(F.lit("['"), F.array_join(items, "', '"), F.lit("']"))
-    return F.when(is_plain, quoted).otherwise(F.to_json(items))
+
+    def spelt(item: Column) -> Column:
+        return F.when(item.rlike(r"['\\\x00-\x1f]"), _json_string(item)).otherwise(_quoted(item))
+
+    return F.concat(F.lit("["), F.array_join(F.transform(items, spelt), ", ", "null"), F.lit("]"))
+
+
+def object_text(value: Column, fields: Iterable[str]) -> Column:
+    """Spell a struct of texts for the raw layer, leaving out those that are null.
+
+    Apostrophes are escaped, so that no reader takes one for a quote.
+    """
+
+    def spelt(name: str) -> Column:
+        text = value[name]
+        escaped = F.replace(_json_string(text), F.lit("'"), F.lit(_ESCAPED_APOSTROPHE))
+        quoted = F.when(text.rlike(r"""['"\\\x00-\x1f]"""), escaped).otherwise(_quoted(text))
+        return F.concat(F.lit(f"'{name}': "), quoted)
+
+    members = F.concat_ws(", ", *map(spelt, fields))
+    return F.when(value.isNotNull(), F.concat(F.lit("{"), members, F.lit("}")))
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit("'"), text, F.lit("'"))
 
 
-def object_text(value: Column) -> Column:
-    """Spell a struct for the raw layer, with apostrophes escaped so none is taken for a quote."""
-    return F.replace(F.to_json(value), F.lit("'"), F.lit(_ESCAPED_APOSTROPHE))
+def _json_string(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

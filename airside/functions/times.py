@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 24 * 60
 
-# These patterns fix the form only. Casting rejects values that no calendar or clock shows.
+# These patterns fix the form. Casting rejects the dates and hours that no calendar or clock shows.
 _DATE = r"\d{4}-\d\d-\d\d"
-_LOCAL_TIME = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d++)?+"
-_OFFSET = r"(?:[+-]\d\d:\d\d|Z)"
+_LOCAL_TIME = rf"^{_DATE}T\d\d:\d\d:[0-5]\d(?:\.\d++)?+"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 
 
 def _epoch() -> Column:
@@ -23,20 +23,28 @@ def _epoch() -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant that an ISO time names. Text without an offset is in UTC."""
-    zoned = F.when(text.rlike(rf"^{_LOCAL_TIME}{_OFFSET}\z"), text).when(
-        text.rlike(rf"^{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
+    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}(?:{_OFFSET}|Z)\z"), text).when(
+        text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
     )
     return zoned.try_cast("timestamp")
 
 
-def utc_minute(instant: Column) -> Column:
-    """The UTC minute in which an instant falls."""
-    return _epoch() + slot_of(instant, 60).cast("interval minute")
+def iso_minute(text: Column) -> Column:
+    """The UTC minute in which an ISO time falls.
+
+    Subtracting the offset takes half as long as having Spark look it up as a time zone.
+    """
+    hours = F.substring(text, -6, 3).cast("int")
+    signed_minutes = F.overlay(F.substring(text, -6, 6), F.lit(""), 2, 3).cast("int")
+    offset = F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), hours * 60 + signed_minutes).when(
+        text.rlike(rf"{_LOCAL_TIME}Z?\z"), 0
+    )
+    return as_minute(F.substring(text, 1, 16)) - offset.cast("interval minute")
 
 
 def utc_date(instant: Column) -> Column:
     """The UTC day on which an instant falls."""
-    return utc_minute(instant).cast("date")
+    return F.date_from_unix_date(slot_of(instant, 60 * MINUTES_PER_DAY).cast("int"))
 
 
 def minute_text(minute: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.punctuality import is_behind_schedule, is_measured
+from airside.operators.filters import where_computed
 from airside.operators.lookup import Lookup
 
 # The classifier's inputs: four measures of load, and four categories that enter by rank.
@@ -31,7 +32,7 @@ def with_label(flights: DataFrame) -> DataFrame:
 
 def labelled_examples(flights: DataFrame) -> DataFrame:
     """The flights that a model may learn from, labelled."""
-    return with_label(flights.where(is_measured()))
+    return with_label(where_computed(flights, is_measured()))
 
 
 def with_random_split(
@@ -39,32 +40,37 @@ def with_random_split(
 ) -> DataFrame:
     """Add ``split_name``, drawn for each row by itself; rows that teach nothing are excluded.
 
-    The draw follows the position of a row, so ``flights`` must come straight from storage. Every
-    pass over it, and every retried task, then draws the same.
+    ``flights`` must be read from Parquet files, because the draw hashes where a row is stored.
+    Unlike ``rand`` it then stays the same however the scan is split up, so training and scoring
+    agree on it even if executors come and go between them.
     """
-    drawn = F.when(F.rand(seed) < test_share, TEST).otherwise(TRAIN)
+    lot = F.xxhash64(F.lit(seed), "id", "_metadata.file_size", "_metadata.row_index")
+    drawn = _side_of(lot, test_share)
     return flights.withColumn("split_name", F.when(is_measured(), drawn).otherwise(EXCLUDED))
 
 
-def flight_bucket(buckets: int, seed: int = SEED) -> Column:
-    """An evenly spread number below ``buckets`` that depends on id and seed alone."""
-    return F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(buckets))
+def flight_lot(seed: int = SEED) -> Column:
+    """An evenly spread number that depends on a flight's id and the seed alone."""
+    return F.xxhash64(F.lit(seed), "id")
 
 
 def split_by_flight(
     flights: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Assign whole flights to train or test, so that no flight's sightings are on both sides."""
-    buckets = 1_000_000
-    is_held_out = flight_bucket(buckets, seed) < test_share * buckets
     return (
         flights.groupBy("id")
         .agg(F.count_if(is_measured()).alias("row_count"))
         .where(F.col("row_count") > 0)
-        .withColumn("split_name", F.when(is_held_out, TEST).otherwise(TRAIN))
+        .withColumn("split_name", _side_of(flight_lot(seed), test_share))
     )
 
 
+def _side_of(lot: Column, test_share: float) -> Column:
+    steps = 1_000_000
+    return F.when(F.pmod(lot, F.lit(steps)) < test_share * steps, TEST).otherwise(TRAIN)
+
+
 def weighted_cases(examples: DataFrame, *apart_by: str) -> DataFrame:
     """Fold examples with equal inputs and label into one row, weighted by their number.
 

@@ -18,7 +18,7 @@ from airside.ml.features import (
     RANKS,
     WEIGHT,
     CategoryRanks,
-    flight_bucket,
+    flight_lot,
     labelled_examples,
     weighted_cases,
 )
@@ -39,7 +39,7 @@ def cross_validate(
     All sightings of a flight share a fold, so no model is tested on a flight it has seen. Among
     equally good settings the simpler wins: the larger penalty, then ranks.
     """
-    examples = labelled_examples(curated).withColumn("fold", flight_bucket(folds))
+    examples = labelled_examples(curated).withColumn("fold", F.pmod(flight_lot(), F.lit(folds)))
     cases = materialise(weighted_cases(examples, "fold"))
     fold_sizes = cases.agg(*(F.count_if(F.col("fold") == fold) for fold in range(folds))).first()
     testable = [fold for fold, size in enumerate(fold_sizes) if 0 < size < sum(fold_sizes)]

@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from airside.functions import decoding
 from airside.functions.nested import parse_aircraft_type, parse_list, parse_public_name
-from airside.functions.times import clock_minute, iso_instant, minute_text, utc_minute
+from airside.functions.times import clock_minute, iso_instant, iso_minute, minute_text
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import ENRICHED_COLUMNS, FLIGHTS, TIME_COLUMNS
 
@@ -49,9 +49,8 @@ def _decoded_columns(rules: Rules) -> dict[str, Column]:
     """The decoding expressions. They take hundreds of calls to build, so they are kept."""
     states, destinations = raw_entry("flightStates"), raw_entry("destinations")
     aircraft = parse_aircraft_type(F.col("aircraftType"))
-    instants = {name: iso_instant(F.col(name)) for name in TIME_COLUMNS}
     return {
-        **{name: utc_minute(instant) for name, instant in instants.items()},
+        **{name: iso_minute(F.col(name)) for name in TIME_COLUMNS},
         "scheduleTime": clock_minute(F.col("scheduleTime")),
         "destination_route": decoding.directional_route(
             F.col("flightDirection"), states, destinations, rules
@@ -63,7 +62,7 @@ def _decoded_columns(rules: Rules) -> dict[str, Column]:
         "iataSub": aircraft["iataSub"],
         "IsIn_EU": decoding.border_label(raw_entry("eu"), rules),
         "Visa_Required": decoding.visa_required(raw_entry("visa")),
-        "updated_at": instants["lastUpdatedAt"],
+        "updated_at": iso_instant(F.col("lastUpdatedAt")),
         "stops": decoding.route_stops(destinations),
     }
 

@@ -45,11 +45,18 @@ class Lookup:
 
         A null key matches nothing, unless ``null_safe`` makes it a value like any other.
         """
-        limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        if self.size_in_bytes <= limit:
+        if self.fits_broadcast():
             return _left_join(facts, F.broadcast(self.rows), on, null_safe)
         return _salted_left_join(facts, self.rows, on, null_safe)
 
+    def join_side(self) -> DataFrame:
+        """The rows for a join whose other side has unique keys, broadcast if they fit."""
+        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
+
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+        return self.size_in_bytes <= int(limit)
+
 
 def _row_bytes(rows: DataFrame) -> Column:
     """About what a row takes in memory: a word per column and for bookkeeping, plus its text."""

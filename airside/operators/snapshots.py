@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.punctuality import CANCELLED, has_own_aircraft, has_status
 from airside.operators.curation import with_punctuality
 from airside.operators.enrichment import decode_flights
+from airside.operators.filters import where_computed
 from airside.operators.ordered import spells
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import ENRICHED_COLUMNS
@@ -51,13 +52,20 @@ def movements(current: DataFrame) -> DataFrame:
     return current.where(is_timed & ~has_status(CANCELLED) & has_own_aircraft())
 
 
+def published(decoded: DataFrame) -> DataFrame:
+    """The sightings that have a place on a flight's timeline: an id and a readable instant."""
+    return where_computed(decoded.where(F.col("id").isNotNull()), F.col("updated_at").isNotNull())
+
+
 def state_spells(decoded: DataFrame) -> DataFrame:
     """Each flight's spells of unchanged ``flight_state``, with the state that came next.
 
     Of several states published at one instant the greatest counts, so ``length`` is the number
     of distinct instants in a spell.
     """
-    updates = decoded.groupBy("id", "updated_at").agg(
-        F.max("PublicFlightStates_abbrev").alias("flight_state")
+    updates = (
+        published(decoded)
+        .groupBy("id", "updated_at")
+        .agg(F.max("PublicFlightStates_abbrev").alias("flight_state"))
     )
-    return spells(updates.dropna(subset=["id", "updated_at"]), ["id"], "updated_at", "flight_state")
+    return spells(updates, ["id"], "updated_at", "flight_state")

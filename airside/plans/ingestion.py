@@ -1,39 +1,47 @@
 """Landed responses into the raw layer, each exactly once.
 
-Next to every raw table lies a ledger with the verdict on each response that has been seen. A run
-first enters the new responses in the ledger as load *n* and then appends their records as load
-*n* of the table. Both steps are atomic, so a run that finds a ledger load without its records
-knows what to finish.
+Every load of a raw table carries a ledger with the verdict on each response it was made from.
+Records and ledger are committed in one step, so a response is either in both or in neither, and
+a run that was stopped can simply be started again.
 """
 
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.operators.lookup import Lookup
 from airside.schemas import ENDPOINTS, Endpoint
-from airside.session import in_parallel, small_table
+from airside.session import in_parallel, small_table, spread
+from airside.sources.folders import Folder
 from airside.sources.lake import Namespace, Table
 from airside.sources.responses import ACCEPTED, HAS_DATA, landed_records, verdict
-from airside.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
 # Load 0 of a raw table is kept for history imported from elsewhere.
 HISTORY_LOAD = 0
 
-LEDGER_SCHEMA = "response_id bigint, verdict string"
+# The underscore hides a load's ledger from those who read the table.
+_LEDGER = "_ledger"
+_LEDGER_SCHEMA = "response_id bigint, verdict string"
+
 _REPORT_SCHEMA = (
     "endpoint string, responses bigint, accepted bigint, "
     "rows_before bigint, rows_appended bigint, rows_after bigint"
 )
 
 
-def ledger_of(raw: Namespace, endpoint: Endpoint) -> Table:
-    return raw[f"{endpoint.table}_ledger"]
+@dataclass(frozen=True)
+class Ingested:
+    """What one run took in for an endpoint: its new responses by verdict, and their records."""
+
+    verdicts: Counter[str] = field(default_factory=Counter)
+    records: int = 0
 
 
 def import_history(
@@ -50,33 +58,23 @@ def import_history(
 
 def ingest_endpoint(
     responses: DataFrame, raw: Namespace, endpoint: Endpoint, keep: Sequence[str] = ()
-) -> Counter[str]:
-    """Append the records of an endpoint's new responses, and count those responses by verdict.
+) -> Ingested:
+    """Append the records of those of an endpoint's responses that no earlier run has seen.
 
     Responses without records are skipped and logged. The table exists afterwards in any case.
     ``keep`` names columns that trace a record to its response, should the table have them.
     """
     raw.create()
-    table, ledger = raw[endpoint.table], ledger_of(raw, endpoint)
-    landed = responses.where(F.col("endpoint") == endpoint.name)
-
-    for load, entries in _unfinished_loads(ledger, table).items():
-        if not entries.join(landed, "response_id", "left_anti").isEmpty():
-            raise RuntimeError(f"responses of the unfinished {endpoint.name} load {load} are gone")
-    _enter_new_responses(landed, ledger, endpoint)
-
-    verdicts = Counter()
-    for load, entries in _unfinished_loads(ledger, table).items():
-        with_data = _among(landed, entries.where(F.col("verdict") == HAS_DATA))
-        table.append(landed_records(with_data, endpoint, keep), load)
-        verdicts.update(dict(entries.groupBy("verdict").count().collect()))
+    table = raw[endpoint.table]
+    new = _unseen(responses.where(F.col("endpoint") == endpoint.name), table)
+    ingested = Ingested() if new is None else _append_load(new, table, endpoint, keep)
 
-    skipped = {reason: count for reason, count in verdicts.items() if reason != HAS_DATA}
+    skipped = {reason: count for reason, count in ingested.verdicts.items() if reason != HAS_DATA}
     if skipped:
         log.warning("%s: skipped responses: %s", endpoint.name, skipped)
-    if not verdicts[HAS_DATA]:
+    if not ingested.records:
         log.warning("%s: no new data found", endpoint.name)
-    return verdicts
+    return ingested
 
 
 def ingest_responses(
@@ -85,45 +83,56 @@ def ingest_responses(
     """Ingest all endpoints side by side, and report what each raw table gained in this run."""
 
     def ingest(endpoint: Endpoint) -> tuple:
-        table = raw[endpoint.table]
-        before = table.read(endpoint.raw_schema).count() if table.folder.exists() else 0
-        verdicts = ingest_endpoint(responses, raw, endpoint)
-        after = table.read(endpoint.raw_schema).count()
-        accepted = sum(verdicts[name] for name in ACCEPTED)
-        return endpoint.name, verdicts.total(), accepted, before, after - before, after
+        new = ingest_endpoint(responses, raw, endpoint)
+        accepted = sum(new.verdicts[name] for name in ACCEPTED)
+        rows = raw[endpoint.table].read(endpoint.raw_schema).count()
+        return endpoint.name, new.verdicts.total(), accepted, rows - new.records, new.records, rows
 
     spark = responses.sparkSession
     report = in_parallel(spark, *(partial(ingest, endpoint) for endpoint in endpoints))
     return small_table(spark, report, _REPORT_SCHEMA)
 
 
-def _unfinished_loads(ledger: Table, table: Table) -> dict[int, DataFrame]:
-    """The ledger's entries for each load whose records are not in the table yet."""
-    loads = sorted(set(ledger.loads()) - set(table.loads()))
-    return {load: ledger.read(LEDGER_SCHEMA, [ledger.load_folder(load)]) for load in loads}
+def _ledger_files(loads: Folder) -> Folder:
+    return loads / _LEDGER / "*.parquet"
 
 
-def _enter_new_responses(landed: DataFrame, ledger: Table, endpoint: Endpoint) -> None:
-    """Judge the responses that the ledger lacks and enter them as its next load.
+def _unseen(landed: DataFrame, table: Table) -> DataFrame | None:
+    """The responses that are in none of the table's ledgers, or None if there are no such.
 
     They are found by id alone, so the bodies of earlier responses are not read again.
     """
-    loads = ledger.loads()
-    if loads:
-        seen = _within_ids_of(ledger.read(LEDGER_SCHEMA), landed)
-        new = materialise(landed.select("response_id").join(seen, "response_id", "left_anti"))
-        if new.isEmpty():
-            return
-        landed = _among(landed, new)
-    entries = landed.select("response_id", verdict([endpoint]).alias("verdict"))
-    ledger.append(entries, max(loads, default=HISTORY_LOAD) + 1)
-
-
-def _among(responses: DataFrame, wanted: DataFrame) -> DataFrame:
-    return _within_ids_of(responses, wanted).join(wanted, "response_id", "left_semi")
+    ledgers = _ledger_files(table.any_load_folder())
+    if not ledgers.has_match():
+        return landed
+    seen = _within_ids_of(table.read(_LEDGER_SCHEMA, [ledgers]), landed)
+    new = Lookup.of(landed.select("response_id").join(seen, "response_id", "left_anti"))
+    if not new.size_in_bytes:
+        return None
+    return _within_ids_of(landed, new.rows).join(new.join_side(), "response_id", "left_semi")
 
 
 def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Narrow rows to the others' range of ids, so that Parquet statistics skip older files."""
     low, high = others.agg(F.min("response_id"), F.max("response_id")).first()
     return rows.where(F.col("response_id").between(low, high))
+
+
+def _append_load(new: DataFrame, table: Table, endpoint: Endpoint, keep: Sequence[str]) -> Ingested:
+    load = max(table.loads(), default=HISTORY_LOAD) + 1
+    records = landed_records(spread(new), endpoint, keep)
+    entries = new.select("response_id", verdict([endpoint]).alias("verdict")).hint("rebalance")
+    with table.new_load(load) as folder:
+        in_parallel(
+            table.spark,
+            lambda: records.write.mode("append").parquet(folder.path),
+            lambda: entries.write.parquet((folder / _LEDGER).path),
+        )
+
+    stored = table.load_folder(load)
+    verdicts, record_count = in_parallel(
+        table.spark,
+        table.read(_LEDGER_SCHEMA, [_ledger_files(stored)]).groupBy("verdict").count().collect,
+        table.read(endpoint.raw_schema, [stored]).count,
+    )
+    return Ingested(Counter(dict(verdicts)), record_count)

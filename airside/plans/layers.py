@@ -14,7 +14,7 @@ from airside.plans.ingestion import ingest_responses
 from airside.reports.punctuality import status_summary
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import CURATED_COLUMNS, DESTINATIONS, ENDPOINTS, ENRICHED_COLUMNS, FLIGHTS, ddl
-from airside.session import in_parallel
+from airside.session import in_parallel, spread
 from airside.sources.lake import Lake, Namespace
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ GROUND_TRAFFIC = "ground_traffic"
 def build_enriched_flights(lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Overwrite the enriched flights from the raw ones and return the stored rows."""
     raw = lake.raw["flights"].read(FLIGHTS.raw_schema)
-    return lake.enriched["flights"].overwrite(enrich_flights(raw, rules))
+    return lake.enriched["flights"].overwrite(enrich_flights(spread(raw), rules))
 
 
 def build_enriched_destinations(lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFrame:

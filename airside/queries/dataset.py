@@ -17,6 +17,7 @@ from airside.schemas import (
     RESPONSES_SCHEMA,
     Endpoint,
 )
+from airside.session import spread
 from airside.sources.folders import Folder
 from airside.sources.lake import Lake, Namespace, Table
 from airside.sources.scratch import scratch_folder
@@ -53,7 +54,7 @@ class Dataset:
         return with_loads(self.sightings())
 
     def current(self) -> DataFrame:
-        return current_flights(self.raw(FLIGHTS))
+        return current_flights(spread(self.raw(FLIGHTS)))
 
     def airlines(self) -> DataFrame:
         return dimensions.airline_dimension(self.raw(AIRLINES))

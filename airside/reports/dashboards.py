@@ -1,11 +1,9 @@
 """The figures behind the four business dashboards, as one long table that a BI tool can filter."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.measures import share_within
+from airside.functions.measures import row_count, share_within
 from airside.functions.punctuality import (
     CANCELLED,
     EARLY,
@@ -19,22 +17,29 @@ from airside.functions.times import valid_date
 from airside.schemas import STATUS
 
 
-def _breakdowns() -> Mapping[tuple[str, str], Column]:
+def _dashboards() -> dict[str, dict[str, Column]]:
     """What each dashboard breaks its figures down by."""
-    date = valid_date(F.col("scheduleDate"))
     return {
-        ("punctuality", "total"): F.lit("all"),
-        ("punctuality", "status"): F.col(STATUS),
-        ("punctuality", "weekday"): F.weekday(date) + 1,
-        ("congestion", "date"): F.col("scheduleDate"),
-        ("congestion", "hour"): F.col("traffic_hour"),
-        ("congestion", "terminal"): F.col("terminal"),
-        ("carriers", "airline"): F.col("airline_name"),
-        ("carriers", "aircraft"): F.col("aircraft_description"),
-        ("carriers", "service_type"): F.col("serviceType"),
-        ("destinations", "country"): F.col("country"),
-        ("destinations", "airport"): F.col("destination_name"),
-        ("destinations", "border_class"): F.col("IsIn_EU"),
+        "punctuality": {
+            "total": F.lit("all"),
+            "status": F.col(STATUS),
+            "weekday": F.weekday(valid_date(F.col("scheduleDate"))) + 1,
+        },
+        "congestion": {
+            "date": F.col("scheduleDate"),
+            "hour": F.col("traffic_hour"),
+            "terminal": F.col("terminal"),
+        },
+        "carriers": {
+            "airline": F.col("airline_name"),
+            "aircraft": F.col("aircraft_description"),
+            "service_type": F.col("serviceType"),
+        },
+        "destinations": {
+            "country": F.col("country"),
+            "airport": F.col("destination_name"),
+            "border_class": F.col("IsIn_EU"),
+        },
     }
 
 
@@ -42,16 +47,11 @@ def measures_by_breakdown(star: DataFrame) -> DataFrame:
     """One row per ``dashboard``, ``breakdown`` and ``member``, all from one scan of the star.
 
     Every breakdown covers all rows, with a null member for those that lack the attribute, so
-    its ``traffic_share`` adds up to 1. The other shares are of the member's own rows.
+    its ``traffic_share`` adds up to 1. The other shares are of the member's own rows. Rows are
+    counted once per dashboard, and only those counts are spread over its breakdowns.
     """
-    members = (
-        F.struct(
-            F.lit(dashboard).alias("dashboard"),
-            F.lit(breakdown).alias("breakdown"),
-            member.cast("string").alias("member"),
-        )
-        for (dashboard, breakdown), member in _breakdowns().items()
-    )
+    dashboards = _dashboards()
+    breakdowns = {name: member for group in dashboards.values() for name, member in group.items()}
     counted = {"arrivals": is_arrival(), "departures": is_departure()}
     shared = {
         "delayed_share": is_behind_schedule(),
@@ -60,17 +60,41 @@ def measures_by_breakdown(star: DataFrame) -> DataFrame:
         "cancelled_share": has_status(CANCELLED),
         "visa_share": F.col("Visa_Required"),
     }
+    members = (
+        F.struct(
+            F.lit(dashboard).alias("dashboard"),
+            F.lit(name).alias("breakdown"),
+            F.col(name).cast("string").alias("member"),
+            (F.grouping(name) == 0).alias("is_grouped"),
+        )
+        for dashboard, group in dashboards.items()
+        for name in group
+    )
+    cells = (
+        star.withColumns(breakdowns | counted | shared)
+        .groupingSets([list(group) for group in dashboards.values()], *breakdowns)
+        .agg(
+            F.array(*members).alias("members"),
+            row_count("rows"),
+            *(F.count_if(name).alias(name) for name in counted | shared),
+            F.count("delay_minutes").alias("delays"),
+            F.sum("delay_minutes").alias("delay_sum"),
+            F.max("delay_minutes").alias("max_delay_min"),
+            F.sum("congestion_index").alias("congestion_sum"),
+        )
+    )
+    rows = F.sum("rows")
     return (
-        star.withColumns(counted | shared)
-        .select(F.inline(F.array(*members)), *counted, *shared, "delay_minutes", "congestion_index")
+        cells.select("*", F.inline("members"))
+        .where("is_grouped")
         .groupBy("dashboard", "breakdown", "member")
         .agg(
-            F.count("*").alias("flight_count"),
-            *(F.count_if(name).alias(name) for name in counted),
-            *((F.count_if(name) / F.count("*")).alias(name) for name in shared),
-            F.avg("delay_minutes").alias("avg_delay_min"),
-            F.max("delay_minutes").alias("max_delay_min"),
-            F.avg("congestion_index").alias("avg_congestion"),
+            rows.alias("flight_count"),
+            *(F.sum(name).alias(name) for name in counted),
+            *((F.sum(name) / rows).alias(name) for name in shared),
+            F.try_divide(F.sum("delay_sum"), F.sum("delays")).alias("avg_delay_min"),
+            F.max("max_delay_min").alias("max_delay_min"),
+            (F.sum("congestion_sum") / rows).alias("avg_congestion"),
         )
         .withColumn("traffic_share", share_within("flight_count", "dashboard", "breakdown"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.measures import row_count
 from airside.functions.times import iso_instant, slot_of, slot_start, utc_date
+from airside.operators.filters import where_computed
 from airside.schemas import ENDPOINTS, FLIGHTS
 from airside.sources.responses import ACCEPTED, HAS_DATA, landed_records, listed_texts, verdict
 
@@ -13,9 +14,8 @@ POLL_SECONDS = 12 * 60
 
 def empty_responses(responses: DataFrame) -> DataFrame:
     """The responses that brought no records, each with the ``reason``."""
-    # Exploding drops the sound responses; a filter would be given its own copy of the parsing.
-    reason = F.explode(F.array_remove(F.array(verdict()), HAS_DATA))
-    return responses.withColumn("reason", reason).drop("body")
+    with_reason = responses.withColumn("reason", verdict()).drop("body")
+    return where_computed(with_reason, F.col("reason") != HAS_DATA)
 
 
 def field_drift(responses: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from airside.functions.punctuality import (
 )
 from airside.functions.times import valid_date, week_start
 from airside.operators.curation import sightings_of
+from airside.operators.filters import where_computed
 from airside.operators.percentiles import cumulative_histogram, percentile
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import STATUS
@@ -115,7 +116,7 @@ def delays_by_congestion_band(curated: DataFrame, bands: int = 10) -> DataFrame:
     # multiplying the index by the number of bands could land just past an edge.
     band = 1 + sum((F.col("congestion_index") > k / bands).cast("int") for k in range(1, bands))
     return (
-        curated.where(is_measured())
+        where_computed(curated, is_measured())
         .groupBy("flightDirection", F.lit(band).alias("congestion_band"))
         .agg(
             row_count("flight_count"),

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPREAD_FACTOR = 4
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``.
@@ -42,6 +44,17 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle, ahead of costly parsing.
+
+    A large table has splits enough for all cores, and is returned without a shuffle.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if not 0 < splits <= cores // _SPREAD_FACTOR:
+        return rows
+    return rows.repartition(splits * _SPREAD_FACTOR)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A handful of result rows as a DataFrame of literals, which needs no Python workers."""
     structs = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)

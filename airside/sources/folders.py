@@ -29,10 +29,18 @@ class Folder:
         self.create()
         self._file_system().deleteOnExit(self._hadoop_path())
 
+    def matching_names(self) -> list[str]:
+        """The names of the files and folders that this location matches, taken as a pattern."""
+        found = self._file_system().globStatus(self._hadoop_path())
+        return [status.getPath().getName() for status in found or ()]
+
+    def has_match(self) -> bool:
+        """Whether anything matches this location, taken as a pattern."""
+        return bool(self._file_system().globStatus(self._hadoop_path()))
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""
-        found = self._file_system().globStatus((self / f"{column}=*")._hadoop_path())
-        return [status.getPath().getName().partition("=")[2] for status in found or ()]
+        return [name.partition("=")[2] for name in (self / f"{column}=*").matching_names()]
 
     def rename(self, target: "Folder") -> None:
         """Move the folder to a location that must still be free."""

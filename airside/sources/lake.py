@@ -4,7 +4,8 @@ A table has one writer at a time. Appends commit by renaming a folder, so the fi
 rename atomically, as it must for Structured Streaming's own checkpoints.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -64,9 +65,13 @@ class Table:
     def load_folder(self, load: int) -> Folder:
         return self.folder / f"{LOAD}={load}"
 
+    def any_load_folder(self) -> Folder:
+        """A pattern that matches the folders of all loads."""
+        return self.folder / f"{LOAD}=*"
+
     def partition_folders(self, column: str, values: Iterable[str]) -> list[Folder]:
         """A pattern for the folders of some partitions, across all loads."""
-        return [self.folder / f"{LOAD}=*" / f"{column}={{{','.join(values)}}}"]
+        return [self.any_load_folder() / f"{column}={{{','.join(values)}}}"]
 
     def loads(self) -> list[int]:
         """The numbers of the committed loads, in ascending order."""
@@ -80,10 +85,16 @@ class Table:
         """
         if self.load_folder(load).exists():
             return False
+        with self.new_load(load) as folder:
+            rows.write.partitionBy(*partition_by).parquet(folder.path)
+        return True
+
+    @contextmanager
+    def new_load(self, load: int) -> Iterator[Folder]:
+        """A hidden folder to write into, which becomes the load if the block ends without error."""
         staging = self.folder / f"_staging-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(staging.path)
+        yield staging
         staging.rename(self.load_folder(load))
-        return True
 
 
 @dataclass(frozen=True)

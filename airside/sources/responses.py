@@ -133,7 +133,7 @@ def landed_records(responses: DataFrame, endpoint: Endpoint, keep: Sequence[str]
 def _stored_form(nested: StructField, stored_type: str) -> Column:
     value = F.col(nested.name)
     if stored_type != TEXT_MAP:
-        return object_text(value)
+        return object_text(value, nested.dataType.names)
     entries = []
     for member in nested.dataType:
         item = value[member.name]

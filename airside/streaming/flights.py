@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from airside.functions.punctuality import CANCELLED, LATE, has_status
 from airside.operators.curation import sightings_of, with_punctuality
 from airside.operators.enrichment import decode_flights, with_minutes_as_text
-from airside.operators.snapshots import latest_versions
+from airside.operators.filters import where_computed
+from airside.operators.snapshots import latest_versions, published
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import STATUS
 from airside.sources.keyed import KeyedTable
@@ -59,8 +60,8 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep one alert per flight that was ever seen late, and one if it was seen cancelled."""
     alerts = (
-        sightings_of(raw_flights, rules)
-        .where(F.col("id").isNotNull() & has_status(LATE, CANCELLED))
+        where_computed(sightings_of(raw_flights, rules), has_status(LATE, CANCELLED))
+        .where(F.col("id").isNotNull())
         .groupBy("id", F.col(STATUS).alias("alert"))
         .agg(
             F.min("updated_at").alias("first_reported"),
@@ -83,8 +84,7 @@ def start_distinct_updates(
     table = lake.enriched[FLIGHT_UPDATES]
     is_new = F.min("batch_time") == F.max("batch_time")
     updates = (
-        decode_flights(raw_flights, rules)
-        .where(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
+        published(decode_flights(raw_flights, rules))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("id", "updated_at", F.col("PublicFlightStates_abbrev").alias("flight_state"))
         .agg(is_new.alias("is_new"))

@@ -9,6 +9,7 @@ from airside.functions.times import slot_of, slot_start
 from airside.operators.curation import hourly_counts, sightings_of, with_congestion_index
 from airside.operators.dimensions import airline_dimension
 from airside.operators.enrichment import decode_flights
+from airside.operators.filters import where_computed
 from airside.reports.feed import POLL_SECONDS
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import AIRLINES, STATUS
@@ -80,7 +81,8 @@ def start_update_rate(
     slots = decode_flights(raw_flights, rules).select(
         "id", slot_of(F.col("updated_at"), POLL_SECONDS).alias("slot")
     )
-    return start_in_batches(slots.where(F.col("slot").isNotNull()), activity.folder, write, interval)
+    timed = where_computed(slots, F.col("slot").isNotNull())
+    return start_in_batches(timed, activity.folder, write, interval)
 
 
 def _recounted_spans(activity: DataFrame, new: DataFrame) -> DataFrame:
