@@ -28,6 +28,7 @@ from airside.ml.features import (
     with_label,
     with_random_split,
 )
+from airside.operators.lookup import Lookup
 from airside.session import small_table
 from airside.sources.lake import Namespace
 from airside.sources.scratch import materialise
@@ -107,10 +108,10 @@ class DelayModel:
         versions = table.loads()
         if not versions:
             raise FileNotFoundError(f"no model has been saved in {table.folder.path}")
-        rows = table.read(_MODEL_SCHEMA, [table.load_folder(versions[-1])])
+        rows = table.read_loads(versions[-1:], _MODEL_SCHEMA)
         terms = rows.where(F.col("term").isin(*TERMS)).select("term", "coefficient")
         ranks = rows.where(F.col("term").isNull()).select("category", "value", "rank")
-        return cls(CategoryRanks.of(ranks), dict(terms.collect()))
+        return cls(CategoryRanks.of(Lookup.of_stored(ranks)), dict(terms.collect()))
 
 
 @dataclass(frozen=True)

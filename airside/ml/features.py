@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airside.functions.punctuality import is_behind_schedule, is_measured
 from airside.operators.filters import where_computed
 from airside.operators.lookup import Lookup
+from airside.schemas import STATUS
 
 # The classifier's inputs: four measures of load, and four categories that enter by rank.
 LOADS = ("traffic_hour", "no_flights_in_airport", "no_flights_in_terminal", "congestion_index")
@@ -17,6 +18,9 @@ INPUTS = (*LOADS, *CATEGORIES)
 RANKS = tuple(f"{category}_idx" for category in CATEGORIES)
 FEATURES = (*LOADS, *RANKS)
 
+# All that training reads of the curated flights.
+TRAINING_COLUMNS = ("id", *INPUTS, "delay_minutes", STATUS)
+
 LABEL = "is_delayed"
 WEIGHT = "weight"
 
@@ -44,7 +48,9 @@ def with_random_split(
     Unlike ``rand`` it then stays the same however the scan is split up, so training and scoring
     agree on it even if executors come and go between them.
     """
-    lot = F.xxhash64(F.lit(seed), "id", "_metadata.file_size", "_metadata.row_index")
+    # Past "part-00000" a file's name is random, which would make every rebuild draw anew.
+    file = F.substring_index("_metadata.file_name", "-", 2)
+    lot = F.xxhash64(F.lit(seed), "id", file, "_metadata.row_index")
     drawn = _side_of(lot, test_share)
     return flights.withColumn("split_name", F.when(is_measured(), drawn).otherwise(EXCLUDED))
 
@@ -114,18 +120,18 @@ class CategoryRanks:
     def learn(cls, cases: DataFrame) -> "CategoryRanks":
         by_frequency = Window.partitionBy("category").orderBy(F.desc(WEIGHT), "value")
         rank = (F.row_number().over(by_frequency) - 1).cast("double")
-        return cls.of(
+        ranks = (
             per_category(cases, CATEGORIES, WEIGHT)
             .where(F.col("value").isNotNull())
             .groupBy("category", "value")
             .agg(F.sum(WEIGHT).alias(WEIGHT))
             .select("category", "value", rank.alias("rank"))
         )
+        return cls.of(Lookup.of(ranks))
 
     @classmethod
-    def of(cls, ranks: DataFrame) -> "CategoryRanks":
+    def of(cls, table: Lookup) -> "CategoryRanks":
         """Take over rows of ``category``, ``value`` and ``rank``."""
-        table = Lookup.of(ranks)
         counts = (F.count_if(F.col("category") == name).alias(name) for name in CATEGORIES)
         return cls(table, table.rows.agg(*counts).first().asDict())
 

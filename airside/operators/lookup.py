@@ -33,8 +33,12 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute and measure a table of scalar columns."""
-        kept = materialise(rows)
-        return cls(kept, kept.agg(F.sum(_row_bytes(kept))).first()[0] or 0)
+        return cls.of_stored(materialise(rows))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> "Lookup":
+        """Measure rows that lie in storage already and will not change there."""
+        return cls(rows, rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0)
 
     def narrowed(self, select: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """A part of this table, for which the size of the whole is a safe bound."""

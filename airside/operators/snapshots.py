@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.decoding import state_labels
 from airside.functions.punctuality import CANCELLED, has_own_aircraft, has_status
+from airside.functions.times import utc_minute
 from airside.operators.curation import with_punctuality
 from airside.operators.enrichment import decode_flights
 from airside.operators.filters import where_computed
@@ -11,7 +13,9 @@ from airside.operators.ordered import spells
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import ENRICHED_COLUMNS
 
-_TIE_BREAK = sorted((name for name in ENRICHED_COLUMNS if name != "id"), key=str.lower)
+# These follow from columns that rank before them, so they break no tie and need not be shuffled.
+_IMPLIED = ("lastUpdatedAt", "PublicFlightStates_exp")
+_TIE_BREAK = sorted(ENRICHED_COLUMNS.keys() - {"id", *_IMPLIED}, key=str.lower)
 
 
 def version() -> Column:
@@ -23,7 +27,9 @@ def version() -> Column:
     return F.struct("updated_at", *_TIE_BREAK)
 
 
-def latest_versions(decoded: DataFrame, **measures: Column) -> DataFrame:
+def latest_versions(
+    decoded: DataFrame, rules: Rules = DEFAULT_RULES, **measures: Column
+) -> DataFrame:
     """The newest decoded sighting of each flight, plus any aggregates over all its sightings.
 
     Every task reduces its share of a flight to one row before the shuffle, so a flight may be
@@ -38,12 +44,18 @@ def latest_versions(decoded: DataFrame, **measures: Column) -> DataFrame:
             *(measure.alias(name) for name, measure in measures.items()),
         )
     )
-    return newest.select("id", "version.*", *measures)
+    states = F.col("PublicFlightStates_abbrev")
+    return newest.select("id", "version.*", *measures).withColumns(
+        {
+            "lastUpdatedAt": utc_minute(F.col("updated_at")),
+            "PublicFlightStates_exp": state_labels(states, rules.state_labels),
+        }
+    )
 
 
 def current_flights(raw_flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The latest known state of every flight that has an id, with its punctuality."""
-    return with_punctuality(latest_versions(decode_flights(raw_flights, rules)), rules)
+    return with_punctuality(latest_versions(decode_flights(raw_flights, rules), rules), rules)
 
 
 def movements(current: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Loads and congestion are counted within a schedule date, which makes the day the unit of
 rebuilding. Enriched rows are appended by day, and a day's curated partition is computed from them
-alone. A stop while partitions are being replaced therefore loses nothing: run the load again.
+alone. A load counts as done once its days are rebuilt, so the next run finishes a stopped one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from airside.functions.times import valid_date
 from airside.operators.curation import curate_flights
 from airside.operators.enrichment import enrich_flights
 from airside.rules import DEFAULT_RULES, Rules
-from airside.schemas import CURATED_COLUMNS, ENRICHED_COLUMNS, ddl
+from airside.schemas import CURATED_COLUMNS, ENRICHED_COLUMNS, FLIGHTS, ddl
 from airside.sources.lake import Lake
 
 FLIGHTS_BY_DAY = "flights_by_day"
@@ -39,18 +39,31 @@ def refresh_days(
 
     A load's rows are added once, however often it is given.
     """
-    enriched, curated = lake.enriched[FLIGHTS_BY_DAY], lake.curated[FLIGHTS_BY_DAY]
-    new_rows = enrich_flights(raw_flights, rules)
+    new_rows = enrich_flights(raw_flights, rules).withColumn(DAY, day_partition())
     # Rebalancing writes few files per day, and splits a day that is too large for one task.
-    by_day = new_rows.withColumn(DAY, day_partition()).hint("rebalance", DAY)
-    enriched.append(by_day, load, partition_by=[DAY])
+    lake.enriched[FLIGHTS_BY_DAY].append(new_rows.hint("rebalance", DAY), load, partition_by=[DAY])
+    return _rebuild_stale_days(lake, rules)
+
+
+def refresh_days_from_raw(lake: Lake, rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Rebuild the days that the raw flights have gained rows on, and return their partitions."""
+    raw, enriched = lake.raw[FLIGHTS.table], lake.enriched[FLIGHTS_BY_DAY]
+    loads = raw.loads(after=max(enriched.loads(), default=None))
+    if not loads:
+        return _rebuild_stale_days(lake, rules)
+    return refresh_days(raw.read_loads(loads, FLIGHTS.raw_schema), loads[-1], lake, rules)
 
-    curated.folder.create()
-    days = enriched.load_folder(load).partition_values(DAY)
+
+def _rebuild_stale_days(lake: Lake, rules: Rules) -> list[str]:
+    enriched, curated = lake.enriched[FLIGHTS_BY_DAY], lake.curated[FLIGHTS_BY_DAY]
+    loads = curated.missing_loads_of(enriched)
+    folders = map(enriched.load_folder, loads)
+    days = sorted({day for folder in folders for day in folder.partition_values(DAY)})
     if days:
         rows = enriched.read(ddl(ENRICHED_COLUMNS), enriched.partition_folders(DAY, days))
         rebuilt = curate_flights(rows, rules).withColumn(DAY, day_partition())
         curated.overwrite_partitions(rebuilt, DAY)
+    curated.mark_built_from(*loads)
     return days
 
 

@@ -7,7 +7,7 @@ a run that was stopped can simply be started again.
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -44,16 +44,11 @@ class Ingested:
     records: int = 0
 
 
-def import_history(
-    source: Namespace, raw: Namespace, endpoints: Sequence[Endpoint] = ENDPOINTS
-) -> None:
-    """Start raw tables as copies of existing ones. Importing again changes nothing."""
-
-    def copy(table: str) -> None:
-        raw[table].append(source[table].read(), HISTORY_LOAD)
-
+def import_history(history: Mapping[str, DataFrame], raw: Namespace) -> None:
+    """Start raw tables, given by name, with existing rows. Importing again changes nothing."""
     raw.create()
-    in_parallel(raw.folder.spark, *(partial(copy, endpoint.table) for endpoint in endpoints))
+    copies = (partial(raw[table].append, rows, HISTORY_LOAD) for table, rows in history.items())
+    in_parallel(raw.folder.spark, *copies)
 
 
 def ingest_endpoint(
@@ -120,7 +115,7 @@ def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def _append_load(new: DataFrame, table: Table, endpoint: Endpoint, keep: Sequence[str]) -> Ingested:
     load = max(table.loads(), default=HISTORY_LOAD) + 1
-    records = landed_records(spread(new), endpoint, keep)
+    records = landed_records(spread(new, by="response_id"), endpoint, keep)
     entries = new.select("response_id", verdict([endpoint]).alias("verdict")).hint("rebalance")
     with table.new_load(load) as folder:
         in_parallel(
@@ -129,10 +124,10 @@ def _append_load(new: DataFrame, table: Table, endpoint: Endpoint, keep: Sequenc
             lambda: entries.write.parquet((folder / _LEDGER).path),
         )
 
-    stored = table.load_folder(load)
+    ledger = table.read(_LEDGER_SCHEMA, [_ledger_files(table.load_folder(load))])
     verdicts, record_count = in_parallel(
         table.spark,
-        table.read(_LEDGER_SCHEMA, [_ledger_files(stored)]).groupBy("verdict").count().collect,
-        table.read(endpoint.raw_schema, [stored]).count,
+        ledger.groupBy("verdict").count().collect,
+        table.read_loads([load], endpoint.raw_schema).count,
     )
     return Ingested(Counter(dict(verdicts)), record_count)

@@ -22,11 +22,13 @@ log = logging.getLogger(__name__)
 # Dimensions that the feed delivers clean, and that pass through the layers as they are.
 CLEAN_DIMENSIONS = ("airlines", "aircraft_types")
 DIMENSIONS = (*CLEAN_DIMENSIONS, "destinations")
+STAR_TABLES = ("flights", *DIMENSIONS)
 
 PREDICTIONS = "delay_predictions"
 METRICS = "delay_metrics"
 SUMMARY = "punctuality_summary"
 GROUND_TRAFFIC = "ground_traffic"
+INSIGHT_TABLES = (PREDICTIONS, METRICS, SUMMARY, GROUND_TRAFFIC)
 
 
 def build_enriched_flights(lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -133,13 +135,12 @@ def refresh_lake(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES)
     raw_loads = [lake.raw[endpoint.table].loads() for endpoint in ENDPOINTS]
     origin = hashlib.sha256(repr((raw_loads, rules)).encode()).hexdigest()
 
-    star_tables = ("flights", *DIMENSIONS)
     for namespace, names, build in (
-        (lake.enriched, star_tables, partial(build_enriched_layer, lake, rules)),
-        (lake.curated, star_tables, partial(build_curated_layer, lake, rules)),
-        (lake.insights, (PREDICTIONS, METRICS, SUMMARY), partial(build_insights_layer, lake)),
+        (lake.enriched, STAR_TABLES, partial(build_enriched_layer, lake, rules)),
+        (lake.curated, STAR_TABLES, partial(build_curated_layer, lake, rules)),
+        (lake.insights, INSIGHT_TABLES, partial(build_insights_layer, lake)),
     ):
-        if all(namespace[name].is_built_from(origin) for name in names):
+        if all(origin in namespace[name].origins() for name in names):
             log.info("the %s layer is up to date", namespace.layer)
             continue
         build()

@@ -1,7 +1,8 @@
 """Keeping one current row per flight and per airport, by merging in what lands.
 
 Every stored row carries what decides its age, and only a strictly newer record replaces it. The
-tables therefore end up the same however records are batched, ordered or replayed.
+tables therefore end up with the same values however records are batched, ordered or replayed.
+Each row also notes which merge wrote it and what that merge did to its key.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,45 @@ from pyspark.sql import functions as F
 
 from airside.operators.dimensions import airport_dimension
 from airside.operators.enrichment import enrich_destinations, with_minutes_as_text
+from airside.operators.lookup import Lookup
 from airside.operators.snapshots import current_flights, version
 from airside.rules import DEFAULT_RULES, Rules
-from airside.schemas import CURRENT_COLUMNS, DESTINATIONS
+from airside.schemas import CURRENT_COLUMNS, DESTINATIONS, FLIGHTS
 from airside.sources.keyed import KeyedTable
 from airside.sources.lake import Lake
 from airside.sources.responses import FETCH_ORDER, landed_records
+from airside.sources.scratch import materialise
+
+CURRENT_FLIGHTS = "current_flights"
+CURRENT_DESTINATIONS = "current_destinations"
 
 AIRPORT_VALUES = ("country", "publicName_dutch", "publicName_english")
 
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+
 
 def current_flights_table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.curated["current_flights"], ["id"])
+    return KeyedTable(lake.curated[CURRENT_FLIGHTS], ["id"])
 
 
 def current_destinations_table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.curated["current_destinations"], ["iata"])
+    return KeyedTable(lake.curated[CURRENT_DESTINATIONS], ["iata"])
 
 
 def merge_flights(raw_flights: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
     """Merge raw flight rows into the latest-state table, creating it on first use."""
     latest = current_flights(raw_flights, rules).select(*CURRENT_COLUMNS, "updated_at")
-    _merge_newer(with_minutes_as_text(latest), current_flights_table(lake), age=version())
+    table = current_flights_table(lake)
+    _merge_newer(with_minutes_as_text(latest), table, age=version(), content=version())
+
+
+def merge_new_loads(lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
+    """Merge the loads of the raw flights that the latest-state table has not been given yet."""
+    raw, target = lake.raw[FLIGHTS.table], lake.curated[CURRENT_FLIGHTS]
+    loads = target.missing_loads_of(raw)
+    if loads:
+        merge_flights(raw.read_loads(loads, FLIGHTS.raw_schema), lake, rules)
+        target.mark_built_from(*loads)
 
 
 def start_destinations(
@@ -38,8 +56,7 @@ def start_destinations(
 ) -> None:
     """Fill the airport table from raw history, which has no time and so yields to any record."""
     never = F.lit(None).cast("struct<fetched_at:timestamp,response_id:bigint,record_no:int>")
-    airports = airport_dimension(raw_destinations, rules).withColumn("fetch", never)
-    _merge_newer(airports, current_destinations_table(lake), age=F.col("fetch"))
+    _merge_airports(airport_dimension(raw_destinations, rules).withColumn("fetch", never), lake)
 
 
 def merge_destinations(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
@@ -53,25 +70,47 @@ def merge_destinations(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_
         .agg(last.alias("last"))
         .select("iata", "last.*")
     )
-    _merge_newer(latest, current_destinations_table(lake), age=F.col("fetch"))
+    _merge_airports(latest, lake)
+
 
+def read_with_last_merge(table: KeyedTable) -> DataFrame:
+    """The table's rows, with what the most recent merge did to each as ``merge_action``."""
+    is_recent = F.col("merge_no") == table.version()
+    action = F.when(is_recent, F.col("merge_action")).otherwise(UNCHANGED)
+    return table.read().withColumn("merge_action", action)
 
-def _merge_newer(candidates: DataFrame, table: KeyedTable, age: Column) -> None:
+
+def _merge_airports(airports: DataFrame, lake: Lake) -> None:
+    table = current_destinations_table(lake)
+    # Wrapped in a struct, a null fetch compares as the earliest instead of as unknown.
+    _merge_newer(airports, table, age=F.struct("fetch"), content=F.struct(*AIRPORT_VALUES))
+
+
+def _merge_newer(candidates: DataFrame, table: KeyedTable, age: Column, content: Column) -> None:
     """Upsert the candidates whose key is new or whose ``age`` exceeds the stored row's."""
-    if table.version() is not None:
-        # Wrapped in a struct, a null age compares as the least instead of as unknown.
-        stored = table.read().select(*table.key, F.struct(age).alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (F.struct(age) > F.col("_stored"))
-        candidates = candidates.join(stored, table.key, "left").where(is_newer).drop("_stored")
-    table.upsert(candidates)
-
-
-def with_merge_action(after: DataFrame, before: DataFrame, key: str, content: Column) -> DataFrame:
-    """Say of each row whether it was inserted, updated or unchanged since an earlier state."""
-    earlier = before.select(key, content.alias("_before"))
-    action = (
-        F.when(F.col("_before").isNull(), "inserted")
-        .when(F.col("_before") == content, "unchanged")
-        .otherwise("updated")
+    merge_no = table.next_version()
+    if merge_no == 0:
+        winners = candidates.withColumn("merge_action", F.lit(INSERTED))
+    else:
+        winners = _newer_than_stored(materialise(candidates), table, age, content)
+    table.upsert(winners.withColumn("merge_no", F.lit(merge_no).cast("bigint")), merge_no)
+
+
+def _newer_than_stored(
+    candidates: DataFrame, table: KeyedTable, age: Column, content: Column
+) -> DataFrame:
+    # The keys of an ordinary batch fit a broadcast, so the table is scanned but not shuffled.
+    keys = Lookup.of_stored(candidates.select(*table.key))
+    stored = (
+        table.read()
+        .join(keys.join_side(), table.key, "left_semi")
+        .select(*table.key, age.alias("_age"), content.alias("_content"))
+    )
+    is_new = F.col("_age").isNull()
+    action = F.when(is_new, INSERTED).when(content != F.col("_content"), UPDATED)
+    return (
+        candidates.join(stored, table.key, "left")
+        .where(is_new | (age > F.col("_age")))
+        .withColumn("merge_action", action.otherwise(UNCHANGED))
+        .drop("_age", "_content")
     )
-    return after.join(earlier, key, "left").withColumn("merge_action", action).drop("_before")

@@ -1,18 +1,22 @@
 """The inputs of the named queries: a folder with the four raw tables and the landed responses."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.operators import dimensions
-from airside.operators.curation import sightings_of, with_loads
+from airside.operators.curation import sightings_of, terminal_loads, with_loads
 from airside.operators.enrichment import enrich_destinations, with_minutes_as_text
+from airside.operators.lookup import Lookup
 from airside.operators.snapshots import current_flights
+from airside.plans.ingestion import import_history
 from airside.schemas import (
     AIRCRAFT_TYPES,
     AIRLINES,
     CURATED_COLUMNS,
     DESTINATIONS,
+    ENDPOINTS,
     FLIGHTS,
     RESPONSES_SCHEMA,
     Endpoint,
@@ -47,6 +51,14 @@ class Dataset:
     def responses(self) -> DataFrame:
         return self.landing.read(RESPONSES_SCHEMA)
 
+    def spread_flights(self) -> DataFrame:
+        """The raw flights, for work that decodes or writes whole rows."""
+        return spread(self.raw(FLIGHTS))
+
+    def spread_responses(self) -> DataFrame:
+        """The landed responses, for work that parses every record."""
+        return spread(self.responses(), by="response_id")
+
     def sightings(self) -> DataFrame:
         return sightings_of(self.raw(FLIGHTS))
 
@@ -54,7 +66,7 @@ class Dataset:
         return with_loads(self.sightings())
 
     def current(self) -> DataFrame:
-        return current_flights(spread(self.raw(FLIGHTS)))
+        return current_flights(self.spread_flights())
 
     def airlines(self) -> DataFrame:
         return dimensions.airline_dimension(self.raw(AIRLINES))
@@ -73,11 +85,6 @@ class Dataset:
             DESTINATIONS.table: enrich_destinations(self.raw(DESTINATIONS)),
         }
 
-    def star(self) -> DataFrame:
-        return dimensions.flights_star(
-            self.sightings(), self.airlines(), self.aircraft(), self.airports()
-        )
-
     def empty_lake(self) -> Lake:
         """A new lake without any table."""
         return Lake(self.spark, scratch_folder(self.spark).path)
@@ -86,9 +93,16 @@ class Dataset:
         """A new lake whose raw layer is this folder, for jobs that only read that layer."""
         return Lake(self.spark, scratch_folder(self.spark).path, raw=self.path)
 
-    def lake_with_curated_flights(self) -> Lake:
-        """A lake over this folder with the curated flights stored, skipping the enriched table."""
+    def lake_with_copied_history(self, endpoints: Sequence[Endpoint] = ENDPOINTS) -> Lake:
+        """A new lake whose raw tables are copies of this folder's, for jobs that append to them."""
+        lake = self.empty_lake()
+        import_history({endpoint.table: self.raw(endpoint) for endpoint in endpoints}, lake.raw)
+        return lake
+
+    def lake_with_curated_flights(self, columns: Iterable[str] = CURATED_COLUMNS) -> Lake:
+        """A lake over this folder that stores the curated columns which a job is going to read."""
         lake = self.lake_over_history()
-        curated = self.sightings_with_loads().select(*CURATED_COLUMNS)
+        loads = Lookup.of(terminal_loads(self.sightings()))
+        curated = with_loads(sightings_of(self.spread_flights()), loads).select(*columns)
         lake.curated["flights"].overwrite(with_minutes_as_text(curated))
         return lake

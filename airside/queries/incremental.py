@@ -23,11 +23,9 @@ def upsert_current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-state table after merging in the landed records, and what that did to each row."""
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
-    table = merges.current_flights_table(lake)
-    merges.merge_flights(data.raw(FLIGHTS), lake)
-    before = table.read()
-    merges.merge_flights(landed_records(data.responses(), FLIGHTS), lake)
-    merged = merges.with_merge_action(table.read(), before, "id", content=version())
+    merges.merge_flights(data.spread_flights(), lake)
+    merges.merge_flights(landed_records(data.spread_responses(), FLIGHTS), lake)
+    merged = merges.read_with_last_merge(merges.current_flights_table(lake))
     return merged.select(*CURRENT_COLUMNS, "merge_action")
 
 
@@ -35,21 +33,18 @@ def upsert_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport table after merging in the landed records, and what that did to each row."""
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
-    table = merges.current_destinations_table(lake)
     merges.start_destinations(data.raw(DESTINATIONS), lake)
-    before = table.read()
     merges.merge_destinations(data.responses(), lake)
-    values = merges.AIRPORT_VALUES
-    merged = merges.with_merge_action(table.read(), before, "iata", content=F.struct(*values))
-    return merged.select("iata", *values, "merge_action")
+    merged = merges.read_with_last_merge(merges.current_destinations_table(lake))
+    return merged.select("iata", *merges.AIRPORT_VALUES, "merge_action")
 
 
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landed records by rebuilding only their days, and summarise the table by hour."""
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
-    daily.refresh_days(data.raw(FLIGHTS), 0, lake)
-    rewritten = daily.refresh_days(landed_records(data.responses(), FLIGHTS), 1, lake)
+    daily.refresh_days(data.spread_flights(), 0, lake)
+    rewritten = daily.refresh_days(landed_records(data.spread_responses(), FLIGHTS), 1, lake)
     return (
         daily.read_curated_days(lake)
         .groupBy(*HOUR_KEY)

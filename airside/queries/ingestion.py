@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.operators.enrichment import type_destinations, type_flights
-from airside.plans.ingestion import import_history, ingest_endpoint, ingest_responses
+from airside.plans.ingestion import ingest_endpoint, ingest_responses
 from airside.queries.dataset import Dataset
 from airside.schemas import AIRCRAFT_TYPES, AIRLINES, DESTINATIONS, FLIGHTS, Endpoint
 
@@ -17,9 +17,7 @@ def _ingested(data: Dataset, endpoint: Endpoint) -> DataFrame:
 def ingest_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all landed responses to a copy of the raw layer and report each table's gain."""
     data = Dataset(spark, data_dir)
-    raw = data.empty_lake().raw
-    import_history(data.history, raw)
-    return ingest_responses(data.responses(), raw)
+    return ingest_responses(data.responses(), data.lake_with_copied_history().raw)
 
 
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def ingest_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start keeping ``pier`` and ``gate``, and read old and new flight rows as one table."""
     data = Dataset(spark, data_dir)
-    raw = data.empty_lake().raw
-    import_history(data.history, raw, [FLIGHTS])
+    raw = data.lake_with_copied_history([FLIGHTS]).raw
     ingest_endpoint(data.responses(), raw, FLIGHTS.widened(pier="string", gate="string"))
     flights = raw[FLIGHTS.table].read()
     return flights.select("id", "lastUpdatedAt", "schemaVersion", "terminal", "pier", "gate")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airside.functions.measures import mean_delay
 from airside.operators.enrichment import ENTRY_MAPS, raw_entry, type_flights
 from airside.plans import housekeeping, layers
-from airside.plans.ingestion import import_history
 from airside.queries.dataset import Dataset
 from airside.reports.quality import distinct_rows
 from airside.schemas import FLIGHTS, STATUS
@@ -47,14 +46,14 @@ def promote_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punctuality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of the curated flights: rows and mean delay per status."""
-    return layers.build_punctuality_summary(Dataset(spark, data_dir).lake_with_curated_flights())
+    lake = Dataset(spark, data_dir).lake_with_curated_flights([STATUS, "delay_minutes"])
+    return layers.build_punctuality_summary(lake)
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on a copy of the raw layer, and reconcile curated and scored rows."""
     data = Dataset(spark, data_dir)
-    lake = data.empty_lake()
-    import_history(data.history, lake.raw)
+    lake = data.lake_with_copied_history()
     layers.refresh_lake(data.responses(), lake)
 
     group = ("scheduleDate", STATUS)

@@ -33,13 +33,13 @@ def delay_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored accuracy, area under the ROC curve and confusion counts on held-out rows."""
-    lake = Dataset(spark, data_dir).lake_with_curated_flights()
+    lake = Dataset(spark, data_dir).lake_with_curated_flights(features.TRAINING_COLUMNS)
     return layers.build_metrics(lake, layers.train_on_curated_flights(lake))
 
 
 def delay_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits against false alarms on held-out rows, for alert thresholds from 5% to 95%."""
-    lake = Dataset(spark, data_dir).lake_with_curated_flights()
+    lake = Dataset(spark, data_dir).lake_with_curated_flights(features.TRAINING_COLUMNS)
     return evaluation.threshold_curve(layers.train_on_curated_flights(lake).scored_holdout())
 
 
@@ -56,9 +56,9 @@ def delay_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_landed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed flight records scored by a model that was trained on history and saved."""
     data = Dataset(spark, data_dir)
-    lake = data.lake_with_curated_flights()
+    lake = data.lake_with_curated_flights(features.TRAINING_COLUMNS)
     layers.train_on_curated_flights(lake).model.save(lake.insights)
-    return score_responses(data.responses(), lake)
+    return score_responses(data.spread_responses(), lake)
 
 
 def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the feed really sends, since when, and whether they are declared."""
-    return feed.field_drift(Dataset(spark, data_dir).responses())
+    return feed.field_drift(Dataset(spark, data_dir).spread_responses())
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

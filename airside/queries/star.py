@@ -9,10 +9,10 @@ from airside.operators.dimensions import (
     with_dimension,
 )
 from airside.operators.enrichment import decode_flights
+from airside.plans.publishing import export_star, read_star
 from airside.queries.dataset import Dataset
 from airside.reports.dashboards import measures_by_breakdown
 from airside.schemas import FLIGHTS
-from airside.sources.csv_files import read_csv, write_csv
 from airside.sources.scratch import scratch_folder
 
 
@@ -47,16 +47,14 @@ def flight_stops_with_destination(spark: SparkSession, data_dir: str) -> DataFra
 
 def flights_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table behind the dashboards: curated flights with their dimensions' names."""
-    return Dataset(spark, data_dir).star()
+    return read_star(Dataset(spark, data_dir).history)
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and punctuality by time, terminal, carrier and destination, for the dashboards."""
-    return measures_by_breakdown(Dataset(spark, data_dir).star())
+    return measures_by_breakdown(read_star(Dataset(spark, data_dir).history))
 
 
 def export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide flights table after being exported as CSV files and read back."""
-    star, folder = Dataset(spark, data_dir).star(), scratch_folder(spark) / "flights"
-    write_csv(star, folder.path)
-    return read_csv(spark, folder.path, star.schema)
+    return export_star(Dataset(spark, data_dir).history, (scratch_folder(spark) / "flights").path)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airside.ml.features import TRAINING_COLUMNS
 from airside.operators.enrichment import type_flights
 from airside.plans.layers import build_ground_traffic, train_on_curated_flights
 from airside.queries.dataset import Dataset
@@ -36,7 +37,7 @@ def stream_enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight row scored on arrival, by a model and loads that were stored beforehand."""
-    lake = Dataset(spark, data_dir).lake_with_curated_flights()
+    lake = Dataset(spark, data_dir).lake_with_curated_flights([*TRAINING_COLUMNS, "scheduleDate"])
     in_parallel(
         spark,
         lambda: train_on_curated_flights(lake).model.save(lake.insights),

@@ -44,15 +44,16 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, by: str = "_metadata.row_index") -> DataFrame:
     """Deal out the rows of a scan that would leave most cores idle, ahead of costly parsing.
 
-    A large table has splits enough for all cores, and is returned without a shuffle.
+    Rows are dealt by their place in their Parquet file, unless ``by`` names another column
+    without hot values. A large table has splits enough for all cores and is not shuffled.
     """
     cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     if not 0 < splits <= cores // _SPREAD_FACTOR:
         return rows
-    return rows.repartition(splits * _SPREAD_FACTOR)
+    return rows.repartition(splits * _SPREAD_FACTOR, by)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

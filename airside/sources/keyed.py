@@ -29,30 +29,32 @@ class KeyedTable:
         """The number of the latest version; None before the first write."""
         return max(self._snapshots.loads() + self._changes.loads(), default=None)
 
+    def next_version(self) -> int:
+        latest = self.version()
+        return 0 if latest is None else latest + 1
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         snapshot, changes = self._live_versions()
-        rows = self._snapshots.read(parts=[self._snapshots.load_folder(snapshot)])
+        rows = self._snapshots.read_loads([snapshot])
         if not changes:
             return rows
-        changed = self._changes.read(parts=map(self._changes.load_folder, changes))
+        changed = self._changes.read_loads(changes)
         if len(changes) > 1:
             newest = F.max_by(F.struct(*changed.columns), _VERSION)
             changed = changed.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
         kept = rows.join(changed, self.key, "left_anti").select(rows.columns)
         return kept.unionByName(changed.drop(_VERSION), allowMissingColumns=True)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+    def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace rows, which must be unique by key.
 
-        A writer that may repeat itself numbers its versions. One that is there already is skipped,
-        which returns False.
+        A version that the table has reached already is skipped, which returns False, so a writer
+        may repeat itself after a stop.
         """
         latest = self.version()
         if latest is None:
-            return self._snapshots.append(rows, version or 0)
-        if version is None:
-            version = latest + 1
+            return self._snapshots.append(rows, version)
         if version <= latest:
             return False
         self._changes.append(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
@@ -65,4 +67,4 @@ class KeyedTable:
         snapshots = self._snapshots.loads()
         if not snapshots:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return snapshots[-1], [load for load in self._changes.loads() if load > snapshots[-1]]
+        return snapshots[-1], self._changes.loads(after=snapshots[-1])

@@ -15,6 +15,9 @@ from airside.sources.folders import Folder
 
 LOAD = "load"
 
+# The underscore hides these notes from those who read the table.
+_ORIGIN_PREFIX = "_built-from-"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -55,12 +58,20 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.folder.path)
 
-    def mark_built_from(self, origin: str) -> None:
-        """Note what the table was built from. The next overwrite clears the note."""
-        (self.folder / f"_built-from-{origin}").create()
+    def mark_built_from(self, *origins: str | int) -> None:
+        """Note what the table was built from. Replacing the whole table clears the notes."""
+        for origin in origins:
+            (self.folder / f"{_ORIGIN_PREFIX}{origin}").create()
+
+    def origins(self) -> set[str]:
+        """Everything that the table has been noted to be built from."""
+        notes = (self.folder / f"{_ORIGIN_PREFIX}*").matching_names()
+        return {note.removeprefix(_ORIGIN_PREFIX) for note in notes}
 
-    def is_built_from(self, origin: str) -> bool:
-        return (self.folder / f"_built-from-{origin}").exists()
+    def missing_loads_of(self, source: "Table") -> list[int]:
+        """The loads of another table that this one is not yet noted to be built from."""
+        origins = self.origins()
+        return [load for load in source.loads() if str(load) not in origins]
 
     def load_folder(self, load: int) -> Folder:
         return self.folder / f"{LOAD}={load}"
@@ -73,9 +84,13 @@ class Table:
         """A pattern for the folders of some partitions, across all loads."""
         return [self.any_load_folder() / f"{column}={{{','.join(values)}}}"]
 
-    def loads(self) -> list[int]:
-        """The numbers of the committed loads, in ascending order."""
-        return sorted(int(load) for load in self.folder.partition_values(LOAD))
+    def loads(self, after: int | None = None) -> list[int]:
+        """The numbers of the committed loads, or of those past a given one, in ascending order."""
+        loads = map(int, self.folder.partition_values(LOAD))
+        return sorted(load for load in loads if after is None or load > after)
+
+    def read_loads(self, loads: Iterable[int], schema: str | None = None) -> DataFrame:
+        return self.read(schema, map(self.load_folder, loads))
 
     def append(self, rows: DataFrame, load: int, partition_by: Sequence[str] = ()) -> bool:
         """Add rows as one load, which appears whole or not at all.

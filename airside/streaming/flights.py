@@ -49,7 +49,7 @@ def start_board(
     raw_flights: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the latest state of every flight, in whatever order its sightings arrive."""
-    latest = latest_versions(decode_flights(raw_flights, rules), sightings=F.count("*"))
+    latest = latest_versions(decode_flights(raw_flights, rules), rules, sightings=F.count("*"))
     board = with_minutes_as_text(with_punctuality(latest, rules).select(*BOARD_COLUMNS))
     table = board_table(lake)
     return start_updating(board, table.folder, table.upsert, interval)

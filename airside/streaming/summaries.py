@@ -75,7 +75,7 @@ def start_update_rate(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         activity.append(batch.groupBy("slot", "id").agg(row_count("rows")), batch_id)
-        new = activity.read(_ACTIVITY_SCHEMA, [activity.load_folder(batch_id)])
+        new = activity.read_loads([batch_id], _ACTIVITY_SCHEMA)
         figures.upsert(_recounted_spans(activity.read(_ACTIVITY_SCHEMA), new), batch_id)
 
     slots = decode_flights(raw_flights, rules).select(
