@@ -45,10 +45,18 @@ class Ingested:
 
 
 def import_history(history: Mapping[str, DataFrame], raw: Namespace) -> None:
-    """Start raw tables, given by name, with existing rows. Importing again changes nothing."""
+    """Start raw tables, given by name, with existing rows. Importing again changes nothing.
+
+    Declared columns get their declared types, so that the rows read as one with later loads.
+    """
+    declared = {endpoint.table: endpoint.raw_columns for endpoint in ENDPOINTS}
+
+    def copy(table: str) -> None:
+        types = {name: F.col(name).cast(sql_type) for name, sql_type in declared[table].items()}
+        raw[table].append(history[table].withColumns(types), HISTORY_LOAD)
+
     raw.create()
-    copies = (partial(raw[table].append, rows, HISTORY_LOAD) for table, rows in history.items())
-    in_parallel(raw.folder.spark, *copies)
+    in_parallel(raw.folder.spark, *(partial(copy, table) for table in history))
 
 
 def ingest_endpoint(
@@ -60,9 +68,8 @@ def ingest_endpoint(
     ``keep`` names columns that trace a record to its response, should the table have them.
     """
     raw.create()
-    table = raw[endpoint.table]
-    new = _unseen(responses.where(F.col("endpoint") == endpoint.name), table)
-    ingested = Ingested() if new is None else _append_load(new, table, endpoint, keep)
+    new = unseen_responses(responses, raw, endpoint)
+    ingested = Ingested() if new is None else _append_load(new, raw[endpoint.table], endpoint, keep)
 
     skipped = {reason: count for reason, count in ingested.verdicts.items() if reason != HAS_DATA}
     if skipped:
@@ -88,15 +95,13 @@ def ingest_responses(
     return small_table(spark, report, _REPORT_SCHEMA)
 
 
-def _ledger_files(loads: Folder) -> Folder:
-    return loads / _LEDGER / "*.parquet"
-
-
-def _unseen(landed: DataFrame, table: Table) -> DataFrame | None:
-    """The responses that are in none of the table's ledgers, or None if there are no such.
+def unseen_responses(responses: DataFrame, raw: Namespace, endpoint: Endpoint) -> DataFrame | None:
+    """An endpoint's responses that are in none of its ledgers; None if all of them are.
 
     They are found by id alone, so the bodies of earlier responses are not read again.
     """
+    table = raw[endpoint.table]
+    landed = responses.where(F.col("endpoint") == endpoint.name)
     ledgers = _ledger_files(table.any_load_folder())
     if not ledgers.has_match():
         return landed
@@ -107,6 +112,10 @@ def _unseen(landed: DataFrame, table: Table) -> DataFrame | None:
     return _within_ids_of(landed, new.rows).join(new.join_side(), "response_id", "left_semi")
 
 
+def _ledger_files(loads: Folder) -> Folder:
+    return loads / _LEDGER / "*.parquet"
+
+
 def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Narrow rows to the others' range of ids, so that Parquet statistics skip older files."""
     low, high = others.agg(F.min("response_id"), F.max("response_id")).first()

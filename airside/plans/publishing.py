@@ -12,6 +12,8 @@ from airside.sources.catalog import create_database, register
 from airside.sources.csv_files import read_csv, write_csv
 from airside.sources.lake import Lake, Namespace
 
+STAR_EXPORT = "flights_star.csv"
+
 
 def publish_tables(lake: Lake, prefix: str = "airside") -> list[str]:
     """Register the tables built so far as ``<prefix>_<layer>.<table>`` and return those names.
@@ -49,8 +51,11 @@ def read_star(raw: Namespace, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def export_star(raw: Namespace, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace the CSV export of the wide flights table, and return what reading it back gives."""
-    star = read_star(raw, rules)
+def export_star(raw: Namespace, exports: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace the CSV export of the wide flights table, and return what reading it back gives.
+
+    The files go into a folder of their own under ``exports``; nothing else there is touched.
+    """
+    star, folder = read_star(raw, rules), f"{exports.rstrip('/')}/{STAR_EXPORT}"
     write_csv(star, folder)
     return read_csv(star.sparkSession, folder, star.schema)

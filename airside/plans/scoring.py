@@ -1,6 +1,7 @@
 """Scoring newly landed flights with the saved delay model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airside.ml.classifier import DelayModel
 from airside.ml.features import CATEGORIES, INPUTS
@@ -12,8 +13,10 @@ from airside.operators.curation import (
     with_loads,
 )
 from airside.operators.lookup import Lookup
+from airside.plans.ingestion import unseen_responses
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import FLIGHTS
+from airside.session import spread
 from airside.sources.lake import Lake
 from airside.sources.responses import RECORD_ORIGIN, landed_records
 from airside.sources.scratch import materialise
@@ -27,7 +30,10 @@ def score_responses(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_RUL
     The load features count the raw rows and these records together, as curation will once the
     records are ingested. The model is only read.
     """
-    records = landed_records(responses, FLIGHTS, keep=RECORD_ORIGIN)
+    new = unseen_responses(responses, lake.raw, FLIGHTS)
+    if new is None:
+        new = responses.where(F.lit(False))
+    records = landed_records(spread(new, by="response_id"), FLIGHTS, keep=RECORD_ORIGIN)
     landed = materialise(
         sightings_of(records, rules, keep=RECORD_ORIGIN).select(
             *RECORD_ORIGIN, "id", *HOUR_KEY, *CATEGORIES

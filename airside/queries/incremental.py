@@ -7,7 +7,6 @@ from airside.functions.measures import row_count
 from airside.functions.punctuality import is_behind_schedule
 from airside.operators.curation import HOUR_KEY
 from airside.operators.enrichment import with_minutes_as_text
-from airside.operators.snapshots import version
 from airside.plans import daily, merges
 from airside.queries.dataset import Dataset
 from airside.schemas import CURRENT_COLUMNS, DESTINATIONS, FLIGHTS

@@ -57,4 +57,4 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide flights table after being exported as CSV files and read back."""
-    return export_star(Dataset(spark, data_dir).history, (scratch_folder(spark) / "flights").path)
+    return export_star(Dataset(spark, data_dir).history, scratch_folder(spark).path)

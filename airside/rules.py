@@ -1,6 +1,7 @@
 """The business vocabulary and thresholds, gathered so that an airport can supply its own."""
 
-from collections.abc import Mapping
+import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 # The feed's documented flight state codes and their labels, in the order they are displayed.
@@ -51,8 +52,8 @@ class Rules:
     time_zone: str = "CET"
 
     state_labels: Mapping[str, str] = field(default_factory=STATE_LABELS.copy)
-    outbound_states: tuple[str, ...] = ("AIR", "DEP", "GTD", "BRD", "FIB", "FIR")
-    inbound_states: tuple[str, ...] = ("ARR", "LND")
+    outbound_states: Sequence[str] = ("AIR", "DEP", "GTD", "BRD", "FIB", "FIR")
+    inbound_states: Sequence[str] = ("ARR", "LND")
     cancelled_state: str = "CNX"
     diverted_state: str = "DIV"
     departed_state: str = "DEP"
@@ -65,5 +66,11 @@ class Rules:
     delayed_from_minutes: int = 1
     early_up_to_minutes: int = -1
 
+    @classmethod
+    def from_file(cls, path: str) -> "Rules":
+        """The default rules, with each field that a TOML file sets replaced whole."""
+        with open(path, "rb") as file:
+            return cls(**tomllib.load(file))
+
 
 DEFAULT_RULES = Rules()

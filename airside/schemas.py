@@ -25,9 +25,13 @@ class Endpoint:
     fields: Mapping[str, str]
     stored_as: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def raw_columns(self) -> dict[str, str]:
+        return {**self.fields, **self.stored_as}
+
     @property
     def raw_schema(self) -> str:
-        return ddl({**self.fields, **self.stored_as})
+        return ddl(self.raw_columns)
 
     def widened(self, **fields: str) -> "Endpoint":
         """The same endpoint with further fields declared."""

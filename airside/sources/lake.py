@@ -41,12 +41,12 @@ class Table:
 
     def read_stream(self, schema: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table's rows as a stream that picks up each file once."""
-        parent, _, name = self.folder.path.rpartition("/")
+        parent, slash, name = self.folder.path.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(schema).options(
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
         )
         # Spark insists that a plain path is a folder; a pattern may match a single file too.
-        return reader.parquet(f"{parent}/{{{name}}}")
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table, schema included, and return its new rows."""
