@@ -1,31 +1,31 @@
-"""Comparing query results with those of SQL statements, whatever the order of rows."""
+"""Reading results, and comparing them with those of SQL statements in any order of rows."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "raw_flights",
-    "raw_airlines",
-    "raw_aircraft_types",
-    "raw_destinations",
-    "api_responses",
-)
+from tests.builders import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+        for table in TABLE_SCHEMAS:
+            connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several, with nulls first."""
+    table = rows.select(*columns or rows.columns).toArrow()
+    tuples = zip(*(column.to_pylist() for column in table.columns))
+    ordered = sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in ordered] if table.num_columns == 1 else ordered
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names and equal bags of rows; floats may differ in their last digits."""
     actual, expected = (
@@ -42,13 +42,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not differing, f"{differing} in {dict(zip(names, got))}"
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark names the files of each write anew."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
     columns = ([_plain(value) for value in table[name].to_pylist()] for name in names)
     return sorted(zip(*columns), key=repr)
 
 
 def _plain(value):
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.astimezone(UTC).replace(tzinfo=None)
+    return value
 
 
 def _is_close(a, b) -> bool:
