@@ -51,7 +51,7 @@ def test_aircraft_text_gives_both_codes_or_nothing(spark):
 def test_names_may_mix_quotes_and_hold_escapes(spark):
     expected = {
         "{'dutch': \"'s-Land\", 'english': 'Land'}": {"dutch": "'s-Land", "english": "Land"},
-        r"{'dutch': 'Zürich', 'english': 'a\'b'}": {"dutch": "Zürich", "english": "a'b"},
+        r"{'dutch': 'Z\u00fcrich', 'english': 'a\'b'}": {"dutch": "Zürich", "english": "a'b"},
         "{'english': 'None'}": {"dutch": None, "english": "None"},
         "{'dutch': 'Parijs', 'english': None}": None,
     }
