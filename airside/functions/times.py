@@ -21,6 +21,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _ascii_part(text: Column, start: int, length: int) -> Column:
+    """Like ``substring``, but counting bytes, which spares a walk through the characters."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
 def iso_instant(text: Column) -> Column:
     """The instant that an ISO time names. Text without an offset is in UTC."""
     zoned = F.when(text.rlike(rf"{_LOCAL_TIME}(?:{_OFFSET}|Z)\z"), text).when(
@@ -34,12 +39,13 @@ def iso_minute(text: Column) -> Column:
 
     Subtracting the offset takes half as long as having Spark look it up as a time zone.
     """
-    hours = F.substring(text, -6, 3).cast("int")
-    signed_minutes = F.overlay(F.substring(text, -6, 6), F.lit(""), 2, 3).cast("int")
+    hours = _ascii_part(text, -6, 3).cast("int")
+    signed_minutes = F.concat(_ascii_part(text, -6, 1), _ascii_part(text, -2, 2)).cast("int")
     offset = F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), hours * 60 + signed_minutes).when(
         text.rlike(rf"{_LOCAL_TIME}Z?\z"), 0
     )
-    return as_minute(F.substring(text, 1, 16)) - offset.cast("interval minute")
+    local = as_minute(_ascii_part(text, 1, len("yyyy-MM-ddTHH:mm")))
+    return local - offset.cast("interval minute")
 
 
 def utc_minute(instant: Column) -> Column:

@@ -25,6 +25,7 @@ from airside.ml.features import (
     CategoryRanks,
     labelled_examples,
     weighted_cases,
+    weighted_mean,
     with_label,
     with_random_split,
 )
@@ -37,7 +38,8 @@ MODEL_TABLE = "delay_model"
 INTERCEPT = "intercept"
 TERMS = (*FEATURES, INTERCEPT)
 
-_MODEL_SCHEMA = "term string, coefficient double, category string, value string, rank double"
+_TERMS_SCHEMA = "term string, coefficient double"
+_MODEL_SCHEMA = f"{_TERMS_SCHEMA}, category string, value string, rank double"
 
 # Stands in for the infinite log odds that examples with a single label lead to.
 _CERTAIN_LOG_ODDS = 30.0
@@ -97,7 +99,7 @@ class DelayModel:
     def save(self, namespace: Namespace) -> None:
         """Publish ranks and coefficients together as the model's next version."""
         table = namespace[MODEL_TABLE]
-        terms = small_table(table.spark, self.coefficients.items(), "term string, coefficient double")
+        terms = small_table(table.spark, self.coefficients.items(), _TERMS_SCHEMA)
         rows = terms.unionByName(self.ranks.table.rows, allowMissingColumns=True)
         table.append(rows, load=max(table.loads(), default=0) + 1)
 
@@ -149,12 +151,10 @@ def explain_delays(curated: DataFrame) -> DataFrame:
     cases = materialise(weighted_cases(labelled_examples(curated)))
     model = DelayModel.fit(cases, tolerance=1e-9)
 
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT)
-
     def stddev(feature: str) -> Column:
         value = F.col(feature).cast("double")
-        return F.sqrt(F.greatest(mean(value * value) - mean(value) ** 2, F.lit(0.0)))
+        variance = weighted_mean(value * value) - weighted_mean(value) ** 2
+        return F.sqrt(F.greatest(variance, F.lit(0.0)))
 
     # The loss is log(1 + exp(against)), written so that large odds do not overflow.
     against = model.log_odds() * (1 - 2 * F.col(LABEL))
@@ -172,7 +172,7 @@ def explain_delays(curated: DataFrame) -> DataFrame:
         .agg(
             F.array(*terms).alias("terms"),
             F.sum(WEIGHT).alias("training_rows"),
-            mean(loss).alias("log_loss"),
+            weighted_mean(loss).alias("log_loss"),
         )
         .where(F.col("training_rows") > 0)
         .select(F.inline("terms"), "training_rows", "log_loss")

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.ml.features import LABEL, WEIGHT
+from airside.ml.features import LABEL, WEIGHT, weighted_mean
 from airside.session import small_table
 from airside.sources.scratch import materialise
 
@@ -36,9 +36,9 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
     """One row: accuracy, area under the ROC curve and the confusion counts."""
     scores = materialise(scored.select(LABEL, WEIGHT, "probability", "prediction"))
     auc = None if scores.isEmpty() else area_under_roc(scores)
-    correct = F.when(F.col("prediction") == F.col(LABEL), F.col(WEIGHT)).otherwise(0)
+    is_correct = F.col("prediction") == F.col(LABEL)
     return scores.agg(
-        (F.sum(correct) / F.sum(WEIGHT)).alias("model_accuracy"),
+        weighted_mean(is_correct.cast("int")).alias("model_accuracy"),
         F.lit(auc).cast("double").alias("ML_auc"),
         *_confusion_counts(F.col("prediction") == 1),
     )
@@ -64,3 +64,13 @@ def threshold_curve(scored: DataFrame, percentages: Sequence[int] = range(5, 100
             }
         )
     )
+
+
+def calibration(scored: DataFrame, band_percent: int = 5) -> DataFrame:
+    """For each band of probability, the chance of delay that was given and the share that came."""
+    band = F.floor(F.least(F.col("probability") * 100, F.lit(99.0)) / band_percent) * band_percent
+    return scored.groupBy(band.cast("int").alias("from_pct")).agg(
+        F.sum(WEIGHT).alias("row_count"),
+        weighted_mean(F.col("probability")).alias("mean_probability"),
+        weighted_mean(F.col(LABEL)).alias("delayed_share"),
+    )

@@ -86,6 +86,11 @@ def weighted_cases(examples: DataFrame, *apart_by: str) -> DataFrame:
     return examples.groupBy(*INPUTS, LABEL, *apart_by).agg(F.count("*").alias(WEIGHT))
 
 
+def weighted_mean(value: Column) -> Column:
+    """The mean over the rows that weighted cases stand for."""
+    return F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT)
+
+
 def per_category(rows: DataFrame, categories: tuple[str, ...], *others: str) -> DataFrame:
     """One row per row and category, with the ``category``'s name and its ``value`` as text."""
     as_text = rows.withColumns({name: F.col(name).cast("string") for name in categories})
@@ -95,14 +100,14 @@ def per_category(rows: DataFrame, categories: tuple[str, ...], *others: str) ->
 def with_category_figure(
     rows: DataFrame, figures: Lookup, category: str, figure: str, name: str, *also_on: str
 ) -> DataFrame:
-    """Add, as ``name``, the figure that a table by category and value holds for each row's value."""
+    """Add, as ``name``, the figure that a table by category and value holds for each row."""
+    value = F.col("value").try_cast(rows.schema[category].dataType)
     own = figures.narrowed(
         lambda table: table.where(F.col("category") == category).select(
-            *also_on, F.col("value").alias("_value"), F.col(figure).alias(name)
+            *also_on, value.alias(category), F.col(figure).alias(name)
         )
     )
-    keyed = rows.withColumn("_value", F.col(category).cast("string"))
-    return own.attach(keyed, ["_value", *also_on], null_safe=True).drop("_value")
+    return own.attach(rows, [category, *also_on], null_safe=True)
 
 
 @dataclass(frozen=True)

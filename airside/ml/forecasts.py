@@ -59,7 +59,8 @@ def weekly_backtest(current: DataFrame) -> DataFrame:
             arrivals, evidence, feature, "log_odds", f"{feature}_log_odds", "week_start"
         )
     log_odds = sum(F.col(f"{feature}_log_odds") for feature in features)
-    scored = arrivals.select("id", "week_start", LABEL, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    probability = 1 / (1 + F.exp(-log_odds))
+    scored = arrivals.select("id", "week_start", LABEL, probability.alias("probability"))
     return scored.where(F.col("probability").isNotNull())
 
 

@@ -60,9 +60,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("a", "b")
     )
     return (
-        edges.select("graph", F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("low"))
+        edges.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("graph", "node")
-        .agg(F.min("low")["node"].alias("component"))
+        .agg(F.min(F.least(*lots))["node"].alias("component"))
     )
 
 

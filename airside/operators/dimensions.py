@@ -22,12 +22,14 @@ AIRPORT_KEY = ("iata",)
 
 
 def least_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each non-null key, the row that comes first by ``order`` with nulls last."""
+    """For each non-null key, the row that comes first by ``order`` with nulls last.
+
+    Spark keeps only each task's first row of a key before it shuffles, so a key may be hot.
+    """
     ranked = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, order))
     return (
         rows.dropna(subset=list(key))
         .select(*key, *order)
-        .distinct()
         .withColumn("_place", F.row_number().over(ranked))
         .where(F.col("_place") == 1)
         .drop("_place")
@@ -37,14 +39,14 @@ def least_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 def airline_dimension(raw_airlines: DataFrame) -> DataFrame:
     """One row per ``airlineCode``, with ``airline_name``, ``airline_iata`` and ``airline_icao``."""
     names = {"publicName": "airline_name", "iata": "airline_iata", "icao": "airline_icao"}
-    renamed = raw_airlines.withColumnsRenamed({"nvls": "airlineCode", **names})
+    renamed = raw_airlines.distinct().withColumnsRenamed({"nvls": "airlineCode", **names})
     return least_row_per_key(renamed, AIRLINE_KEY, list(names.values()))
 
 
 def aircraft_dimension(raw_aircraft_types: DataFrame) -> DataFrame:
     """One row per pair of ``iataMain`` and ``iataSub``, with both descriptions."""
     descriptions = ["longDescription", "shortDescription"]
-    return least_row_per_key(raw_aircraft_types, AIRCRAFT_KEY, descriptions)
+    return least_row_per_key(raw_aircraft_types.distinct(), AIRCRAFT_KEY, descriptions)
 
 
 def airport_dimension(raw_destinations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

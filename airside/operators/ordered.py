@@ -121,7 +121,9 @@ def with_sliding_sums(
     of a chunk are lent to its neighbour, so every chunk can be summed on its own.
     """
     at = F.col("_position")
-    chunks_reached = F.sequence(F.floor((at - after) / chunk_size), F.floor((at + before) / chunk_size))
+    chunks_reached = F.sequence(
+        F.floor((at - after) / chunk_size), F.floor((at + before) / chunk_size)
+    )
     lent = rows.withColumn("_position", position).withColumn("_chunk", F.explode(chunks_reached))
 
     def sliding_sum(keys: Sequence[str]) -> Column:

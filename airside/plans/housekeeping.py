@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from airside.functions.times import clock_minute, iso_instant, valid_date
+from airside.functions.times import clock_minute, iso_minute, valid_date
 from airside.schemas import TIME_COLUMNS
 from airside.session import in_parallel
 from airside.sources.lake import Lake
@@ -20,7 +20,7 @@ def flight_faults() -> Column:
     A missing id is a fault. Elsewhere a value may be missing, but one that is there must be
     readable.
     """
-    readers = dict.fromkeys(TIME_COLUMNS, iso_instant)
+    readers = dict.fromkeys(TIME_COLUMNS, iso_minute)
     readers |= {"scheduleDate": valid_date, "scheduleTime": clock_minute}
     is_faulty = {
         name: F.col(name).isNotNull() & read(F.col(name)).isNull() for name, read in readers.items()
@@ -44,7 +44,7 @@ def quarantine_flights(lake: Lake) -> DataFrame:
 
 
 def fold_repeats(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``. The order of map entries is ignored."""
+    """Each distinct row once, with its number of ``copies``. Maps are equal in any order."""
     maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
     return (
         rows.withColumns({name: F.sort_array(F.map_entries(name)) for name in maps})

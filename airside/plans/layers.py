@@ -40,7 +40,7 @@ def build_enriched_flights(lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFram
 def build_enriched_destinations(lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Overwrite the enriched destinations from the raw ones and return the stored rows."""
     raw = lake.raw["destinations"].read(DESTINATIONS.raw_schema)
-    return lake.enriched["destinations"].overwrite(enrich_destinations(raw, rules))
+    return lake.enriched["destinations"].overwrite(enrich_destinations(spread(raw), rules))
 
 
 def build_curated_flights(lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFrame:

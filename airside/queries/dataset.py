@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.operators import dimensions
 from airside.operators.curation import sightings_of, terminal_loads, with_loads
-from airside.operators.enrichment import enrich_destinations, with_minutes_as_text
+from airside.operators.enrichment import with_minutes_as_text
 from airside.operators.lookup import Lookup
 from airside.operators.snapshots import current_flights
 from airside.plans.ingestion import import_history
@@ -77,13 +77,10 @@ class Dataset:
     def airports(self) -> DataFrame:
         return dimensions.airport_dimension(self.raw(DESTINATIONS))
 
-    def enriched_dimensions(self) -> dict[str, DataFrame]:
-        """The three catalogs with all their repeats, by table name."""
-        return {
-            AIRLINES.table: self.raw(AIRLINES),
-            AIRCRAFT_TYPES.table: self.raw(AIRCRAFT_TYPES),
-            DESTINATIONS.table: enrich_destinations(self.raw(DESTINATIONS)),
-        }
+    def catalogs(self) -> dict[str, DataFrame]:
+        """The three raw catalogs with all their repeats, by table name."""
+        endpoints = AIRLINES, AIRCRAFT_TYPES, DESTINATIONS
+        return {endpoint.table: self.raw(endpoint) for endpoint in endpoints}
 
     def empty_lake(self) -> Lake:
         """A new lake without any table."""

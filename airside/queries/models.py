@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.ml import classifier, evaluation, features, forecasts, tuning
+from airside.ml import classifier, drift, evaluation, features, forecasts, tuning
+from airside.operators.curation import sightings_of
 from airside.operators.enrichment import with_minutes_as_text
 from airside.plans import layers
 from airside.plans.scoring import score_responses
 from airside.queries.dataset import Dataset
-from airside.schemas import STATUS
+from airside.schemas import FLIGHTS, STATUS
+from airside.sources.responses import landed_records
 
 
 def delay_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows that the delay model learns from, with their eight features."""
     table = features.feature_table(Dataset(spark, data_dir).sightings_with_loads())
-    return with_minutes_as_text(table.select("id", "lastUpdatedAt", *features.FEATURES, features.LABEL))
+    shown = table.select("id", "lastUpdatedAt", *features.FEATURES, features.LABEL)
+    return with_minutes_as_text(shown)
 
 
 def holdout_split_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,19 @@ def delay_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(layers.train_on_curated_flights(lake).scored_holdout())
 
 
+def delay_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out rows are delayed as often as the model says, per band of probability."""
+    lake = Dataset(spark, data_dir).lake_with_curated_flights(features.TRAINING_COLUMNS)
+    return evaluation.calibration(layers.train_on_curated_flights(lake).scored_holdout())
+
+
+def delay_model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the landed records' hours and categories have moved from those of the history."""
+    data = Dataset(spark, data_dir)
+    landed = sightings_of(landed_records(data.spread_responses(), FLIGHTS))
+    return drift.input_drift(data.sightings(), landed)
+
+
 def delay_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature moves the odds of delay, from a fit on all examples."""
     return classifier.explain_delays(Dataset(spark, data_dir).sightings_with_loads())

@@ -17,13 +17,13 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog keys that have come to mean more than one thing."""
-    return quality.key_conflicts(Dataset(spark, data_dir).enriched_dimensions())
+    return quality.key_conflicts(Dataset(spark, data_dir).catalogs())
 
 
 def unmatched_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines, aircraft types and airports that flights name and the catalogs lack."""
     data = Dataset(spark, data_dir)
-    return quality.dangling_keys(data.sightings(), data.enriched_dimensions())
+    return quality.dangling_keys(data.sightings(), data.catalogs())
 
 
 def state_code_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,5 +12,6 @@ SELECT *,
         SELECT sum(e.delayed_flights) / sum(e.flights) FROM days e
         WHERE e.flight_date BETWEEN d.flight_date - 6 AND d.flight_date
     ) AS delayed_share_7d,
-    (SELECT e.delayed_share FROM days e WHERE e.flight_date = d.flight_date - 7) AS share_week_before
+    (SELECT e.delayed_share FROM days e WHERE e.flight_date = d.flight_date - 7)
+        AS share_week_before
 FROM days d

@@ -8,9 +8,11 @@ SELECT id, lastUpdatedAt,
                 ['expectedTimeOnBelt', expectedTimeOnBelt],
                 ['lastUpdatedAt', lastUpdatedAt],
                 ['scheduleDateTime', scheduleDateTime]
-            ] IF t[2] IS NOT NULL AND (try_cast(t[2] AS TIMESTAMPTZ) IS NULL OR NOT regexp_full_match(
-                t[2], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?'
-            ))
+            ] IF t[2] IS NOT NULL AND (
+                try_cast(t[2] AS TIMESTAMPTZ) IS NULL OR NOT regexp_full_match(
+                    t[2], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?'
+                )
+            )
         ]
         || if(id IS NULL, ['id'], [])
         || if(

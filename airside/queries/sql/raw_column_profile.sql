@@ -13,7 +13,8 @@ cells AS (
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'raw_airlines', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_airlines)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'raw_aircraft_types', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_aircraft_types)
+    UNION ALL SELECT 'raw_aircraft_types', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_aircraft_types)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'raw_destinations', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_destinations)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

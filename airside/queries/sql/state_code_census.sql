@@ -9,7 +9,8 @@ SELECT state_code,
     count(DISTINCT id) AS flights
 FROM (
     SELECT id, flightDirection,
-        unnest(list_distinct(try_cast(publicFlightState['flightStates'] AS VARCHAR[]))) AS state_code
+        unnest(list_distinct(try_cast(publicFlightState['flightStates'] AS VARCHAR[])))
+            AS state_code
     FROM raw_flights
 )
 GROUP BY ALL

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airside.operators.enrichment import decode_flights
 from airside.queries.dataset import Dataset
 from airside.reports import timelines
 
@@ -31,3 +32,13 @@ def inferred_departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least and greatest delay that each departure can have had."""
     data = Dataset(spark, data_dir)
     return timelines.departure_bounds(data.sightings(), data.current())
+
+
+def plan_changes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each airline's flights were rescheduled, moved, re-equipped or reinstated."""
+    return timelines.plan_changes(decode_flights(Dataset(spark, data_dir).spread_flights()))
+
+
+def unfinished_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that are over a day past due, and whose outcome the feed never told."""
+    return timelines.overdue_flights(Dataset(spark, data_dir).current())

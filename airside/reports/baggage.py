@@ -24,9 +24,10 @@ def belt_load(current: DataFrame, occupied_minutes: int = 30) -> DataFrame:
     looked at: at each, the belt holds the flights that started in the last ``occupied_minutes``.
     """
     start = as_minute(F.col("expectedTimeOnBelt"))
+    belts = labelled_belts(F.col("baggageClaim"))
     starts = (
         current.where(start.isNotNull() & ~has_status(CANCELLED) & has_own_aircraft())
-        .select(start.alias("start"), F.explode(labelled_belts(F.col("baggageClaim"))).alias("belt"))
+        .select(start.alias("start"), F.explode(belts).alias("belt"))
         .groupBy("belt", "start")
         .agg(row_count("flights"))
     )

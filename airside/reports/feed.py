@@ -49,12 +49,14 @@ def polling_gaps(responses: DataFrame, poll_seconds: int = POLL_SECONDS) -> Data
 
     The window sees one row per endpoint and slot, however many requests were made.
     """
-    slots = responses.groupBy("endpoint", slot_of(F.col("fetched_at"), poll_seconds).alias("slot")).agg(
+    slot = slot_of(F.col("fetched_at"), poll_seconds)
+    slots = responses.groupBy("endpoint", slot.alias("slot")).agg(
         F.bool_or(verdict().isin(*ACCEPTED)).alias("is_covered"), row_count("responses")
     )
     in_order = Window.partitionBy("endpoint").orderBy("slot")
     failed = F.when(F.col("is_covered"), 0).otherwise(F.col("responses"))
     first_missed = F.lag("slot").over(in_order) + 1
+    failed_since = F.col("failed_so_far") - F.lag("failed_so_far").over(in_order)
     return (
         slots.withColumn("failed_so_far", F.sum(failed).over(in_order))
         .where("is_covered")
@@ -63,7 +65,7 @@ def polling_gaps(responses: DataFrame, poll_seconds: int = POLL_SECONDS) -> Data
             slot_start(first_missed, poll_seconds).alias("gap_start"),
             slot_start(F.col("slot"), poll_seconds).alias("gap_end"),
             (F.col("slot") - first_missed).alias("missed_polls"),
-            (F.col("failed_so_far") - F.lag("failed_so_far").over(in_order)).alias("failed_responses"),
+            failed_since.alias("failed_responses"),
         )
         .where(F.col("missed_polls") > 0)
     )

@@ -54,13 +54,15 @@ def status_shares_by_weekday(flights: DataFrame) -> DataFrame:
 
 
 def weekday_verdicts(flights: DataFrame) -> DataFrame:
-    """The 'worst' weekday, by its share of delays, and the 'best', by its share of early flights."""
+    """The 'worst' weekday, by its share of delays, and the 'best', by that of early flights."""
 
     def candidate(verdict: str, counts: Column) -> Column:
         share = F.sum(F.when(counts, F.col("flight_count")).otherwise(0)) / F.sum("flight_count")
         return F.struct(F.lit(verdict).alias("verdict"), share.alias("share"))
 
-    candidates = F.array(candidate("worst", is_behind_schedule()), candidate("best", has_status(EARLY)))
+    candidates = F.array(
+        candidate("worst", is_behind_schedule()), candidate("best", has_status(EARLY))
+    )
     place = Window.partitionBy("verdict").orderBy(F.desc("share"), "weekday")
     return (
         status_shares_by_weekday(flights)
@@ -77,9 +79,10 @@ def diversion_effect(raw_flights: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     """Each pair of a row's status without and with the diversion code among the known states."""
     aware = replace(rules, state_labels={**rules.state_labels, rules.diverted_state: DIVERTED})
     known_states = state_codes(F.col("PublicFlightStates_abbrev"), rules.state_labels)
+    default_status = punctuality_status(known_states, F.col("delay_minutes"), rules)
     return (
         sightings_of(raw_flights, aware)
-        .withColumn("default_status", punctuality_status(known_states, F.col("delay_minutes"), rules))
+        .withColumn("default_status", default_status)
         .groupBy("default_status", STATUS)
         .agg(row_count("flight_count"), F.count_distinct("id").alias("flights"), mean_delay())
     )
@@ -166,10 +169,11 @@ def airline_ranking(current: DataFrame, airlines: DataFrame) -> DataFrame:
 
 def weekly_worst_routes(current: DataFrame, top: int = 10) -> DataFrame:
     """The routes that lost the most minutes to delay in each week."""
-    most_lost = Window.partitionBy("week_start").orderBy(F.desc("lost_minutes"), "destination_route")
+    route = F.col("destination_route")
+    most_lost = Window.partitionBy("week_start").orderBy(F.desc("lost_minutes"), route)
     return (
         _dated(current)
-        .groupBy(week_start(F.col("flight_date")).alias("week_start"), "destination_route")
+        .groupBy(week_start(F.col("flight_date")).alias("week_start"), route)
         .agg(
             row_count("flights"),
             F.count_if(is_behind_schedule()).alias("delayed_flights"),
@@ -178,9 +182,7 @@ def weekly_worst_routes(current: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("lost_minutes") > 0)
         .withColumn("route_rank", F.row_number().over(most_lost))
         .where(F.col("route_rank") <= top)
-        .select(
-            "week_start", "route_rank", "destination_route", "flights", "delayed_flights", "lost_minutes"
-        )
+        .select("week_start", "route_rank", route, "flights", "delayed_flights", "lost_minutes")
     )
 
 

@@ -10,8 +10,9 @@ from airside.functions.measures import row_count
 from airside.functions.nested import parse_list
 from airside.functions.punctuality import is_arrival, is_departure
 from airside.operators.dimensions import with_dimension
-from airside.operators.enrichment import ENTRY_MAPS, raw_entry
+from airside.operators.enrichment import ENTRY_MAPS, enrich_destinations, raw_entry
 from airside.rules import DEFAULT_RULES, Rules
+from airside.schemas import DESTINATIONS
 from airside.session import small_table
 
 # The key of each dimension, in the columns of its enriched table.
@@ -93,14 +94,26 @@ def distinct_rows(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     return stacked.select(*(name for name in stacked.columns if name != "copies"), "copies")
 
 
-def key_conflicts(dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys of enriched dimension tables that have more than one distinct row."""
-    variants = _stacked(
-        table.groupBy(*table.columns).agg(row_count("copies")).select(_own_key(name), "copies")
-        for name, table in dimensions.items()
+def _variants(catalogs: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
+    """The ``key`` and ``copies`` of every distinct row that the raw catalogs have once cleaned."""
+
+    def counted(name: str, table: DataFrame) -> DataFrame:
+        rows = table.groupBy(*table.columns).agg(row_count("copies"))
+        if name != DESTINATIONS.table:
+            return rows
+        cleaned = enrich_destinations(rows, rules, keep=["copies"])
+        return cleaned.groupBy(*cleaned.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+
+    return _stacked(
+        counted(name, table).select(_own_key(name), "copies") for name, table in catalogs.items()
     )
+
+
+def key_conflicts(catalogs: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The keys of the raw catalogs that have more than one distinct row even after cleaning."""
     return (
-        variants.groupBy("key")
+        _variants(catalogs, rules)
+        .groupBy("key")
         .agg(
             F.count("key").alias("variants"),
             F.sum("copies").alias("row_count"),
@@ -111,9 +124,11 @@ def key_conflicts(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def dangling_keys(decoded: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The airlines, aircraft types and airports that flights name but the dimensions lack."""
-    known = _stacked(table.select(_own_key(name)) for name, table in dimensions.items())
+def dangling_keys(
+    decoded: DataFrame, catalogs: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The airlines, aircraft types and airports that flights name but the raw catalogs lack."""
+    known = _variants(catalogs, rules).select("key.*").distinct()
     per_stop = decoded.select(
         "*", F.posexplode_outer(F.array_distinct("stops")).alias("position", "stop")
     )
@@ -126,7 +141,7 @@ def dangling_keys(decoded: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
     )
     named = per_stop.select("id", F.inline(keys)).where(F.col("dimension").isNotNull())
     return (
-        with_dimension(named, known.select("key.*").distinct(), _KEY, null_safe=True)
+        with_dimension(named, known, _KEY, null_safe=True)
         .where(~F.col("is_matched"))
         .groupBy(*_KEY)
         .agg(row_count("flight_rows"), F.count_distinct("id").alias("flights"))

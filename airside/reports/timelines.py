@@ -6,18 +6,20 @@ a flight that is sighted endlessly weighs no more than the minutes it was on the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airside.functions.decoding import has_any_state
 from airside.functions.measures import row_count, share_within
 from airside.functions.punctuality import CANCELLED, has_status, is_arrival, is_departure
-from airside.functions.times import minutes_between
+from airside.functions.times import MINUTES_PER_DAY, epoch_minute, minutes_between
 from airside.operators.enrichment import with_minutes_as_text
 from airside.operators.ordered import spells
-from airside.operators.snapshots import state_spells
+from airside.operators.snapshots import latest_versions, state_spells
 from airside.rules import DEFAULT_RULES, Rules
-from airside.schemas import AIRLINES
+from airside.schemas import AIRLINES, STATUS
 from airside.sources.responses import FETCH_ORDER, landed_records
+from airside.sources.scratch import materialise
 
 
 def state_timelines(decoded: DataFrame) -> DataFrame:
@@ -56,10 +58,59 @@ def airline_versions(responses: DataFrame) -> DataFrame:
     )
 
 
+def plan_changes(flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per airline, the flights whose time, terminal or aircraft changed, or that were reinstated.
+
+    A value that is merely missing from some sightings is no change. A flight counts for the
+    airline of its latest sighting.
+    """
+
+    def varies(column: str) -> Column:
+        return F.min(column) != F.max(column)
+
+    changes = {
+        "rescheduled": varies("scheduleDateTime"),
+        "moved_terminal": varies("terminal"),
+        "swapped_aircraft": varies("iataMain") | varies("iataSub"),
+    }
+    is_cancelled = F.col("PublicFlightStates_abbrev").contains(rules.cancelled_state)
+    return (
+        latest_versions(flights, rules, was_cancelled=F.bool_or(is_cancelled), **changes)
+        .groupBy("airlineCode")
+        .agg(
+            row_count("flights"),
+            *(F.count_if(change).alias(change) for change in changes),
+            F.count_if(F.col("was_cancelled") & ~is_cancelled).alias("reinstated"),
+        )
+    )
+
+
+def overdue_flights(
+    current: DataFrame, rules: Rules = DEFAULT_RULES, grace_minutes: int = MINUTES_PER_DAY
+) -> DataFrame:
+    """Flights without an outcome, due more than ``grace_minutes`` before the feed's last update.
+
+    Their final version never came, so reports judge them by a plan or an estimate.
+    """
+    outcomes = (*rules.inbound_states, rules.departed_state, rules.cancelled_state)
+    states = F.col("PublicFlightStates_abbrev")
+    is_open = F.col("actualLandingTime").isNull() & ~has_any_state(states, outcomes)
+    shown = ("id", "flightName", "flightDirection", "scheduleDateTime", "lastUpdatedAt", STATUS)
+    flights = materialise(current.select(*shown, states, is_open.alias("is_open")))
+
+    now = flights.agg(F.max(epoch_minute(F.col("lastUpdatedAt")))).first()[0]
+    overdue = F.lit(now).cast("bigint") - epoch_minute(F.col("scheduleDateTime"))
+    return with_minutes_as_text(
+        flights.where(F.col("is_open") & (overdue > grace_minutes)).select(
+            *shown, states, overdue.alias("overdue_minutes")
+        )
+    )
+
+
 def estimate_accuracy(
     flights: DataFrame, current: DataFrame, leads: Sequence[int] = (15, 30, 60, 120)
 ) -> DataFrame:
-    """Per airline, the error of the landing estimates that stood ``leads`` minutes before landing."""
+    """Per airline, the error of the estimates that stood ``leads`` minutes before landing."""
     estimates = (
         flights.groupBy("id", "lastUpdatedAt")
         .agg(F.max("estimatedLandingTime").alias("estimate"))

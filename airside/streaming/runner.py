@@ -38,7 +38,10 @@ def start_in_batches(
 
 
 def start_updating(
-    aggregate: DataFrame, output: Folder, store: Callable[[DataFrame, int], bool], interval: str | None
+    aggregate: DataFrame,
+    output: Folder,
+    store: Callable[[DataFrame, int], bool],
+    interval: str | None,
 ) -> StreamingQuery:
     """Hand the rows of an aggregate that a batch changed, with the batch's number, to ``store``.
 
@@ -51,12 +54,16 @@ def start_updating(
             changes.write.format("noop").mode("append").save()
 
     require_checkpoint_of(output)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
     with _state_defaults(output.spark):
-        return _start(aggregate.writeStream.outputMode("update").foreachBatch(write), output, interval)
+        return _start(writer, output, interval)
 
 
 def start_replacing(
-    aggregate: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame], interval: str | None
+    aggregate: DataFrame,
+    table: Table,
+    finish: Callable[[DataFrame], DataFrame],
+    interval: str | None,
 ) -> StreamingQuery:
     """After each batch, overwrite a table with what ``finish`` makes of a whole small aggregate."""
 
@@ -75,8 +82,8 @@ def require_checkpoint_of(output: Folder) -> None:
 
 
 def _start(writer: DataStreamWriter, output: Folder, interval: str | None) -> StreamingQuery:
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint_folder(output).path).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint_folder(output).path)
 
 
 @contextmanager

@@ -40,13 +40,14 @@ def start_congestion(
     has at most 25 rows per date.
     """
     counts = hourly_counts(sightings_of(raw_flights, rules))
-    return start_replacing(counts, lake.insights[HOURLY_CONGESTION], with_congestion_index, interval)
+    table = lake.insights[HOURLY_CONGESTION]
+    return start_replacing(counts, table, with_congestion_index, interval)
 
 
 def start_airline_punctuality(
     raw_flights: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep rows and mean delay per airline and status current, with the names known at the start."""
+    """Keep rows and mean delay per airline and status current, with names as of the start."""
     airlines = materialise(airline_dimension(lake.raw["airlines"].read(AIRLINES.raw_schema)))
 
     def with_names(figures: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def _recounted_spans(activity: DataFrame, new: DataFrame) -> DataFrame:
 
     # The range lets Parquet statistics skip the files of older batches.
     first, last = new.agg(F.min(slot) - reach, F.max(slot) + reach).first()
-    covered = activity.where(slot.between(first, last)).join(slots_near_new(reach), "slot", "left_semi")
+    in_range = activity.where(slot.between(first, last))
+    covered = in_range.join(slots_near_new(reach), "slot", "left_semi")
     return (
         _span_counts(covered)
         .join(slots_near_new(0), "slot", "left_semi")
@@ -117,14 +119,12 @@ def _span_counts(activity: DataFrame) -> DataFrame:
     slot = F.col("slot")
     pause = slot - F.lag(slot).over(Window.partitionBy("id").orderBy(slot))
     back = F.col("back")
+    new_flights = F.when(back < F.col("new_in_spans"), F.col("flights")).otherwise(0)
     return (
         activity.withColumn("new_in_spans", F.least(pause, F.lit(SLOTS_PER_SPAN)))
         .groupBy(slot, "new_in_spans")
         .agg(F.sum("rows").alias("rows"), F.count("id").alias("flights"))
         .withColumn("back", F.explode(F.lit(list(range(SLOTS_PER_SPAN)))))
         .groupBy((slot - back).alias("slot"))
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(back < F.col("new_in_spans"), F.col("flights")).otherwise(0)).alias("flights"),
-        )
+        .agg(F.sum("rows").alias("row_count"), F.sum(new_flights).alias("flights"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from airside.functions import nested
 from tests.builders import evaluate
 
-AWKWARD_TEXTS = ("SCH", "", "a, b", "it's", '"x"', "', '", "back\\slash", "[]", "a\nb", "é\U0001f6eb")
+AWKWARD_TEXTS = ("SCH", "", "a, b", "it's", '"x"', "', '", "a\\b", "[]", "a\nb", "é\U0001f6eb")
 
 
 def test_lists_are_read_in_either_kind_of_quotes(spark):

@@ -99,6 +99,17 @@ def test_the_threshold_curve_recounts_the_held_out_rows(spark, data_dir, rows):
         }
 
 
+def test_calibration_sets_the_held_out_labels_against_their_probabilities(spark, data_dir, rows):
+    test = rows[rows.split_name == "test"]
+
+    bands = values(models.delay_model_calibration(spark, data_dir))
+
+    assert bands == [
+        pytest.approx((start, len(band), band.probability.mean(), band[LABEL].mean()))
+        for start, band in test.groupby(test.probability * 100 // 5 * 5)
+    ]
+
+
 def test_the_stream_gives_the_scores_of_the_batch(spark, data_dir, predictions):
     streamed = streams.stream_delay_scoring(spark, data_dir)
 
@@ -128,7 +139,8 @@ def test_coefficients_reach_the_least_possible_loss(spark, data_dir):
 
     terms = found.set_index("term").loc[list(TERMS)]
     np.testing.assert_allclose(terms.log_loss, loss(terms.coefficient.to_numpy()))
-    np.testing.assert_allclose(terms.log_loss, loss(brute_force.fit_logistic(features, labels)), 1e-6)
+    least_loss = loss(brute_force.fit_logistic(features, labels))
+    np.testing.assert_allclose(terms.log_loss, least_loss, rtol=1e-6)
     np.testing.assert_allclose(terms.feature_stddev, [*features.std(axis=0), 0])
     assert set(terms.training_rows) == {len(labels)}
 
@@ -156,7 +168,7 @@ def test_a_saved_model_ranks_ties_as_text_and_gives_null_and_unseen_values_one_r
 
     scored = DelayModel.load(lake.insights).score(flights)
 
-    assert values(scored, "airlineCode", RANKS[0]) == [(None, 3), (5, 3), (9, 0), (417, 2), (1000, 1)]
+    assert dict(values(scored, "airlineCode", RANKS[0])) == {9: 0, 1000: 1, 417: 2, 5: 3, None: 3}
     assert values(scored) == values(model.score(flights))
 
 

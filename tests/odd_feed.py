@@ -98,10 +98,8 @@ def _flight(dice: _Dice, id: str) -> dict:
 
 def _raw_flight(dice: _Dice, id: str) -> dict:
     row = stored(_flight(dice, id))
-    row["aircraftType"] = dice.spoil(
-        row["aircraftType"], "{}", "{'iataMain': 'Q", '{"iataMain": "Q72"}', repr({"iataMain": "Q'2"})
-    )
-    return row
+    oddities = "{}", "{'iataMain': 'Q", '{"iataMain": "Q72"}', repr({"iataMain": "Q'2"})
+    return {**row, "aircraftType": dice.spoil(row["aircraftType"], *oddities)}
 
 
 def _airline(dice: _Dice) -> dict:

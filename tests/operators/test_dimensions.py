@@ -20,7 +20,8 @@ def test_a_contradictory_key_keeps_one_whole_row_with_nulls_last(spark):
 
 
 def test_every_stop_is_listed_and_matched_as_written(spark):
-    catalog = frame(spark, [("Spain", " lpa", None), ("Spain", "LPA", None)], DESTINATIONS.raw_schema)
+    rows = [("Spain", " lpa", None), ("Spain", "LPA", None)]
+    catalog = frame(spark, rows, DESTINATIONS.raw_schema)
     flights = raw_flights(
         spark,
         record("1", route={"destinations": ["LPA", "lpa", "LPA"]}),
