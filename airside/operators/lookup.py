@@ -19,6 +19,14 @@ ROWS_PER_SALT = 1_000_000
 HOT_KEYS = 10_000
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the flights.
+
+    Spark guesses sizes from compressed files, which for rows this repetitive is far too low.
+    """
+    return rows.hint("merge")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A materialised table of known size, to be left-joined to fact rows.
@@ -55,7 +63,7 @@ class Lookup:
 
     def join_side(self) -> DataFrame:
         """The rows for a join whose other side has unique keys, broadcast if they fit."""
-        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
+        return F.broadcast(self.rows) if self.fits_broadcast() else never_broadcast(self.rows)
 
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
@@ -99,4 +107,4 @@ def _salted_left_join(
     # sends a row to the same place when its task is run again.
     spread = salted(facts, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _left_join(spread, copied, [*on, "_salt"], null_safe).drop("_salt")
+    return _left_join(spread, never_broadcast(copied), [*on, "_salt"], null_safe).drop("_salt")

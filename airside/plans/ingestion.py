@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.operators.lookup import Lookup
+from airside.operators.lookup import Lookup, never_broadcast
 from airside.schemas import ENDPOINTS, Endpoint
 from airside.session import in_parallel, small_table, spread
 from airside.sources.folders import Folder
@@ -105,7 +105,7 @@ def unseen_responses(responses: DataFrame, raw: Namespace, endpoint: Endpoint) -
     ledgers = _ledger_files(table.any_load_folder())
     if not ledgers.has_match():
         return landed
-    seen = _within_ids_of(table.read(_LEDGER_SCHEMA, [ledgers]), landed)
+    seen = never_broadcast(_within_ids_of(table.read(_LEDGER_SCHEMA, [ledgers]), landed))
     new = Lookup.of(landed.select("response_id").join(seen, "response_id", "left_anti"))
     if not new.size_in_bytes:
         return None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.dimensions import airport_dimension
 from airside.operators.enrichment import enrich_destinations, with_minutes_as_text
-from airside.operators.lookup import Lookup
+from airside.operators.lookup import Lookup, never_broadcast
 from airside.operators.snapshots import current_flights, version
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import CURRENT_COLUMNS, DESTINATIONS, FLIGHTS
@@ -109,7 +109,7 @@ def _newer_than_stored(
     is_new = F.col("_age").isNull()
     action = F.when(is_new, INSERTED).when(content != F.col("_content"), UPDATED)
     return (
-        candidates.join(stored, table.key, "left")
+        candidates.join(never_broadcast(stored), table.key, "left")
         .where(is_new | (age > F.col("_age")))
         .withColumn("merge_action", action.otherwise(UNCHANGED))
         .drop("_age", "_content")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.measures import row_count
 from airside.functions.times import iso_instant, slot_of, slot_start, utc_date
 from airside.operators.filters import where_computed
+from airside.operators.lookup import never_broadcast
 from airside.schemas import ENDPOINTS, FLIGHTS
 from airside.sources.responses import ACCEPTED, HAS_DATA, landed_records, listed_texts, verdict
 
@@ -92,7 +93,7 @@ def daily_freshness(
     is_first_fetch = F.col("fetched_at") == F.min("fetched_at").over(Window.partitionBy(*version))
     lag_seconds = (F.unix_micros("fetched_at") - F.unix_micros("updated_at")) / 1e6
     return (
-        fetches.join(stored, version, "left")
+        fetches.join(never_broadcast(stored), version, "left")
         .withColumn("lag", F.when(is_new & is_first_fetch, lag_seconds))
         .groupBy("fetch_date")
         .agg(

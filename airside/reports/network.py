@@ -7,7 +7,7 @@ from airside.functions.measures import row_count, share_within
 from airside.functions.punctuality import is_arrival, is_departure
 from airside.operators.components import EDGES_PER_TASK, connected_components, relabel
 from airside.operators.dimensions import AIRCRAFT_KEY, stops_with_airports
-from airside.operators.lookup import Lookup
+from airside.operators.lookup import Lookup, never_broadcast
 from airside.operators.snapshots import movements
 from airside.sources.scratch import materialise
 
@@ -72,7 +72,7 @@ def codeshares_by_airline(current: DataFrame) -> DataFrame:
     )
     # A carrier has one date and name, so it occurs once per selling airline and needs no distinct.
     return (
-        sold.join(carriers, ["scheduleDate", "mainFlight"], "left")
+        sold.join(never_broadcast(carriers), ["scheduleDate", "mainFlight"], "left")
         .groupBy("selling_airline", F.col("carrier.airlineCode").alias("carrying_airline"))
         .agg(F.sum("codeshares").alias("codeshares"), F.count("carrier").alias("carrier_flights"))
     )

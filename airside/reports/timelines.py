@@ -14,6 +14,7 @@ from airside.functions.measures import row_count, share_within
 from airside.functions.punctuality import CANCELLED, has_status, is_arrival, is_departure
 from airside.functions.times import MINUTES_PER_DAY, epoch_minute, minutes_between
 from airside.operators.enrichment import with_minutes_as_text
+from airside.operators.lookup import never_broadcast
 from airside.operators.ordered import spells
 from airside.operators.snapshots import latest_versions, state_spells
 from airside.rules import DEFAULT_RULES, Rules
@@ -120,7 +121,7 @@ def estimate_accuracy(
     landed = current.where(is_arrival() & landing.isNotNull()).select("id", "airlineCode", landing)
     notice = minutes_between(F.col("lastUpdatedAt"), landing)
     errors = (
-        landed.join(estimates, "id")
+        landed.join(never_broadcast(estimates), "id")
         .withColumns({"notice": notice, "error": minutes_between(landing, F.col("estimate"))})
         .withColumn("lead_minutes", F.explode(F.lit(list(leads))))
         .where(F.col("notice") >= F.col("lead_minutes"))
@@ -155,7 +156,7 @@ def departure_bounds(
     )
     departures = current.where(is_departure() & ~has_status(CANCELLED))
     return with_minutes_as_text(
-        departures.join(bounds, "id").select(
+        departures.join(never_broadcast(bounds), "id").select(
             "id",
             "flightName",
             schedule,

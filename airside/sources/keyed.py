@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.operators.lookup import Lookup
 from airside.sources.lake import Table
 
 _VERSION = "_version"
@@ -40,10 +41,11 @@ class KeyedTable:
         if not changes:
             return rows
         changed = self._changes.read_loads(changes)
+        keys = Lookup.of_stored(changed.select(*self.key))
+        kept = rows.join(keys.join_side(), self.key, "left_anti").select(rows.columns)
         if len(changes) > 1:
             newest = F.max_by(F.struct(*changed.columns), _VERSION)
             changed = changed.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        kept = rows.join(changed, self.key, "left_anti").select(rows.columns)
         return kept.unionByName(changed.drop(_VERSION), allowMissingColumns=True)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:

@@ -19,6 +19,7 @@ from airside.sources.folders import Folder
 from airside.sources.lake import Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SINK_LOG = "_spark_metadata"
 
 
 def checkpoint_folder(output: Folder) -> Folder:
@@ -26,7 +27,14 @@ def checkpoint_folder(output: Folder) -> Folder:
 
 
 def start_appending(rows: DataFrame, output: Folder, interval: str | None) -> StreamingQuery:
-    """Append a stateless stream to a table through Spark's transactional file sink."""
+    """Append a stateless stream to a table through Spark's transactional file sink.
+
+    Readers see only the files in the sink's log. A table that a batch job has written has no such
+    log, and starting one would hide its rows, so it is refused.
+    """
+    require_checkpoint_of(output)
+    if output.exists() and not (output / _SINK_LOG).exists():
+        raise FileExistsError(f"{output.path} has been replaced since its stream last ran")
     return _start(rows.writeStream.format("parquet").option("path", output.path), output, interval)
 
 

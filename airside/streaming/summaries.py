@@ -10,6 +10,7 @@ from airside.operators.curation import hourly_counts, sightings_of, with_congest
 from airside.operators.dimensions import airline_dimension
 from airside.operators.enrichment import decode_flights
 from airside.operators.filters import where_computed
+from airside.operators.lookup import Lookup
 from airside.reports.feed import POLL_SECONDS
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import AIRLINES, STATUS
@@ -88,19 +89,21 @@ def start_update_rate(
 
 def _recounted_spans(activity: DataFrame, new: DataFrame) -> DataFrame:
     """The figures of the spans that hold a slot of ``new``, from the activity they cover."""
-    reach, slot = SLOTS_PER_SPAN - 1, F.col("slot")
-
-    def slots_near_new(after: int) -> DataFrame:
-        near = F.explode(F.sequence(slot - reach, slot + after))
-        return new.select(slot).distinct().select(near.alias("slot"))
-
+    reach, slot, step = SLOTS_PER_SPAN - 1, F.col("slot"), F.col("step")
+    near = Lookup.of(
+        new.select(slot)
+        .distinct()
+        .withColumn("step", F.explode(F.lit(list(range(-reach, reach + 1)))))
+        .groupBy((slot + step).alias("slot"))
+        .agg(F.bool_or(step <= 0).alias("starts_changed_span"))
+    )
     # The range lets Parquet statistics skip the files of older batches.
-    first, last = new.agg(F.min(slot) - reach, F.max(slot) + reach).first()
-    in_range = activity.where(slot.between(first, last))
-    covered = in_range.join(slots_near_new(reach), "slot", "left_semi")
+    first, last = near.rows.agg(F.min(slot), F.max(slot)).first()
+    marked = near.attach(activity.where(slot.between(first, last)), ["slot"])
+    covered = marked.where(F.col("starts_changed_span").isNotNull())
     return (
-        _span_counts(covered)
-        .join(slots_near_new(0), "slot", "left_semi")
+        near.attach(_span_counts(covered), ["slot"])
+        .where("starts_changed_span")
         .select(
             slot_start(slot, POLL_SECONDS).alias("span_start"),
             slot_start(slot + SLOTS_PER_SPAN, POLL_SECONDS).alias("span_end"),

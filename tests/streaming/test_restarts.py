@@ -1,11 +1,13 @@
 """Streams end at the batch result, however rows are batched and wherever a run is stopped."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from airside.plans.ingestion import ingest_endpoint
+from airside.plans.layers import build_enriched_flights
 from airside.queries.dataset import Dataset
 from airside.queries.sql import statement
 from airside.schemas import AIRLINES, FLIGHTS, RESPONSES_SCHEMA
@@ -76,6 +78,21 @@ def test_enrichment_goes_on_where_it_left_off(lake, odd_data):
     assert_same_rows(lake.enriched["flights"].read(), expected)
 
 
+def test_enrichment_hides_uncommitted_files_but_never_a_rebuilt_table(spark, lake):
+    lake.raw["flights"].append(raw_flights(spark, record()), load=0)
+    enriched = lake.enriched["flights"]
+    catch_up(layers.start_enrichment, lake)
+    for file in data_files(enriched.folder.path):
+        shutil.copy(file, file.with_name(f"uncommitted-{file.name}"))
+    assert values(enriched.read(), "id") == ["1"]
+
+    build_enriched_flights(lake)
+
+    with pytest.raises(FileExistsError, match="has been replaced"):
+        catch_up(layers.start_enrichment, lake)
+    assert values(enriched.read(), "id") == ["1"]
+
+
 def test_streamed_and_scheduled_ingestion_can_take_over_from_each_other(spark, lake, tmp_path):
     landing = Table(Folder(spark, str(tmp_path / "landing")))
 
