@@ -18,17 +18,21 @@ from airside.sources.lake import Lake
 FLIGHTS_BY_DAY = "flights_by_day"
 DAY = "day"
 
+# Keeps a feed that garbles every date differently from making a folder for each of its rows.
+INVALID_DATE_BUCKETS = 1024
+
 
 def day_partition() -> Column:
-    """The partition of a row: its schedule date, or a digest of text that is no date.
+    """The partition of a row: its schedule date, or a bucket for text that is no date.
 
     The text itself would not do: null and '' would share a folder, and some text is no valid name.
     """
     text = F.col("scheduleDate")
+    bucket = F.pmod(F.xxhash64(text), F.lit(INVALID_DATE_BUCKETS))
     return (
         F.when(text.isNull(), "undated")
         .when(valid_date(text).isNotNull(), text)
-        .otherwise(F.concat(F.lit("invalid-"), F.sha1(text)))
+        .otherwise(F.format_string("invalid-%d", bucket))
     )
 
 
@@ -67,6 +71,11 @@ def _rebuild_stale_days(lake: Lake, rules: Rules) -> list[str]:
     return days
 
 
+def dates_of_load(lake: Lake, load: int) -> DataFrame:
+    """The distinct values of ``scheduleDate`` that a load brought."""
+    return lake.enriched[FLIGHTS_BY_DAY].read_loads([load], "scheduleDate string").distinct()
+
+
 def read_curated_days(lake: Lake) -> DataFrame:
     """The curated flights of all days. A filter on ``day`` reads only those partitions."""
     schema = ddl({**CURATED_COLUMNS, DAY: "string"})

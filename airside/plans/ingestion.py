@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from airside.operators.lookup import Lookup, never_broadcast
 from airside.schemas import ENDPOINTS, Endpoint
 from airside.session import in_parallel, small_table, spread
-from airside.sources.folders import Folder
 from airside.sources.lake import Namespace, Table
 from airside.sources.responses import ACCEPTED, HAS_DATA, landed_records, verdict
 
@@ -27,7 +26,7 @@ log = logging.getLogger(__name__)
 HISTORY_LOAD = 0
 
 # The underscore hides a load's ledger from those who read the table.
-_LEDGER = "_ledger"
+_LEDGER = "_ledger/responses"
 _LEDGER_SCHEMA = "response_id bigint, verdict string"
 
 _REPORT_SCHEMA = (
@@ -102,20 +101,16 @@ def unseen_responses(responses: DataFrame, raw: Namespace, endpoint: Endpoint) -
     """
     table = raw[endpoint.table]
     landed = responses.where(F.col("endpoint") == endpoint.name)
-    ledgers = _ledger_files(table.any_load_folder())
-    if not ledgers.has_match():
+    ledgers = table.find_in_loads(_LEDGER)
+    if not ledgers:
         return landed
-    seen = never_broadcast(_within_ids_of(table.read(_LEDGER_SCHEMA, [ledgers]), landed))
+    seen = never_broadcast(_within_ids_of(table.read(_LEDGER_SCHEMA, ledgers), landed))
     new = Lookup.of(landed.select("response_id").join(seen, "response_id", "left_anti"))
     if not new.size_in_bytes:
         return None
     return _within_ids_of(landed, new.rows).join(new.join_side(), "response_id", "left_semi")
 
 
-def _ledger_files(loads: Folder) -> Folder:
-    return loads / _LEDGER / "*.parquet"
-
-
 def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Narrow rows to the others' range of ids, so that Parquet statistics skip older files."""
     low, high = others.agg(F.min("response_id"), F.max("response_id")).first()
@@ -133,7 +128,7 @@ def _append_load(new: DataFrame, table: Table, endpoint: Endpoint, keep: Sequenc
             lambda: entries.write.parquet((folder / _LEDGER).path),
         )
 
-    ledger = table.read(_LEDGER_SCHEMA, [_ledger_files(table.load_folder(load))])
+    ledger = table.read(_LEDGER_SCHEMA, [table.load_folder(load) / _LEDGER])
     verdicts, record_count = in_parallel(
         table.spark,
         ledger.groupBy("verdict").count().collect,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.measures import row_count
 from airside.functions.punctuality import is_behind_schedule
 from airside.operators.curation import HOUR_KEY
+from airside.operators.dimensions import with_dimension
 from airside.operators.enrichment import with_minutes_as_text
 from airside.plans import daily, merges
 from airside.queries.dataset import Dataset
@@ -43,8 +44,8 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
     daily.refresh_days(data.spread_flights(), 0, lake)
-    rewritten = daily.refresh_days(landed_records(data.spread_responses(), FLIGHTS), 1, lake)
-    return (
+    daily.refresh_days(landed_records(data.spread_responses(), FLIGHTS), 1, lake)
+    hours = (
         daily.read_curated_days(lake)
         .groupBy(*HOUR_KEY)
         .agg(
@@ -53,5 +54,6 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("no_flights_in_airport").alias("no_flights_in_airport"),
             F.max("congestion_index").alias("congestion_index"),
         )
-        .withColumn("is_rewritten", daily.day_partition().isin(rewritten))
     )
+    marked = with_dimension(hours, daily.dates_of_load(lake, 1), ["scheduleDate"], null_safe=True)
+    return marked.withColumnRenamed("is_matched", "is_rewritten")

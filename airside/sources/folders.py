@@ -29,18 +29,19 @@ class Folder:
         self.create()
         self._file_system().deleteOnExit(self._hadoop_path())
 
-    def matching_names(self) -> list[str]:
-        """The names of the files and folders that this location matches, taken as a pattern."""
-        found = self._file_system().globStatus(self._hadoop_path())
-        return [status.getPath().getName() for status in found or ()]
+    def glob(self, pattern: str) -> list["Folder"]:
+        """Whatever matches a pattern under this folder."""
+        found = self._file_system().globStatus((self / pattern)._hadoop_path())
+        return [Folder(self.spark, status.getPath().toString()) for status in found or ()]
 
-    def has_match(self) -> bool:
-        """Whether anything matches this location, taken as a pattern."""
-        return bool(self._file_system().globStatus(self._hadoop_path()))
+    def names_after(self, prefix: str) -> list[str]:
+        """What follows the prefix in each name directly inside this folder that starts with it."""
+        matches = self.glob(f"{prefix}*")
+        return [match.path.rpartition("/")[2].removeprefix(prefix) for match in matches]
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""
-        return [name.partition("=")[2] for name in (self / f"{column}=*").matching_names()]
+        return self.names_after(f"{column}=")
 
     def rename(self, target: "Folder") -> None:
         """Move the folder to a location that must still be free."""

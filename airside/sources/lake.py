@@ -65,8 +65,7 @@ class Table:
 
     def origins(self) -> set[str]:
         """Everything that the table has been noted to be built from."""
-        notes = (self.folder / f"{_ORIGIN_PREFIX}*").matching_names()
-        return {note.removeprefix(_ORIGIN_PREFIX) for note in notes}
+        return set(self.folder.names_after(_ORIGIN_PREFIX))
 
     def missing_loads_of(self, source: "Table") -> list[int]:
         """The loads of another table that this one is not yet noted to be built from."""
@@ -76,13 +75,13 @@ class Table:
     def load_folder(self, load: int) -> Folder:
         return self.folder / f"{LOAD}={load}"
 
-    def any_load_folder(self) -> Folder:
-        """A pattern that matches the folders of all loads."""
-        return self.folder / f"{LOAD}=*"
+    def find_in_loads(self, pattern: str) -> list[Folder]:
+        """Whatever matches a pattern inside any committed load."""
+        return self.folder.glob(f"{LOAD}=*/{pattern}")
 
     def partition_folders(self, column: str, values: Iterable[str]) -> list[Folder]:
-        """A pattern for the folders of some partitions, across all loads."""
-        return [self.any_load_folder() / f"{column}={{{','.join(values)}}}"]
+        """The folders of some partitions, across all loads."""
+        return self.find_in_loads(f"{column}={{{','.join(values)}}}")
 
     def loads(self, after: int | None = None) -> list[int]:
         """The numbers of the committed loads, or of those past a given one, in ascending order."""

@@ -36,3 +36,20 @@ def test_the_next_run_finishes_the_days_of_a_stopped_one(spark, lake):
     assert daily.refresh_days_from_raw(lake) == []
     assert daily.refresh_days(raw_flights(spark, record("2", day=1)), 1, lake) == []
     assert values(daily.read_curated_days(lake), "id") == ["1", "2"]
+
+
+def test_garbled_dates_make_a_bounded_number_of_partitions(spark):
+    garbled = spark.range(50_000).selectExpr("concat('2025-11-18T', id) AS scheduleDate")
+
+    assert garbled.select(daily.day_partition()).distinct().count() == daily.INVALID_DATE_BUCKETS
+
+
+def test_garbled_dates_that_share_a_partition_are_still_counted_apart(spark, lake, monkeypatch):
+    monkeypatch.setattr(daily, "INVALID_DATE_BUCKETS", 1)
+    soon, later = record(scheduleDate="soon"), record(scheduleDate="later")
+
+    daily.refresh_days(raw_flights(spark, soon, later), 0, lake)
+    daily.refresh_days(raw_flights(spark, soon), 1, lake)
+
+    loads = values(daily.read_curated_days(lake), "scheduleDate", "no_flights_in_airport")
+    assert loads == [("later", 1), ("soon", 2), ("soon", 2)]

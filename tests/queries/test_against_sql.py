@@ -2,6 +2,7 @@
 
 import pytest
 
+from airside.operators.lookup import BROADCAST_SETTING, ROWS_PER_SALT_SETTING
 from airside.queries.catalog import named_queries
 from airside.queries.sql import has_statement, statement
 from tests.compare import assert_same_rows, run_sql
@@ -18,6 +19,22 @@ def test_query_equals_its_statement(spark, request, name, data):
     assert_same_rows(named_queries()[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "flights_star",
+        "unmatched_flight_keys",
+        "rolling_traffic_load",
+        "codeshare_groups",
+        "delay_feature_table",
+    ],
+)
+def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, odd_data, settings, name):
+    settings({BROADCAST_SETTING: "0", ROWS_PER_SALT_SETTING: "5"})
+
+    assert_same_rows(named_queries()[name](spark, odd_data), run_sql(statement(name), odd_data))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_odd_data_gives_every_statement_rows_to_compare(odd_data, name):
     assert run_sql(statement(name), odd_data).num_rows > 0

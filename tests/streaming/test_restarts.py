@@ -15,7 +15,7 @@ from airside.sources.folders import Folder
 from airside.sources.lake import Table
 from airside.streaming import flights, layers, summaries
 from tests.builders import raw_flights, record, response, responses
-from tests.compare import assert_same_rows, run_sql, values
+from tests.compare import assert_same_rows, data_files, run_sql, values
 from tests.stops import stop_at
 
 # For each statement, the stream that must reach its result and the table that the stream writes.
