@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and decoding whole rows can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Successive jobs and stream batches generate the same code; these two let them reuse it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ No aggregate has a watermark, because the feed corrects flights days later and n
 dropped. State is therefore kept on the executors' disks instead of on their heaps.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ from airside.sources.lake import Table
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SINK_LOG = "_spark_metadata"
 
+_changing_settings = threading.Lock()
+
 
 def checkpoint_folder(output: Folder) -> Folder:
     return Folder(output.spark, f"{output.path}.checkpoint")
@@ -104,11 +107,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     }
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        missing = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

@@ -10,13 +10,14 @@ from tests.compare import assert_same_rows, run_sql
 STATED = [name for name in named_queries() if has_statement(name)]
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(statement(name), data_dir)
+@pytest.fixture(scope="module", params=["small_data", "odd_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
 
-    assert_same_rows(named_queries()[name](spark, data_dir), expected)
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(statement(name), data_dir))
 
 
 @pytest.mark.parametrize(
