@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.plans import daily, housekeeping, ingestion, layers, merges, publishing, scoring
 from airside.queries.catalog import named_queries
 from airside.rules import DEFAULT_RULES, Rules
-from airside.schemas import DESTINATIONS, ENDPOINTS, FLIGHTS, RESPONSES_SCHEMA
+from airside.schemas import DESTINATIONS, ENDPOINTS, FLIGHTS
 from airside.session import build_session
-from airside.sources.folders import Folder
-from airside.sources.lake import Lake, Table
-from airside.sources.responses import read_page_files
+from airside.sources.lake import Lake
+from airside.sources.responses import read_page_files, read_responses, stream_responses
 from airside.streaming.flights import start_alerts, start_board, start_distinct_updates
 from airside.streaming.layers import start_enrichment, start_ingestion, start_scoring
 from airside.streaming.summaries import (
@@ -39,9 +38,8 @@ _ENDPOINTS_BY_TABLE = {endpoint.table: endpoint for endpoint in ENDPOINTS}
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.page_files:
-        return read_page_files(spark, args.landing)
-    return Table(Folder(spark, args.landing)).read(RESPONSES_SCHEMA)
+    read = read_page_files if args.page_files else read_responses
+    return read(spark, args.landing)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +118,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append one endpoint's responses to its raw table as they land."""
-    responses = Table(Folder(spark, args.landing)).read_stream(RESPONSES_SCHEMA)
+    responses = stream_responses(spark, args.landing)
     endpoint = _ENDPOINTS_BY_TABLE[args.table]
     start_ingestion(responses, Lake(spark, args.lake), endpoint, args.interval).awaitTermination()
 

@@ -10,7 +10,7 @@ from airside.ml.classifier import DelayModel, Training, train_delay_model
 from airside.ml.evaluation import holdout_metrics
 from airside.operators.curation import curate_flights, terminal_loads
 from airside.operators.enrichment import enrich_destinations, enrich_flights
-from airside.plans.ingestion import ingest_responses
+from airside.plans.ingestion import ingest_endpoint
 from airside.reports.punctuality import status_summary
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import CURATED_COLUMNS, DESTINATIONS, ENDPOINTS, ENRICHED_COLUMNS, FLIGHTS, ddl
@@ -131,7 +131,8 @@ def refresh_lake(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES)
     A finished layer's tables are marked with the raw loads and rules they were built from, so a
     run that follows a stop goes on with the first layer that is not up to date.
     """
-    ingest_responses(responses, lake.raw)
+    ingestions = (partial(ingest_endpoint, responses, lake.raw, endpoint) for endpoint in ENDPOINTS)
+    in_parallel(lake.spark, *ingestions)
     raw_loads = [lake.raw[endpoint.table].loads() for endpoint in ENDPOINTS]
     origin = hashlib.sha256(repr((raw_loads, rules)).encode()).hexdigest()
 

@@ -18,12 +18,12 @@ from airside.schemas import (
     DESTINATIONS,
     ENDPOINTS,
     FLIGHTS,
-    RESPONSES_SCHEMA,
     Endpoint,
 )
 from airside.session import spread
 from airside.sources.folders import Folder
-from airside.sources.lake import Lake, Namespace, Table
+from airside.sources.lake import Lake, Namespace
+from airside.sources.responses import read_responses
 from airside.sources.scratch import scratch_folder
 
 
@@ -42,14 +42,14 @@ class Dataset:
         return Namespace("raw", Folder(self.spark, self.path))
 
     @property
-    def landing(self) -> Table:
-        return Table(Folder(self.spark, self.path) / "api_responses.parquet")
+    def landing(self) -> str:
+        return (Folder(self.spark, self.path) / "api_responses.parquet").path
 
     def raw(self, endpoint: Endpoint) -> DataFrame:
         return self.history[endpoint.table].read(endpoint.raw_schema)
 
     def responses(self) -> DataFrame:
-        return self.landing.read(RESPONSES_SCHEMA)
+        return read_responses(self.spark, self.landing)
 
     def spread_flights(self) -> DataFrame:
         """The raw flights, for work that decodes or writes whole rows."""

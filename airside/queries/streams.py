@@ -9,9 +9,10 @@ from airside.ml.features import TRAINING_COLUMNS
 from airside.operators.enrichment import type_flights
 from airside.plans.layers import build_ground_traffic, train_on_curated_flights
 from airside.queries.dataset import Dataset
-from airside.schemas import ENRICHED_COLUMNS, FLIGHTS, RESPONSES_SCHEMA, ddl
+from airside.schemas import ENRICHED_COLUMNS, FLIGHTS, ddl
 from airside.session import in_parallel
 from airside.sources.lake import Lake
+from airside.sources.responses import stream_responses
 from airside.streaming import flights, layers, summaries
 
 
@@ -25,7 +26,7 @@ def stream_ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw flights that streaming the landed responses stores, with each record's origin."""
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
-    layers.start_ingestion(data.landing.read_stream(RESPONSES_SCHEMA), lake).awaitTermination()
+    layers.start_ingestion(stream_responses(spark, data.landing), lake).awaitTermination()
     return type_flights(lake.raw[FLIGHTS.table].read())
 
 

@@ -43,6 +43,13 @@ class Folder:
         """The values of the ``column=value`` folders directly inside this one."""
         return self.names_after(f"{column}=")
 
+    def stream_path(self) -> str:
+        """The location for a file stream, which accepts a single file only as a pattern."""
+        if not self._file_system().isFile(self._hadoop_path()):
+            return self.path
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}{{{name}}}"
+
     def rename(self, target: "Folder") -> None:
         """Move the folder to a location that must still be free."""
         if target.exists():

@@ -15,6 +15,11 @@ from airside.sources.folders import Folder
 
 LOAD = "load"
 
+FILES_PER_BATCH = 10_000
+
+# By default a stream skips a file that is over a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 # The underscore hides these notes from those who read the table.
 _ORIGIN_PREFIX = "_built-from-"
 
@@ -39,14 +44,12 @@ class Table:
         reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
         return reader.parquet(*(part.path for part in ([self.folder] if parts is None else parts)))
 
-    def read_stream(self, schema: str, files_per_batch: int = 10_000) -> DataFrame:
+    def read_stream(self, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's rows as a stream that picks up each file once."""
-        parent, slash, name = self.folder.path.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(schema).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
         )
-        # Spark insists that a plain path is a folder; a pattern may match a single file too.
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        return reader.parquet(self.folder.stream_path())
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table, schema included, and return its new rows."""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
 from airside.functions.nested import list_text, object_text, strict_json
-from airside.schemas import ENDPOINTS, TEXT_MAP, Endpoint, ddl
+from airside.schemas import ENDPOINTS, RESPONSES_SCHEMA, TEXT_MAP, Endpoint, ddl
+from airside.sources.folders import Folder
+from airside.sources.lake import ANY_FILE_AGE, FILES_PER_BATCH
 
 # The verdicts on a response, in the order in which they are tried.
 NO_ANSWER = "no_answer"
@@ -37,6 +39,24 @@ RECORD_ORIGIN = ("response_id", "record_no")
 FETCH_ORDER = ("fetched_at", *RECORD_ORIGIN)
 
 
+def read_responses(spark: SparkSession, landing: str) -> DataFrame:
+    """Read a Parquet table of responses.
+
+    If it is partitioned by ``endpoint``, ingesting one endpoint skips the files of the others.
+    """
+    return spark.read.schema(RESPONSES_SCHEMA).parquet(landing)
+
+
+def stream_responses(
+    spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Read a Parquet table of responses as a stream that picks up each file once."""
+    reader = spark.readStream.schema(RESPONSES_SCHEMA).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
+    return reader.parquet(Folder(spark, landing).stream_path())
+
+
 def read_page_files(spark: SparkSession, landing: str) -> DataFrame:
     """Read bodies that a poller saved as ``<landing>/<endpoint>/<name>.json`` as responses.
 

@@ -1,5 +1,6 @@
 """Streams end at the batch result, however rows are batched and wherever a run is stopped."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -7,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from airside.plans.ingestion import ingest_endpoint
-from airside.plans.layers import build_enriched_flights
+from airside.plans.layers import build_curated_flights, build_enriched_flights, build_insights_layer
 from airside.queries.dataset import Dataset
 from airside.queries.sql import statement
-from airside.schemas import AIRLINES, FLIGHTS, RESPONSES_SCHEMA
+from airside.schemas import AIRLINES, FLIGHTS
 from airside.sources.folders import Folder
 from airside.sources.lake import Table
+from airside.sources.responses import read_responses, stream_responses
 from airside.streaming import flights, layers, summaries
 from tests.builders import raw_flights, record, response, responses
 from tests.compare import assert_same_rows, data_files, run_sql, values
@@ -78,6 +80,36 @@ def test_enrichment_goes_on_where_it_left_off(lake, odd_data):
     assert_same_rows(lake.enriched["flights"].read(), expected)
 
 
+def test_a_file_is_picked_up_however_long_ago_it_was_written(spark, lake):
+    raw = lake.raw["flights"]
+    raw.append(raw_flights(spark, record("1")), load=0)
+    catch_up(layers.start_enrichment, lake)
+    raw.append(raw_flights(spark, record("2")), load=1)
+    for file in data_files(raw.load_folder(1).path):
+        a_month_ago = file.stat().st_mtime - 30 * 24 * 3600
+        os.utime(file, (a_month_ago, a_month_ago))
+
+    catch_up(layers.start_enrichment, lake)
+
+    assert values(lake.enriched["flights"].read(), "id") == ["1", "2"]
+
+
+def test_scoring_resumes_after_a_stop_and_cannot_judge_an_hour_without_loads(spark, lake):
+    lake.raw["flights"].append(raw_flights(spark, record("1"), record("2", delay=5)), load=0)
+    build_enriched_flights(lake)
+    build_curated_flights(lake)
+    build_insights_layer(lake)
+
+    with stop_at(Folder, "rename", after_it=True):
+        catch_up(layers.start_scoring, lake)
+    lake.raw["flights"].append(raw_flights(spark, record("3", day=1)), load=1)
+    catch_up(layers.start_scoring, lake)
+
+    scored = lake.insights[layers.LIVE_PREDICTIONS].read()
+    assert values(scored, "id") == ["1", "2", "3"]
+    assert values(scored.where("isnan(probability)"), "id") == ["3"]
+
+
 def test_enrichment_hides_uncommitted_files_but_never_a_rebuilt_table(spark, lake):
     lake.raw["flights"].append(raw_flights(spark, record()), load=0)
     enriched = lake.enriched["flights"]
@@ -94,18 +126,20 @@ def test_enrichment_hides_uncommitted_files_but_never_a_rebuilt_table(spark, lak
 
 
 def test_streamed_and_scheduled_ingestion_can_take_over_from_each_other(spark, lake, tmp_path):
-    landing = Table(Folder(spark, str(tmp_path / "landing")))
+    landing = str(tmp_path / "landing")
 
     def land(number):
-        landing.append(responses(spark, response(number, [record(str(number))])), number)
+        landed = responses(spark, response(number, [record(str(number))]))
+        landed.write.parquet(landing, mode="append", partitionBy="endpoint")
 
     land(1)
-    ingest_endpoint(landing.read(), lake.raw, FLIGHTS)
+    ingest_endpoint(read_responses(spark, landing), lake.raw, FLIGHTS)
     land(2)
-    layers.start_ingestion(landing.read_stream(RESPONSES_SCHEMA), lake).awaitTermination()
+    layers.start_ingestion(stream_responses(spark, landing), lake).awaitTermination()
+    assert values(lake.raw["flights"].read(), "id") == ["1", "2"]
     land(3)
-    ingest_endpoint(landing.read(), lake.raw, FLIGHTS)
-    layers.start_ingestion(landing.read_stream(RESPONSES_SCHEMA), lake).awaitTermination()
+    ingest_endpoint(read_responses(spark, landing), lake.raw, FLIGHTS)
+    layers.start_ingestion(stream_responses(spark, landing), lake).awaitTermination()
     catch_up(layers.start_enrichment, lake)
 
     assert values(lake.raw["flights"].read(), "id") == ["1", "2", "3"]
