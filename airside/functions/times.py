@@ -26,6 +26,15 @@ def _ascii_part(text: Column, start: int, length: int) -> Column:
     return F.substring(text.cast("binary"), start, length).cast("string")
 
 
+def _local_minute(text: Column) -> Column:
+    return as_minute(_ascii_part(text, 1, len("yyyy-MM-ddTHH:mm")))
+
+
+def is_iso_time(text: Column) -> Column:
+    """Whether text is a readable ISO time. Much less work than reading it."""
+    return text.rlike(rf"{_LOCAL_TIME}(?:{_OFFSET}|Z)?\z") & _local_minute(text).isNotNull()
+
+
 def iso_instant(text: Column) -> Column:
     """The instant that an ISO time names. Text without an offset is in UTC."""
     zoned = F.when(text.rlike(rf"{_LOCAL_TIME}(?:{_OFFSET}|Z)\z"), text).when(
@@ -44,8 +53,7 @@ def iso_minute(text: Column) -> Column:
     offset = F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), hours * 60 + signed_minutes).when(
         text.rlike(rf"{_LOCAL_TIME}Z?\z"), 0
     )
-    local = as_minute(_ascii_part(text, 1, len("yyyy-MM-ddTHH:mm")))
-    return local - offset.cast("interval minute")
+    return _local_minute(text) - offset.cast("interval minute")
 
 
 def utc_minute(instant: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from airside.functions.times import clock_minute, iso_minute, valid_date
+from airside.functions.times import clock_minute, is_iso_time, valid_date
 from airside.schemas import TIME_COLUMNS
 from airside.session import in_parallel
 from airside.sources.lake import Lake
@@ -20,11 +20,12 @@ def flight_faults() -> Column:
     A missing id is a fault. Elsewhere a value may be missing, but one that is there must be
     readable.
     """
-    readers = dict.fromkeys(TIME_COLUMNS, iso_minute)
-    readers |= {"scheduleDate": valid_date, "scheduleTime": clock_minute}
-    is_faulty = {
-        name: F.col(name).isNotNull() & read(F.col(name)).isNull() for name, read in readers.items()
+    is_readable = {
+        **{name: is_iso_time(F.col(name)) for name in TIME_COLUMNS},
+        "scheduleDate": valid_date(F.col("scheduleDate")).isNotNull(),
+        "scheduleTime": clock_minute(F.col("scheduleTime")).isNotNull(),
     }
+    is_faulty = {name: F.col(name).isNotNull() & ~test for name, test in is_readable.items()}
     is_faulty["id"] = F.col("id").isNull()
     no_name = ""
     names = (F.when(is_faulty[name], name).otherwise(no_name) for name in sorted(is_faulty))

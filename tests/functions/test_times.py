@@ -65,6 +65,12 @@ def test_unreadable_times_give_null(spark):
     assert evaluate(spark, times.iso_minute, UNREADABLE) == dict.fromkeys(UNREADABLE)
 
 
+def test_the_quick_check_agrees_with_reading(spark):
+    expected = dict.fromkeys(READABLE, True) | dict.fromkeys(UNREADABLE, False)
+
+    assert evaluate(spark, times.is_iso_time, expected) == expected
+
+
 def test_minutes_between_ignores_summer_time_and_never_overflows(spark):
     expected = {
         ("2025-11-02 00:30", "2025-11-02 03:30"): 180,
