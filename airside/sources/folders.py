@@ -1,5 +1,6 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,15 @@ class Folder:
         self.create()
         self._file_system().deleteOnExit(self._hadoop_path())
 
+    def uri(self) -> str:
+        """The absolute location, with the scheme of its file system."""
+        return self._file_system().makeQualified(self._hadoop_path()).toUri().toString()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a new small file at this location."""
+        with closing(self._file_system().create(self._hadoop_path(), False)) as stream:
+            stream.write(content)
+
     def glob(self, pattern: str) -> list["Folder"]:
         """Whatever matches a pattern under this folder."""
         found = self._file_system().globStatus((self / pattern)._hadoop_path())
