@@ -1,92 +1,63 @@
-"""Connected components of many graphs at once, any of which may be too large for one task.
+"""Connected components of one graph or of many at once, any of which may be too large for a task.
 
-Edges are rows of ``graph``, ``a`` and ``b``, all non-null text. While any graph is large, all are
-shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020), which takes a logarithmic number of passes even for long chains. What is left
-is finished graph by graph.
+Graphs are shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020), which takes a logarithmic number of passes even for long chains. A
+component that has shrunk to one node has no edge left and takes no part in later passes. Every
+join is between stored rows, so adaptive execution can split the edges of a hub over many tasks.
 """
 
-import pyarrow as pa
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.operators.lookup import Lookup
 from airside.sources.scratch import materialise
 
-EDGES_PER_TASK = 50_000
+# Drawing the same lots twice in a row finishes a star of any size.
+_PASSES_PER_DRAW = 2
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``graph``, ``node`` and ``component`` for each node that is linked to another.
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``node`` and ``component`` for each node that an edge from ``a`` to ``b`` links to another.
 
+    The columns ``within`` tell graphs apart and are returned too. Edges with a null are ignored.
     A component goes by the name of one of its nodes.
     """
-    contractions: list[Lookup] = []
-    remaining = _simplified(edges)
-    while _has_graph_larger_than(remaining, edges_per_task):
-        leaders = Lookup.of(_leaders(remaining, seed=len(contractions)))
-        remaining = _simplified(relabel(relabel(remaining, "a", leaders), "b", leaders))
+    contractions = []
+    remaining = _simplified(edges.dropna(subset=[*within, "a", "b"]), within)
+    while not contractions or not remaining.isEmpty():
+        leaders = materialise(_leaders(remaining, within, len(contractions) // _PASSES_PER_DRAW))
+        contracted = relabel(relabel(remaining, "a", leaders, within), "b", leaders, within)
+        remaining = _simplified(contracted, within)
         contractions.append(leaders)
 
-    labels = _components_of_small_graphs(remaining)
+    labels = contractions.pop()
     for leaders in reversed(contractions):
-        labels = relabel(leaders.rows, "component", Lookup.of(labels))
+        labels = relabel(leaders, "component", labels, within)
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Replace the node in ``column`` by its component; one without a label stands for itself."""
-    renamed = labels.narrowed(
-        lambda table: table.withColumnsRenamed({"component": "_label", "node": column})
-    )
-    labelled = renamed.attach(rows, ["graph", column])
+    renamed = labels.select(*within, F.col("node").alias(column), F.col("component").alias("_label"))
+    labelled = rows.join(renamed, [*within, column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """The edges without loops and repeats."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialise(edges.where(F.col("a") != F.col("b")).select("graph", *ends).distinct())
-
+    return materialise(edges.where(F.col("a") != F.col("b")).select(*within, *ends).distinct())
 
-def _has_graph_larger_than(edges: DataFrame, limit: int) -> bool:
-    return not edges.groupBy("graph").count().where(F.col("count") > limit).isEmpty()
 
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, within: Sequence[str], draw: int) -> DataFrame:
     """Let each node follow whichever of itself and its neighbours draws the lowest lot."""
     lots = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        F.struct(F.xxhash64(F.lit(draw), end).alias("lot"), F.col(end).alias("node"))
         for end in ("a", "b")
     )
     return (
         edges.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("graph", "node")
+        .groupBy(*within, "node")
         .agg(F.min(F.least(*lots))["node"].alias("component"))
     )
-
-
-def _components_of_small_graphs(edges: DataFrame) -> DataFrame:
-    def union_find(graph: pa.Table) -> pa.Table:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for a, b in zip(graph["a"].to_pylist(), graph["b"].to_pylist()):
-            # The least node becomes the root, so a task that runs again gives the same labels.
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-        return pa.table(
-            {
-                "graph": pa.repeat(graph["graph"][0], len(parents)),
-                "node": list(parents),
-                "component": [root(node) for node in parents],
-            }
-        )
-
-    schema = "graph string, node string, component string"
-    return edges.groupBy("graph").applyInArrow(union_find, schema)

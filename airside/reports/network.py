@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.measures import row_count, share_within
 from airside.functions.punctuality import is_arrival, is_departure
-from airside.operators.components import EDGES_PER_TASK, connected_components, relabel
+from airside.operators.components import connected_components, relabel
 from airside.operators.dimensions import AIRCRAFT_KEY, stops_with_airports
 from airside.operators.lookup import Lookup, never_broadcast
 from airside.operators.snapshots import movements
@@ -78,7 +78,7 @@ def codeshares_by_airline(current: DataFrame) -> DataFrame:
     )
 
 
-def shared_aircraft_groups(current: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def shared_aircraft_groups(current: DataFrame) -> DataFrame:
     """Every flight with the least id and the size of the group it shares an aircraft with.
 
     Each date is a graph whose nodes are flight names and in which a flight is the edge between
@@ -86,19 +86,14 @@ def shared_aircraft_groups(current: DataFrame, edges_per_task: int = EDGES_PER_T
     linking flights to each other would take all pairs of those that share a name.
     """
     flights = materialise(current.select("id", "scheduleDate", "flightName", "mainFlight"))
-    edges = flights.select(
-        F.col("scheduleDate").alias("graph"),
-        F.col("flightName").alias("a"),
-        F.col("mainFlight").alias("b"),
-    ).dropna()
-    components = Lookup.of(connected_components(edges, edges_per_task))
+    edges = flights.withColumnsRenamed({"flightName": "a", "mainFlight": "b"})
+    components = connected_components(edges, within=["scheduleDate"])
 
     name = F.coalesce("flightName", "mainFlight")
     is_alone = F.col("scheduleDate").isNull() | name.isNull()
-    named = flights.withColumns(
-        {"graph": F.col("scheduleDate"), "name": name, "lone_id": F.when(is_alone, F.col("id"))}
-    )
-    members, group = relabel(named, "name", components), ["graph", "name", "lone_id"]
+    named = flights.withColumns({"name": name, "lone_id": F.when(is_alone, F.col("id"))})
+    members = materialise(relabel(named, "name", components, within=["scheduleDate"]))
+    group = ["scheduleDate", "name", "lone_id"]
     groups = members.groupBy(*group).agg(F.min("id").alias("group_id"), row_count("group_size"))
     grouped = Lookup.of(groups).attach(members, group, null_safe=True)
     return grouped.select("id", "scheduleDate", "flightName", "group_id", "group_size")

@@ -1,8 +1,6 @@
 import random
 from collections import defaultdict
 
-import pytest
-
 from airside.operators.components import connected_components
 from tests.builders import frame
 from tests.compare import values
@@ -17,8 +15,7 @@ def components_one_by_one(edges):
     return {component for component in members.values() if len(component) > 1}
 
 
-@pytest.mark.parametrize("edges_per_task", [5, 10_000])
-def test_chains_circles_and_stars_are_found_within_each_graph(spark, edges_per_task):
+def test_chains_circles_and_stars_are_found_within_each_graph(spark):
     dice = random.Random(3)
     edges = [
         *(("chain", str(n), str(n + 1)) for n in range(200)),
@@ -28,9 +25,7 @@ def test_chains_circles_and_stars_are_found_within_each_graph(spark, edges_per_t
         *[("loop", "0", "0"), ("pair", "0", "1"), ("pair", "1", "0")] * 2,
     ]
 
-    labels = connected_components(
-        frame(spark, edges, "graph string, a string, b string"), edges_per_task
-    )
+    labels = connected_components(frame(spark, edges, "graph string, a string, b string"), ["graph"])
 
     found = defaultdict(list)
     for graph, node, component in values(labels, "graph", "node", "component"):
