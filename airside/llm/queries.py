@@ -1,9 +1,13 @@
 """The corpus operators applied to whole tables. Each takes a session and a data set's folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm import bpe, token_store
+from airside.llm.language_id import LanguageIdentifier
+from airside.llm.language_model import ClassModel
+from airside.llm.near_duplicates import Similarity, near_duplicate_groups
+from airside.llm.passages import remove_repeated_passages
 from airside.llm.segments import tokenizer_file
 from airside.sources.scratch import scratch_folder
 
@@ -15,6 +19,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, and keep one of each."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, Similarity(shingle_words=3, percent=85))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class-based model that has learned from six in seven."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
+    model = ClassModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     ranks = bpe.load_ranks(tokenizer_file(RANK_FILE))
@@ -34,3 +60,23 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_token_store(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the language of every document, having learned from the labels of four in five."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    identified = LanguageIdentifier.fit(documents.where(~held_out)).identify(documents)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every run of 20 words that occurred before, with a digest of what is left."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, which follows from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -21,6 +21,7 @@ SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence]
+Work = Callable[[Batches], Iterable[Columns]]
 
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
@@ -45,18 +46,14 @@ def slices(batches: Batches, max_bytes: int = SLICE_BYTES, column: str = "text")
             yield batch.slice(start, end - start)
 
 
-def map_partitions(
-    rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
-) -> DataFrame:
+def map_partitions(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     """Let ``work`` turn each partition's batches into batches of the columns of ``schema``."""
-    ship_library(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return rows.mapInArrow(_as_task(rows.sparkSession, work, schema), schema)
 
-    def run(batches: Batches) -> Batches:
-        for columns in work(batches):
-            yield pa.record_batch(list(columns), schema=fields)
 
-    return rows.mapInArrow(run, schema)
+def map_groups(rows: DataFrame, key: str, work: Work, schema: str) -> DataFrame:
+    """The same for each group of rows, which ``work`` need not hold in memory at once."""
+    return rows.groupBy(key).applyInArrow(_as_task(rows.sparkSession, work, schema), schema)
 
 
 def map_slices(
@@ -70,17 +67,6 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(work, slices(batches, max_bytes, column)), schema)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a Parquet table in the shared scratch space.
-
-    Unlike a checkpoint, the table can be read column by column. It is also shuffled afresh when
-    joined, which is what lets adaptive execution split the hot keys of the other side.
-    """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -98,3 +84,14 @@ def ship_library(spark: SparkSession) -> None:
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.uri())
         _supplied_contexts.add(spark.sparkContext)
+
+
+def _as_task(spark: SparkSession, work: Work, schema: str) -> Callable[[Batches], Batches]:
+    ship_library(spark)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Batches:
+        for columns in work(batches):
+            yield pa.record_batch(list(columns), schema=fields)
+
+    return run

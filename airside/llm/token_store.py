@@ -22,13 +22,13 @@ from tokenizers import Tokenizer, pre_tokenizers
 from airside.llm.arrays import bounds_of, lists, pack, spans_of_weight, unpack
 from airside.llm.plane_files import Layout, PlaneReader, PlaneWriter
 from airside.llm.segments import ENCODING_SLICE_BYTES, ID_TYPE, SegmentCache, safe_cuts
+from airside.llm.tables import stored
 from airside.llm.tasks import (
     Batches,
     Columns,
     map_partitions,
     shuffle_partitions,
     slices,
-    stored,
     texts_by_id,
 )
 from airside.sources.folders import Folder

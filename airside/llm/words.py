@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from airside.llm.arrays import bounds_of, mix, ranges, unpack
+from airside.llm.arrays import bounds_of, lists, mix, pack, ranges, unpack
 
 _LONG_WORD_BYTES = 64
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -59,6 +59,13 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def joined(self, chosen: np.ndarray) -> pa.Array:
+        """For each text, the words that a mask has chosen, with one space between them."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        places = np.flatnonzero(chosen)
+        words = pack(self.data, edges).take(2 * places).view(pa.string())
+        return pc.binary_join(lists(words, np.searchsorted(places, self.bounds)), " ")
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and bounds of every run of ``size`` words, in order and with repeats.
 
