@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.arrays import mix, pack, row_numbers
-from airside.llm.tasks import ship_library, slices, whole_text
+from airside.llm.tasks import text_function, whole_text
 from airside.llm.words import Words
 
 _EMPTY = ~np.uint64(0)
@@ -42,13 +42,7 @@ class Fingerprinter:
         Every row stands alone, so nothing is shuffled, ids do not matter and repeated rows stay.
         Null, empty and blank texts all get one fingerprint, which is like that of no other text.
         """
-        ship_library(rows.sparkSession)
-
-        @F.arrow_udf("binary")
-        def fingerprint(texts: pa.Array) -> pa.Array:
-            parts = slices([pa.record_batch({"text": texts})])
-            return pa.concat_arrays([self._fingerprints(part["text"]) for part in parts])
-
+        fingerprint = text_function(rows.sparkSession, self._fingerprints, "binary")
         return rows.withColumn(output, fingerprint(whole_text(text)))
 
     def likeness(self, first: str | Column, second: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airside.llm.arrays import row_sums
 from airside.llm.kneser_ney import CharacterModel, character_ngrams
 from airside.llm.tables import most_frequent, stored
-from airside.llm.tasks import Batches, Columns, map_partitions, ship_library, slices, whole_text
+from airside.llm.tasks import Batches, Columns, map_partitions, slices, text_function, whole_text
 
 UNDETERMINED = "und"
 
@@ -90,15 +90,9 @@ class LanguageIdentifier:
         return documents.where(~self._verdict(documents.sparkSession)["rejected"])
 
     def _verdict(self, spark: SparkSession) -> Column:
-        ship_library(spark)
         shared = spark.sparkContext.broadcast(self)
-
-        @F.arrow_udf(_VERDICT)
-        def language(texts: pa.Array) -> pa.Array:
-            parts = slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
-            return pa.concat_arrays([shared.value._judge(part["text"]) for part in parts])
-
-        return language(whole_text())
+        judge = text_function(spark, lambda texts: shared.value._judge(texts), _VERDICT)
+        return judge(whole_text())
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         ngrams, bounds = character_ngrams(texts)

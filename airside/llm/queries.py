@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm import bpe, token_store
+from airside.llm.decontamination import flag_contaminated
+from airside.llm.extraction import extract_main_text
 from airside.llm.language_id import LanguageIdentifier
 from airside.llm.language_model import ClassModel
 from airside.llm.near_duplicates import Similarity, near_duplicate_groups
 from airside.llm.passages import remove_repeated_passages
+from airside.llm.pii import default_detector
+from airside.llm.pii_spans import BASE_KINDS
 from airside.llm.segments import tokenizer_file
 from airside.sources.scratch import scratch_folder
 
@@ -19,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles, and keep one of each."""
     documents = read_table(spark, data_dir, "documents")
@@ -77,6 +86,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell of every document whether it holds an item of the benchmark, and how many."""
+    documents = read_table(spark, data_dir, "documents")
+    return flag_contaminated(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document, with counts and a digest of the base spans."""
+    found = default_detector().add_spans(read_table(spark, data_dir, "documents"), "found")
+    base = F.filter("found", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def _fold(folds: int) -> Column:
     """The fold of a document, which follows from its id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

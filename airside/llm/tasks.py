@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
 from airside.llm.arrays import spans_of_weight
 from airside.sources.scratch import scratch_folder
@@ -64,7 +64,25 @@ def map_slices(
     column: str = "text",
 ) -> DataFrame:
     """Let ``work`` turn each slice of the rows into the columns of ``schema``."""
-    return map_partitions(rows, lambda batches: map(work, slices(batches, max_bytes, column)), schema)
+
+    def over_slices(batches: Batches) -> Iterable[Columns]:
+        return map(work, slices(batches, max_bytes, column))
+
+    return map_partitions(rows, over_slices, schema)
+
+
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], Sequence], result: str
+) -> Callable[[Column], Column]:
+    """A column function that lets ``work`` turn slices of texts into values of type ``result``."""
+    ship_library(spark)
+    kind = to_arrow_type(DataType.fromDDL(result))
+
+    def over_slices(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], 2 * SLICE_BYTES)
+        return pa.concat_arrays([pa.array(work(part["text"]), kind) for part in parts])
+
+    return F.arrow_udf(over_slices, result)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -88,7 +106,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def _as_task(spark: SparkSession, work: Work, schema: str) -> Callable[[Batches], Batches]:
     ship_library(spark)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
