@@ -126,4 +126,4 @@ class PlaneReader:
             np.frombuffer(self._decompressor.decompress(frames[start:end]), np.uint8)
             for start, end in pairwise(offsets - offsets[0])
         ]
-        return self._layout.from_planes(planes)
+        return self._layout.from_planes(planes)[: self._layout.chunk_ids]
