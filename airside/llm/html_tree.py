@@ -58,6 +58,7 @@ _FURNITURE_WORDS = frozenset(
     " ad ads advert adverts advertisement advertising banner promo sponsor sponsored"
     " comment comments reply replies".split()
 )
+_STORY_WORDS = frozenset("article content entry main post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"\b[a-z]*+\d++[a-z][a-z\d]*+", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -100,14 +101,15 @@ def _without_suspects(node: Node, page_chars: int, in_article: bool) -> Node:
     children = []
     for child in node.children:
         if child.role == _SUSPECT:
+            if in_article and "header" in f"{child.tag} {child.name}".split():
+                headings = [part for part in child.walk() if part.tag in HEADINGS]
+                children += _without_suspects(Node("", children=headings), 0, True).children
+                continue
             if not _holds_the_story(child, page_chars):
-                if in_article and "header" in f"{child.tag} {child.name}":
-                    headings = [part for part in child.walk() if part.tag in HEADINGS]
-                    children += _without_suspects(Node("", children=headings), 0, True).children
                 continue
             child = child._replace(role=child.tag if child.tag in (ARTICLE, MAIN) else "")
         if child.children:
-            child = _without_suspects(child, page_chars, in_article or bool(child.role))
+            child = _without_suspects(child, page_chars, in_article or child.role == ARTICLE)
         if child.children or child.text:
             children.append(child)
     node.children[:] = children
@@ -117,8 +119,11 @@ def _without_suspects(node: Node, page_chars: int, in_article: bool) -> Node:
 def _holds_the_story(node: Node, page_chars: int) -> bool:
     """True of a form around the whole page, or of a layout named ``with-sidebar``."""
     marks = Counter(part.role if part.role in (ARTICLE, MAIN) else part.tag for part in node.walk())
-    is_marked = marks["h1"] or marks[MAIN] or (marks[ARTICLE] == 1 and "comment" not in node.name)
-    return bool(is_marked) and 2 * node.unlinked_chars() > page_chars
+    share, words = node.unlinked_chars() / max(page_chars, 1), node.name.split()
+    if marks["h1"] or marks[MAIN]:
+        return share > 0.5
+    is_named = marks[ARTICLE] == 1 or not _STORY_WORDS.isdisjoint(words)
+    return is_named and "comment" not in node.name and share > 0.9
 
 
 class _Element(NamedTuple):

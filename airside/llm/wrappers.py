@@ -7,7 +7,7 @@ Text that stays the same is template. The slot that holds most of the varying te
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -122,6 +122,10 @@ def main_texts(pages: Sequence[Node]) -> list[str]:
     return ["\n".join(reader.content(page)) for page in pages]
 
 
+def _is_running_text(node: Node) -> bool:
+    return node.tag in ("p", "pre", TEXT) and not node.name
+
+
 def _like_groups(siblings: list[Node]) -> list[list[Node]]:
     if len(siblings) < 2:
         return [siblings] if siblings else []
@@ -177,18 +181,32 @@ class _Reader:
 
     def _narrowed(self, node: Node) -> Node:
         """Step down for as long as one block holds most of the varying text."""
-        if any(self._is_running_text(child) for child in node.children):
+        filled = list(filter(self._varying, node.children))
+        if any(map(_is_running_text, filled)):
             return node
-        slots = Counter(self._slots[id(child)] for child in node.children if self._varying(child))
-        total = sum(slot.varying_chars for slot in slots)
-        for child in sorted(node.children, key=lambda child: not self._headline(child)):
-            slot = self._slots[id(child)]
-            is_story = self._headline(child) and any(map(self._is_running_text, child.children))
-            share = _HEADLINED_CONTENT_SHARE if is_story else _CONTENT_SHARE
-            if child.tag not in PROSE and slots[slot] == 1 and slot.varying_chars >= share * total:
+        total = sum(slot.varying_chars for slot in {self._slots[id(child)] for child in filled})
+        series = Counter(map(self._series, filled))
+        for child in sorted(filled, key=lambda child: not self._is_story(child)):
+            share = _HEADLINED_CONTENT_SHARE if self._is_story(child) else _CONTENT_SHARE
+            stands_alone = child.tag not in PROSE and series[self._series(child)] == 1
+            if stands_alone and self._slots[id(child)].varying_chars >= share * total:
                 return self._narrowed(child)
         return node
 
+    def _series(self, node: Node) -> Hashable:
+        """What siblings have in common if they are parts of one text, such as its sections."""
+        is_paragraph = all(child.tag == TEXT for child in node.children)
+        if node.name or node.tag == "section" or is_paragraph:
+            return node.tag, node.name
+        return self._slots[id(node)]
+
+    def _is_story(self, node: Node) -> bool:
+        """Whether a block has the headline, and text to go with it."""
+        if not (headline := self._headline(node)):
+            return False
+        has_paragraphs = any(map(_is_running_text, filter(self._varying, node.children)))
+        return has_paragraphs or self._varying(node) > 3 * self._varying(headline)
+
     def _blocks(self, node: Node) -> Iterator[str]:
         for child in node.children:
             if child.tag == TEXT:
@@ -210,9 +228,6 @@ class _Reader:
         linked = sum(leaf.link_chars for leaf in leaves) / sum(len(leaf.text) for leaf in leaves)
         return linked > _MENU_LINK_SHARE or bool(_APPENDIX_TITLE.fullmatch(leaves[0].text))
 
-    def _is_running_text(self, node: Node) -> bool:
-        return node.tag in ("p", "pre", TEXT) and not node.name and self._varying(node) > 0
-
     def _headline(self, node: Node) -> Node | None:
         headlines = (part for part in node.walk() if part.tag == "h1" and self._varying(part))
         return next(headlines, None)
