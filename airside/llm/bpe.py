@@ -157,7 +157,8 @@ class Codec:
         short = np.flatnonzero((whole < 0) & (lengths <= LONG_WORD_BYTES))
         for start, end in spans_of_weight(lengths[short], ROWS_PER_QUERY):
             some = short[start:end]
-            found.append(self._merge(some, data[ranges(bounds[some], lengths[some])], lengths[some]))
+            their_bytes = data[ranges(bounds[some], lengths[some])]
+            found.append(self._merge(some, their_bytes, lengths[some]))
         for word in np.flatnonzero((whole < 0) & (lengths > LONG_WORD_BYTES)):
             tokens = _merge_long_word(spellings[word], self._ranks)
             found.append((np.full(len(tokens), word), tokens))

@@ -47,17 +47,18 @@ class CharacterModel:
             contexts, context_of = np.unique(_contexts(ngrams, order), return_inverse=True)
             totals = np.bincount(context_of, counts)
             own_shares = _HashedValues(ngrams, (counts - discount) / totals[context_of], absent=0)
-            passed_on = _HashedValues(contexts, discount * np.bincount(context_of) / totals, absent=1)
-            self._orders.insert(0, (own_shares, passed_on))
+            left_over = discount * np.bincount(context_of) / totals
+            self._orders.insert(0, (own_shares, _HashedValues(contexts, left_over, absent=1)))
             # A shorter n-gram counts once for each symbol that it has followed.
             ngrams, counts = np.unique(ngrams >> np.uint64(_SYMBOL_BITS), return_counts=True)
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The probability of the last symbol of each n-gram after its others."""
         probabilities = np.full(len(ngrams), 2.0**-_SYMBOL_BITS)
-        for order, (own_shares, passed_on) in enumerate(self._orders, 1):
+        for order, (own_shares, left_over) in enumerate(self._orders, 1):
             endings = ngrams >> np.uint64(_SYMBOL_BITS * (ORDER - order))
-            probabilities = own_shares[endings] + passed_on[_contexts(endings, order)] * probabilities
+            probabilities *= left_over[_contexts(endings, order)]
+            probabilities += own_shares[endings]
         return probabilities
 
 

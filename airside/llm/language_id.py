@@ -136,5 +136,6 @@ def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
     models = {}
     for lang in sorted(seen["lang"].unique().to_pylist()):
         own = seen.filter(pc.field("lang") == lang)
-        models[lang] = CharacterModel(own["ngram"].to_numpy().view(np.uint64), own[column].to_numpy())
+        ngrams = own["ngram"].to_numpy().view(np.uint64)
+        models[lang] = CharacterModel(ngrams, own[column].to_numpy())
     return models

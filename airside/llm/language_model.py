@@ -67,7 +67,7 @@ class ClassModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: Settings = Settings()) -> "ClassModel":
-        """Learn from the ``text`` of every row, repeats too. Without rows, all words are unknown."""
+        """Learn from the ``text`` of every row, repeats too. Without rows, no word is known."""
         texts = documents.select(whole_text().alias("text"))
         counted = map_slices(texts, _count_tokens, "word bigint, n bigint", _COUNTING_SLICE_BYTES)
         vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))

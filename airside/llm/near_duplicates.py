@@ -8,7 +8,7 @@ No step lists the pairs of a bucket, and none drops a candidate:
 3. A bucket whose other members now belong to one star is settled. Members of the remaining
    buckets are paired across stars by a prefix filter, which loses no link, and verified too.
 
-Hot buckets and shingles are only ever aggregated, or joined in a way that adaptive execution splits.
+Hot buckets and shingles are only aggregated, or joined in a way that adaptive execution splits.
 """
 
 from dataclasses import dataclass
@@ -130,8 +130,9 @@ def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Da
 
     centres = spokes.groupBy(F.col("a").alias("doc_id")).agg(F.max("pivot").alias("centre"))
     star = F.coalesce("centre.doc_id", "doc_id").alias("star")
-    unsettled = _unsettled(followers.join(centres, "doc_id", "left").select("bucket", "doc_id", star))
-    pairs = _pairs_across_stars(stored(sets.join(unsettled, "doc_id")), similarity.percent)
+    starred = stored(followers.join(centres, "doc_id", "left").select("bucket", "doc_id", star))
+    unsettled = stored(sets.join(_unsettled(starred), "doc_id"))
+    pairs = _pairs_across_stars(unsettled, similarity.percent)
     return spokes.select("a", "b").unionByName(_verified(pairs, sets, similarity))
 
 
@@ -170,7 +171,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 def _unsettled(followers: DataFrame) -> DataFrame:
     """``doc_id`` and ``star`` of the followers that share a bucket with one of another star."""
-    followers = stored(followers)
     stars = followers.groupBy("bucket").agg((F.min("star") != F.max("star")).alias("differ"))
     mixed = stored(stars.where("differ"))
     return followers.join(mixed, "bucket").select("doc_id", "star").distinct()

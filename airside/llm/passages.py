@@ -58,7 +58,8 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     marked = identified.join(windows, "doc_id", "left").unionByName(
         texts.where(F.col("doc_id").isNull()), allowMissingColumns=True
     )
-    return map_slices(marked, cover.cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
+    return map_slices(marked, cover.cut, schema)
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,8 @@ def repeated_places(
         bounds = run_bounds(doc_ids[order])
         yield doc_ids[order[bounds[:-1]]], lists(places[order], bounds)
 
-    settled = map_groups(map_partitions(texts, send, _BLOCK_SCHEMA), "bucket", settle, _BLOCK_SCHEMA)
+    sent = map_partitions(texts, send, _BLOCK_SCHEMA)
+    settled = map_groups(sent, "bucket", settle, _BLOCK_SCHEMA)
     return map_groups(settled, "bucket", gather, "doc_id bigint, places array<int>")
 
 

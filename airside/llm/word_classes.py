@@ -17,7 +17,8 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
     sweep moves each word in turn to the class where the likelihood is highest.
     """
     movable = np.arange(len(bigrams) - FIXED_CLASSES)
-    class_of = np.append([END_CLASS, RARE_CLASS], FIXED_CLASSES + movable % (classes - FIXED_CLASSES))
+    dealt = FIXED_CLASSES + movable % (classes - FIXED_CLASSES)
+    class_of = np.append([END_CLASS, RARE_CLASS], dealt)
     pairs = class_bigrams(bigrams, class_of, classes)
     for _ in range(sweeps):
         before = class_of.copy()
