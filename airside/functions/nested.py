@@ -5,6 +5,7 @@ Nearly all values are short plain codes, which are read without starting a JSON
 """
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,26 +15,40 @@ from airside.schemas import DESTINATIONS, FLIGHTS
 _PLAIN_LIST = r"^\['\w*+'(?:, '\w*+')*+\]\z"
 _PLAIN_AIRCRAFT = r"^\{'iataMain': '\w{3}', 'iataSub': '\w{3}'\}\z"
 _ESCAPED_APOSTROPHE = r"\u0027"
+_MARK = f"m{uuid4().hex[:12]}"
 
 
 def strict_json(text: Column, sql_type: str, single_quotes: bool = False) -> Column:
-    """Parse text that is exactly one JSON value of the given type; anything else gives null.
+    """Parse text that is exactly one JSON object or list of texts; anything else gives null.
 
-    On its own ``from_json`` ignores what follows the value and salvages parts of broken text.
-    Parsing the value inside an object that must end cleanly shows up both faults.
+    On its own ``from_json`` ignores what follows the value and salvages parts of broken text. So
+    the text is parsed as the first of two items of a list. The second is a random marker, which
+    text that closes or extends the list pushes out of its place.
     """
+    if is_object := sql_type.startswith("struct<"):
+        sql_type, marker = f"{sql_type[:-1]},{_MARK}:string>", f'{{"{_MARK}":"{_MARK}"}}'
+    else:
+        marker = f'["{_MARK}"]'
     parsed = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}')),
-        f"value {sql_type}, ended boolean, broken string",
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{marker}]}}")),
+        f"{_MARK} array<{sql_type}>, broken string",
         {
             "columnNameOfCorruptRecord": "broken",
             "allowSingleQuotes": str(single_quotes).lower(),
             "allowNonNumericNumbers": "false",
         },
     )
+
+    def is_sound(result: Column) -> Column:
+        second = F.get(result[_MARK], 1)
+        mark = second[_MARK] if is_object else F.get(second, 0)
+        return result["broken"].isNull() & (mark == _MARK)
+
     # Filtering a one-element array tests the result without parsing a second time.
-    sound = F.filter(F.array(parsed), lambda result: result["ended"] & result["broken"].isNull())
-    return F.get(sound, 0)["value"]
+    values = F.get(F.filter(F.array(parsed), is_sound), 0)[_MARK]
+    if is_object:
+        values = F.transform(F.slice(values, 1, 1), lambda value: value.dropFields(_MARK))
+    return F.get(values, 0)
 
 
 def parse_list(text: Column) -> Column:

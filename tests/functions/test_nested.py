@@ -79,3 +79,11 @@ def test_any_object_survives_being_stored_as_text(spark):
     assert evaluate(spark, round_trip, texts) == {
         text: {"iataMain": text, "iataSub": "Q7W"} for text in texts
     }
+
+
+def test_text_that_goes_on_after_its_value_is_unreadable(spark):
+    lists = "['A'], 'x': 1", "['A'], ['B']", "['A']]", "['A'],"
+    aircraft = "{'iataMain': 'Q72'}, 'iataSub': 'Q7W'", "{'iataMain': 'Q72'}, {}"
+
+    assert evaluate(spark, nested.parse_list, lists) == dict.fromkeys(lists)
+    assert evaluate(spark, nested.parse_aircraft_type, aircraft) == dict.fromkeys(aircraft)
