@@ -2,15 +2,27 @@
 
 import argparse
 import logging
+import re
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.plans import daily, housekeeping, ingestion, layers, merges, publishing, scoring
+from airside.plans import (
+    archiving,
+    daily,
+    housekeeping,
+    ingestion,
+    layers,
+    merges,
+    publishing,
+    retraining,
+    scoring,
+)
 from airside.queries.catalog import named_queries
 from airside.rules import DEFAULT_RULES, Rules
-from airside.schemas import DESTINATIONS, ENDPOINTS, FLIGHTS
+from airside.schemas import DESTINATIONS, ENDPOINTS, FLIGHTS, Endpoint
 from airside.session import build_session
 from airside.sources.lake import Lake
 from airside.sources.responses import read_page_files, read_responses, stream_responses
@@ -37,6 +49,26 @@ STREAMS = {
 _ENDPOINTS_BY_TABLE = {endpoint.table: endpoint for endpoint in ENDPOINTS}
 
 
+def _added_field(text: str) -> tuple[str, str, str]:
+    match = re.fullmatch(rf"({'|'.join(_ENDPOINTS_BY_TABLE)})\.(\w+)(?::(.+))?", text)
+    if not match:
+        raise argparse.ArgumentTypeError(f"{text} is not TABLE.FIELD or TABLE.FIELD:TYPE")
+    return match[1], match[2], match[3] or "string"
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _endpoints(args: Namespace) -> dict[str, Endpoint]:
+    """The endpoints by table, with the fields that the command line adds."""
+    endpoints = dict(_ENDPOINTS_BY_TABLE)
+    for table, name, sql_type in args.add_field:
+        endpoints[table] = endpoints[table].widened(**{name: sql_type})
+    return endpoints
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     read = read_page_files if args.page_files else read_responses
     return read(spark, args.landing)
@@ -50,7 +82,8 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the landed responses that are new to the raw tables."""
-    ingestion.ingest_responses(_responses(spark, args), Lake(spark, args.lake).raw).show()
+    raw, endpoints = Lake(spark, args.lake).raw, list(_endpoints(args).values())
+    ingestion.ingest_responses(_responses(spark, args), raw, endpoints).show()
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
@@ -66,13 +99,20 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the delay model and rebuild the insights tables."""
     lake = Lake(spark, args.lake)
-    layers.build_insights_layer(lake)
+    layers.build_insights_layer(lake, args.by_day)
     lake.insights[layers.METRICS].read().show()
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Ingest landed flights, train again, and keep the better model in service."""
+    lake = Lake(spark, args.lake)
+    retraining.retrain(_responses(spark, args), lake, args.test_from, args.rules).show()
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest, enrich, curate and train, skipping the layers that are up to date."""
-    layers.refresh_lake(_responses(spark, args), Lake(spark, args.lake), args.rules)
+    endpoints = list(_endpoints(args).values())
+    layers.refresh_lake(_responses(spark, args), Lake(spark, args.lake), args.rules, endpoints)
 
 
 def _update_flights(spark: SparkSession, args: Namespace) -> None:
@@ -106,20 +146,36 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     housekeeping.compact_flights(Lake(spark, args.lake))
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move past flights, with all their rows, from the raw table to its archive."""
+    archiving.archive_flights(Lake(spark, args.lake), args.before)
+
+
+def _leftovers(spark: SparkSession, args: Namespace) -> None:
+    """List the superseded versions and staging folders, which may go while no job is running."""
+    for folder in housekeeping.leftovers(Lake(spark, args.lake)):
+        print(folder.path)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Register the lake's tables in Spark's catalog."""
-    print(*publishing.publish_tables(Lake(spark, args.lake), args.prefix), sep="\n")
+    lake = Lake(spark, args.lake)
+    if args.rebuild:
+        names = publishing.rebuild_and_publish(lake, args.prefix, args.rules)
+    else:
+        names = publishing.publish_tables(lake, args.prefix)
+    print(*names, sep="\n")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the curated flights with their dimensions' names as CSV files."""
-    publishing.export_star(Lake(spark, args.lake).raw, args.exports, args.rules)
+    publishing.export_star(Lake(spark, args.lake), args.exports, args.rules, args.by_day)
 
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append one endpoint's responses to its raw table as they land."""
     responses = stream_responses(spark, args.landing)
-    endpoint = _ENDPOINTS_BY_TABLE[args.table]
+    endpoint = _endpoints(args)[args.table]
     start_ingestion(responses, Lake(spark, args.lake), endpoint, args.interval).awaitTermination()
 
 
@@ -144,19 +200,22 @@ _LANDING = ("--landing", "--page-files")
 # Each command's function, whose docstring is its help, and its arguments.
 _COMMANDS = {
     "import": (_import, "table", "--source", "--lake"),
-    "ingest": (_ingest, "--lake", *_LANDING),
+    "ingest": (_ingest, "--lake", *_LANDING, "--add-field"),
     "enrich": (_enrich, "--lake", "--rules"),
     "curate": (_curate, "--lake", "--rules"),
-    "train": (_train, "--lake"),
-    "refresh": (_refresh, "--lake", *_LANDING, "--rules"),
+    "train": (_train, "--lake", "--by-day"),
+    "retrain": (_retrain, "--lake", *_LANDING, "--test-from", "--rules"),
+    "refresh": (_refresh, "--lake", *_LANDING, "--add-field", "--rules"),
     "update-flights": (_update_flights, "--lake", "--rules"),
     "update-airports": (_update_airports, "--lake", *_LANDING, "--rules"),
     "score": (_score, "--lake", *_LANDING, "--rules"),
     "quarantine": (_quarantine, "--lake"),
     "compact": (_compact, "--lake"),
-    "publish": (_publish, "--lake", "--prefix"),
-    "export": (_export, "--lake", "--exports", "--rules"),
-    "stream-ingest": (_stream_ingest, "table", "--lake", "--landing", "--interval"),
+    "archive": (_archive, "--lake", "--before"),
+    "leftovers": (_leftovers, "--lake"),
+    "publish": (_publish, "--lake", "--prefix", "--rebuild", "--rules"),
+    "export": (_export, "--lake", "--exports", "--by-day", "--rules"),
+    "stream-ingest": (_stream_ingest, "table", "--lake", "--landing", "--add-field", "--interval"),
     "stream": (_stream, "stream", "--lake", "--interval", "--rules"),
     "query": (_query, "query", "--data", "--output"),
 }
@@ -177,7 +236,18 @@ _ARGUMENTS = {
         "default": DEFAULT_RULES,
         "help": "a TOML file with the rules that differ from the defaults",
     },
-    "--prefix": {"default": "airside", "help": "databases are named <prefix>_<layer>"},
+    "--add-field": {
+        "type": _added_field,
+        "action": "append",
+        "default": [],
+        "metavar": "TABLE.FIELD[:TYPE]",
+        "help": "also keep an undeclared field, such as flights.gate; may be repeated",
+    },
+    "--by-day": {"action": "store_true", "help": "read the flights that update-flights keeps"},
+    "--test-from": {"type": _instant, "required": True, "help": "test on what was fetched since"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "the first date to stay"},
+    "--prefix": {"default": "", "help": "goes before each database, such as main. or test_"},
+    "--rebuild": {"action": "store_true", "help": "first build each layer from the one below"},
     "--exports": {"required": True, "help": "the folder to keep the export in"},
     "--interval": {"help": "keep running with a batch this often, such as '12 minutes'"},
     "--data": {"required": True, "help": "a folder of raw tables, such as a lake's raw layer"},

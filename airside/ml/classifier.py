@@ -5,8 +5,9 @@ delays rather than foreseeing them. ``airside.ml.forecasts`` uses the timetable
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -24,6 +25,8 @@ from airside.ml.features import (
     WEIGHT,
     CategoryRanks,
     labelled_examples,
+    log_loss,
+    split_cases,
     weighted_cases,
     weighted_mean,
     with_label,
@@ -38,6 +41,11 @@ MODEL_TABLE = "delay_model"
 INTERCEPT = "intercept"
 TERMS = (*FEATURES, INTERCEPT)
 
+# A tolerance at which the coefficients no longer move.
+CONVERGED = 1e-9
+
+_IN_SERVICE = "_in-service-"
+_TRAINING_ROWS = "training_rows"
 _TERMS_SCHEMA = "term string, coefficient double"
 _MODEL_SCHEMA = f"{_TERMS_SCHEMA}, category string, value string, rank double"
 
@@ -56,12 +64,14 @@ class DelayModel:
 
     ranks: CategoryRanks
     coefficients: Mapping[str, float]
+    training_rows: int = 0
 
     @classmethod
     def fit(cls, cases: DataFrame, tolerance: float = 1e-6) -> "DelayModel":
         """Learn ranks and unpenalised coefficients from weighted cases; even odds from none."""
         ranks = CategoryRanks.learn(cases)
-        if cases.isEmpty():
+        rows = cases.agg(F.sum(WEIGHT)).first()[0]
+        if not rows:
             return cls(ranks, dict.fromkeys(TERMS, 0.0))
         stages = [
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
@@ -71,7 +81,8 @@ class DelayModel:
         intercept = fitted.intercept
         if math.isinf(intercept):
             intercept = math.copysign(_CERTAIN_LOG_ODDS, intercept)
-        return cls(ranks, dict(zip(TERMS, [*fitted.coefficients.toArray().tolist(), intercept])))
+        coefficients = [*fitted.coefficients.toArray().tolist(), intercept]
+        return cls(ranks, dict(zip(TERMS, coefficients)), rows)
 
     def log_odds(self) -> Column:
         """The log odds of delay for a row that has its ranks."""
@@ -96,37 +107,47 @@ class DelayModel:
             )
         )
 
-    def save(self, namespace: Namespace) -> None:
-        """Publish ranks and coefficients together as the model's next version."""
+    def save(self, namespace: Namespace, in_service: bool = True) -> int:
+        """Publish ranks and coefficients together as the next version, and return its number."""
         table = namespace[MODEL_TABLE]
-        terms = small_table(table.spark, self.coefficients.items(), _TERMS_SCHEMA)
-        rows = terms.unionByName(self.ranks.table.rows, allowMissingColumns=True)
-        table.append(rows, load=max(table.loads(), default=0) + 1)
+        figures = {**self.coefficients, _TRAINING_ROWS: self.training_rows}
+        terms = small_table(table.spark, figures.items(), _TERMS_SCHEMA)
+        version = max(table.loads(), default=0) + 1
+        table.append(terms.unionByName(self.ranks.table.rows, allowMissingColumns=True), version)
+        if in_service:
+            self.put_in_service(namespace, version)
+        return version
+
+    @staticmethod
+    def put_in_service(namespace: Namespace, version: int) -> None:
+        """Let scoring jobs load this version, until a later one is put in service."""
+        (namespace[MODEL_TABLE].folder / f"{_IN_SERVICE}{version}").create()
 
     @classmethod
     def load(cls, namespace: Namespace) -> "DelayModel":
-        """The version that was saved last."""
+        """The version that is in service."""
         table = namespace[MODEL_TABLE]
-        versions = table.loads()
+        versions = sorted(map(int, table.folder.names_after(_IN_SERVICE)))
         if not versions:
             raise FileNotFoundError(f"no model has been saved in {table.folder.path}")
         rows = table.read_loads(versions[-1:], _MODEL_SCHEMA)
-        terms = rows.where(F.col("term").isin(*TERMS)).select("term", "coefficient")
+        terms = dict(rows.where(F.col("term").isNotNull()).select("term", "coefficient").collect())
         ranks = rows.where(F.col("term").isNull()).select("category", "value", "rank")
-        return cls(CategoryRanks.of(Lookup.of_stored(ranks)), dict(terms.collect()))
+        training_rows = int(terms.pop(_TRAINING_ROWS))
+        return cls(CategoryRanks.of(Lookup.of_stored(ranks)), terms, training_rows)
 
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model together with the rows it was split from."""
+    """A fitted model together with its test cases, and a way to the rows it was split from."""
 
     model: DelayModel
-    rows: DataFrame
+    split_rows: Callable[[], DataFrame]
     holdout: DataFrame
 
     def scored_rows(self) -> DataFrame:
         """Every curated row with its label, split and scores."""
-        return self.model.score(self.rows)
+        return self.model.score(self.split_rows())
 
     def scored_holdout(self) -> DataFrame:
         """The weighted test cases with their scores."""
@@ -137,10 +158,18 @@ def train_delay_model(
     curated: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> Training:
     """Split the stored curated flights at random and fit the model on the training rows."""
-    rows = with_random_split(with_label(curated), test_share, seed)
-    split = F.col("split_name")
-    cases = materialise(weighted_cases(rows.where(split.isin(TRAIN, TEST)), "split_name"))
-    return Training(DelayModel.fit(cases.where(split == TRAIN)), rows, cases.where(split == TEST))
+    rows, split = with_label(curated), F.col("split_name")
+    cases = materialise(split_cases(rows, test_share, seed))
+    return Training(
+        DelayModel.fit(cases.where(split == TRAIN)),
+        partial(with_random_split, rows, test_share, seed),
+        cases.where(split == TEST),
+    )
+
+
+def all_cases(curated: DataFrame) -> DataFrame:
+    """The weighted cases of every row that a model may learn from."""
+    return materialise(weighted_cases(labelled_examples(curated)))
 
 
 def explain_delays(curated: DataFrame) -> DataFrame:
@@ -148,17 +177,14 @@ def explain_delays(curated: DataFrame) -> DataFrame:
 
     A coefficient times ``feature_stddev`` compares features that have different scales.
     """
-    cases = materialise(weighted_cases(labelled_examples(curated)))
-    model = DelayModel.fit(cases, tolerance=1e-9)
+    cases = all_cases(curated)
+    model = DelayModel.fit(cases, CONVERGED)
 
     def stddev(feature: str) -> Column:
         value = F.col(feature).cast("double")
         variance = weighted_mean(value * value) - weighted_mean(value) ** 2
         return F.sqrt(F.greatest(variance, F.lit(0.0)))
 
-    # The loss is log(1 + exp(against)), written so that large odds do not overflow.
-    against = model.log_odds() * (1 - 2 * F.col(LABEL))
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
     terms = (
         F.struct(
             F.lit(term).alias("term"),
@@ -172,7 +198,7 @@ def explain_delays(curated: DataFrame) -> DataFrame:
         .agg(
             F.array(*terms).alias("terms"),
             F.sum(WEIGHT).alias("training_rows"),
-            weighted_mean(loss).alias("log_loss"),
+            log_loss(model.log_odds()).alias("log_loss"),
         )
         .where(F.col("training_rows") > 0)
         .select(F.inline("terms"), "training_rows", "log_loss")

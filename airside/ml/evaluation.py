@@ -1,12 +1,13 @@
 """Measuring the delay classifier on weighted cases that it has scored."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.ml.features import LABEL, WEIGHT, weighted_mean
+from airside.ml.features import LABEL, WEIGHT, log_loss, weighted_mean
 from airside.session import small_table
 from airside.sources.scratch import materialise
 
@@ -32,6 +33,19 @@ def area_under_roc(scored: DataFrame, score: str = "probability") -> float:
     return evaluator.evaluate(scored)
 
 
+class TrialFigures(NamedTuple):
+    rows: int
+    log_loss: float | None
+    auc: float | None
+
+
+def trial_figures(scored: DataFrame) -> TrialFigures:
+    """The figures by which two models are compared. Those that are undefined are None."""
+    totals = F.sum(WEIGHT), log_loss(F.col("log_odds")), F.min(LABEL) < F.max(LABEL)
+    rows, loss, has_both_labels = scored.agg(*totals).first()
+    return TrialFigures(rows or 0, loss, area_under_roc(scored) if has_both_labels else None)
+
+
 def holdout_metrics(scored: DataFrame) -> DataFrame:
     """One row: accuracy, area under the ROC curve and the confusion counts."""
     scores = materialise(scored.select(LABEL, WEIGHT, "probability", "prediction"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.punctuality import is_behind_schedule, is_measured
 from airside.operators.filters import where_computed
-from airside.operators.lookup import Lookup
-from airside.schemas import STATUS
+from airside.operators.lookup import Lookup, rows_per_task
 
 # The classifier's inputs: four measures of load, and four categories that enter by rank.
 LOADS = ("traffic_hour", "no_flights_in_airport", "no_flights_in_terminal", "congestion_index")
@@ -18,15 +17,13 @@ INPUTS = (*LOADS, *CATEGORIES)
 RANKS = tuple(f"{category}_idx" for category in CATEGORIES)
 FEATURES = (*LOADS, *RANKS)
 
-# All that training reads of the curated flights.
-TRAINING_COLUMNS = ("id", *INPUTS, "delay_minutes", STATUS)
-
 LABEL = "is_delayed"
 WEIGHT = "weight"
 
 TRAIN, TEST, EXCLUDED = "train", "test", "excluded"
 TEST_SHARE = 0.2
 SEED = 42
+_STEPS = 1_000_000
 
 
 def with_label(flights: DataFrame) -> DataFrame:
@@ -42,17 +39,67 @@ def labelled_examples(flights: DataFrame) -> DataFrame:
 def with_random_split(
     flights: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split_name``, drawn for each row by itself; rows that teach nothing are excluded.
+    """Add ``split_name``, drawn row by row; rows that teach nothing are excluded.
+
+    The draw depends on the seed, a row's content and its number among its exact copies, and so
+    not on how the rows are stored. ``flights`` must be read from Parquet files.
+    """
+    numbered = _with_copy_numbers(flights.withColumn("_lot", _content_lot(flights, seed)))
+    copy = F.col("_copy")
+    is_test = _held_out_among(copy, test_share) > _held_out_among(copy - 1, test_share)
+    side = F.when(~is_measured(), EXCLUDED).when(is_test, TEST).otherwise(TRAIN)
+    return numbered.withColumn("split_name", side).drop("_lot", "_copy")
+
+
+def split_cases(flights: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """The weighted cases of both sides of :func:`with_random_split`, from counts of copies."""
+    examples = flights.withColumn("_lot", _content_lot(flights, seed)).where(is_measured())
+    tested = _held_out_among(F.col("count"), test_share)
+    return (
+        examples.groupBy("_lot", *INPUTS, LABEL)
+        .count()
+        .groupBy(*INPUTS, LABEL)
+        .agg(F.sum(F.col("count") - tested).alias(TRAIN), F.sum(tested).alias(TEST))
+        .unpivot([*INPUTS, LABEL], [TRAIN, TEST], "split_name", WEIGHT)
+        .where(F.col(WEIGHT) > 0)
+    )
+
+
+def _content_lot(rows: DataFrame, seed: int) -> Column:
+    # A hash passes over nulls, so it is also told where they are.
+    columns = sorted(rows.columns)
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
-    ``flights`` must be read from Parquet files, because the draw hashes where a row is stored.
-    Unlike ``rand`` it then stays the same however the scan is split up, so training and scoring
-    agree on it even if executors come and go between them.
+
+def _held_out_among(copies: Column, test_share: float) -> Column:
+    """How many of a row's first copies are held out: at even steps, from a random start."""
+    start = F.pmod("_lot", F.lit(_STEPS))
+    return F.call_function("div", start + copies * round(test_share * _STEPS), F.lit(_STEPS))
+
+
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number the rows of each ``_lot`` from 1 as ``_copy``.
+
+    Copies too many for one task are numbered per stored block, on from those of earlier blocks.
     """
-    # Past "part-00000" a file's name is random, which would make every rebuild draw anew.
-    file = F.substring_index("_metadata.file_name", "-", 2)
-    lot = F.xxhash64(F.lit(seed), "id", file, "_metadata.row_index")
-    drawn = _side_of(lot, test_share)
-    return flights.withColumn("split_name", F.when(is_measured(), drawn).otherwise(EXCLUDED))
+    limit = rows_per_task(rows)
+    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / limit))
+    placed = rows.withColumn("_block", block)
+    copies = Window.partitionBy("_lot")
+    earlier = F.sum("count").over(copies.orderBy("_block")) - F.col("count")
+    offsets = Lookup.of(
+        placed.groupBy("_lot", "_block")
+        .count()
+        .withColumns({"_earlier": earlier, "total": F.sum("count").over(copies)})
+        .where(F.col("total") > limit)
+        .drop("count", "total")
+    )
+    place = F.row_number().over(Window.partitionBy("_lot", "_earlier").orderBy("_lot"))
+    return (
+        offsets.attach(placed, ["_lot", "_block"])
+        .withColumn("_copy", F.zeroifnull("_earlier") + place)
+        .drop("_block", "_earlier")
+    )
 
 
 def flight_lot(seed: int = SEED) -> Column:
@@ -73,8 +120,7 @@ def split_by_flight(
 
 
 def _side_of(lot: Column, test_share: float) -> Column:
-    steps = 1_000_000
-    return F.when(F.pmod(lot, F.lit(steps)) < test_share * steps, TEST).otherwise(TRAIN)
+    return F.when(F.pmod(lot, F.lit(_STEPS)) < test_share * _STEPS, TEST).otherwise(TRAIN)
 
 
 def weighted_cases(examples: DataFrame, *apart_by: str) -> DataFrame:
@@ -91,6 +137,12 @@ def weighted_mean(value: Column) -> Column:
     return F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT)
 
 
+def log_loss(log_odds: Column) -> Column:
+    """The mean loss of weighted cases, written so that large odds do not overflow."""
+    against = log_odds * (1 - 2 * F.col(LABEL))
+    return weighted_mean(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+
+
 def per_category(rows: DataFrame, categories: tuple[str, ...], *others: str) -> DataFrame:
     """One row per row and category, with the ``category``'s name and its ``value`` as text."""
     as_text = rows.withColumns({name: F.col(name).cast("string") for name in categories})

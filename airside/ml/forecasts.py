@@ -16,6 +16,7 @@ from airside.ml.features import (
     with_category_figure,
 )
 from airside.operators.lookup import Lookup
+from airside.schemas import OUTCOME
 from airside.sources.scratch import materialise
 
 # For each timetable feature, how many flights a value needs before its own record counts as
@@ -24,6 +25,12 @@ FLIGHTS_TO_TRUST = {"scheduled_hour": 10, "airlineCode": 100, "terminal": 200, "
 
 REGRESSION_FEATURES = (*FLIGHTS_TO_TRUST, "weekday", "iataMain")
 
+# What the forecasts read of the current flights.
+COLUMNS = (
+    *("scheduleDate", "scheduleDateTime", "airlineCode", "terminal", "serviceType", "iataMain"),
+    *("actualLandingTime", *OUTCOME),
+)
+
 
 def landed_arrivals(current: DataFrame) -> DataFrame:
     """Arrivals whose true delay is known, with the outcome and what the timetable said."""

@@ -37,9 +37,9 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame, within: Sequence[str]) -> DataFrame:
     """Replace the node in ``column`` by its component; one without a label stands for itself."""
-    renamed = labels.select(*within, F.col("node").alias(column), F.col("component").alias("_label"))
+    renamed = labels.select(*within, "node", "component").toDF(*within, column, "_label")
     labelled = rows.join(renamed, [*within, column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 

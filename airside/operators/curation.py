@@ -3,7 +3,7 @@
 These operators take flights with typed times or with the enriched table's text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,7 +76,9 @@ def with_loads(flights: DataFrame, loads: Lookup | None = None) -> DataFrame:
     return loads.attach(flights, TERMINAL_HOUR_KEY, null_safe=True)
 
 
-def curate_flights(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def curate_flights(
+    enriched: DataFrame, rules: Rules = DEFAULT_RULES, keep: Iterable[str] = ()
+) -> DataFrame:
     """The rows of the curated flights table, one for each enriched row."""
     curated = with_loads(with_punctuality(enriched, rules))
-    return with_minutes_as_text(curated.select(*CURATED_COLUMNS))
+    return with_minutes_as_text(curated.select(*CURATED_COLUMNS, *keep))

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.operators.curation import terminal_loads, with_loads
 from airside.operators.enrichment import enrich_destinations, with_minutes_as_text
 from airside.operators.lookup import Lookup
 from airside.rules import DEFAULT_RULES, Rules
@@ -77,10 +76,14 @@ def stops_with_airports(decoded: DataFrame, airports: DataFrame) -> DataFrame:
     return with_dimension(numbered, airports.withColumnRenamed("iata", "stop_code"), ["stop_code"])
 
 
+def with_first_stop(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("first_stop", F.get("stops", 0))
+
+
 def flights_star(
-    sightings: DataFrame, airlines: DataFrame, aircraft: DataFrame, airports: DataFrame
+    curated: DataFrame, airlines: DataFrame, aircraft: DataFrame, airports: DataFrame
 ) -> DataFrame:
-    """Curated flights with the names of their airline, aircraft type and first stop."""
+    """Curated flights with the names of their airline, aircraft type and ``first_stop``."""
     airline_names = airlines.select(*AIRLINE_KEY, "airline_name")
     aircraft_names = aircraft.select(
         *AIRCRAFT_KEY, F.col("longDescription").alias("aircraft_description")
@@ -90,15 +93,13 @@ def flights_star(
         "country",
         F.col("publicName_english").alias("destination_name"),
     )
-    loads, by_airline, by_aircraft, by_stop = in_parallel(
-        sightings.sparkSession,
-        lambda: Lookup.of(terminal_loads(sightings)),
+    by_airline, by_aircraft, by_stop = in_parallel(
+        curated.sparkSession,
         lambda: Lookup.of(airline_names),
         lambda: Lookup.of(aircraft_names),
         lambda: Lookup.of(airport_names),
     )
-    star = with_loads(sightings.withColumn("first_stop", F.get("stops", 0)), loads)
-    star = by_airline.attach(star, AIRLINE_KEY)
+    star = by_airline.attach(curated, AIRLINE_KEY)
     star = by_aircraft.attach(star, AIRCRAFT_KEY)
     star = by_stop.attach(star, ["first_stop"])
     names = "airline_name", "aircraft_description", "first_stop", "country", "destination_name"

@@ -19,6 +19,11 @@ ROWS_PER_SALT = 1_000_000
 HOT_KEYS = 10_000
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many rows of one key a task should get at most."""
+    return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the flights.
 
@@ -89,10 +94,9 @@ def _left_join(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe:
 def _salted_left_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], null_safe: bool
 ) -> DataFrame:
-    rows_per_salt = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
     hot_keys = materialise(
         facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_task(facts)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(HOT_KEYS)

@@ -1,15 +1,27 @@
-"""Computations along a time line that never put a whole time line into one task.
+"""Computations along a time line that never put a long time line into one task.
 
-A plain window sends all rows of a key to one task. These operators cut each key's rows into
-chunks of time, work on the chunks in parallel and then account for the chunks' edges.
+A plain window sends all rows of a key to one task. Where a key may have too many, these operators
+cut its rows into chunks, work on the chunks in parallel and then account for the chunks' edges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.functions.times import slot_of
+from airside.operators.lookup import Lookup, rows_per_task
+from airside.sources.scratch import materialise
+
+# A key at the limit shows up this often in the sample that finds hot keys.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The keys with about more rows than one task should get, estimated from a sample."""
+    limit = rows_per_task(rows)
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return Lookup.of(counts.where(F.col("count") > share * limit).drop("count"))
 
 
 def spells(
@@ -18,15 +30,37 @@ def spells(
     time: str,
     value: str,
     tie_break: Sequence[str] = (),
-    chunk_seconds: int = 3600,
+    hot: Lookup | None = None,
+    reduced: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Collapse each key's successive rows with an equal ``value`` into spells.
 
-    ``time`` must be a non-null instant that, with ``tie_break``, orders a key's rows fully.
-    Returns the keys, ``spell_no`` from 1, the value, ``valid_from``, ``length`` in rows, and
-    ``valid_to`` and ``next_value`` of the following spell, which are null for the last.
+    ``time`` must be a non-null instant that, with ``tie_break``, orders a key's rows fully once
+    the aggregation ``reduced`` has been applied to them. Returns the keys, ``spell_no`` from 1,
+    the value, ``valid_from``, ``length`` in rows, and ``valid_to`` and ``next_value`` of the
+    following spell, which are null for the last.
+
+    Ordinary keys take one shuffle. The ``hot`` ones are cut into ranges of their whole order, so
+    that tied times are split too. Which keys count as hot changes no result.
     """
-    pieces = _pieces_within_chunks(rows, keys, time, value, tie_break, chunk_seconds)
+
+    def in_one_window(some: DataFrame) -> DataFrame:
+        pieces = _pieces(reduced(some.repartition(*keys)), keys, time, value, tie_break)
+        return _as_spells(pieces.withColumnRenamed("piece_no", "spell_no"), keys, value)
+
+    hot = hot or hot_keys(rows, keys)
+    if not hot.size_in_bytes:
+        return in_one_window(rows)
+    ordinary, crowded = (rows.join(hot.join_side(), list(keys), how) for how in ("anti", "semi"))
+    chunks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = reduced(crowded).repartitionByRange(chunks, *keys, time, *tie_break)
+    chunked = materialise(ranges.withColumn("chunk", F.spark_partition_id()))
+    stitched = _stitched(_pieces(chunked, [*keys, "chunk"], time, value, tie_break), keys)
+    return in_one_window(ordinary).union(_as_spells(stitched, keys, value))
+
+
+def _stitched(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the pieces that run on from one chunk into the next, and number all of a key."""
     is_first = F.col("piece_no") == 1
     is_inner = ~is_first & F.col("following").isNotNull()
 
@@ -57,36 +91,31 @@ def spells(
     # A chunk's first piece now knows its number among all spells, and the others count on.
     chunk = Window.partitionBy(*keys, "chunk").orderBy("piece_no")
     spell_no = F.first("spells_so_far").over(chunk) + F.col("piece_no") - 1
-    return (
-        merged.withColumn("spell_no", spell_no.cast("int"))
-        .where(F.col("new_spells") > 0)
-        .select(
-            *keys,
-            "spell_no",
-            F.col("opening.value")[value].alias(value),
-            F.col("opening.time").alias("valid_from"),
-            F.col("following.time").alias("valid_to"),
-            "length",
-            F.col("following.value")[value].alias("next_value"),
-        )
+    return merged.withColumn("spell_no", spell_no.cast("int")).where(F.col("new_spells") > 0)
+
+
+def _as_spells(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return pieces.select(
+        *keys,
+        "spell_no",
+        F.col("opening.value")[value].alias(value),
+        F.col("opening.time").alias("valid_from"),
+        F.col("following.time").alias("valid_to"),
+        "length",
+        F.col("following.value")[value].alias("next_value"),
     )
 
 
-def _pieces_within_chunks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    tie_break: Sequence[str],
-    chunk_seconds: int,
+def _pieces(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, tie_break: Sequence[str]
 ) -> DataFrame:
-    """The spells of each chunk taken by itself, with the opening of the piece that follows."""
+    """The spells of each group taken by itself, with the opening of the piece that follows."""
     # Inside a struct a null value still differs from having no row before.
     opening = F.struct(F.col(time).alias("time"), F.struct(value).alias("value"))
-    chunk = Window.partitionBy(*keys, "chunk").orderBy(time, *tie_break)
+    chunk = Window.partitionBy(*keys).orderBy(time, *tie_break)
     whole_chunk = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = (
-        rows.withColumns({"chunk": slot_of(F.col(time), chunk_seconds), "opening": opening})
+        rows.withColumn("opening", opening)
         .withColumns(
             {
                 "position": F.row_number().over(chunk),
@@ -98,7 +127,6 @@ def _pieces_within_chunks(
     )
     return openings.select(
         *keys,
-        "chunk",
         "opening",
         F.row_number().over(chunk).alias("piece_no"),
         (F.coalesce(F.lead("position").over(chunk), "end") - F.col("position")).alias("length"),

@@ -1,5 +1,7 @@
 """From the many sightings of a flight to its latest state and its timeline of states."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from airside.functions.times import utc_minute
 from airside.operators.curation import with_punctuality
 from airside.operators.enrichment import decode_flights
 from airside.operators.filters import where_computed
-from airside.operators.ordered import spells
+from airside.operators.lookup import Lookup, never_broadcast
+from airside.operators.ordered import hot_keys, spells
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import ENRICHED_COLUMNS
+from airside.sources.scratch import materialise
 
 # These follow from columns that rank before them, so they break no tie and need not be shuffled.
 _IMPLIED = ("lastUpdatedAt", "PublicFlightStates_exp")
@@ -53,6 +57,36 @@ def latest_versions(
     )
 
 
+def newest_extremes(decoded: DataFrame, columns: Sequence[str], **measures: Column) -> DataFrame:
+    """Per flight, the greatest ``values`` of some columns among its newest sightings.
+
+    ``is_tied`` tells whether those sightings differ in them. No other column is read or shuffled.
+    """
+    values = F.struct(*columns).alias("values")
+    age = F.col("updated_at").isNull(), -F.unix_micros("updated_at")
+    greatest = F.max(F.struct("updated_at", values))["values"]
+    return decoded.where(F.col("id").isNotNull()).groupBy("id").agg(
+        greatest.alias("values"),
+        (greatest != F.min(F.struct(*age, values))["values"]).alias("is_tied"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+
+
+def latest_values(decoded: DataFrame, columns: Sequence[str], **measures: Column) -> DataFrame:
+    """``id`` and some columns of :func:`latest_versions`, at the cost of those columns alone.
+
+    Whole sightings are decoded and compared only for the few flights whose newest ones disagree.
+    """
+    newest = materialise(newest_extremes(decoded, columns, **measures))
+    tied = newest.where("is_tied").drop("values")
+    tied_ids = Lookup.of_stored(tied.select("id"))
+    if tied_ids.size_in_bytes:
+        rivals = decoded.join(tied_ids.join_side(), "id", "left_semi")
+        winners = rivals.groupBy("id").agg(F.max_by(F.struct(*columns), version()).alias("values"))
+        newest = newest.where("NOT is_tied").unionByName(tied.join(never_broadcast(winners), "id"))
+    return newest.select("id", "values.*", *measures)
+
+
 def current_flights(raw_flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The latest known state of every flight that has an id, with its punctuality."""
     return with_punctuality(latest_versions(decode_flights(raw_flights, rules), rules), rules)
@@ -75,9 +109,11 @@ def state_spells(decoded: DataFrame) -> DataFrame:
     Of several states published at one instant the greatest counts, so ``length`` is the number
     of distinct instants in a spell.
     """
-    updates = (
-        published(decoded)
-        .groupBy("id", "updated_at")
-        .agg(F.max("PublicFlightStates_abbrev").alias("flight_state"))
-    )
-    return spells(updates, ["id"], "updated_at", "flight_state")
+
+    def updates(sightings: DataFrame) -> DataFrame:
+        state = F.max("PublicFlightStates_abbrev").alias("flight_state")
+        return sightings.groupBy("id", "updated_at").agg(state)
+
+    sightings = published(decoded).select("id", "updated_at", "PublicFlightStates_abbrev")
+    hot_ids = hot_keys(decoded.where(F.col("id").isNotNull()), ["id"])
+    return spells(sightings, ["id"], "updated_at", "flight_state", hot=hot_ids, reduced=updates)

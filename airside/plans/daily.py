@@ -9,8 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.times import valid_date
-from airside.operators.curation import curate_flights
-from airside.operators.enrichment import enrich_flights
+from airside.operators.curation import (
+    TERMINAL_HOUR_KEY,
+    curate_flights,
+    sightings_of,
+    with_punctuality,
+)
+from airside.operators.dimensions import with_first_stop
+from airside.operators.enrichment import decode_flights, with_minutes_as_text
+from airside.operators.lookup import Lookup
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import CURATED_COLUMNS, ENRICHED_COLUMNS, FLIGHTS, ddl
 from airside.sources.lake import Lake
@@ -18,21 +25,20 @@ from airside.sources.lake import Lake
 FLIGHTS_BY_DAY = "flights_by_day"
 DAY = "day"
 
-# Keeps a feed that garbles every date differently from making a folder for each of its rows.
-INVALID_DATE_BUCKETS = 1024
+# Both tables also keep a route's first airport, which the export joins its names by.
+_FIRST_STOP = {"first_stop": "string"}
 
 
 def day_partition() -> Column:
-    """The partition of a row: its schedule date, or a bucket for text that is no date.
+    """The partition of a row: its schedule date, or a digest of text that is no date.
 
     The text itself would not do: null and '' would share a folder, and some text is no valid name.
     """
     text = F.col("scheduleDate")
-    bucket = F.pmod(F.xxhash64(text), F.lit(INVALID_DATE_BUCKETS))
     return (
         F.when(text.isNull(), "undated")
         .when(valid_date(text).isNotNull(), text)
-        .otherwise(F.format_string("invalid-%d", bucket))
+        .otherwise(F.concat(F.lit("invalid-"), F.sha2(text, 256)))
     )
 
 
@@ -43,7 +49,8 @@ def refresh_days(
 
     A load's rows are added once, however often it is given.
     """
-    new_rows = enrich_flights(raw_flights, rules).withColumn(DAY, day_partition())
+    decoded = with_first_stop(decode_flights(raw_flights, rules)).withColumn(DAY, day_partition())
+    new_rows = with_minutes_as_text(decoded.select(*ENRICHED_COLUMNS, *_FIRST_STOP, DAY))
     # Rebalancing writes few files per day, and splits a day that is too large for one task.
     lake.enriched[FLIGHTS_BY_DAY].append(new_rows.hint("rebalance", DAY), load, partition_by=[DAY])
     return _rebuild_stale_days(lake, rules)
@@ -64,19 +71,35 @@ def _rebuild_stale_days(lake: Lake, rules: Rules) -> list[str]:
     folders = map(enriched.load_folder, loads)
     days = sorted({day for folder in folders for day in folder.partition_values(DAY)})
     if days:
-        rows = enriched.read(ddl(ENRICHED_COLUMNS), enriched.partition_folders(DAY, days))
-        rebuilt = curate_flights(rows, rules).withColumn(DAY, day_partition())
+        schema = ddl(ENRICHED_COLUMNS | _FIRST_STOP)
+        rows = enriched.read(schema, enriched.partition_folders(DAY, days))
+        rebuilt = curate_flights(rows, rules, keep=_FIRST_STOP).withColumn(DAY, day_partition())
         curated.overwrite_partitions(rebuilt, DAY)
     curated.mark_built_from(*loads)
     return days
 
 
-def dates_of_load(lake: Lake, load: int) -> DataFrame:
-    """The distinct values of ``scheduleDate`` that a load brought."""
-    return lake.enriched[FLIGHTS_BY_DAY].read_loads([load], "scheduleDate string").distinct()
+def sightings_on(dates: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Schedule date, traffic hour and terminal of the raw flight rows of some schedule dates.
 
-
-def read_curated_days(lake: Lake) -> DataFrame:
+    Loads that are kept by day are read from those days' partitions alone. Of the others, only
+    the rows of these dates are decoded.
+    """
+    raw, by_day = lake.raw[FLIGHTS.table], lake.enriched[FLIGHTS_BY_DAY]
+    wanted = Lookup.of(dates.select("scheduleDate", day_partition()).toDF("date", DAY).distinct())
+    kept_loads, folders = by_day.loads(), []
+    if kept_loads:
+        rest = raw.read_loads(raw.loads(after=kept_loads[-1]), FLIGHTS.raw_schema)
+        folders = by_day.partition_folders(DAY, [day for _, day in wanted.rows.collect()])
+    else:
+        rest = raw.read(FLIGHTS.raw_schema)
+    rest = rest.join(wanted.join_side(), F.col("scheduleDate").eqNullSafe(F.col("date")), "semi")
+    kept = with_punctuality(by_day.read(ddl(ENRICHED_COLUMNS), folders), rules)
+    decoded = sightings_of(rest, rules)
+    return decoded.select(*TERMINAL_HOUR_KEY).union(kept.select(*TERMINAL_HOUR_KEY))
+
+
+def read_curated_days(lake: Lake, first_stop: bool = False) -> DataFrame:
     """The curated flights of all days. A filter on ``day`` reads only those partitions."""
-    schema = ddl({**CURATED_COLUMNS, DAY: "string"})
+    schema = ddl({**CURATED_COLUMNS, **(_FIRST_STOP if first_stop else {}), DAY: "string"})
     return lake.spark.read.schema(schema).parquet(lake.curated[FLIGHTS_BY_DAY].folder.path)

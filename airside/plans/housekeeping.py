@@ -1,4 +1,4 @@
-"""Jobs that look after the raw flights: setting faulty rows aside and folding repeats."""
+"""Jobs that look after the lake: faulty rows, repeated rows and folders that nothing needs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,9 @@ from pyspark.sql.types import MapType
 from airside.functions.times import clock_minute, is_iso_time, valid_date
 from airside.schemas import TIME_COLUMNS
 from airside.session import in_parallel
-from airside.sources.lake import Lake
+from airside.sources.folders import STAGING_PREFIX, Folder
+from airside.sources.keyed import KeyedTable
+from airside.sources.lake import Lake, Table
 
 QUARANTINED_FLIGHTS = "quarantined_flights"
 VALID_FLIGHTS = "valid_flights"
@@ -58,3 +60,17 @@ def fold_repeats(rows: DataFrame) -> DataFrame:
 def compact_flights(lake: Lake) -> DataFrame:
     """Overwrite a copy of the raw flights without exact repeats, and return the stored rows."""
     return lake.enriched[COMPACTED_FLIGHTS].overwrite(fold_repeats(lake.raw["flights"].read()))
+
+
+def leftovers(lake: Lake) -> list[Folder]:
+    """Superseded versions of keyed tables, and the staging folders of killed or running jobs.
+
+    They are only listed, because a job cannot know that no other is still reading or writing them.
+    """
+    found = []
+    for layer in (lake.raw, lake.enriched, lake.curated, lake.insights):
+        for table in layer.folder.glob(f"{layer.layer}_*.parquet"):
+            found += KeyedTable(Table(table), key=()).superseded()
+            for pattern in (f"{STAGING_PREFIX}*", f"*/{STAGING_PREFIX}*", ".spark-staging-*"):
+                found += table.glob(pattern)
+    return found

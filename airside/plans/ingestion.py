@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 from airside.operators.lookup import Lookup, never_broadcast
 from airside.schemas import ENDPOINTS, Endpoint
 from airside.session import in_parallel, small_table, spread
+from airside.sources.folders import Folder
 from airside.sources.lake import Namespace, Table
-from airside.sources.responses import ACCEPTED, HAS_DATA, landed_records, verdict
+from airside.sources.responses import ACCEPTED, HAS_DATA, parse_responses, records_in
+from airside.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
 # Load 0 of a raw table is kept for history imported from elsewhere.
 HISTORY_LOAD = 0
 
+LEDGERS_PER_BUNDLE = 120
+
 # The underscore hides a load's ledger from those who read the table.
 _LEDGER = "_ledger/responses"
-_LEDGER_SCHEMA = "response_id bigint, verdict string"
+_BUNDLES = "_ledgers"
+_LEDGER_SCHEMA = (
+    "response_id bigint, endpoint string, page int, file_name string, verdict string, "
+    "records bigint"
+)
 
 _REPORT_SCHEMA = (
     "endpoint string, responses bigint, accepted bigint, "
@@ -79,12 +87,15 @@ def ingest_endpoint(
 
 
 def ingest_responses(
-    responses: DataFrame, raw: Namespace, endpoints: Sequence[Endpoint] = ENDPOINTS
+    responses: DataFrame,
+    raw: Namespace,
+    endpoints: Sequence[Endpoint] = ENDPOINTS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Ingest all endpoints side by side, and report what each raw table gained in this run."""
 
     def ingest(endpoint: Endpoint) -> tuple:
-        new = ingest_endpoint(responses, raw, endpoint)
+        new = ingest_endpoint(responses, raw, endpoint, keep)
         accepted = sum(new.verdicts[name] for name in ACCEPTED)
         rows = raw[endpoint.table].read(endpoint.raw_schema).count()
         return endpoint.name, new.verdicts.total(), accepted, rows - new.records, new.records, rows
@@ -99,12 +110,11 @@ def unseen_responses(responses: DataFrame, raw: Namespace, endpoint: Endpoint) -
 
     They are found by id alone, so the bodies of earlier responses are not read again.
     """
-    table = raw[endpoint.table]
     landed = responses.where(F.col("endpoint") == endpoint.name)
-    ledgers = table.find_in_loads(_LEDGER)
-    if not ledgers:
+    ledger = read_ledger(raw[endpoint.table])
+    if ledger is None:
         return landed
-    seen = never_broadcast(_within_ids_of(table.read(_LEDGER_SCHEMA, ledgers), landed))
+    seen = never_broadcast(_within_ids_of(ledger, landed))
     new = Lookup.of(landed.select("response_id").join(seen, "response_id", "left_anti"))
     if not new.size_in_bytes:
         return None
@@ -119,19 +129,39 @@ def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def _append_load(new: DataFrame, table: Table, endpoint: Endpoint, keep: Sequence[str]) -> Ingested:
     load = max(table.loads(), default=HISTORY_LOAD) + 1
-    records = landed_records(spread(new, by="response_id"), endpoint, keep)
-    entries = new.select("response_id", verdict([endpoint]).alias("verdict")).hint("rebalance")
+    parsed = materialise(parse_responses(spread(new, by="response_id"), endpoint))
+    records = records_in(parsed, F.col("items"), endpoint, keep)
+    record_count = F.zeroifnull(F.array_size(F.array_compact("items"))).cast("bigint")
+    entries = parsed.withColumn("records", record_count).drop("items").hint("rebalance")
     with table.new_load(load) as folder:
         in_parallel(
             table.spark,
             lambda: records.write.mode("append").parquet(folder.path),
             lambda: entries.write.parquet((folder / _LEDGER).path),
         )
-
     ledger = table.read(_LEDGER_SCHEMA, [table.load_folder(load) / _LEDGER])
-    verdicts, record_count = in_parallel(
-        table.spark,
-        ledger.groupBy("verdict").count().collect,
-        table.read_loads([load], endpoint.raw_schema).count,
-    )
-    return Ingested(Counter(dict(verdicts)), record_count)
+    totals = ledger.groupBy("verdict").agg(F.count("*"), F.sum("records")).collect()
+    bundle_ledgers(table, at_least=LEDGERS_PER_BUNDLE)
+    return Ingested(Counter({row[0]: row[1] for row in totals}), sum(row[2] for row in totals))
+
+
+def read_ledger(table: Table) -> DataFrame | None:
+    """Every response that a raw table has been offered, with its verdict and number of records."""
+    bundles = Table(table.folder / _BUNDLES)
+    folders = [*map(bundles.load_folder, bundles.loads()), *_loose_ledgers(table).values()]
+    return table.read(_LEDGER_SCHEMA, folders) if folders else None
+
+
+def bundle_ledgers(table: Table, at_least: int = 1) -> None:
+    """Copy the ledgers of the latest loads into one, so that later runs open fewer folders."""
+    loose = _loose_ledgers(table)
+    if len(loose) >= at_least:
+        entries = table.read(_LEDGER_SCHEMA, loose.values()).hint("rebalance")
+        Table(table.folder / _BUNDLES).append(entries, max(loose))
+
+
+def _loose_ledgers(table: Table) -> dict[int, Folder]:
+    """The ledgers that are in no bundle, by load. A bundle has the number of its last load."""
+    bundled = max(Table(table.folder / _BUNDLES).loads(), default=None)
+    ledgers = {load: table.load_folder(load) / _LEDGER for load in table.loads(after=bundled)}
+    return {load: folder for load, folder in ledgers.items() if folder.exists()}

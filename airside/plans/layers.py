@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,19 @@ from airside.ml.classifier import DelayModel, Training, train_delay_model
 from airside.ml.evaluation import holdout_metrics
 from airside.operators.curation import curate_flights, terminal_loads
 from airside.operators.enrichment import enrich_destinations, enrich_flights
+from airside.plans.daily import read_curated_days
 from airside.plans.ingestion import ingest_endpoint
 from airside.reports.punctuality import status_summary
 from airside.rules import DEFAULT_RULES, Rules
-from airside.schemas import CURATED_COLUMNS, DESTINATIONS, ENDPOINTS, ENRICHED_COLUMNS, FLIGHTS, ddl
+from airside.schemas import (
+    CURATED_COLUMNS,
+    DESTINATIONS,
+    ENDPOINTS,
+    ENRICHED_COLUMNS,
+    FLIGHTS,
+    Endpoint,
+    ddl,
+)
 from airside.session import in_parallel, spread
 from airside.sources.lake import Lake, Namespace
 
@@ -49,7 +59,10 @@ def build_curated_flights(lake: Lake, rules: Rules = DEFAULT_RULES) -> DataFrame
     return lake.curated["flights"].overwrite(curate_flights(enriched, rules))
 
 
-def read_curated_flights(lake: Lake) -> DataFrame:
+def read_curated_flights(lake: Lake, by_day: bool = False) -> DataFrame:
+    """The curated flights as last rebuilt whole, or ``by_day`` as kept current day by day."""
+    if by_day:
+        return read_curated_days(lake).select(*CURATED_COLUMNS)
     return lake.curated["flights"].read(ddl(CURATED_COLUMNS))
 
 
@@ -67,20 +80,21 @@ def promote_dimension(lake: Lake, table: str, rules: Rules = DEFAULT_RULES) -> D
     return promote(table, lake.enriched, lake.curated)
 
 
-def build_punctuality_summary(lake: Lake) -> DataFrame:
+def build_punctuality_summary(lake: Lake, by_day: bool = False) -> DataFrame:
     """Overwrite the count and mean delay per status, and return the stored rows."""
     lake.insights.create()
-    return lake.insights[SUMMARY].overwrite(status_summary(read_curated_flights(lake)))
+    return lake.insights[SUMMARY].overwrite(status_summary(read_curated_flights(lake, by_day)))
 
 
-def build_ground_traffic(lake: Lake) -> DataFrame:
+def build_ground_traffic(lake: Lake, by_day: bool = False) -> DataFrame:
     """Overwrite the loads per date, hour and terminal, and return the stored rows."""
     lake.insights.create()
-    return lake.insights[GROUND_TRAFFIC].overwrite(terminal_loads(read_curated_flights(lake)))
+    loads = terminal_loads(read_curated_flights(lake, by_day))
+    return lake.insights[GROUND_TRAFFIC].overwrite(loads)
 
 
-def train_on_curated_flights(lake: Lake) -> Training:
-    return train_delay_model(read_curated_flights(lake))
+def train_on_curated_flights(lake: Lake, by_day: bool = False) -> Training:
+    return train_delay_model(read_curated_flights(lake, by_day))
 
 
 def build_metrics(lake: Lake, training: Training) -> DataFrame:
@@ -110,30 +124,35 @@ def build_curated_layer(lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
     )
 
 
-def build_insights_layer(lake: Lake) -> DelayModel:
+def build_insights_layer(lake: Lake, by_day: bool = False) -> DelayModel:
     """Train and save the delay model, and overwrite predictions, metrics, summary and loads."""
     lake.insights.create()
-    training = train_on_curated_flights(lake)
+    training = train_on_curated_flights(lake, by_day)
     in_parallel(
         lake.spark,
         lambda: lake.insights[PREDICTIONS].overwrite(training.scored_rows()),
         lambda: build_metrics(lake, training),
         lambda: training.model.save(lake.insights),
-        lambda: build_punctuality_summary(lake),
-        lambda: build_ground_traffic(lake),
+        lambda: build_punctuality_summary(lake, by_day),
+        lambda: build_ground_traffic(lake, by_day),
     )
     return training.model
 
 
-def refresh_lake(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
+def refresh_lake(
+    responses: DataFrame,
+    lake: Lake,
+    rules: Rules = DEFAULT_RULES,
+    endpoints: Sequence[Endpoint] = ENDPOINTS,
+) -> None:
     """Ingest landed responses and bring every layer above them up to date.
 
     A finished layer's tables are marked with the raw loads and rules they were built from, so a
     run that follows a stop goes on with the first layer that is not up to date.
     """
-    ingestions = (partial(ingest_endpoint, responses, lake.raw, endpoint) for endpoint in ENDPOINTS)
+    ingestions = (partial(ingest_endpoint, responses, lake.raw, endpoint) for endpoint in endpoints)
     in_parallel(lake.spark, *ingestions)
-    raw_loads = [lake.raw[endpoint.table].loads() for endpoint in ENDPOINTS]
+    raw_loads = [lake.raw[endpoint.table].loads() for endpoint in endpoints]
     origin = hashlib.sha256(repr((raw_loads, rules)).encode()).hexdigest()
 
     for namespace, names, build in (

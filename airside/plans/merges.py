@@ -2,7 +2,7 @@
 
 Every stored row carries what decides its age, and only a strictly newer record replaces it. The
 tables therefore end up with the same values however records are batched, ordered or replayed.
-Each row also notes which merge wrote it and what that merge did to its key.
+That holds for ``merge_action`` too, which compares a row with the table as it started.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from airside.operators.dimensions import airport_dimension
 from airside.operators.enrichment import enrich_destinations, with_minutes_as_text
 from airside.operators.lookup import Lookup, never_broadcast
 from airside.operators.snapshots import current_flights, version
+from airside.plans.ingestion import HISTORY_LOAD
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import CURRENT_COLUMNS, DESTINATIONS, FLIGHTS
 from airside.sources.keyed import KeyedTable
@@ -36,19 +37,24 @@ def current_destinations_table(lake: Lake) -> KeyedTable:
 
 
 def merge_flights(raw_flights: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
-    """Merge raw flight rows into the latest-state table, creating it on first use."""
+    """Merge raw flight rows into the latest-state table. The first rows given start it."""
     latest = current_flights(raw_flights, rules).select(*CURRENT_COLUMNS, "updated_at")
     table = current_flights_table(lake)
-    _merge_newer(with_minutes_as_text(latest), table, age=version(), content=version())
+    _merge_newer(with_minutes_as_text(latest), table, age=version())
 
 
 def merge_new_loads(lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
     """Merge the loads of the raw flights that the latest-state table has not been given yet."""
     raw, target = lake.raw[FLIGHTS.table], lake.curated[CURRENT_FLIGHTS]
-    loads = target.missing_loads_of(raw)
-    if loads:
-        merge_flights(raw.read_loads(loads, FLIGHTS.raw_schema), lake, rules)
-        target.mark_built_from(*loads)
+    loads = waiting = target.missing_loads_of(raw)
+    if loads and current_flights_table(lake).version() is None:
+        # The table starts as the imported history, however many loads have come since.
+        imported = [load for load in loads if load == HISTORY_LOAD]
+        merge_flights(raw.read_loads(imported, FLIGHTS.raw_schema), lake, rules)
+        waiting = loads[len(imported) :]
+    if waiting:
+        merge_flights(raw.read_loads(waiting, FLIGHTS.raw_schema), lake, rules)
+    target.mark_built_from(*loads)
 
 
 def start_destinations(
@@ -73,44 +79,43 @@ def merge_destinations(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_
     _merge_airports(latest, lake)
 
 
-def read_with_last_merge(table: KeyedTable) -> DataFrame:
-    """The table's rows, with what the most recent merge did to each as ``merge_action``."""
-    is_recent = F.col("merge_no") == table.version()
-    action = F.when(is_recent, F.col("merge_action")).otherwise(UNCHANGED)
-    return table.read().withColumn("merge_action", action)
-
-
 def _merge_airports(airports: DataFrame, lake: Lake) -> None:
     table = current_destinations_table(lake)
     # Wrapped in a struct, a null fetch compares as the earliest instead of as unknown.
-    _merge_newer(airports, table, age=F.struct("fetch"), content=F.struct(*AIRPORT_VALUES))
+    _merge_newer(airports, table, age=F.struct("fetch"), revertible=F.struct(*AIRPORT_VALUES))
 
 
-def _merge_newer(candidates: DataFrame, table: KeyedTable, age: Column, content: Column) -> None:
-    """Upsert the candidates whose key is new or whose ``age`` exceeds the stored row's."""
-    merge_no = table.next_version()
-    if merge_no == 0:
-        winners = candidates.withColumn("merge_action", F.lit(INSERTED))
-    else:
-        winners = _newer_than_stored(materialise(candidates), table, age, content)
-    table.upsert(winners.withColumn("merge_no", F.lit(merge_no).cast("bigint")), merge_no)
+def _merge_newer(
+    candidates: DataFrame, table: KeyedTable, age: Column, revertible: Column | None = None
+) -> None:
+    """Upsert the candidates whose key is new or whose ``age`` exceeds the stored row's.
 
+    If a newer record can bring earlier values back, ``revertible`` gives those values, and each
+    row keeps the ones it started with. No version is written if no candidate wins.
+    """
+    rows = candidates if revertible is None else candidates.withColumn("starting", revertible)
+    if table.version() is None:
+        table.upsert(rows.withColumn("merge_action", F.lit(UNCHANGED)), version=0)
+        return
 
-def _newer_than_stored(
-    candidates: DataFrame, table: KeyedTable, age: Column, content: Column
-) -> DataFrame:
+    rows = materialise(rows)
     # The keys of an ordinary batch fit a broadcast, so the table is scanned but not shuffled.
-    keys = Lookup.of_stored(candidates.select(*table.key))
+    keys = Lookup.of_stored(rows.select(*table.key))
+    noted = ["merge_action"] if revertible is None else ["merge_action", "starting"]
     stored = (
         table.read()
         .join(keys.join_side(), table.key, "left_semi")
-        .select(*table.key, age.alias("_age"), content.alias("_content"))
+        .select(*table.key, F.struct(age.alias("age"), *noted).alias("stored"))
     )
-    is_new = F.col("_age").isNull()
-    action = F.when(is_new, INSERTED).when(content != F.col("_content"), UPDATED)
-    return (
-        candidates.join(never_broadcast(stored), table.key, "left")
-        .where(is_new | (age > F.col("_age")))
-        .withColumn("merge_action", action.otherwise(UNCHANGED))
-        .drop("_age", "_content")
+    is_new = F.col("stored").isNull()
+    winners = rows.join(never_broadcast(stored), table.key, "left").where(
+        is_new | (age > F.col("stored.age"))
     )
+    action = F.when(is_new | (F.col("stored.merge_action") == INSERTED), INSERTED)
+    if revertible is not None:
+        winners = winners.withColumn("starting", F.col("stored.starting"))
+        action = action.when(revertible == F.col("starting"), UNCHANGED)
+    judged = winners.withColumn("merge_action", action.otherwise(UPDATED))
+    changes = materialise(judged.drop("stored"))
+    if not changes.isEmpty():
+        table.upsert(changes, table.next_version())

@@ -1,61 +1,141 @@
 """Handing the lake to its consumers: as catalog tables, and as one wide table in CSV files."""
 
+from copy import copy
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from airside.operators import dimensions
-from airside.operators.curation import sightings_of
-from airside.plans.layers import INSIGHT_TABLES, STAR_TABLES
+from airside.operators.curation import sightings_of, with_loads
+from airside.plans import layers, merges
+from airside.plans.daily import FLIGHTS_BY_DAY, read_curated_days
 from airside.rules import DEFAULT_RULES, Rules
-from airside.schemas import AIRCRAFT_TYPES, AIRLINES, DESTINATIONS, FLIGHTS, Endpoint
+from airside.schemas import AIRCRAFT_TYPES, AIRLINES, DESTINATIONS, ENDPOINTS, FLIGHTS, Endpoint
 from airside.session import spread
-from airside.sources.catalog import create_database, register
+from airside.sources.catalog import create_database, register, register_view
 from airside.sources.csv_files import read_csv, write_csv
-from airside.sources.lake import Lake, Namespace
+from airside.sources.lake import Lake, Namespace, Table
+from airside.streaming import flights, summaries
 
 STAR_EXPORT = "flights_star.csv"
 
+_STAR_NAMES = {table: table for table in layers.STAR_TABLES} | {"aircraft_types": "aircrafttype"}
+
+# The catalog names of each layer's main tables, as dashboards know them.
+LAYER_NAMES = {
+    "raw": {endpoint.table: f"{endpoint.name}_raw.{endpoint.name}" for endpoint in ENDPOINTS},
+    "enriched": {table: f"enriched_data.{name}_enriched" for table, name in _STAR_NAMES.items()},
+    "curated": {table: f"curated_data.{name}_curated" for table, name in _STAR_NAMES.items()},
+    "insights": {
+        layers.PREDICTIONS: "ml_insights.flight_delay_predictions",
+        layers.METRICS: "ml_insights.flight_ml_metrics",
+        layers.SUMMARY: "ml_insights.flight_eda_summary",
+    },
+}
+
 
-def publish_tables(lake: Lake, prefix: str = "airside") -> list[str]:
-    """Register the tables built so far as ``<prefix>_<layer>.<table>`` and return those names.
+def publish_tables(lake: Lake, prefix: str = "") -> list[str]:
+    """Register every table that has been built so far, and return the names.
 
-    The prefix may start with a catalog, as in ``main.airside``. Publishing again shows readers
-    the files and columns that have come since.
+    The prefix goes before each database's name and may start with a catalog, as in ``main.`` or
+    ``main.test_``. Publishing again shows readers the files and columns that have come since.
     """
-    published = []
-    for namespace, tables in (
-        (lake.raw, STAR_TABLES),
-        (lake.enriched, STAR_TABLES),
-        (lake.curated, STAR_TABLES),
-        (lake.insights, INSIGHT_TABLES),
-    ):
-        database = f"{prefix}_{namespace.layer}"
-        create_database(lake.spark, database)
-        for table in tables:
-            if namespace[table].folder.exists():
-                register(namespace[table], f"{database}.{table}")
-                published.append(f"{database}.{table}")
+    published = [name for layer in LAYER_NAMES for name in _publish_layer(lake, layer, prefix)]
+    live = layers.GROUND_TRAFFIC, summaries.HOURLY_CONGESTION, summaries.AIRLINE_PUNCTUALITY
+    for name, table in {
+        f"curated_data.{FLIGHTS_BY_DAY}": lake.curated[FLIGHTS_BY_DAY],
+        **{f"ml_insights.{name}": lake.insights[name] for name in live},
+    }.items():
+        if table.folder.glob("*=*"):
+            register(table, prefix + name)
+            published.append(prefix + name)
+    for name, keyed in {
+        "curated_data.current_flights": merges.current_flights_table(lake),
+        "curated_data.current_destinations": merges.current_destinations_table(lake),
+        "curated_data.flight_board": flights.board_table(lake),
+        "ml_insights.disruption_alerts": flights.alerts_table(lake),
+        "ml_insights.update_rate": summaries.update_rate_table(lake),
+    }.items():
+        if keyed.version() is not None:
+            register_view(keyed, prefix + name)
+            published.append(prefix + name)
     return published
 
 
-def read_star(raw: Namespace, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The curated flights with the names of their airline, aircraft type and first stop."""
+def rebuild_and_publish(lake: Lake, prefix: str = "", rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Rebuild each layer from the catalog names of the one below, and publish everything."""
+
+    def with_published(layer: str) -> Lake:
+        _publish_layer(lake, layer, prefix)
+        named = copy(lake)
+        setattr(named, layer, _PublishedLayer(layer, getattr(lake, layer).folder, prefix))
+        return named
+
+    layers.build_enriched_layer(with_published("raw"), rules)
+    layers.build_curated_layer(with_published("enriched"), rules)
+    layers.build_insights_layer(with_published("curated"))
+    return publish_tables(lake, prefix)
+
+
+def read_star(lake: Lake, rules: Rules = DEFAULT_RULES, by_day: bool = False) -> DataFrame:
+    """The curated flights with the names of their airline, aircraft type and first stop.
+
+    They are worked out from the raw rows, or else read from the table that is kept ``by_day``.
+    """
 
     def read(endpoint: Endpoint) -> DataFrame:
-        return raw[endpoint.table].read(endpoint.raw_schema)
+        return lake.raw[endpoint.table].read(endpoint.raw_schema)
 
+    if by_day:
+        curated = read_curated_days(lake, first_stop=True)
+    else:
+        curated = with_loads(dimensions.with_first_stop(sightings_of(spread(read(FLIGHTS)), rules)))
     return dimensions.flights_star(
-        sightings_of(spread(read(FLIGHTS)), rules),
+        curated,
         dimensions.airline_dimension(read(AIRLINES)),
         dimensions.aircraft_dimension(read(AIRCRAFT_TYPES)),
         dimensions.airport_dimension(read(DESTINATIONS), rules),
     )
 
 
-def export_star(raw: Namespace, exports: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def export_star(
+    lake: Lake, exports: str, rules: Rules = DEFAULT_RULES, by_day: bool = False
+) -> DataFrame:
     """Replace the CSV export of the wide flights table, and return what reading it back gives.
 
     The files go into a folder of their own under ``exports``; nothing else there is touched.
     """
-    star, folder = read_star(raw, rules), f"{exports.rstrip('/')}/{STAR_EXPORT}"
+    star, folder = read_star(lake, rules, by_day), f"{exports.rstrip('/')}/{STAR_EXPORT}"
     write_csv(star, folder)
     return read_csv(star.sparkSession, folder, star.schema)
+
+
+def _publish_layer(lake: Lake, layer: str, prefix: str) -> list[str]:
+    published = []
+    for table, name in LAYER_NAMES[layer].items():
+        create_database(lake.spark, prefix + name.partition(".")[0])
+        if (stored := getattr(lake, layer)[table]).folder.exists():
+            register(stored, prefix + name)
+            published.append(prefix + name)
+    return published
+
+
+@dataclass(frozen=True)
+class _PublishedTable(Table):
+    """A table whose rows are read through the catalog."""
+
+    name: str
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        rows = self.spark.table(self.name)
+        return rows.select(*StructType.fromDDL(schema).names) if schema else rows
+
+
+@dataclass(frozen=True)
+class _PublishedLayer(Namespace):
+    prefix: str
+
+    def __getitem__(self, name: str) -> Table:
+        folder = super().__getitem__(name).folder
+        return _PublishedTable(folder, self.prefix + LAYER_NAMES[self.layer][name])

@@ -13,6 +13,7 @@ from airside.operators.curation import (
     with_loads,
 )
 from airside.operators.lookup import Lookup
+from airside.plans.daily import sightings_on
 from airside.plans.ingestion import unseen_responses
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import FLIGHTS
@@ -28,7 +29,7 @@ def score_responses(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_RUL
     """Score flight records that the raw table does not hold yet, and return the stored scores.
 
     The load features count the raw rows and these records together, as curation will once the
-    records are ingested. The model is only read.
+    records are ingested. Only the records' own dates are recounted, and the model is only read.
     """
     new = unseen_responses(responses, lake.raw, FLIGHTS)
     if new is None:
@@ -39,8 +40,7 @@ def score_responses(responses: DataFrame, lake: Lake, rules: Rules = DEFAULT_RUL
             *RECORD_ORIGIN, "id", *HOUR_KEY, *CATEGORIES
         )
     )
-    known = sightings_of(lake.raw["flights"].read(FLIGHTS.raw_schema), rules)
-    both = known.select(*TERMINAL_HOUR_KEY).union(landed.select(*TERMINAL_HOUR_KEY))
+    both = sightings_on(landed, lake, rules).union(landed.select(*TERMINAL_HOUR_KEY))
     scored = DelayModel.load(lake.insights).score(
         with_loads(landed, Lookup.of(terminal_loads(both)))
     )

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.queries import (
+    hub,
     incremental,
     ingestion,
     layers,
@@ -28,6 +29,7 @@ _MODULES = (
     star,
     punctuality,
     traffic,
+    hub,
     network,
     timelines,
     quality,

@@ -1,25 +1,16 @@
 """The inputs of the named queries: a folder with the four raw tables and the landed responses."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.operators import dimensions
-from airside.operators.curation import sightings_of, terminal_loads, with_loads
-from airside.operators.enrichment import with_minutes_as_text
-from airside.operators.lookup import Lookup
-from airside.operators.snapshots import current_flights
+from airside.operators.curation import sightings_of, with_loads
+from airside.operators.snapshots import latest_values
 from airside.plans.ingestion import import_history
-from airside.schemas import (
-    AIRCRAFT_TYPES,
-    AIRLINES,
-    CURATED_COLUMNS,
-    DESTINATIONS,
-    ENDPOINTS,
-    FLIGHTS,
-    Endpoint,
-)
+from airside.plans.layers import build_curated_flights, build_enriched_flights
+from airside.schemas import AIRCRAFT_TYPES, AIRLINES, DESTINATIONS, ENDPOINTS, FLIGHTS, Endpoint
 from airside.session import spread
 from airside.sources.folders import Folder
 from airside.sources.lake import Lake, Namespace
@@ -65,8 +56,9 @@ class Dataset:
     def sightings_with_loads(self) -> DataFrame:
         return with_loads(self.sightings())
 
-    def current(self) -> DataFrame:
-        return current_flights(self.spread_flights())
+    def current(self, *columns: str) -> DataFrame:
+        """The id and the named columns of every flight's latest state."""
+        return latest_values(sightings_of(self.spread_flights()), columns)
 
     def airlines(self) -> DataFrame:
         return dimensions.airline_dimension(self.raw(AIRLINES))
@@ -96,10 +88,9 @@ class Dataset:
         import_history({endpoint.table: self.raw(endpoint) for endpoint in endpoints}, lake.raw)
         return lake
 
-    def lake_with_curated_flights(self, columns: Iterable[str] = CURATED_COLUMNS) -> Lake:
-        """A lake over this folder that stores the curated columns which a job is going to read."""
+    def lake_with_curated_flights(self) -> Lake:
+        """A lake over this folder in which the enriched and curated flights have been built."""
         lake = self.lake_over_history()
-        loads = Lookup.of(terminal_loads(self.sightings()))
-        curated = with_loads(sightings_of(self.spread_flights()), loads).select(*columns)
-        lake.curated["flights"].overwrite(with_minutes_as_text(curated))
+        build_enriched_flights(lake)
+        build_curated_flights(lake)
         return lake

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from airside.functions.measures import row_count
 from airside.functions.punctuality import is_behind_schedule
+from airside.operators import snapshots
 from airside.operators.curation import HOUR_KEY
-from airside.operators.dimensions import with_dimension
 from airside.operators.enrichment import with_minutes_as_text
 from airside.plans import daily, merges
 from airside.queries.dataset import Dataset
@@ -16,7 +16,8 @@ from airside.sources.responses import landed_records
 
 def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known state of each flight."""
-    return with_minutes_as_text(Dataset(spark, data_dir).current().select(*CURRENT_COLUMNS))
+    current = snapshots.current_flights(Dataset(spark, data_dir).spread_flights())
+    return with_minutes_as_text(current.select(*CURRENT_COLUMNS))
 
 
 def upsert_current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def upsert_current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.empty_lake()
     merges.merge_flights(data.spread_flights(), lake)
     merges.merge_flights(landed_records(data.spread_responses(), FLIGHTS), lake)
-    merged = merges.read_with_last_merge(merges.current_flights_table(lake))
+    merged = merges.current_flights_table(lake).read()
     return merged.select(*CURRENT_COLUMNS, "merge_action")
 
 
@@ -35,7 +36,7 @@ def upsert_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.empty_lake()
     merges.start_destinations(data.raw(DESTINATIONS), lake)
     merges.merge_destinations(data.responses(), lake)
-    merged = merges.read_with_last_merge(merges.current_destinations_table(lake))
+    merged = merges.current_destinations_table(lake).read()
     return merged.select("iata", *merges.AIRPORT_VALUES, "merge_action")
 
 
@@ -44,8 +45,8 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
     daily.refresh_days(data.spread_flights(), 0, lake)
-    daily.refresh_days(landed_records(data.spread_responses(), FLIGHTS), 1, lake)
-    hours = (
+    rewritten = daily.refresh_days(landed_records(data.spread_responses(), FLIGHTS), 1, lake)
+    return (
         daily.read_curated_days(lake)
         .groupBy(*HOUR_KEY)
         .agg(
@@ -53,7 +54,6 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_behind_schedule()).alias("delayed_rows"),
             F.max("no_flights_in_airport").alias("no_flights_in_airport"),
             F.max("congestion_index").alias("congestion_index"),
+            F.max(daily.DAY).isin(rewritten).alias("is_rewritten"),
         )
     )
-    marked = with_dimension(hours, daily.dates_of_load(lake, 1), ["scheduleDate"], null_safe=True)
-    return marked.withColumnRenamed("is_matched", "is_rewritten")

@@ -1,16 +1,19 @@
 """Queries that build the enriched, curated and insights tables and show what was stored."""
 
+from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.measures import mean_delay
+from airside.functions.measures import mean_delay, row_count
+from airside.ml.features import LABEL
 from airside.operators.enrichment import ENTRY_MAPS, raw_entry, type_flights
-from airside.plans import housekeeping, layers
+from airside.plans import archiving, housekeeping, layers, publishing
 from airside.queries.dataset import Dataset
-from airside.reports.quality import distinct_rows
-from airside.schemas import FLIGHTS, STATUS
+from airside.reports.quality import distinct_rows, null_counts
+from airside.schemas import CURATED_COLUMNS, FLIGHTS, STATUS
 from airside.session import in_parallel
 
 
@@ -46,7 +49,7 @@ def promote_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punctuality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of the curated flights: rows and mean delay per status."""
-    lake = Dataset(spark, data_dir).lake_with_curated_flights([STATUS, "delay_minutes"])
+    lake = Dataset(spark, data_dir).lake_with_curated_flights()
     return layers.build_punctuality_summary(lake)
 
 
@@ -68,6 +71,17 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers through the catalog, and count the rows and nulls of each table by name."""
+    prefix = f"scratch_{uuid4().hex[:8]}_"
+    publishing.rebuild_and_publish(Dataset(spark, data_dir).lake_with_copied_history(), prefix)
+    names = [name for layer in publishing.LAYER_NAMES.values() for name in layer.values()]
+    tables = {name: spark.table(prefix + name) for name in names}
+    scored = publishing.LAYER_NAMES["insights"][layers.PREDICTIONS]
+    tables[scored] = tables[scored].select(*CURATED_COLUMNS, LABEL, "probability", "prediction")
+    return null_counts(tables)
+
+
 def quarantine_bad_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw flights set aside for an unusable id, time or date, with their faults."""
     quarantined = housekeeping.quarantine_flights(Dataset(spark, data_dir).lake_over_history())
@@ -79,3 +93,15 @@ def compact_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = housekeeping.compact_flights(Dataset(spark, data_dir).lake_over_history())
     states = raw_entry("flightStates").alias("flightStates")
     return compacted.select("id", "lastUpdatedAt", "scheduleDate", "aircraftType", states, "copies")
+
+
+def archive_old_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the flights before December 2025 to the archive, and count both tables by date."""
+    lake = Dataset(spark, data_dir).lake_with_copied_history([FLIGHTS])
+    archiving.archive_flights(lake, before=date(2025, 12, 1))
+    live, archive = (
+        lake.raw[table].read(FLIGHTS.raw_schema).withColumn("store", F.lit(store))
+        for store, table in (("live", FLIGHTS.table), ("archive", archiving.ARCHIVED_FLIGHTS))
+    )
+    counts = row_count("row_count"), F.count_distinct("id").alias("flights")
+    return live.union(archive).groupBy("store", "scheduleDate").agg(*counts)

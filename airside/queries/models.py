@@ -1,11 +1,14 @@
 """Queries that train, measure and apply the delay models."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.ml import classifier, drift, evaluation, features, forecasts, tuning
 from airside.operators.curation import sightings_of
 from airside.operators.enrichment import with_minutes_as_text
 from airside.plans import layers
+from airside.plans.retraining import retrain
 from airside.plans.scoring import score_responses
 from airside.queries.dataset import Dataset
 from airside.schemas import FLIGHTS, STATUS
@@ -36,19 +39,19 @@ def delay_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored accuracy, area under the ROC curve and confusion counts on held-out rows."""
-    lake = Dataset(spark, data_dir).lake_with_curated_flights(features.TRAINING_COLUMNS)
+    lake = Dataset(spark, data_dir).lake_with_curated_flights()
     return layers.build_metrics(lake, layers.train_on_curated_flights(lake))
 
 
 def delay_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits against false alarms on held-out rows, for alert thresholds from 5% to 95%."""
-    lake = Dataset(spark, data_dir).lake_with_curated_flights(features.TRAINING_COLUMNS)
+    lake = Dataset(spark, data_dir).lake_with_curated_flights()
     return evaluation.threshold_curve(layers.train_on_curated_flights(lake).scored_holdout())
 
 
 def delay_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether held-out rows are delayed as often as the model says, per band of probability."""
-    lake = Dataset(spark, data_dir).lake_with_curated_flights(features.TRAINING_COLUMNS)
+    lake = Dataset(spark, data_dir).lake_with_curated_flights()
     return evaluation.calibration(layers.train_on_curated_flights(lake).scored_holdout())
 
 
@@ -72,16 +75,25 @@ def delay_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_landed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed flight records scored by a model that was trained on history and saved."""
     data = Dataset(spark, data_dir)
-    lake = data.lake_with_curated_flights(features.TRAINING_COLUMNS)
+    lake = data.lake_with_curated_flights()
     layers.train_on_curated_flights(lake).model.save(lake.insights)
     return score_responses(data.responses(), lake)
 
 
+def retrain_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model of the history against one that has seen the landed records, on the newest."""
+    data = Dataset(spark, data_dir)
+    lake = data.lake_with_copied_history([FLIGHTS])
+    history = classifier.all_cases(data.sightings_with_loads())
+    classifier.DelayModel.fit(history, classifier.CONVERGED).save(lake.insights)
+    return retrain(data.responses(), lake, test_from=datetime(2026, 1, 2, tzinfo=UTC))
+
+
 def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's chance of delay, foreseen from its timetable and from earlier weeks alone."""
-    return forecasts.weekly_backtest(Dataset(spark, data_dir).current())
+    return forecasts.weekly_backtest(Dataset(spark, data_dir).current(*forecasts.COLUMNS))
 
 
 def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and true minutes of delay for the arrivals of the latest two weeks."""
-    return forecasts.predict_delay_minutes(Dataset(spark, data_dir).current())
+    return forecasts.predict_delay_minutes(Dataset(spark, data_dir).current(*forecasts.COLUMNS))

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.queries.dataset import Dataset
 from airside.reports import network
+from airside.schemas import MOVEMENT
+
+_CODESHARE_LINK = ("scheduleDate", "flightName", "mainFlight")
 
 
 def directional_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +23,17 @@ def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft types that each airline flies here, with their shares of its movements."""
     data = Dataset(spark, data_dir)
-    return network.fleet_mix(data.current(), data.airlines(), data.aircraft())
+    current = data.current("airlineCode", "iataMain", "iataSub", *MOVEMENT)
+    return network.fleet_mix(current, data.airlines(), data.aircraft())
 
 
 def codeshare_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airlines sell seats on which other airlines' flights."""
-    return network.codeshares_by_airline(Dataset(spark, data_dir).current())
+    current = Dataset(spark, data_dir).current("airlineCode", *_CODESHARE_LINK)
+    return network.codeshares_by_airline(current)
 
 
 def codeshare_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights grouped by the aircraft they share, through chains and circles of codeshares."""
-    return network.shared_aircraft_groups(Dataset(spark, data_dir).current())
+    current = Dataset(spark, data_dir).current(*_CODESHARE_LINK)
+    return network.shared_aircraft_groups(current)

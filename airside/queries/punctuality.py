@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.queries.dataset import Dataset
 from airside.reports import punctuality
-from airside.schemas import FLIGHTS
+from airside.schemas import FLIGHTS, OUTCOME
 
 
 def weekday_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +40,22 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_punctuality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines ranked by how rarely their arrivals are delayed."""
     data = Dataset(spark, data_dir)
-    return punctuality.airline_ranking(data.current(), data.airlines())
+    return punctuality.airline_ranking(data.current("airlineCode", *OUTCOME), data.airlines())
 
 
 def worst_routes_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten routes with the most minutes lost to delay."""
-    return punctuality.weekly_worst_routes(Dataset(spark, data_dir).current())
+    current = Dataset(spark, data_dir).current("scheduleDate", "destination_route", *OUTCOME)
+    return punctuality.weekly_worst_routes(current)
 
 
 def daily_punctuality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival punctuality per day, beside a seven-day figure and the week before."""
-    return punctuality.daily_trend(Dataset(spark, data_dir).current())
+    current = Dataset(spark, data_dir).current("scheduleDate", *OUTCOME)
+    return punctuality.daily_trend(current)
 
 
 def chronic_delay_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring arrivals that were delayed on at least three flying days in a row."""
-    return punctuality.delay_streaks(Dataset(spark, data_dir).current())
+    current = Dataset(spark, data_dir).current("scheduleDate", "flightName", *OUTCOME)
+    return punctuality.delay_streaks(current)

@@ -11,6 +11,6 @@ SELECT f.endpoint, field_name, column_name IS NOT NULL AS is_declared,
     count(record ->> field_name) AS filled_count,
     make_timestamp(epoch_us(min(fetched_at))) AS first_seen,
     make_timestamp(epoch_us(max(fetched_at))) AS last_seen
-FROM (SELECT *, unnest(json_keys(record)) AS field_name FROM landed_records) f
+FROM (SELECT *, unnest(list_distinct(json_keys(record))) AS field_name FROM landed_records) f
 LEFT JOIN declared d ON f.endpoint = d.endpoint AND field_name = column_name
 GROUP BY ALL

@@ -47,14 +47,14 @@ def flight_stops_with_destination(spark: SparkSession, data_dir: str) -> DataFra
 
 def flights_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table behind the dashboards: curated flights with their dimensions' names."""
-    return read_star(Dataset(spark, data_dir).history)
+    return read_star(Dataset(spark, data_dir).lake_over_history())
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and punctuality by time, terminal, carrier and destination, for the dashboards."""
-    return measures_by_breakdown(read_star(Dataset(spark, data_dir).history))
+    return measures_by_breakdown(read_star(Dataset(spark, data_dir).lake_over_history()))
 
 
 def export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide flights table after being exported as CSV files and read back."""
-    return export_star(Dataset(spark, data_dir).history, scratch_folder(spark).path)
+    return export_star(Dataset(spark, data_dir).lake_over_history(), scratch_folder(spark).path)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.operators.enrichment import decode_flights
 from airside.queries.dataset import Dataset
 from airside.reports import timelines
+from airside.schemas import STATUS
 
 
 def flight_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +26,15 @@ def airline_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each airline's landing estimates were at set times before the landing."""
     data = Dataset(spark, data_dir)
-    return timelines.estimate_accuracy(data.sightings(), data.current())
+    current = data.current("airlineCode", "flightDirection", "actualLandingTime")
+    return timelines.estimate_accuracy(data.sightings(), current)
 
 
 def inferred_departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least and greatest delay that each departure can have had."""
     data = Dataset(spark, data_dir)
-    return timelines.departure_bounds(data.sightings(), data.current())
+    current = data.current("flightName", "flightDirection", "scheduleDateTime", STATUS)
+    return timelines.departure_bounds(data.sightings(), current)
 
 
 def plan_changes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +44,4 @@ def plan_changes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unfinished_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that are over a day past due, and whose outcome the feed never told."""
-    return timelines.overdue_flights(Dataset(spark, data_dir).current())
+    return timelines.overdue_flights(Dataset(spark, data_dir).spread_flights())

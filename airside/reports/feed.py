@@ -1,6 +1,6 @@
 """The health of the feed: failed responses, missed polls, late updates and new fields."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.measures import row_count
@@ -8,7 +8,7 @@ from airside.functions.times import iso_instant, slot_of, slot_start, utc_date
 from airside.operators.filters import where_computed
 from airside.operators.lookup import never_broadcast
 from airside.schemas import ENDPOINTS, FLIGHTS
-from airside.sources.responses import ACCEPTED, HAS_DATA, landed_records, listed_texts, verdict
+from airside.sources.responses import ACCEPTED, HAS_DATA, landed_records, record_texts, verdict
 
 POLL_SECONDS = 12 * 60
 
@@ -20,15 +20,21 @@ def empty_responses(responses: DataFrame) -> DataFrame:
 
 
 def field_drift(responses: DataFrame) -> DataFrame:
-    """The top-level fields that each endpoint's records really have, and since when."""
+    """The top-level fields that each endpoint's records really have, and since when.
+
+    A record that repeats a field has it once, with its last value.
+    """
+    names, entries = F.map_keys("record"), F.map_entries("record")
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place
+
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    once = F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
     fields = (
-        responses.select("endpoint", "fetched_at", F.explode(listed_texts()).alias("record"))
-        .where(F.col("record").startswith("{"))
-        .select(
-            "endpoint",
-            "fetched_at",
-            F.explode(F.from_json("record", "map<string,string>")).alias("field_name", "value"),
-        )
+        responses.select("endpoint", "fetched_at", F.explode(record_texts()).alias("record"))
+        .withColumn("record", F.from_json("record", "map<string,string>"))
+        .select("endpoint", "fetched_at", F.inline(once).alias("field_name", "value"))
     )
     is_declared = F.coalesce(
         *(

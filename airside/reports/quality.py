@@ -163,3 +163,21 @@ def state_census(raw_flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
             F.count_distinct("id").alias("flights"),
         )
     )
+
+
+def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and nulls of every column of some tables, given as ``database.table``."""
+
+    def counted(name: str, table: DataFrame) -> DataFrame:
+        database, table_name = map(F.lit, name.split("."))
+        nulls = F.array(*(F.count_if(F.isnull(column)) for column in table.columns))
+        totals = table.agg(row_count("row_count"), nulls.alias("nulls"))
+        return totals.select("row_count", F.posexplode("nulls")).select(
+            database.alias("database_name"),
+            table_name.alias("table_name"),
+            F.get(F.lit(table.columns), "pos").alias("column_name"),
+            "row_count",
+            F.col("col").alias("null_count"),
+        )
+
+    return _stacked(counted(name, table) for name, table in tables.items())

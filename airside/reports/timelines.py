@@ -5,6 +5,7 @@ a flight that is sighted endlessly weighs no more than the minutes it was on the
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from airside.functions.decoding import has_any_state
 from airside.functions.measures import row_count, share_within
 from airside.functions.punctuality import CANCELLED, has_status, is_arrival, is_departure
 from airside.functions.times import MINUTES_PER_DAY, epoch_minute, minutes_between
-from airside.operators.enrichment import with_minutes_as_text
+from airside.operators.curation import sightings_of
+from airside.operators.enrichment import raw_entry, with_minutes_as_text
 from airside.operators.lookup import never_broadcast
 from airside.operators.ordered import spells
-from airside.operators.snapshots import latest_versions, state_spells
+from airside.operators.snapshots import latest_values, state_spells
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import AIRLINES, STATUS
 from airside.sources.responses import FETCH_ORDER, landed_records
@@ -49,7 +51,8 @@ def airline_versions(responses: DataFrame) -> DataFrame:
         .where(F.col("nvls").isNotNull())
         .withColumn("airline", F.struct("iata", "icao", "publicName"))
     )
-    return spells(records, ["nvls"], time, "airline", tie_break).select(
+    narrow = materialise(records.select("nvls", *FETCH_ORDER, "airline"))
+    return spells(narrow, ["nvls"], time, "airline", tie_break).select(
         "nvls",
         F.col("spell_no").alias("version_no"),
         "airline.*",
@@ -75,8 +78,9 @@ def plan_changes(flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "swapped_aircraft": varies("iataMain") | varies("iataSub"),
     }
     is_cancelled = F.col("PublicFlightStates_abbrev").contains(rules.cancelled_state)
+    latest = ["airlineCode", "PublicFlightStates_abbrev"]
     return (
-        latest_versions(flights, rules, was_cancelled=F.bool_or(is_cancelled), **changes)
+        latest_values(flights, latest, was_cancelled=F.bool_or(is_cancelled), **changes)
         .groupBy("airlineCode")
         .agg(
             row_count("flights"),
@@ -87,25 +91,39 @@ def plan_changes(flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def overdue_flights(
-    current: DataFrame, rules: Rules = DEFAULT_RULES, grace_minutes: int = MINUTES_PER_DAY
+    raw_flights: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    as_of: datetime | None = None,
+    grace_minutes: int = MINUTES_PER_DAY,
 ) -> DataFrame:
-    """Flights without an outcome, due more than ``grace_minutes`` before the feed's last update.
+    """Flights that never landed, left, were diverted or cancelled, and are long past due.
 
-    Their final version never came, so reports judge them by a plan or an estimate.
+    Their final version never came, so reports judge them by a plan or an estimate. Without
+    ``as_of``, now is the start of the feed's last ordinary day, which a stray time cannot move.
     """
-    outcomes = (*rules.inbound_states, rules.departed_state, rules.cancelled_state)
-    states = F.col("PublicFlightStates_abbrev")
-    is_open = F.col("actualLandingTime").isNull() & ~has_any_state(states, outcomes)
-    shown = ("id", "flightName", "flightDirection", "scheduleDateTime", "lastUpdatedAt", STATUS)
-    flights = materialise(current.select(*shown, states, is_open.alias("is_open")))
-
-    now = flights.agg(F.max(epoch_minute(F.col("lastUpdatedAt")))).first()[0]
+    outcomes = rules.departed_state, rules.cancelled_state, rules.diverted_state
+    # The raw states are asked, because decoding drops the undocumented diversion code.
+    has_outcome = has_any_state(raw_entry("flightStates"), (*rules.inbound_states, *outcomes))
+    sightings = sightings_of(raw_flights.withColumn("is_over", has_outcome), rules, ["is_over"])
+    is_open = F.col("actualLandingTime").isNull() & ~F.col("is_over")
+    times = "scheduleDateTime", "lastUpdatedAt"
+    shown = "flightName", "flightDirection", *times, STATUS, "PublicFlightStates_abbrev"
+    latest = latest_values(sightings.withColumn("is_open", is_open), [*shown, "is_open"])
+    flights = materialise(latest)
+
+    now = int(as_of.timestamp() // 60) if as_of else _start_of_last_ordinary_day(flights)
     overdue = F.lit(now).cast("bigint") - epoch_minute(F.col("scheduleDateTime"))
-    return with_minutes_as_text(
-        flights.where(F.col("is_open") & (overdue > grace_minutes)).select(
-            *shown, states, overdue.alias("overdue_minutes")
-        )
-    )
+    unfinished = flights.where(F.col("is_open") & (overdue > grace_minutes))
+    return with_minutes_as_text(unfinished.select("id", *shown, overdue.alias("overdue_minutes")))
+
+
+def _start_of_last_ordinary_day(flights: DataFrame) -> int | None:
+    """That is the last to see the final update of two flights, and of a tenth of the most."""
+    day = F.floor(epoch_minute(F.col("lastUpdatedAt")) / MINUTES_PER_DAY)
+    days = materialise(flights.groupBy(day.alias("day")).count().dropna())
+    most = days.agg(F.max("count")).first()[0] or 0
+    ordinary = days.where(F.col("count") >= max(2, most / 10))
+    return ordinary.agg(F.max("day") * MINUTES_PER_DAY).first()[0]
 
 
 def estimate_accuracy(

@@ -164,6 +164,10 @@ ENRICHED_COLUMNS = {
 
 STATUS = "flight_punctuality_status"
 
+# What most reports read of a flight: how it fared, or whether and when it moved an aircraft.
+OUTCOME = ("flightDirection", "delay_minutes", STATUS)
+MOVEMENT = ("traffic_time", "isOperationalFlight", STATUS)
+
 # Columns of the curated flights table, in table order.
 CURATED_COLUMNS = {
     **ENRICHED_COLUMNS,

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from airside.sources.keyed import KeyedTable
 from airside.sources.lake import Table
 
 
@@ -27,3 +28,9 @@ def register(table: Table, name: str) -> None:
     if added:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", {"name": name})
     spark.catalog.refreshTable(name)
+
+
+def register_view(table: KeyedTable, name: str) -> None:
+    """Enter the current rows of a keyed table as a view under a qualified name."""
+    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    table.folder.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS {table.select_statement()}")

@@ -5,9 +5,14 @@ Null is an empty field and empty text is ``""``. Quotes inside a value are doubl
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airside.sources.folders import Folder
+from airside.sources.lake import LOAD
+from airside.sources.replacing import replace_partitions
+
 # Stays below the row limit of common spreadsheets. It also bounds the work of one reading
 # task, because files with line breaks inside values cannot be split.
 ROWS_PER_FILE = 1_000_000
@@ -23,9 +28,13 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace the export in ``folder`` with these rows."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.csv(folder)
+    """Replace the export in ``folder`` with these rows. If that fails, the last export stays."""
+
+    def save(writer: DataFrameWriter, path: str) -> None:
+        writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+
+    loaded = rows.withColumn(LOAD, F.lit(0))
+    replace_partitions(loaded, Folder(rows.sparkSession, folder), LOAD, [0], save)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -35,4 +44,4 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     reader = spark.read.schema(schema).options(
         **_DIALECT, nullValue=uuid4().hex, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(folder)
+    return reader.csv(f"{folder}/{LOAD}=0")

@@ -1,10 +1,15 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The underscore hides a folder from those who read the table around it.
+STAGING_PREFIX = "_staging-"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -30,6 +35,16 @@ class Folder:
         self.create()
         self._file_system().deleteOnExit(self._hadoop_path())
 
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden location inside this one. If the block fails, what it wrote there goes."""
+        staging = self / f"{STAGING_PREFIX}{uuid4().hex}"
+        try:
+            yield staging
+        except Exception:
+            self._file_system().delete(staging._hadoop_path(), True)
+            raise
+
     def uri(self) -> str:
         """The absolute location, with the scheme of its file system."""
         return self._file_system().makeQualified(self._hadoop_path()).toUri().toString()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.operators.lookup import Lookup
-from airside.sources.lake import Table
+from airside.sources.folders import Folder
+from airside.sources.lake import LOAD, Table
 
 _VERSION = "_version"
 
@@ -65,6 +66,25 @@ class KeyedTable:
             self._snapshots.append(self.read(), version)
         return True
 
+    def select_statement(self) -> str:
+        """SQL for the rows of :meth:`read`, from which a catalog view can be made."""
+        snapshot, _ = self._live_versions()
+        columns = ", ".join(f"`{name}`" for name in self.read().columns)
+        live = (self._snapshots, f"= {snapshot}"), (self._changes, f"> {snapshot}")
+        versions = " UNION ALL ".join(
+            f"SELECT {columns}, {LOAD} FROM parquet.`{table.folder.path}` WHERE {LOAD} {test}"
+            for table, test in live
+            if table.loads()
+        )
+        newest = f"SELECT max_by(struct({columns}), {LOAD}) AS newest FROM ({versions})"
+        return f"SELECT newest.* FROM ({newest} GROUP BY {', '.join(self.key)})"
+
+    def superseded(self) -> list[Folder]:
+        """The versions that the newest snapshot has made needless."""
+        *older, newest = self._snapshots.loads() or [-1]
+        folded = (load for load in self._changes.loads() if load <= newest)
+        return [*map(self._snapshots.load_folder, older), *map(self._changes.load_folder, folded)]
+
     def _live_versions(self) -> tuple[int, list[int]]:
         snapshots = self._snapshots.loads()
         if not snapshots:

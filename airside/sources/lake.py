@@ -7,13 +7,16 @@ rename atomically, as it must for Structured Streaming's own checkpoints.
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airside.sources.folders import Folder
+from airside.sources.replacing import replace_partitions
+from airside.sources.scratch import materialise
 
 LOAD = "load"
+_ONLY_LOAD = 0
 
 FILES_PER_BATCH = 10_000
 
@@ -52,23 +55,37 @@ class Table:
         return reader.parquet(self.folder.stream_path())
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table, schema included, and return its new rows."""
-        rows.write.mode("overwrite").parquet(self.folder.path)
+        """Replace the table, schema included, by a single load and return its new rows.
+
+        The old rows stay readable while the new ones are computed, and stay if that fails.
+        """
+        loaded = rows.withColumn(LOAD, F.lit(_ONLY_LOAD))
+        if self.folder.glob("part-*") or self.loads(after=_ONLY_LOAD):
+            # Appended files lie outside that load, so the rows are secured before those go.
+            writer = materialise(loaded).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.folder.path, mode="overwrite", partitionBy=LOAD)
+        else:
+            self.overwrite_loads(loaded, [_ONLY_LOAD])
         return self.read(rows.schema.toDDL())
 
-    def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
+    def overwrite_loads(self, rows: DataFrame, loads: Iterable[int]) -> None:
+        """Replace some loads by the rows that name them in their ``load`` column."""
+        replace_partitions(rows, self.folder, LOAD, loads)
+
+    def overwrite_partitions(self, rows: DataFrame, *columns: str) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.folder.path)
+        writer.partitionBy(*columns).parquet(self.folder.path)
 
     def mark_built_from(self, *origins: str | int) -> None:
         """Note what the table was built from. Replacing the whole table clears the notes."""
+        notes = self._notes()
         for origin in origins:
-            (self.folder / f"{_ORIGIN_PREFIX}{origin}").create()
+            (notes / f"{_ORIGIN_PREFIX}{origin}").create()
 
     def origins(self) -> set[str]:
         """Everything that the table has been noted to be built from."""
-        return set(self.folder.names_after(_ORIGIN_PREFIX))
+        return set(self._notes().names_after(_ORIGIN_PREFIX))
 
     def missing_loads_of(self, source: "Table") -> list[int]:
         """The loads of another table that this one is not yet noted to be built from."""
@@ -109,9 +126,13 @@ class Table:
     @contextmanager
     def new_load(self, load: int) -> Iterator[Folder]:
         """A hidden folder to write into, which becomes the load if the block ends without error."""
-        staging = self.folder / f"_staging-{uuid4().hex}"
-        yield staging
-        staging.rename(self.load_folder(load))
+        with self.folder.staging() as staging:
+            yield staging
+            staging.rename(self.load_folder(load))
+
+    def _notes(self) -> Folder:
+        whole = self.load_folder(_ONLY_LOAD)
+        return whole if whole.exists() else self.folder
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,6 @@ however broken, fails a job.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ FIRST_ERROR_STATUS = 400
 
 # A type that every JSON object fits.
 _OBJECT = "struct<unused:string>"
+_BRACE_IN_QUOTES = r'"(?:\{|\\u007[bB])'
 
 # The columns that identify a record, and those that put records in the order they were fetched.
 RECORD_ORIGIN = ("response_id", "record_no")
@@ -60,20 +60,23 @@ def stream_responses(
 def read_page_files(spark: SparkSession, landing: str) -> DataFrame:
     """Read bodies that a poller saved as ``<landing>/<endpoint>/<name>.json`` as responses.
 
-    A file's endpoint and name identify it, and its modification time is when it was fetched.
-    The page is the number after ``page-`` in the name, or 0.
+    A file's endpoint, name, modification time and content identify it, so a later poll that is
+    saved under an old name is a new response. The page is the number after ``page-`` in the name,
+    or 0. The name comes along as ``file_name``.
     """
-    files = spark.read.text(f"{landing.rstrip('/')}/*/*.json", wholetext=True)
+    files = spark.read.text(landing, True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    fetched_at = F.col("_metadata.file_modification_time")
     endpoint = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     name = F.col("_metadata.file_name")
-    page = F.regexp_extract(name, r"page-(\d+)", 1).try_cast("int")
+    page = F.regexp_extract(name, r"page-(-?\d+)", 1).try_cast("int")
     return files.select(
-        F.xxhash64(endpoint, name).alias("response_id"),
+        F.xxhash64(endpoint, name, fetched_at, "value").alias("response_id"),
         endpoint.alias("endpoint"),
         F.coalesce(page, F.lit(0)).alias("page"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        fetched_at.alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
+        name.alias("file_name"),
     )
 
 
@@ -81,10 +84,10 @@ def _was_answered() -> Column:
     return F.col("http_status") < FIRST_ERROR_STATUS
 
 
-def _listed(endpoint: Endpoint, item_type: str) -> Column:
+def _listed(endpoint: Endpoint, item_type: str, body: Column | None = None) -> Column:
     """The list in a body; null if there is none, or if an item is not of the given type."""
     envelope = f"struct<`{endpoint.envelope_key}`:array<{item_type}>>"
-    return strict_json(F.col("body"), envelope)[endpoint.envelope_key]
+    return strict_json(F.col("body") if body is None else body, envelope)[endpoint.envelope_key]
 
 
 def _by_endpoint(value: Callable[[Endpoint], Column], endpoints: Sequence[Endpoint]) -> Column:
@@ -92,42 +95,67 @@ def _by_endpoint(value: Callable[[Endpoint], Column], endpoints: Sequence[Endpoi
     return F.coalesce(*cases)
 
 
-def listed_texts() -> Column:
-    """The JSON text of each item in a response of any endpoint; null unless it is accepted."""
-    return F.when(_was_answered(), _by_endpoint(partial(_listed, item_type="string"), ENDPOINTS))
+def _listed_objects(endpoint: Endpoint) -> Column:
+    """The JSON text of each item of a body, with null for any that is no object.
 
+    Read as text, a string loses its quotes and may look like an object. A copy of the body in
+    which no string starts with a brace tells the two apart.
+    """
+    body = F.col("body")
+    telling = _listed(endpoint, "string", F.regexp_replace(body, _BRACE_IN_QUOTES, '"_'))
+
+    def if_object(text: Column, twin: Column) -> Column:
+        return F.when(twin.startswith("{"), text)
+
+    texts = _listed(endpoint, "string")
+    return F.when(body.rlike(_BRACE_IN_QUOTES), F.zip_with(texts, telling, if_object)).otherwise(
+        F.transform(texts, lambda text: if_object(text, text))
+    )
 
-def verdict(endpoints: Sequence[Endpoint] = ENDPOINTS) -> Column:
+
+def record_texts() -> Column:
+    """The JSON text of each record in an accepted response of any endpoint."""
+    return F.array_compact(F.when(_was_answered(), _by_endpoint(_listed_objects, ENDPOINTS)))
+
+
+def verdict() -> Column:
     """``HAS_DATA``, or the first reason that applies for a response having brought nothing."""
 
-    def of_body(endpoint: Endpoint) -> Column:
+    def items(endpoint: Endpoint) -> Column:
         # Skipping over objects is quick; only a list with other items has to be read as text.
-        items = F.coalesce(*(F.array_size(_listed(endpoint, kind)) for kind in (_OBJECT, "string")))
-        is_object = strict_json(F.col("body"), _OBJECT).isNotNull()
-        return F.coalesce(
-            F.get(F.lit([NO_DATA, HAS_DATA]), (items > 0).cast("int")),
-            F.when(is_object, MISSING_KEY).otherwise(BAD_JSON),
-        )
+        return F.coalesce(*(F.array_size(_listed(endpoint, kind)) for kind in (_OBJECT, "string")))
+
+    return _verdict_given(_by_endpoint(items, ENDPOINTS))
 
+
+def _verdict_given(items: Column) -> Column:
+    """The verdict on a response whose list has so many items; null stands for no list."""
+    is_object = strict_json(F.col("body"), _OBJECT).isNotNull()
+    of_list = F.get(F.lit([NO_DATA, HAS_DATA]), (items > 0).cast("int"))
     return (
         F.when(F.col("http_status").isNull(), NO_ANSWER)
         .when(~_was_answered(), HTTP_ERROR)
-        .otherwise(F.coalesce(_by_endpoint(of_body, endpoints), F.lit(UNKNOWN_ENDPOINT)))
+        .when(~F.col("endpoint").isin([known.name for known in ENDPOINTS]), UNKNOWN_ENDPOINT)
+        .otherwise(F.coalesce(of_list, F.when(is_object, MISSING_KEY).otherwise(BAD_JSON)))
     )
 
 
 def _listed_records(endpoint: Endpoint) -> Column:
-    """The typed items of a body, with null for any that is no object.
+    """The typed items of an answered response, with null for any that is no object.
 
     Most bodies fit the declared schema and are parsed once. The others are taken apart and
     parsed record by record, so that a value of the wrong type blanks only its own field.
     """
     record_type = f"struct<{ddl(endpoint.fields)}>"
-    one_by_one = F.transform(
-        _listed(endpoint, "string"),
-        lambda text: F.when(text.startswith("{"), F.from_json(text, record_type)),
-    )
-    return F.coalesce(_listed(endpoint, record_type), one_by_one)
+    one_by_one = F.transform(_listed_objects(endpoint), lambda text: F.from_json(text, record_type))
+    return F.when(_was_answered(), F.coalesce(_listed(endpoint, record_type), one_by_one))
+
+
+def parse_responses(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """An endpoint's responses with their typed ``items`` and ``verdict`` in place of the body."""
+    own = responses.where(F.col("endpoint") == endpoint.name)
+    parsed = own.withColumn("items", _listed_records(endpoint))
+    return parsed.withColumn("verdict", _verdict_given(F.array_size("items"))).drop("body")
 
 
 def landed_records(responses: DataFrame, endpoint: Endpoint, keep: Sequence[str] = ()) -> DataFrame:
@@ -135,9 +163,16 @@ def landed_records(responses: DataFrame, endpoint: Endpoint, keep: Sequence[str]
 
     ``keep`` names response columns to carry along, or ``record_no``, the place in the list.
     """
+    own = responses.where(F.col("endpoint") == endpoint.name)
+    return records_in(own, _listed_records(endpoint), endpoint, keep)
+
+
+def records_in(
+    responses: DataFrame, items: Column, endpoint: Endpoint, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The records among some typed items, in the shape of the endpoint's raw table."""
     records = (
-        responses.where((F.col("endpoint") == endpoint.name) & _was_answered())
-        .select("*", F.posexplode(_listed_records(endpoint)).alias("position", "record"))
+        responses.select("*", F.posexplode(items).alias("position", "record"))
         .where(F.col("record").isNotNull())
         .withColumn("record_no", F.col("position") + 1)
         .select(*keep, "record.*")

@@ -1,11 +1,11 @@
 """Streams that keep summary tables current: congestion, airline punctuality and feed activity."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airside.functions.measures import mean_delay, row_count
-from airside.functions.times import slot_of, slot_start
+from airside.functions.times import slot_of, slot_start, utc_date
 from airside.operators.curation import hourly_counts, sightings_of, with_congestion_index
 from airside.operators.dimensions import airline_dimension
 from airside.operators.enrichment import decode_flights
@@ -15,7 +15,7 @@ from airside.reports.feed import POLL_SECONDS
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import AIRLINES, STATUS
 from airside.sources.keyed import KeyedTable
-from airside.sources.lake import Lake
+from airside.sources.lake import LOAD, Lake, Table
 from airside.sources.scratch import materialise
 from airside.streaming.runner import require_checkpoint_of, start_in_batches, start_replacing
 
@@ -70,15 +70,16 @@ def start_update_rate(
 
     An exact distinct count must remember every flight of every span for good, since rows may come
     any time later. That memory is a table of flights per poll slot rather than executor state.
-    Each batch appends to it and recounts only the spans that it touches.
+    It is kept by day, and each batch reads only the days of the spans that it touches.
     """
     activity, figures = lake.enriched["flight_activity"], update_rate_table(lake)
     require_checkpoint_of(activity.folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        activity.append(batch.groupBy("slot", "id").agg(row_count("rows")), batch_id)
-        new = activity.read_loads([batch_id], _ACTIVITY_SCHEMA)
-        figures.upsert(_recounted_spans(activity.read(_ACTIVITY_SCHEMA), new), batch_id)
+        new = materialise(batch.groupBy("slot", "id").agg(row_count("rows")))
+        placed = new.withColumns({"day": _day_of_slot(), LOAD: F.lit(batch_id)})
+        activity.overwrite_partitions(placed.hint("rebalance", "day"), "day", LOAD)
+        figures.upsert(_recounted_spans(activity, new), batch_id)
 
     slots = decode_flights(raw_flights, rules).select(
         "id", slot_of(F.col("updated_at"), POLL_SECONDS).alias("slot")
@@ -87,7 +88,11 @@ def start_update_rate(
     return start_in_batches(timed, activity.folder, write, interval)
 
 
-def _recounted_spans(activity: DataFrame, new: DataFrame) -> DataFrame:
+def _day_of_slot() -> Column:
+    return utc_date(slot_start(F.col("slot"), POLL_SECONDS)).cast("string")
+
+
+def _recounted_spans(table: Table, new: DataFrame) -> DataFrame:
     """The figures of the spans that hold a slot of ``new``, from the activity they cover."""
     reach, slot, step = SLOTS_PER_SPAN - 1, F.col("slot"), F.col("step")
     near = Lookup.of(
@@ -97,8 +102,10 @@ def _recounted_spans(activity: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy((slot + step).alias("slot"))
         .agg(F.bool_or(step <= 0).alias("starts_changed_span"))
     )
-    # The range lets Parquet statistics skip the files of older batches.
-    first, last = near.rows.agg(F.min(slot), F.max(slot)).first()
+    extent = F.min(slot), F.max(slot), F.collect_set(_day_of_slot())
+    first, last, days = near.rows.agg(*extent).first()
+    folders = (table.folder / f"day={day}" for day in days)
+    activity = table.read(_ACTIVITY_SCHEMA, [folder for folder in folders if folder.exists()])
     marked = near.attach(activity.where(slot.between(first, last)), ["slot"])
     covered = marked.where(F.col("starts_changed_span").isNotNull())
     return (

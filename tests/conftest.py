@@ -9,6 +9,12 @@ from tests.builders import write_dataset
 from tests.odd_feed import odd_tables
 
 
+def _sample(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -53,19 +59,19 @@ def lake(spark, tmp_path) -> Lake:
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """A data set of about 2,000 flight rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """A data set of about 20,000 flight rows, enough to fit a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """A data set of about 200,000 flight rows, enough to judge a forecast on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,31 +1,40 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from airside.ml.features import split_by_flight, with_random_split
 from airside.operators.curation import sightings_of
-from airside.queries.models import holdout_split_by_flight
+from airside.operators.lookup import BROADCAST_SETTING, ROWS_PER_SALT_SETTING
+from airside.queries.models import delay_model_metrics, holdout_split_by_flight
 from airside.queries.sql import statement
 from airside.schemas import STATUS
 from tests.builders import raw_flights, record
 from tests.compare import assert_same_rows, run_sql, values
 
 
-def test_exact_copies_are_drawn_one_by_one_however_the_scan_is_split(spark, lake, settings):
-    copies = spark.range(10_000, numPartitions=5).select(
-        F.lit("1").alias("id"), F.lit(0).alias("delay_minutes"), F.lit("OnTime").alias(STATUS)
-    )
-    table = lake.curated["flights"]
-    table.overwrite(copies)
+def test_copies_are_drawn_one_by_one_and_alike_however_they_are_stored(spark, lake, settings):
+    flight = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 4001).cast("string"))
+    draws = []
 
-    def held_out():
-        return with_random_split(table.read()).where("split_name = 'test'").count()
+    for files, rows_per_task in ((1, 10**6), (7, 10**6), (1, 300), (7, 1)):
+        settings({ROWS_PER_SALT_SETTING: rows_per_task})
+        rows = spark.range(9000, numPartitions=files).select(
+            flight.alias("id"), F.lit(0).alias("delay_minutes"), F.lit("OnTime").alias(STATUS)
+        )
+        split = with_random_split(lake.curated["flights"].overwrite(rows))
+        draws.append(values(split.where("split_name = 'test'"), "id"))
 
-    in_many_tasks = held_out()
-    settings({"spark.sql.files.minPartitionNum": "1"})
+    assert all(draw == draws[0] for draw in draws)
+    assert draws[0].count("hot") == 600
+    assert abs(len(draws[0]) - 1800) < 4 * math.sqrt(9000 * 0.2 * 0.8)
 
-    assert held_out() == in_many_tasks
-    assert abs(in_many_tasks - 2000) < 4 * math.sqrt(10_000 * 0.2 * 0.8)
+
+def test_the_model_does_not_depend_on_spreading_or_broadcasting(spark, small_data, settings):
+    usual = delay_model_metrics(spark, small_data).first()
+    settings({BROADCAST_SETTING: "0", "spark.sql.files.maxPartitionBytes": "4k"})
+
+    assert delay_model_metrics(spark, small_data).first() == pytest.approx(usual)
 
 
 def test_a_fifth_of_the_flights_is_held_out_with_all_its_eligible_rows(spark, medium_data):

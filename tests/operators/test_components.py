@@ -24,8 +24,9 @@ def test_chains_circles_and_stars_are_found_within_each_graph(spark):
         *(("scattered", str(dice.randrange(150)), str(dice.randrange(150))) for _ in range(90)),
         *[("loop", "0", "0"), ("pair", "0", "1"), ("pair", "1", "0")] * 2,
     ]
+    table = frame(spark, edges, "graph string, a string, b string")
 
-    labels = connected_components(frame(spark, edges, "graph string, a string, b string"), ["graph"])
+    labels = connected_components(table, within=["graph"])
 
     found = defaultdict(list)
     for graph, node, component in values(labels, "graph", "node", "component"):

@@ -1,9 +1,12 @@
 import random
 from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from airside.operators import ordered
+from airside.operators.lookup import ROWS_PER_SALT_SETTING
 from airside.operators.ordered import spells, with_sliding_sums
 from tests.builders import at, frame
 from tests.compare import values
@@ -17,9 +20,10 @@ def spells_one_by_one(rows):
             yield key, number, value, times[0], later[0], len(times), then
 
 
-@pytest.mark.parametrize("chunk_seconds", [1, 600, 3600, 10**9])
-def test_spells_do_not_depend_on_where_chunks_end(spark, chunk_seconds):
-    dice = random.Random(chunk_seconds)
+@pytest.mark.parametrize("rows_per_task, chunks", [(1, 60), (20, 13), (100, 2), (10**9, 8)])
+def test_spells_do_not_depend_on_how_keys_are_cut(spark, settings, rows_per_task, chunks):
+    settings({ROWS_PER_SALT_SETTING: rows_per_task, "spark.sql.shuffle.partitions": chunks})
+    dice = random.Random(chunks)
     rows = [
         (
             dice.choice(["hot", "hot", f"rare {dice.randrange(30)}"]),
@@ -32,11 +36,23 @@ def test_spells_do_not_depend_on_where_chunks_end(spark, chunk_seconds):
     rows += [("steady", at(minute), 0, None) for minute in range(0, 600, 7)]
     table = frame(spark, rows, "key string, time timestamp, serial int, value string")
 
-    found = spells(table, ["key"], "time", "value", ["serial"], chunk_seconds)
+    found = spells(table, ["key"], "time", "value", ["serial"])
 
     assert values(found) == list(spells_one_by_one(rows))
 
 
+def test_one_key_at_one_instant_is_spread_over_tasks(spark, settings, monkeypatch):
+    settings({ROWS_PER_SALT_SETTING: "100"})
+    rows = [("hot", at(0), serial, "ab"[serial // 700]) for serial in range(1000)]
+    table = frame(spark, rows, "key string, time timestamp, serial int, value string")
+    monkeypatch.setattr(ordered, "materialise", spy := Mock(wraps=ordered.materialise))
+
+    found = spells(table, ["key"], "time", "value", ["serial"])
+
+    assert values(found) == list(spells_one_by_one(rows))
+    assert max(values(spy.call_args.args[0].groupBy("chunk").count(), "count")) < 200
+
+
 @pytest.mark.parametrize("before, after, chunk_size", [(5, 5, 20), (9, 0, 20), (7, 3, 2)])
 def test_sliding_sums_reach_across_chunks(spark, before, after, chunk_size):
     dice = random.Random(before)

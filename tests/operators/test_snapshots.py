@@ -1,7 +1,12 @@
+import pytest
+
+from airside.operators.curation import sightings_of
 from airside.operators.enrichment import decode_flights
-from airside.operators.snapshots import current_flights, movements, state_spells
+from airside.operators.snapshots import current_flights, latest_values, movements, state_spells
+from airside.queries.dataset import Dataset
+from airside.schemas import FLIGHTS, MOVEMENT
 from tests.builders import at, iso, raw_flights, record
-from tests.compare import values
+from tests.compare import assert_same_rows, values
 
 
 def test_the_latest_instant_wins_whatever_its_text(spark):
@@ -31,6 +36,15 @@ def test_ties_fall_to_the_columns_in_alphabetical_order(spark):
         assert values(current, "airlineCode", "terminal") == [(1000, 1)]
 
 
+@pytest.mark.parametrize("columns", [["terminal"], ["Visa_Required", "airlineCode"], MOVEMENT])
+def test_a_few_columns_come_from_the_same_winners_as_whole_rows(spark, odd_data, columns):
+    raw = Dataset(spark, odd_data).raw(FLIGHTS)
+
+    narrow = latest_values(sightings_of(raw), columns)
+
+    assert_same_rows(narrow, current_flights(raw).select("id", *columns))
+
+
 def test_the_winner_is_not_filled_in_from_older_rows(spark):
     sightings = raw_flights(spark, record(), record(lastUpdatedAt=iso(), terminal=None))
 

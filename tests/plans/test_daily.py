@@ -38,18 +38,36 @@ def test_the_next_run_finishes_the_days_of_a_stopped_one(spark, lake):
     assert values(daily.read_curated_days(lake), "id") == ["1", "2"]
 
 
-def test_garbled_dates_make_a_bounded_number_of_partitions(spark):
+def test_every_garbled_date_has_a_partition_of_its_own(spark):
     garbled = spark.range(50_000).selectExpr("concat('2025-11-18T', id) AS scheduleDate")
 
-    assert garbled.select(daily.day_partition()).distinct().count() == daily.INVALID_DATE_BUCKETS
+    assert garbled.select(daily.day_partition()).distinct().count() == 50_000
 
 
-def test_garbled_dates_that_share_a_partition_are_still_counted_apart(spark, lake, monkeypatch):
-    monkeypatch.setattr(daily, "INVALID_DATE_BUCKETS", 1)
-    soon, later = record(scheduleDate="soon"), record(scheduleDate="later")
+def test_a_row_with_one_garbled_date_leaves_the_files_of_another_alone(spark, lake):
+    touched, other = record(scheduleDate="24/11/2025"), record(scheduleDate="06/12/2025")
+    daily.refresh_days(raw_flights(spark, touched, other), 0, lake)
 
-    daily.refresh_days(raw_flights(spark, soon, later), 0, lake)
-    daily.refresh_days(raw_flights(spark, soon), 1, lake)
+    def files_of_other():
+        rows = daily.read_curated_days(lake).where("scheduleDate = '06/12/2025'")
+        return values(rows, "_metadata.file_path")
 
+    before = files_of_other()
+    daily.refresh_days(raw_flights(spark, touched), 1, lake)
+
+    assert files_of_other() == before
     loads = values(daily.read_curated_days(lake), "scheduleDate", "no_flights_in_airport")
-    assert loads == [("later", 1), ("soon", 2), ("soon", 2)]
+    assert loads == [("06/12/2025", 1), ("24/11/2025", 2), ("24/11/2025", 2)]
+
+
+def test_the_rows_of_some_dates_come_from_their_partitions_and_from_newer_loads(spark, lake):
+    flights = raw_flights(spark, record(day=0), record(day=1), record(scheduleDate=None))
+    lake.raw["flights"].append(flights, load=0)
+    daily.refresh_days_from_raw(lake)
+    lake.raw["flights"].append(flights, load=1)
+
+    rows = daily.sightings_on(raw_flights(spark, record(day=1), record(scheduleDate=None)), lake)
+
+    assert values(rows) == [(None, 12, 1)] * 2 + [("2025-11-19", 12, 1)] * 2
+    folders = {path.split("/")[-2] for path in rows.inputFiles()}
+    assert folders == {"day=2025-11-19", "day=undated", "load=1"}

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from airside.plans import ingestion
 from airside.plans.ingestion import import_history, ingest_endpoint, ingest_responses
 from airside.schemas import AIRCRAFT_TYPES, AIRLINES, FLIGHTS
 from airside.sources.folders import Folder
+from airside.sources.responses import read_page_files
 from tests.builders import raw_flights, record, response, responses
 from tests.compare import data_files, values
 from tests.stops import stop_at
@@ -68,3 +70,28 @@ def test_history_with_narrower_numbers_reads_as_one_with_wider_new_rows(spark, l
     flights = lake.raw["flights"].read()
     assert flights.columns == [*FLIGHTS.fields, "gate"]
     assert values(flights, "id", "airlineCode", "gate") == [("new", 417, "D7"), ("old", 9, None)]
+
+
+def test_old_ledgers_are_bundled_and_still_keep_their_responses_out(spark, lake, monkeypatch):
+    monkeypatch.setattr(ingestion, "LEDGERS_PER_BUNDLE", 2)
+    polls = [response(number, [record(str(number))]) for number in range(3)]
+
+    for count in (1, 2, 3, 3):
+        ingest_endpoint(responses(spark, *polls[:count]), lake.raw, FLIGHTS)
+
+    ledger = ingestion.read_ledger(lake.raw["flights"])
+    assert values(ledger, "response_id", "records") == [(0, 1), (1, 1), (2, 1)]
+    assert len({path.rpartition("/")[0] for path in ledger.inputFiles()}) == 2
+    assert values(lake.raw["flights"].read(), "id") == ["0", "1", "2"]
+
+
+def test_a_page_that_is_saved_under_an_old_name_is_ingested_once_more(spark, lake, tmp_path):
+    page = tmp_path / "pages/flights/page-0.json"
+    page.parent.mkdir(parents=True)
+
+    for id in ("1", "2"):
+        page.write_text(response(0, [record(id)])["body"])
+        for _ in range(2):
+            ingest_endpoint(read_page_files(spark, str(tmp_path / "pages")), lake.raw, FLIGHTS)
+
+    assert values(lake.raw["flights"].read(), "id") == ["1", "2"]

@@ -1,6 +1,7 @@
 from airside import Rules
 from airside.plans import layers
-from airside.schemas import AIRLINES, STATUS
+from airside.queries.dataset import Dataset
+from airside.schemas import AIRLINES, CURATED_COLUMNS, STATUS
 from tests.builders import frame, record, response, responses
 from tests.compare import data_files, values
 from tests.stops import stop_at
@@ -41,3 +42,9 @@ def test_a_clean_dimension_moves_up_with_its_repeats_and_new_columns(spark, lake
     curated = layers.promote_dimension(lake, "airlines")
 
     assert values(curated) == [(*row, None), (*row, None), (*row, "Winds")]
+
+
+def test_queries_that_start_from_curated_flights_store_all_their_columns(spark, odd_data):
+    lake = Dataset(spark, odd_data).lake_with_curated_flights()
+
+    assert lake.curated["flights"].read().dtypes == list(CURATED_COLUMNS.items())

@@ -31,7 +31,7 @@ def test_only_a_strictly_newer_version_replaces_a_flight(spark, lake, settings,
 
     merges.merge_flights(batch, lake)
 
-    assert values(merges.read_with_last_merge(table), "id", "terminal", "merge_action") == [
+    assert values(table.read(), "id", "terminal", "merge_action") == [
         ("absent", 1, "unchanged"),
         ("new", 2, "inserted"),
         ("newer", None, "updated"),
@@ -42,6 +42,22 @@ def test_only_a_strictly_newer_version_replaces_a_flight(spark, lake, settings,
     merged = values(table.read())
     merges.merge_flights(batch, lake)
     assert values(table.read()) == merged
+    assert table.version() == 1
+
+
+@pytest.mark.parametrize("batches", ["abc", "a bc", "c b a", "abc abc"])
+def test_merge_actions_do_not_depend_on_how_records_are_batched(spark, lake, batches):
+    records = {"a": version("new", 1, 1), "b": version("new", 2, 2), "c": version("known", 3, 3)}
+    merges.merge_flights(raw_flights(spark, version("known", 0, 1), version("idle", 0, 1)), lake)
+
+    for batch in batches.split():
+        merges.merge_flights(raw_flights(spark, *map(records.get, batch)), lake)
+
+    assert values(merges.current_flights_table(lake).read(), "id", "terminal", "merge_action") == [
+        ("idle", 1, "unchanged"),
+        ("known", 3, "updated"),
+        ("new", 2, "inserted"),
+    ]
 
 
 def test_a_stopped_merge_leaves_the_table_readable_and_is_made_up_for(spark, lake):
@@ -76,3 +92,15 @@ def test_a_late_response_never_undoes_a_newer_airport_record(spark, lake):
         ("LPA", "Spain", "inserted"),
         ("PBM", "Suriname", "unchanged"),
     ]
+
+
+def test_an_airport_change_that_is_taken_back_reads_as_unchanged(spark, lake):
+    merges.start_destinations(frame(spark, [(None, "PBM", None)], DESTINATIONS.raw_schema), lake)
+    actions = []
+
+    for number, country in enumerate(["Elsewhere", None]):
+        records = [{"iata": iata, "country": country} for iata in ("NEW", "PBM")]
+        merges.merge_destinations(responses(spark, response(number, records, DESTINATIONS)), lake)
+        actions += values(merges.current_destinations_table(lake).read(), "merge_action")
+
+    assert actions == ["inserted", "updated", "inserted", "unchanged"]

@@ -1,30 +1,73 @@
+from airside.plans import daily, merges
 from airside.plans.ingestion import ingest_endpoint
-from airside.plans.publishing import STAR_EXPORT, export_star, publish_tables
+from airside.plans.publishing import STAR_EXPORT, export_star, publish_tables, read_star
+from airside.queries import layers
 from airside.queries.dataset import Dataset
+from airside.queries.sql import statement
 from airside.schemas import FLIGHTS
-from tests.builders import record, response, responses, stored, write_dataset
-from tests.compare import values
+from tests.builders import iso, raw_flights, record, response, responses, stored, write_dataset
+from tests.compare import assert_same_rows, run_sql, values
 
 
 def test_published_tables_answer_sql_and_follow_new_loads_and_columns(spark, lake):
     ingest_endpoint(responses(spark, response(1, [record("1")])), lake.raw, FLIGHTS)
 
-    assert publish_tables(lake, "spark_catalog.hub") == ["spark_catalog.hub_raw.flights"]
-    assert values(spark.sql("SELECT id FROM hub_raw.flights")) == ["1"]
-    assert spark.catalog.databaseExists("hub_insights")
+    assert publish_tables(lake, "spark_catalog.hub_") == ["spark_catalog.hub_flights_raw.flights"]
+    assert values(spark.sql("SELECT id FROM hub_flights_raw.flights")) == ["1"]
+    assert spark.catalog.databaseExists("hub_ml_insights")
 
     wider = responses(spark, response(2, [record("2", gate="D7")]))
     ingest_endpoint(wider, lake.raw, FLIGHTS.widened(gate="string"))
-    publish_tables(lake, "hub")
+    publish_tables(lake, "hub_")
 
-    assert values(spark.sql("SELECT id, gate FROM hub_raw.flights")) == [("1", None), ("2", "D7")]
+    gates = spark.sql("SELECT id, gate FROM hub_flights_raw.flights")
+    assert values(gates) == [("1", None), ("2", "D7")]
+
+
+def test_the_latest_state_and_the_days_are_published_too(spark, lake):
+    loads = [record("1"), record("2")], [record("1", day=1, lastUpdatedAt=iso())]
+    for load, flights in enumerate(loads):
+        lake.raw["flights"].append(raw_flights(spark, *flights), load)
+        merges.merge_new_loads(lake)
+        daily.refresh_days_from_raw(lake)
+        publish_tables(lake, "live_")
+
+    current = spark.table("live_curated_data.current_flights")
+    assert values(current, "id", "scheduleDate") == [("1", "2025-11-19"), ("2", "2025-11-18")]
+    assert values(spark.table("live_curated_data.flights_by_day"), "id") == ["1", "1", "2"]
+
+
+def test_layers_built_through_the_catalog_have_the_rows_and_nulls_of_their_sql(spark, odd_data):
+    counted = values(layers.publish_tables(spark, odd_data))
+
+    assert len(counted) == 167
+    for name, sql in {
+        "flights_raw.flights": "SELECT * FROM raw_flights",
+        "aircrafttypes_raw.aircrafttypes": "SELECT * FROM raw_aircraft_types",
+        "enriched_data.flights_enriched": statement("enrich_flights"),
+        "curated_data.aircrafttype_curated": "SELECT * FROM raw_aircraft_types",
+        "curated_data.destinations_curated": statement("enrich_destinations"),
+        "curated_data.flights_curated": statement("curate_flights"),
+        "ml_insights.flight_delay_predictions": statement("curate_flights"),
+        "ml_insights.flight_eda_summary": statement("punctuality_summary"),
+    }.items():
+        table = run_sql(sql, odd_data)
+        for column in table.column_names:
+            assert (*name.split("."), column, table.num_rows, table[column].null_count) in counted
+
+
+def test_the_star_is_the_same_from_the_days_as_from_the_raw_rows(spark, odd_data):
+    lake = Dataset(spark, odd_data).lake_with_copied_history()
+    daily.refresh_days_from_raw(lake)
+
+    assert_same_rows(read_star(lake, by_day=True), run_sql(statement("flights_star"), odd_data))
 
 
 def test_an_export_leaves_the_other_files_in_its_folder_alone(spark, tmp_path):
     data = Dataset(spark, write_dataset(tmp_path, raw_flights=[stored(record())]))
     before = set(tmp_path.iterdir())
 
-    exported = export_star(data.history, str(tmp_path))
+    exported = export_star(data.lake_over_history(), str(tmp_path))
 
     assert values(exported, "id", "first_stop", "country") == [("1", "LPA", None)]
     assert set(tmp_path.iterdir()) == before | {tmp_path / STAR_EXPORT}

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from airside.operators.curation import curate_flights
 from airside.operators.enrichment import enrich_flights
-from airside.operators.snapshots import current_flights
+from airside.operators.snapshots import current_flights, newest_extremes
 from airside.queries.catalog import named_queries
 from airside.queries.dataset import Dataset
 from airside.schemas import FLIGHTS
 from airside.session import spread
+from airside.sources.responses import parse_responses
 
 
 @pytest.fixture
@@ -48,6 +49,26 @@ def test_a_flights_sightings_are_reduced_before_their_one_shuffle(spark, small_d
     assert operators[operators.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_the_latest_state_of_a_column_reads_and_shuffles_no_other(spark, small_data, plan_of):
+    plan = plan_of(newest_extremes(Dataset(spark, small_data).sightings(), ["terminal"]))
+
+    mentioned = {name for name in FLIGHTS.fields if f"{name}#" in plan}
+    assert mentioned == {"id", "lastUpdatedAt", "terminal"}
+    assert steps(plan).count("Exchange") == 1
+
+
+def test_ordinary_timelines_take_one_shuffle(spark, small_data, plan_of):
+    plan = plan_of(named_queries()["flight_state_history"](spark, small_data))
+
+    assert steps(plan).count("Exchange") == 1
+
+
+def test_records_and_verdict_come_from_one_parse_of_a_sound_body(spark, small_data, plan_of):
+    plan = plan_of(parse_responses(Dataset(spark, small_data).responses(), FLIGHTS))
+
+    assert plan.count("StructField(flights,ArrayType(StructType(") == 1
+
+
 @pytest.mark.parametrize(
     "name, columns",
     [

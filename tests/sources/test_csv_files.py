@@ -1,5 +1,7 @@
 import csv
 
+import pytest
+
 from airside.sources.csv_files import read_csv, write_csv
 from tests.builders import frame
 from tests.compare import values
@@ -40,5 +42,14 @@ def test_an_export_replaces_the_last_and_has_a_header_in_each_small_file(spark,
 
     write_csv(spark.range(5, numPartitions=1), str(folder), rows_per_file=3)
 
-    files = [list(csv.reader(path.read_text().splitlines())) for path in folder.glob("*.csv")]
+    files = [list(csv.reader(path.read_text().splitlines())) for path in folder.rglob("*.csv")]
     assert sorted(files) == [[["id"], ["0"], ["1"], ["2"]], [["id"], ["3"], ["4"]]]
+
+
+def test_an_export_that_fails_leaves_the_last(spark, tmp_path):
+    write_csv(spark.range(2), str(tmp_path))
+
+    with pytest.raises(Exception, match="lost"):
+        write_csv(spark.range(9).where("isnull(assert_true(id < 8, 'lost'))"), str(tmp_path))
+
+    assert values(read_csv(spark, str(tmp_path), "id bigint")) == [0, 1]

@@ -1,5 +1,6 @@
 import pytest
 
+from airside.plans.housekeeping import leftovers
 from airside.sources.keyed import KeyedTable
 from tests.builders import frame
 from tests.compare import values
@@ -18,6 +19,8 @@ def test_upserts_give_the_same_rows_before_and_after_they_are_folded(spark, lake
 
     versions_read = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert versions_read == {"load=3", "load=4", "load=5"}
+    needless = [folder.path.partition(".parquet/")[2] for folder in leftovers(lake)]
+    assert needless == ["snapshots/load=0", "changes/load=1", "changes/load=2", "changes/load=3"]
 
 
 def test_a_version_that_is_there_already_is_skipped(spark, lake):

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside import Lake
+from airside.plans.housekeeping import leftovers
 from tests.builders import frame
 from tests.compare import data_files, values
 
@@ -26,6 +27,7 @@ def test_a_load_that_fails_leaves_no_rows_and_can_be_tried_again(spark, lake):
     with pytest.raises(Exception, match="lost"):
         table.append(rows.where(F.assert_true(F.col("id") < 4, "lost").isNull()), load=1)
     assert values(table.read()) == [0]
+    assert leftovers(lake) == []
 
     table.append(rows, load=1)
     assert values(table.read()) == [0, 1, 2, 3, 4]
@@ -54,6 +56,21 @@ def test_overwriting_replaces_rows_columns_and_notes(spark, lake):
     assert table.origins() == set()
 
 
+@pytest.mark.parametrize("load", [0, 5])
+def test_an_overwrite_that_fails_leaves_the_old_rows(spark, lake, load):
+    table = lake.curated["numbers"]
+    table.append(spark.range(2), load)
+    rows = spark.range(2, 6, numPartitions=4)
+
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(rows.where(F.assert_true(F.col("id") < 5, "lost").isNull()))
+
+    assert values(table.read()) == [0, 1]
+    assert values(table.overwrite(rows)) == [2, 3, 4, 5]
+    assert values(table.overwrite(rows.where("id > 9"))) == []
+    assert table.read().columns == ["id"]
+
+
 def test_a_layer_may_live_elsewhere(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), raw=str(tmp_path / "archive"))
 

@@ -4,7 +4,7 @@ import json
 
 from airside.operators.enrichment import type_flights
 from airside.schemas import AIRCRAFT_TYPES, AIRLINES, FLIGHTS
-from airside.sources.responses import landed_records, read_page_files, verdict
+from airside.sources.responses import landed_records, parse_responses, read_page_files, verdict
 from tests.builders import record, response, responses
 from tests.compare import values
 
@@ -21,6 +21,11 @@ BODY_VERDICTS = {
     '{"flights": [{"id": "1"}]': "bad_json",
     '{"flights": [{"id": "1"}]} <!-- cached -->': "bad_json",
     '{"flights": [{"id": "1"}]}{"flights": []}': "bad_json",
+    '{"flights":[{"id":"1"}]},"x":1': "bad_json",
+    '{"flights":[{"id":"2"}]},"ended":true} <html>': "bad_json",
+    '{"flights":[{"id":"1"}]},{"flights":[]}': "bad_json",
+    '{"flights":[{"id":"1"}]}],"value":[{}': "bad_json",
+    '{"flights":[{"id":"1"}]},null]}': "bad_json",
     "{'flights': [{'id': '1'}]}": "bad_json",
     '[{"flights": [{"id": "1"}]}]': "bad_json",
     "<html>Busy</html>": "bad_json",
@@ -35,6 +40,8 @@ def test_only_a_whole_object_with_a_list_under_the_key_gives_records(spark):
 
     assert dict(values(landed.select("body", verdict().alias("verdict")))) == BODY_VERDICTS
     assert values(landed_records(landed, FLIGHTS, ["response_id"]), "response_id") == [0, 1]
+    parsed = values(parse_responses(landed, FLIGHTS), "response_id", "verdict")
+    assert parsed == list(enumerate(BODY_VERDICTS.values()))
 
 
 def test_status_and_endpoint_are_judged_before_the_body(spark):
@@ -60,7 +67,7 @@ def test_status_and_endpoint_are_judged_before_the_body(spark):
 def test_a_value_of_the_wrong_type_blanks_its_own_field_only(spark):
     flights = [
         record("1", terminal="two"),
-        "no object",
+        '{"id": "text that looks like an object"}',
         record("3", route={"destinations": "LPA", "eu": "S", "visa": "yes"}),
         record("4", flightNumber=2**40, aircraftType={"iataMain": "Q'2", "iataSub": None}),
     ]

@@ -25,23 +25,25 @@ def run(spark):
 def test_the_layers_can_be_built_one_by_one_with_an_airports_own_rules(spark, run, tmp_path):
     raw_flights(spark, record("1", delay=-5)).createOrReplaceTempView("old_flights")
     (tmp_path / "pages/flights").mkdir(parents=True)
-    (tmp_path / "pages/flights/1.json").write_text(json.dumps({"flights": [record("2", delay=20)]}))
+    landed = record("2", delay=20, gate="D7")
+    (tmp_path / "pages/flights/1.json").write_text(json.dumps({"flights": [landed]}))
     (tmp_path / "rules.toml").write_text('hub = "CDG"\nlate_from_minutes = 15\n')
     lake, rules = f"--lake {tmp_path}/lake", f"--rules {tmp_path}/rules.toml"
 
     run(f"import flights --source old_flights {lake}")
-    run(f"ingest {lake} --landing {tmp_path}/pages --page-files")
+    run(f"ingest {lake} --landing {tmp_path}/pages --page-files --add-field flights.gate")
     run(f"enrich {lake} {rules}")
     run(f"curate {lake} {rules}")
     run(f"train {lake}")
-    run(f"publish {lake} --prefix paris")
+    run(f"publish {lake} --prefix paris_")
     run(f"export {lake} --exports {tmp_path} {rules}")
     run(f"query ground_traffic --data {tmp_path}/lake/raw --output {tmp_path}/report")
 
     expected = [("1", "LPA -> CDG", "Early"), ("2", "LPA -> CDG", "Late")]
-    predictions = spark.table(f"paris_insights.{layers.PREDICTIONS}")
+    predictions = spark.table("paris_ml_insights.flight_delay_predictions")
     exported = spark.read.csv(str(tmp_path / STAR_EXPORT), header=True)
     assert values(predictions, "id", "destination_route", STATUS) == expected
+    assert values(spark.table("paris_flights_raw.flights"), "gate") == [None, "D7"]
     assert values(exported, "id", "destination_route", STATUS) == expected
     assert values(spark.read.parquet(f"{tmp_path}/report"), "traffic_hour") == [11, 12]
 
@@ -56,6 +58,7 @@ def test_a_lake_can_be_kept_current_without_rebuilding_it(spark, run, tmp_path):
     run(f"score {lake} {landing}")
     run(f"stream-ingest flights {lake} {landing}")
     run(f"update-flights {lake}")
+    run(f"train {lake} --by-day")
     run(f"update-airports {lake} {landing}")
     run(f"stream alerts {lake}")
     run(f"quarantine {lake}")
@@ -65,6 +68,7 @@ def test_a_lake_can_be_kept_current_without_rebuilding_it(spark, run, tmp_path):
     assert values(tables.insights[LANDED_PREDICTIONS].read(), "no_flights_in_airport") == [3, 3]
     assert values(merges.current_flights_table(tables).read(), "id") == ["1", "2"]
     assert values(daily.read_curated_days(tables), "id") == [None, "1", "2"]
+    assert values(tables.insights[layers.PREDICTIONS].read(), "id") == [None, "1", "2"]
     assert values(alerts_table(tables).read(), "id", "alert") == [("2", "Late")]
     assert values(tables.enriched[housekeeping.VALID_FLIGHTS].read(), "id") == ["1", "2"]
     assert values(tables.enriched[housekeeping.COMPACTED_FLIGHTS].read(), "copies") == [1, 1, 1]
