@@ -55,8 +55,9 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     anchors = repeated_places(identified, cover.anchors, buckets, np.uint32, with_first=True)
     anchored = identified.join(anchors, "doc_id")
     windows = repeated_places(anchored, cover.windows, buckets, np.uint64, with_first=False)
-    marked = identified.join(windows, "doc_id", "left").unionByName(
-        texts.where(F.col("doc_id").isNull()), allowMissingColumns=True
+    # In this order the two joins share one shuffle of the texts.
+    marked = texts.where(F.col("doc_id").isNull()).unionByName(
+        identified.join(windows, "doc_id", "left"), allowMissingColumns=True
     )
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
     return map_slices(marked, cover.cut, schema)

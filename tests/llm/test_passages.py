@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -62,6 +63,16 @@ def test_rows_without_an_id_take_no_part_and_a_repeated_row_is_not_earlier_than_
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_the_texts_are_shuffled_once(spark, small_data, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = queries.repeated_passages(spark, small_data)
+
+    result.collect()
+    result.explain()
+
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", capsys.readouterr().out)
+
+
 def test_the_sample_documents_lose_what_a_scan_of_all_windows_takes(spark, medium_data):
     rows = removals_window_by_window(sample_rows(medium_data, "documents", "doc_id", "text"), 20)
 
