@@ -78,8 +78,8 @@ class LanguageIdentifier:
 
         Only ``text`` is read, and every row stands alone. The score, from 0 to 1, weighs the
         language against the others and against rejection. Ties go to the first language by name.
-        A null text, one without a letter, and any text if no language was learned, is ``und``
-        with a score of 0 and no cross-entropy, and is rejected.
+        A null text or one without a letter is rejected as ``und``, with a score of 0 and no
+        cross-entropy. If no language was learned, the other texts are ``und`` too, but are kept.
         """
         verdict = self._verdict(documents.sparkSession)
         names = "lang_pred", "score", "cross_entropy", "rejected"
@@ -116,7 +116,7 @@ class LanguageIdentifier:
                 "lang_pred": pc.if_else(undetermined, UNDETERMINED, pa.array(languages).take(best)),
                 "score": np.where(undetermined, 0.0, scores),
                 "cross_entropy": pa.array(least, mask=undetermined),
-                "rejected": undetermined | (least > limits),
+                "rejected": ~has_letter | (least > limits),
             }
         ).to_struct_array()
 

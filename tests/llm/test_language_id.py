@@ -89,7 +89,8 @@ def test_a_tie_goes_to_the_first_name_and_without_labels_nothing_is_determined(s
     table = frame(spark, [("same words", "b"), ("same words", "a")], SCHEMA)
 
     for training, lang in ((table, "a"), (table.limit(0), "und")):
-        assert values(LanguageIdentifier.fit(training).identify(table), "lang_pred") == [lang] * 2
+        found = LanguageIdentifier.fit(training).identify(table)
+        assert values(found, "lang_pred", "rejected") == [(lang, False)] * 2
 
 
 def test_pruned_models_still_tell_the_languages_apart(spark):
