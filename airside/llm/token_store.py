@@ -36,6 +36,7 @@ from airside.sources.folders import Folder
 MANIFEST = "manifest.parquet"
 
 _SHARD_SCHEMA = "shard int, file string, first_doc_id bigint, last_doc_id bigint, n_ids bigint"
+_NO_ID = -(2**63)
 _IDS_PER_READ = 1 << 20
 _SEGMENTS_PER_CALL = 128
 
@@ -109,7 +110,7 @@ def write_token_store(
     """Encode every whole text, append ``end_id``, and write all ids in the order of ``doc_id``.
 
     A null or empty text is its end id alone. Rows that share an id are all written, in the order
-    of their texts. Rows without an id have no place in the order and are left out. There is one
+    of their texts. Rows without an id come first, under the least 64-bit integer. There is one
     shard per shuffle partition unless ``shards`` says otherwise. An existing store is an error.
     """
     spark = documents.sparkSession
@@ -136,8 +137,9 @@ def write_token_store(
         yield [shard], [name], writer.doc_ids[:1], writer.doc_ids[-1:], [sum(writer.lengths)]
 
     ordered = (
-        texts_by_id(documents.where(F.col("doc_id").isNotNull()))
-        .repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
+        texts_by_id(documents)
+        .withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
+        .repartitionByRange(shards or shuffle_partitions(spark), "doc_id", F.left("text", F.lit(9)))
         .sortWithinPartitions("doc_id", "text")
     )
     written = stored(map_partitions(ordered, write_shard, _SHARD_SCHEMA))
@@ -166,8 +168,6 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                     yield reader.doc_ids[first:end], starts, np.diff(bounds), ids
 
     manifest = spark.read.parquet((folder / MANIFEST).path)
-    return map_partitions(
-        manifest.repartition(shuffle_partitions(spark)),
-        read_shards,
-        "doc_id bigint, start bigint, n_tokens bigint, token_ids binary",
-    )
+    schema = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
+    rows = map_partitions(manifest.repartition(shuffle_partitions(spark)), read_shards, schema)
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))

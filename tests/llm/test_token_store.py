@@ -71,9 +71,10 @@ def test_texts_get_the_ids_that_the_library_gives_them_whole(name):
 
 
 def test_odd_rows_are_stored_in_order_and_files_of_lost_tasks_do_not_count(spark, tmp_path):
-    rows = [*enumerate(ODD_TEXTS, start=-3), (2**40, "again"), (2**40, "again"), (2**40, "other")]
+    repeated = [(2**40, "again"), (2**40, "again"), (2**40, "other")]
+    rows = [(None, "no id"), *enumerate(ODD_TEXTS, start=-3), *repeated]
     tokenizer = LibraryTokenizer(tokenizer_file(queries.TOKENIZER_FILE))
-    table, path = documents(spark, [(None, "left out"), *rows[::-1]]), tmp_path / "a store"
+    table, path = documents(spark, rows[::-1]), tmp_path / "a store"
 
     write_token_store(table, str(path), tokenizer, layout=Layout(1000, plane_bits=1), shards=3)
     (path / "shard-000001-lost.bin").write_bytes(b"cut off")
