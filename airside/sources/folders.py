@@ -42,9 +42,13 @@ class Folder:
         try:
             yield staging
         except Exception:
-            self._file_system().delete(staging._hadoop_path(), True)
+            staging.remove()
             raise
 
+    def remove(self) -> None:
+        """Delete a folder that the caller has made in this run."""
+        self._file_system().delete(self._hadoop_path(), True)
+
     def uri(self) -> str:
         """The absolute location, with the scheme of its file system."""
         return self._file_system().makeQualified(self._hadoop_path()).toUri().toString()

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet: a snapshot plus the rows that have changed since."""
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ class KeyedTable:
     An upsert writes only the changed rows, as the next version. Once ``fold_after`` such
     versions have piled up, they are folded into a new snapshot, which keeps reads cheap.
     Committed files never change, so a stop at any moment leaves the last version readable.
+    A writer that keeps running, such as a stream, removes its own long-superseded versions.
     """
 
     def __init__(self, table: Table, key: Sequence[str], fold_after: int = 50):
@@ -26,6 +28,7 @@ class KeyedTable:
         self._fold_after = fold_after
         self._snapshots = Table(table.folder / "snapshots")
         self._changes = Table(table.folder / "changes")
+        self._written: deque[tuple[int, Folder]] = deque()
 
     def version(self) -> int | None:
         """The number of the latest version; None before the first write."""
@@ -57,13 +60,17 @@ class KeyedTable:
         """
         latest = self.version()
         if latest is None:
-            return self._snapshots.append(rows, version)
+            self._write(self._snapshots, rows, version)
+            return True
         if version <= latest:
             return False
-        self._changes.append(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
-        _, changes = self._live_versions()
+        self._write(self._changes, rows.withColumn(_VERSION, F.lit(version).cast("long")), version)
+        snapshot, changes = self._live_versions()
         if len(changes) >= self._fold_after:
-            self._snapshots.append(self.read(), version)
+            self._write(self._snapshots, self.read(), version)
+            # Readers may still be on the snapshot before. What preceded that one can go.
+            while self._written[0][0] < snapshot:
+                self._written.popleft()[1].remove()
         return True
 
     def select_statement(self) -> str:
@@ -85,6 +92,10 @@ class KeyedTable:
         folded = (load for load in self._changes.loads() if load <= newest)
         return [*map(self._snapshots.load_folder, older), *map(self._changes.load_folder, folded)]
 
+    def _write(self, part: Table, rows: DataFrame, version: int) -> None:
+        if part.append(rows, version):
+            self._written.append((version, part.load_folder(version)))
+
     def _live_versions(self) -> tuple[int, list[int]]:
         snapshots = self._snapshots.loads()
         if not snapshots:

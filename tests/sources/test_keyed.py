@@ -23,6 +23,19 @@ def test_upserts_give_the_same_rows_before_and_after_they_are_folded(spark, lake
     assert needless == ["snapshots/load=0", "changes/load=1", "changes/load=2", "changes/load=3"]
 
 
+def test_a_writer_removes_its_own_old_versions_and_nobody_elses(spark, lake):
+    things = lake.curated["things"]
+    KeyedTable(things, ["key"]).upsert(frame(spark, [(0, "earlier run")], SCHEMA), version=0)
+    table = KeyedTable(things, ["key"], fold_after=1)
+
+    for version in range(1, 5):
+        table.upsert(frame(spark, [(1, str(version))], SCHEMA), version)
+
+    assert sorted((things.folder / "snapshots").partition_values("load")) == ["0", "3", "4"]
+    assert sorted((things.folder / "changes").partition_values("load")) == ["3", "4"]
+    assert values(table.read()) == [(0, "earlier run"), (1, "4")]
+
+
 def test_a_version_that_is_there_already_is_skipped(spark, lake):
     table = KeyedTable(lake.curated["things"], ["key"])
     table.upsert(frame(spark, [(1, "old")], SCHEMA), version=0)
