@@ -5,6 +5,7 @@ keeps the least row of a key, with nulls last, which no repeating or reordering
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,27 +81,22 @@ def with_first_stop(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("first_stop", F.get("stops", 0))
 
 
-def flights_star(
-    curated: DataFrame, airlines: DataFrame, aircraft: DataFrame, airports: DataFrame
-) -> DataFrame:
-    """Curated flights with the names of their airline, aircraft type and ``first_stop``."""
-    airline_names = airlines.select(*AIRLINE_KEY, "airline_name")
-    aircraft_names = aircraft.select(
-        *AIRCRAFT_KEY, F.col("longDescription").alias("aircraft_description")
-    )
-    airport_names = airports.select(
-        F.col("iata").alias("first_stop"),
-        "country",
-        F.col("publicName_english").alias("destination_name"),
-    )
-    by_airline, by_aircraft, by_stop = in_parallel(
-        curated.sparkSession,
-        lambda: Lookup.of(airline_names),
-        lambda: Lookup.of(aircraft_names),
-        lambda: Lookup.of(airport_names),
+def name_lookups(airlines: DataFrame, aircraft: DataFrame, airports: DataFrame) -> list[Lookup]:
+    """The names that the star takes from the three dimensions."""
+    description = F.col("longDescription").alias("aircraft_description")
+    stop_name = F.col("publicName_english").alias("destination_name")
+    names = (
+        airlines.select(*AIRLINE_KEY, "airline_name"),
+        aircraft.select(*AIRCRAFT_KEY, description),
+        airports.select(F.col("iata").alias("first_stop"), "country", stop_name),
     )
-    star = by_airline.attach(curated, AIRLINE_KEY)
-    star = by_aircraft.attach(star, AIRCRAFT_KEY)
-    star = by_stop.attach(star, ["first_stop"])
-    names = "airline_name", "aircraft_description", "first_stop", "country", "destination_name"
-    return with_minutes_as_text(star.select(*CURATED_COLUMNS, *names))
+    return in_parallel(airlines.sparkSession, *(partial(Lookup.of, table) for table in names))
+
+
+def flights_star(curated: DataFrame, names: Sequence[Lookup]) -> DataFrame:
+    """Curated flights with the names of their airline, aircraft type and ``first_stop``."""
+    star = curated
+    for lookup, key in zip(names, (AIRLINE_KEY, AIRCRAFT_KEY, ["first_stop"]), strict=True):
+        star = lookup.attach(star, key)
+    added = "airline_name", "aircraft_description", "first_stop", "country", "destination_name"
+    return with_minutes_as_text(star.select(*CURATED_COLUMNS, *added))

@@ -65,7 +65,8 @@ def newest_extremes(decoded: DataFrame, columns: Sequence[str], **measures: Colu
     values = F.struct(*columns).alias("values")
     age = F.col("updated_at").isNull(), -F.unix_micros("updated_at")
     greatest = F.max(F.struct("updated_at", values))["values"]
-    return decoded.where(F.col("id").isNotNull()).groupBy("id").agg(
+    identified = decoded.where(F.col("id").isNotNull())
+    return identified.groupBy("id").agg(
         greatest.alias("values"),
         (greatest != F.min(F.struct(*age, values))["values"]).alias("is_tied"),
         *(measure.alias(name) for name, measure in measures.items()),

@@ -2,6 +2,7 @@
 
 from copy import copy
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,7 +13,7 @@ from airside.plans import layers, merges
 from airside.plans.daily import FLIGHTS_BY_DAY, read_curated_days
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import AIRCRAFT_TYPES, AIRLINES, DESTINATIONS, ENDPOINTS, FLIGHTS, Endpoint
-from airside.session import spread
+from airside.session import in_parallel, spread
 from airside.sources.catalog import create_database, register, register_view
 from airside.sources.csv_files import read_csv, write_csv
 from airside.sources.lake import Lake, Namespace, Table
@@ -87,16 +88,18 @@ def read_star(lake: Lake, rules: Rules = DEFAULT_RULES, by_day: bool = False) ->
     def read(endpoint: Endpoint) -> DataFrame:
         return lake.raw[endpoint.table].read(endpoint.raw_schema)
 
-    if by_day:
-        curated = read_curated_days(lake, first_stop=True)
-    else:
-        curated = with_loads(dimensions.with_first_stop(sightings_of(spread(read(FLIGHTS)), rules)))
-    return dimensions.flights_star(
-        curated,
+    def curated() -> DataFrame:
+        if by_day:
+            return read_curated_days(lake, first_stop=True)
+        return with_loads(dimensions.with_first_stop(sightings_of(spread(read(FLIGHTS)), rules)))
+
+    names = partial(
+        dimensions.name_lookups,
         dimensions.airline_dimension(read(AIRLINES)),
         dimensions.aircraft_dimension(read(AIRCRAFT_TYPES)),
         dimensions.airport_dimension(read(DESTINATIONS), rules),
     )
+    return dimensions.flights_star(*in_parallel(lake.spark, curated, names))
 
 
 def export_star(

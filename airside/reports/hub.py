@@ -56,13 +56,14 @@ def gate_occupancy(
 
     holders = F.col("holders")
     longest_free = F.greatest(F.min("minute"), F.max(minutes(holders == 0)))
-    return stretches.groupBy("gate", "day").agg(
+    per_day = stretches.groupBy("gate", "day").agg(
         F.date_from_unix_date(F.col("day").cast("int")).alias("gate_date"),
         F.sum("begun").alias("flights"),
         F.sum(minutes(holders > 0)).cast("int").alias("busy_minutes"),
         F.sum(minutes(holders > 1)).cast("int").alias("conflict_minutes"),
         longest_free.cast("int").alias("longest_free_minutes"),
-    ).drop("day")
+    )
+    return per_day.drop("day")
 
 
 def connections_at_risk(
@@ -95,7 +96,8 @@ def connections_at_risk(
     )
     before, last = due + least_minutes - 1, due + most_minutes
     last_missed = F.least(F.greatest(F.col("landed") + least_minutes - 1, before), last)
-    probes = arrivals.select(*case).distinct().select(
+    cases = arrivals.select(*case).distinct()
+    probes = cases.select(
         *case,
         _day_of(due).alias("day"),
         F.posexplode(F.array(before, last_missed, last)).alias("probe", "minute"),
@@ -108,7 +110,8 @@ def connections_at_risk(
     def up_to(probe: int, total: Column) -> Column:
         return F.sum(F.when(F.col("probe") == probe, total).when(F.col("probe") == 0, -total))
 
-    counts = totals.dropna(subset=["probe"]).groupBy(*case).agg(
+    probed = totals.dropna(subset=["probe"])
+    counts = probed.groupBy(*case).agg(
         up_to(2, F.col("planned")).alias("connections"),
         up_to(2, F.col("cancelled")).alias("cancelled"),
         up_to(1, F.col("planned") - F.col("cancelled")).alias("missed"),

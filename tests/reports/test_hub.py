@@ -1,8 +1,12 @@
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 
+from airside.operators.curation import sightings_of
 from airside.operators.snapshots import current_flights
+from airside.queries.dataset import Dataset
+from airside.queries.hub import gate_availability
 from airside.reports.hub import connections_at_risk, gate_occupancy
-from airside.schemas import FLIGHTS
+from airside.schemas import ENRICHED_COLUMNS, FLIGHTS, STATUS
 from airside.sources.responses import landed_records
 from tests.builders import iso, raw_flights, record, response, responses
 from tests.compare import values
@@ -34,6 +38,28 @@ def test_a_gate_is_held_after_an_arrival_and_before_a_departure(spark):
     ]
 
 
+def test_gates_are_as_busy_as_counting_minute_by_minute_says(spark, odd_data):
+    gated = landed_records(Dataset(spark, odd_data).responses(), FLIGHTS.widened(gate="string"))
+    order = ["updated_at", *sorted(ENRICHED_COLUMNS, key=str.lower), "gate"]
+    rows = sightings_of(gated, keep=["gate"]).dropna(subset="id").toArrow().to_pylist()
+    rows.sort(key=lambda row: [(row[name] is not None, row[name]) for name in order])
+    holders, flights = defaultdict(Counter), defaultdict(set)
+    for row in {row["id"]: row for row in rows}.values():
+        moves = row[STATUS] != "Cancelled" and row["isOperationalFlight"] is not False
+        if moves and row["gate"] and row["traffic_time"]:
+            for offset in {"A": range(45), "D": range(-45, 0)}.get(row["flightDirection"], ()):
+                time = row["traffic_time"] + timedelta(minutes=offset)
+                holders[row["gate"], time.date()][60 * time.hour + time.minute] += 1
+                flights[row["gate"], time.date()].add(row["id"])
+
+    def figures(held):
+        free_runs = "".join(" " if held[minute] else "x" for minute in range(1440)).split()
+        return len(held), sum(n > 1 for n in held.values()), max(map(len, free_runs))
+
+    expected = sorted((*day, len(flights[day]), *figures(held)) for day, held in holders.items())
+    assert values(gate_availability(spark, odd_data)) == expected != []
+
+
 def test_connections_are_counted_from_the_plan_and_missed_from_the_landing(spark):
     def arrival(id, delay, **fields):
         return record(id, scheduleDateTime=iso(660), actualLandingTime=iso(660 + delay), **fields)

@@ -169,3 +169,18 @@ def test_a_table_that_lost_its_checkpoint_is_not_written_to_again(spark, lake):
 
     with pytest.raises(FileExistsError, match="without the checkpoint"):
         catch_up(flights.start_board, lake)
+
+
+def test_a_late_row_has_only_its_own_day_of_activity_read_again(spark, lake):
+    def deliver(load, *days):
+        rows = raw_flights(spark, *(record(str(load), day) for day in days))
+        lake.raw["flights"].append(rows, load)
+        catch_up(summaries.start_update_rate, lake)
+
+    deliver(0, 0, 10, 20)
+    # Reading the day in between would now fail.
+    (between,) = data_files(f"{lake.enriched['flight_activity'].folder.path}/day=2025-11-28")
+    between.write_bytes(b"made-up damage")
+    deliver(1, 0, 20)
+
+    assert values(summaries.update_rate_table(lake).read(), "flights") == [1] * 5 + [2] * 10
