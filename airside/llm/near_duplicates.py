@@ -183,12 +183,10 @@ def _pairs_across_stars(sets: DataFrame, percent: int) -> DataFrame:
     first shared shingle on. That bounds the size of a partner met there, its ``reach``. Boilerplate
     comes last, where nothing is in reach. A star is passed over as a whole where possible.
     """
-    postings = sets.select(
-        "doc_id",
-        "star",
-        F.hash("shingles").alias("version"),
-        F.size("shingles").cast("bigint").alias("size"),
-        F.explode("shingles").alias("shingle"),
+    # Computed beside the explosion, these would be computed again for every shingle.
+    per_set = {"version": F.hash("shingles"), "size": F.size("shingles").cast("bigint")}
+    postings = sets.withColumns(per_set).select(
+        "doc_id", "star", *per_set, F.explode("shingles").alias("shingle")
     )
     shared = stored(postings.groupBy("shingle").count().where(F.col("count") > 1))
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
