@@ -58,7 +58,7 @@ _FURNITURE_WORDS = frozenset(
     " ad ads advert adverts advertisement advertising banner promo sponsor sponsored"
     " comment comments reply replies".split()
 )
-_STORY_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"\b[a-z]*+\d++[a-z][a-z\d]*+", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -101,7 +101,8 @@ def _without_suspects(node: Node, page_chars: int, in_article: bool) -> Node:
     children = []
     for child in node.children:
         if child.role == _SUSPECT:
-            if in_article and "header" in f"{child.tag} {child.name}".split():
+            words = {child.tag, *child.name.split()}
+            if "header" in words and (in_article or words & _STORY_WORDS):
                 headings = [part for part in child.walk() if part.tag in HEADINGS]
                 children += _without_suspects(Node("", children=headings), 0, True).children
                 continue
@@ -109,7 +110,8 @@ def _without_suspects(node: Node, page_chars: int, in_article: bool) -> Node:
                 continue
             child = child._replace(role=child.tag if child.tag in (ARTICLE, MAIN) else "")
         if child.children:
-            child = _without_suspects(child, page_chars, in_article or child.role == ARTICLE)
+            is_article = bool(child.role or _STORY_WORDS.intersection(child.name.split()))
+            child = _without_suspects(child, page_chars, in_article or is_article)
         if child.children or child.text:
             children.append(child)
     node.children[:] = children
@@ -122,7 +124,7 @@ def _holds_the_story(node: Node, page_chars: int) -> bool:
     share, words = node.unlinked_chars() / max(page_chars, 1), node.name.split()
     if marks["h1"] or marks[MAIN]:
         return share > 0.5
-    is_named = marks[ARTICLE] == 1 or not _STORY_WORDS.isdisjoint(words)
+    is_named = marks[ARTICLE] == 1 or not {"content", MAIN, *_STORY_WORDS}.isdisjoint(words)
     return is_named and "comment" not in node.name and share > 0.9
 
 

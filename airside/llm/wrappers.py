@@ -15,16 +15,17 @@ from typing import NamedTuple
 from airside.llm.html_tree import ARTICLE, HEADINGS, MAIN, PROSE, TEXT, Node
 
 # More like siblings than this are a list.
-_LIST_LENGTH = 4
+_LIST_LENGTH = 12
 # More siblings than this are told apart by their tags only, which bounds the cost of matching.
 _MAX_FAN_OUT = 48
 _NAME_BONUS = 2
 
 # Articles share a sentence by chance too, so one within running text needs this much evidence.
-_SURE_PAGES, _SURE_SHARE = 5, 0.9
+_SURE_PAGES, _SURE_SHARE = 8, 0.9
 _CONSTANT_SLOT_SHARE = 0.8
 _CONTENT_SHARE, _HEADLINED_CONTENT_SHARE = 0.6, 0.25
 _MENU_LINK_SHARE = 0.6
+_NAME_CHARS = 30
 _APPENDIX_TITLE = re.compile(
     r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)"
     r"|related( articles| posts| stories)?|read (more|next)|you (may|might) also like"
@@ -126,6 +127,18 @@ def _is_running_text(node: Node) -> bool:
     return node.tag in ("p", "pre", TEXT) and not node.name
 
 
+def _is_thread(node: Node) -> bool:
+    """Whether a block is a row of records like comments: each a short name, and then a text."""
+
+    def is_post(record: Node) -> bool:
+        parts = list(record.walk())
+        name, *rest = (part.text for part in parts if part.text)
+        has_heading = any(part.tag in HEADINGS for part in parts)
+        return record.tag == "div" and bool(rest) and len(name) <= _NAME_CHARS and not has_heading
+
+    return node.tag not in PROSE and all(map(is_post, node.children))
+
+
 def _like_groups(siblings: list[Node]) -> list[list[Node]]:
     if len(siblings) < 2:
         return [siblings] if siblings else []
@@ -168,6 +181,9 @@ class _Reader:
         region = self._declared(page, ARTICLE) or self._narrowed(self._declared(page, MAIN) or page)
         if not self._headline(region) and (headline := self._headline(page)):
             yield from self._blocks(headline)
+        *story, last = region.children or [region]
+        if any(map(_is_running_text, story)) and _is_thread(last):
+            region = region._replace(children=story)
         yield from self._blocks(region)
 
     def _declared(self, page: Node, role: str) -> Node | None:

@@ -86,8 +86,10 @@ def test_copies_and_near_copies_of_an_article_are_not_taken_for_template():
         ("<p>a</p><form><label>Name</label><button>Send</button></form>", "a"),
         ("<form><div class=with-sidebar><h1>T</h1><p>a</p></div></form>", "T\na"),
         ("<article><header><h1>T</h1>by me</header><p>a</p></article><p>b</p>", "T\na"),
+        ("<div class=post-header><h1>T</h1></div><div><p>a story</div>", "T\na story"),
         ("<h1>T</h1><p>a</p><div class=comments><article>a long remark</article></div>", "T\na"),
         ("<h1>T</h1><p>a</p><div><h3>2 Comments</h3><p>first</p><p>second</p></div>", "T\na"),
+        ("<p>a</p><div><div><b>Ann</b><p>first</div><div><b>Bo</b><p>ok</div></div>", "a"),
         ("<p>See <a>this page</a></p><ul><li><a>Home</a><li><a>Shop</a></ul>", "See this page"),
         ("<div class='post no-ads'><p>a</p></div>", "a"),
         ("<div><div>a long paragraph</div><div>b</div></div>", "a long paragraph\nb"),
