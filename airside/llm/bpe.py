@@ -33,7 +33,10 @@ SPLIT_PATTERN = regex.compile(
 
 # The recursion costs the square of a word's length. Longer words follow the same rule on a heap.
 LONG_WORD_BYTES = 256
-ROWS_PER_QUERY = 200_000
+
+# Together these keep the tokenizer's share of a worker's memory near 100 MB.
+ROWS_PER_QUERY = 100_000
+CACHED_SEGMENTS = 500_000
 
 MERGE_UNTIL_FIXPOINT = f"""
 WITH RECURSIVE symbols AS (
@@ -189,7 +192,7 @@ class Codec:
 
     @cached_property
     def _cache(self) -> SegmentCache:
-        return SegmentCache(self._encode_segments)
+        return SegmentCache(self._encode_segments, CACHED_SEGMENTS)
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:

@@ -17,6 +17,7 @@ from airside.llm.arrays import row_sums
 from airside.llm.kneser_ney import CharacterModel, character_ngrams
 from airside.llm.tables import most_frequent, stored
 from airside.llm.tasks import Batches, Columns, map_partitions, slices, text_function, whole_text
+from airside.operators.filters import where_computed
 
 UNDETERMINED = "und"
 
@@ -63,13 +64,13 @@ class LanguageIdentifier:
         kept = most_frequent(counts, share, by=["lang"]).toArrow()
 
         trial = cls(_models(kept, "n_trial"), {})
-        tried = trial.identify(labelled.where("withheld")).dropna(subset=["cross_entropy"])
+        tried = trial.identify(labelled.where("withheld"))
         # Rounded, the values are few enough for exact percentiles over any number of texts.
         bits = F.round("cross_entropy", 2)
         limit = F.greatest(
             F.percentile(bits, 1 - false_rejections), F.median(bits) + least_margin
         ).alias("limit")
-        limits = dict(tried.rollup("lang").agg(limit).collect())
+        limits = dict(tried.rollup("lang").agg(limit).dropna(subset="limit").collect())
         models = _models(kept, "n")
         return cls(models, {lang: limits.get(lang, limits.get(None, np.inf)) for lang in models})
 
@@ -87,7 +88,7 @@ class LanguageIdentifier:
 
     def drop_rejected(self, documents: DataFrame) -> DataFrame:
         """The rows that :meth:`identify` does not reject, unchanged."""
-        return documents.where(~self._verdict(documents.sparkSession)["rejected"])
+        return where_computed(documents, ~self._verdict(documents.sparkSession)["rejected"])
 
     def _verdict(self, spark: SparkSession) -> Column:
         shared = spark.sparkContext.broadcast(self)

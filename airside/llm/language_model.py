@@ -21,6 +21,7 @@ from airside.llm import word_classes
 from airside.llm.arrays import SortedHashes, lists, row_sums, run_bounds
 from airside.llm.tables import most_frequent, stored
 from airside.llm.tasks import (
+    BATCH_BYTES,
     Batches,
     Columns,
     map_partitions,
@@ -34,7 +35,6 @@ from airside.llm.words import Words
 
 # Words are known by their 64-bit hashes. The end of a text sorts before them all.
 _END = 0
-_COUNTING_SLICE_BYTES = 8 << 20
 _PRIOR_WEIGHTS = 2.0 ** np.arange(-2, 17)
 
 
@@ -69,7 +69,7 @@ class ClassModel:
     def fit(cls, documents: DataFrame, settings: Settings = Settings()) -> "ClassModel":
         """Learn from the ``text`` of every row, repeats too. Without rows, no word is known."""
         texts = documents.select(whole_text().alias("text"))
-        counted = map_slices(texts, _count_tokens, "word bigint, n bigint", _COUNTING_SLICE_BYTES)
+        counted = map_slices(texts, _count_tokens, "word bigint, n bigint", BATCH_BYTES)
         vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
         is_end = F.col("word") == _END
         totals = vocabulary.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n"))))

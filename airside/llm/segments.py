@@ -18,7 +18,7 @@ from airside.llm.arrays import pack, unpack
 ID_TYPE = np.dtype("<u4")
 
 CACHED_SEGMENTS = 1_500_000
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 
 # Every white-space character starts, in UTF-8, with one of these bytes.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])

@@ -18,11 +18,13 @@ from airside.llm.arrays import spans_of_weight
 from airside.sources.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence]
 Work = Callable[[Batches], Iterable[Columns]]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
 _supplied_contexts = WeakSet()
@@ -44,6 +46,9 @@ def slices(batches: Batches, max_bytes: int = SLICE_BYTES, column: str = "text")
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in spans_of_weight(sizes, max_bytes):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and allocators would keep the most that any has needed.
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_partitions(rows: DataFrame, work: Work, schema: str) -> DataFrame:
@@ -75,7 +80,7 @@ def text_function(
     spark: SparkSession, work: Callable[[pa.Array], Sequence], result: str
 ) -> Callable[[Column], Column]:
     """A column function that lets ``work`` turn slices of texts into values of type ``result``."""
-    ship_library(spark)
+    _prepare(spark)
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def over_slices(texts: pa.Array) -> pa.Array:
@@ -89,7 +94,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    # The JVM and the worker each hold several copies of a batch, and keep that memory afterwards.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it came as an archive already."""
     with _shipping:
         if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
@@ -105,7 +117,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def _as_task(spark: SparkSession, work: Work, schema: str) -> Callable[[Batches], Batches]:
-    ship_library(spark)
+    _prepare(spark)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
