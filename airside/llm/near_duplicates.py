@@ -6,7 +6,7 @@ No step lists the pairs of a bucket, and none drops a candidate:
 2. The members of each band's bucket are verified against its pivot, the member that collides most
    often. That joins a group of near copies of any size into a star, at linear cost.
 3. A bucket whose other members now belong to one star is settled. Members of the remaining
-   buckets are paired across stars by a prefix filter, which loses no link, and verified too.
+   buckets are paired across stars by prefix and parity filters, which lose no link, and verified.
 
 Hot buckets and shingles are only aggregated, or joined in a way that adaptive execution splits.
 """
@@ -20,13 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.llm.arrays import bounds_of, lists, run_bounds
+from airside.llm.arrays import bounds_of, lists, row_numbers, run_bounds
 from airside.llm.minhash import CirculantMinHash
 from airside.llm.tables import id_filter, stored
 from airside.llm.tasks import Columns, map_slices, texts_by_id
 from airside.llm.words import Words
 from airside.operators.components import connected_components
 
+_PARITY_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -132,7 +134,7 @@ def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Da
     star = F.coalesce("centre.doc_id", "doc_id").alias("star")
     starred = stored(followers.join(centres, "doc_id", "left").select("bucket", "doc_id", star))
     unsettled = stored(sets.join(_unsettled(starred), "doc_id"))
-    pairs = _pairs_across_stars(unsettled, similarity.percent)
+    pairs = _pairs_across_stars(_prefixes(unsettled, similarity.percent), similarity.percent)
     return spokes.select("a", "b").unionByName(_verified(pairs, sets, similarity))
 
 
@@ -145,14 +147,21 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Full sets take more room than their texts, so they are made again for candidates only."""
+    """Full sets take more room than their texts, so they are made again for candidates only.
+
+    Each bit of a set's ``parity`` tells whether an odd number of its shingles hash to that bit.
+    """
+    bits = 64 * _PARITY_WORDS
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = similarity.shingle_sets(batch["text"])
-        bounds = bounds_of([len(shingles) for shingles in sets])
-        return batch["doc_id"], lists(np.concatenate(sets).view(np.int64), bounds)
+        hashes, bounds = np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets)))
+        parities = np.zeros((len(sets), _PARITY_WORDS), np.int64)
+        np.bitwise_xor.at(parities, (row_numbers(bounds), hashes % bits // 64), 1 << hashes % 64)
+        return batch["doc_id"], lists(hashes, bounds), list(parities)
 
-    return map_slices(texts.distinct(), shingle, "doc_id bigint, shingles array<bigint>")
+    schema = "doc_id bigint, shingles array<bigint>, parity array<bigint>"
+    return map_slices(texts.distinct(), shingle, schema)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,8 +171,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     both = F.size("set_a").cast("bigint") + F.size("set_b")
     return (
         pairs.distinct()
-        .join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
+        .join(sets.select("doc_id", "shingles").toDF("a", "set_a"), "a")
+        .join(sets.select("doc_id", "shingles").toDF("b", "set_b"), "b")
         .where((100 + percent) * shared >= percent * both)
         .select(pairs.columns)
     )
@@ -176,38 +185,62 @@ def _unsettled(followers: DataFrame) -> DataFrame:
     return followers.join(mixed, "bucket").select("doc_id", "star").distinct()
 
 
-def _pairs_across_stars(sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different stars that might be linked.
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles at which a set may first meet one that it is linked with.
 
     With shingles ordered from rare to common, two sets share at most what each has from their
     first shared shingle on. That bounds the size of a partner met there, its ``reach``. Boilerplate
-    comes last, where nothing is in reach. A star is passed over as a whole where possible.
+    comes last, where nothing is in reach.
     """
     # Computed beside the explosion, these would be computed again for every shingle.
     per_set = {"version": F.hash("shingles"), "size": F.size("shingles").cast("bigint")}
-    postings = sets.withColumns(per_set).select(
-        "doc_id", "star", *per_set, F.explode("shingles").alias("shingle")
-    )
+    sets = sets.withColumns(per_set)
+    postings = sets.select("doc_id", *per_set, F.explode("shingles").alias("shingle"))
     shared = stored(postings.groupBy("shingle").count().where(F.col("count") > 1))
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
     reach = F.floor(F.col("left") * (100 + percent) / percent) - F.col("size")
-    prefixes = stored(
+    return stored(
         postings.join(shared, "shingle")
         .withColumn("left", F.row_number().over(common_first).cast("bigint"))
         .where(100 * F.col("left") >= percent * F.col("size"))
-        .select("shingle", "doc_id", "star", "size", reach.alias("reach"))
+        .join(sets.select("doc_id", "version", "star", "parity"), ["doc_id", "version"])
+        .select("shingle", "doc_id", "star", "size", reach.alias("reach"), "parity")
     )
 
-    larger = prefixes.toDF("shingle", "a", "star_a", "size_a", "reach_a")
-    smaller = prefixes.toDF("shingle", "b", "star_b", "size_b", "reach_b").where(
-        F.col("reach_b") >= F.col("size_b")
+
+def _pairs_across_stars(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Every pair from different stars that might be linked, with the larger set as ``a``.
+
+    The members of a shingle's largest star never meet each other. Other pairs leave the join only
+    if their parities allow a link: each differing bit proves a shingle that one of them lacks.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    crowds = stored(
+        prefixes.where(reach >= size)
+        .groupBy("shingle", "star")
+        .agg(F.count("*").alias("members"), F.min(size).alias("size"), F.max(reach).alias("reach"))
+        .groupBy("shingle")
+        .agg(F.max_by("star", "members"), F.min(size), F.max(reach))
+        .toDF("shingle", "main_star", "least_size", "most_reach")
     )
-    stars = smaller.groupBy("shingle", "star_b").agg(
-        F.min("size_b").alias("size_b"), F.max("reach_b").alias("reach_b")
+    hopeful = (
+        prefixes.join(crowds, "shingle")
+        .where((F.col("least_size") <= F.least(size, reach)) & (size <= F.col("most_reach")))
+        .withColumn("in_main", F.col("star") == F.col("main_star"))
     )
-    in_reach = (F.col("size_b") <= F.least("size_a", "reach_a")) & (
-        F.col("size_a") <= F.col("reach_b")
+    sides_to_meet = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("in_main"))))
+    larger = hopeful.withColumn("side", sides_to_meet).alias("a")
+    smaller = hopeful.where(reach >= size).withColumnRenamed("in_main", "side").alias("b")
+
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    in_reach = (size_b <= F.least(size_a, "a.reach")) & (size_a <= F.col("b.reach"))
+    differences = sum(
+        F.bit_count(F.col("a.parity")[word].bitwiseXOR(F.col("b.parity")[word]))
+        for word in range(_PARITY_WORDS)
+    )
+    may_link = (100 + percent) * differences <= (100 - percent) * (size_a + size_b)
+    return (
+        larger.join(smaller, ["shingle", "side"])
+        .where((F.col("a.star") != F.col("b.star")) & in_reach & may_link)
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     )
-    visits = larger.join(stars, "shingle").where((F.col("star_a") != F.col("star_b")) & in_reach)
-    met = visits.drop("size_b", "reach_b").join(smaller, ["shingle", "star_b"])
-    return met.where(in_reach).select("a", "b")

@@ -1,10 +1,11 @@
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from airside.llm import queries
+from airside.llm import near_duplicates, queries
 from airside.llm.arrays import mix
 from airside.llm.minhash import UNIVERSE_BITS, CirculantMinHash, permutations
 from airside.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -72,6 +73,18 @@ def test_groups_equal_those_from_all_pairs(spark, settings, size, percent, broad
     assert values(groups) == groups_from_all_pairs(rows, size, percent)
 
 
+def test_a_cloud_just_below_the_threshold_has_few_of_its_pairs_verified(spark, monkeypatch):
+    dice = random.Random(2)
+    base = prose(dice, 200)
+    rows = [(doc_id, " ".join(edited(dice, base, 5))) for doc_id in range(700)]
+    monkeypatch.setattr(near_duplicates, "_verified", spy := Mock(wraps=near_duplicates._verified))
+
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(3, 85))
+
+    assert values(groups) == groups_from_all_pairs(rows, 3, 85)
+    assert spy.call_args.args[0].distinct().count() < 2 * len(rows)
+
+
 def test_the_sample_documents_are_grouped_as_by_all_pairs(spark, medium_data):
     expected = groups_from_all_pairs(sample_rows(medium_data, "documents", "doc_id", "text"), 3, 85)
 
