@@ -3,9 +3,8 @@
 The probability of a token is that of its class after the classes before, times that of the token
 within its class. Tokens are the words with A to Z in lower case, and then the end of the text.
 
-All counts cover all training texts. The vocabulary has no limit and stays a table; only its most
-frequent part is broadcast, and the other words of a text are joined to it. Being rare, none of
-those is a hot key.
+All counts cover all training texts. The vocabulary has no limit, and every word in it that is
+seen often enough gets its class from its own neighbours.
 """
 
 import math
@@ -18,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm import word_classes
-from airside.llm.arrays import SortedHashes, lists, row_sums, run_bounds
-from airside.llm.tables import most_frequent, stored
+from airside.llm.arrays import SortedHashes, row_sums, run_bounds
+from airside.llm.lexicon import END, Lexicon, token_classes, tokens
+from airside.llm.tables import stored
 from airside.llm.tasks import (
     BATCH_BYTES,
     Batches,
@@ -28,13 +28,14 @@ from airside.llm.tasks import (
     map_slices,
     slices,
     texts_by_id,
-    whole_text,
 )
 from airside.llm.word_classes import END_CLASS, FIXED_CLASSES, RARE_CLASS
-from airside.llm.words import Words
 
-# Words are known by their 64-bit hashes. The end of a text sorts before them all.
-_END = 0
+# The side and class of a word's neighbour take the place of the last byte of its hash.
+_NEIGHBOUR_BITS = 0xFF
+_MOST_CLASSES = 128
+
+_TOKENS_PER_SLICE = 1 << 18
 _PRIOR_WEIGHTS = 2.0 ** np.arange(-2, 17)
 
 
@@ -42,63 +43,62 @@ _PRIOR_WEIGHTS = 2.0 ** np.arange(-2, 17)
 class Settings:
     """The size of the model.
 
-    The ``seed_words`` most frequent words are clustered by full exchange sweeps. The next, up to
-    ``clustered_words``, then take one exchange step. Words beyond those, or seen less than
-    ``least_count`` times, share the rare class, where each still has its own probability.
-    ``broadcast_words`` only trades memory for shuffling, if it is well above ``clustered_words``.
+    Full exchange sweeps over the ``seed_words`` most frequent words shape the classes. All other
+    words then take one exchange step side by side. Those seen less than ``least_count`` times stay
+    in the rare class, where each still has its own probability. ``broadcast_words`` trades memory
+    for shuffling and changes no result.
     """
 
     order: int = 3
     classes: int = 48
     seed_words: int = 600
-    clustered_words: int = 16_000
     least_count: int = 20
     broadcast_words: int = 500_000
 
+    def __post_init__(self):
+        if not FIXED_CLASSES < self.classes <= _MOST_CLASSES:
+            raise ValueError(f"there must be {FIXED_CLASSES + 1} to {_MOST_CLASSES} classes")
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. Its table of rare words lasts as long as the Spark application."""
+    """A fitted model. Its table of ``words`` lasts as long as the Spark application.
+
+    A word seen ``n`` times has the probability ``(n + 1) / masses[word_class]`` within its class.
+    """
 
     train_tokens: int
     distinct_tokens: int
-    frequent: "_FrequentPart"
-    rare_counts: DataFrame
+    words: DataFrame
+    lexicon: Lexicon
+    masses: np.ndarray
+    transitions: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: Settings = Settings()) -> "ClassModel":
         """Learn from the ``text`` of every row, repeats too. Without rows, no word is known."""
-        texts = documents.select(whole_text().alias("text"))
-        counted = map_slices(texts, _count_tokens, "word bigint, n bigint", BATCH_BYTES)
-        vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
-        is_end = F.col("word") == _END
-        totals = vocabulary.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n"))))
-        tokens, distinct, ends = (value or 0 for value in totals.first())
-
-        head = most_frequent(vocabulary.where(~is_end), settings.broadcast_words).toArrow()
-        hashes = np.append(_END, head["word"].to_numpy()).view(np.uint64)
-        counts = np.append(ends, head["n"].to_numpy())[hashes.argsort()]
-        corpus = _Corpus(texts, SortedHashes(np.sort(hashes)))
-        class_of = _cluster(corpus, counts, settings)
-        ngrams = corpus.count(
-            lambda words: _ngram_cells(class_of[words], settings.order, settings.classes),
-            (settings.classes,) * settings.order,
-        )
-
-        # Add-one smoothing within each class. The rare class also holds the unknown word.
-        members = np.bincount(class_of, minlength=settings.classes)
-        members[RARE_CLASS] += max(distinct - len(counts), 0)
-        masses = ngrams.reshape(-1, settings.classes).sum(axis=0) + members
-        counts = np.append(counts, 0)
-        frequent = _FrequentPart(
-            corpus.words,
-            counts,
-            class_of,
-            (counts + 1) / masses[class_of],
-            _transitions(ngrams, masses / masses.sum()),
-        )
-        is_rare = F.col("n") < int(counts[1:-1].min(initial=tokens))
-        return cls(tokens, distinct, frequent, vocabulary.where(~is_end & is_rare))
+        order, classes = settings.order, settings.classes
+        texts = texts_by_id(documents.withColumn("doc_id", F.lit(None)))
+        vocabulary = stored(_count_keys(texts, lambda words: words).toDF("word", "n"))
+        words = stored(_with_classes(vocabulary, texts, settings))
+        lexicon = Lexicon.of(words, settings.broadcast_words)
+
+        seen, members = np.zeros((2, classes), np.int64)
+        for own, *totals in words.groupBy("word_class").agg(F.sum("n"), F.count("*")).collect():
+            seen[own], members[own] = totals
+        # The rare class also holds the unknown word, and the end has its class even if unseen.
+        masses = seen + members
+        masses[RARE_CLASS] += 1
+        masses[END_CLASS] = seen[END_CLASS] + 1
+
+        def class_ngrams(batches: Batches) -> Iterator[np.ndarray]:
+            for batch in slices(batches, _TOKENS_PER_SLICE, "classes"):
+                yield _ngram_cells(token_classes(batch)[0], order, classes)
+
+        classed = lexicon.for_classes_only().look_up(texts).select("classes", "corrections")
+        ngrams = _count_cells(classed, class_ngrams, (classes,) * order)
+        transitions = _transitions(ngrams, masses / masses.sum())
+        return cls(int(seen.sum()), int(members.sum()), words, lexicon, masses, transitions)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score every row by itself, whatever its id. A null text is just its end.
@@ -106,121 +106,122 @@ class ClassModel:
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), the log10
         probabilities ``score`` and, under add-one unigrams, ``base_score``, and ``perplexity``.
         """
-        frequent = documents.sparkSession.sparkContext.broadcast(self.frequent)
-        partly_scored = map_slices(
-            texts_by_id(documents),
-            lambda batch: (batch["doc_id"], *frequent.value.score(batch["text"])),
-            "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double,"
-            " other_words array<bigint>",
-        )
-        rows = stored(partly_scored.withColumn("row", F.monotonically_increasing_id()))
-        # The other words were scored as unknown. One seen n times is n + 1 times as likely.
-        rare = (
-            rows.select("row", F.explode("other_words").alias("word"))
-            .join(self.rare_counts, "word")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("n_rare"),
-                F.sum(F.log10(F.col("n") + 1).cast("decimal(18,14)")).alias("gain"),
-            )
-        )
-        gain = F.coalesce(F.col("gain").cast("double"), F.lit(0.0))
+        log_steps = self.transitions / np.maximum(self.masses, 1)
+        np.log10(log_steps, out=log_steps, where=self.masses > 0)
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        scored = rows.join(rare, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            (F.col("log_counts") + gain - F.col("n_tokens") * log_total).alias("base_score"),
-            (F.col("score") + gain).alias("score"),
-        )
+
+        def score(batch: pa.RecordBatch) -> Columns:
+            classes, bounds = token_classes(batch)
+            cells = _ngram_cells(classes, log_steps.ndim, len(log_steps))
+            n_tokens, log_counts = np.diff(bounds), batch["log_counts"].to_numpy()
+            return (
+                batch["doc_id"],
+                n_tokens,
+                batch["n_known"],
+                log_counts - n_tokens * log_total,
+                log_counts + row_sums(log_steps.take(cells), bounds),
+            )
+
+        looked_up = self.lexicon.look_up(texts_by_id(documents))
+        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        scored = map_slices(looked_up, score, schema, _TOKENS_PER_SLICE, "classes")
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-@dataclass(frozen=True)
-class _FrequentPart:
-    """The arrays by word have one more entry, which stands for any word that is not listed."""
+class _Seeds:
+    """The most frequent words, numbered by rank after the end and after all others taken as one."""
 
-    words: SortedHashes
-    counts: np.ndarray
-    class_of: np.ndarray
-    emissions: np.ndarray
-    transitions: np.ndarray
+    def __init__(self, ranked: np.ndarray):
+        self.count = FIXED_CLASSES + len(ranked)
+        self.words = np.append(END, ranked).view(np.uint64)
+        numbers = np.append(END_CLASS, np.arange(FIXED_CLASSES, self.count))
+        self._sorted = SortedHashes(np.sort(self.words))
+        self._numbers = np.append(numbers[self.words.argsort()], RARE_CLASS)
 
-    def score(self, texts: pa.Array) -> Columns:
-        tokens, bounds = _tokens(texts)
-        words = self.words.find(tokens)
-        cells = _ngram_cells(self.class_of[words], self.transitions.ndim, len(self.transitions))
-        counts, others = self.counts[words], np.flatnonzero(words == len(self.words))
-        return (
-            np.diff(bounds),
-            row_sums(counts > 0, bounds, np.int64),
-            row_sums(np.log10(counts + 1), bounds),
-            row_sums(np.log10(self.transitions.take(cells) * self.emissions[words]), bounds),
-            lists(tokens[others].view(np.int64), np.searchsorted(others, bounds)),
-        )
-
-
-class _Corpus:
-    """The training texts, seen as sequences of places among the frequent words."""
-
-    def __init__(self, texts: DataFrame, words: SortedHashes):
-        self.words = words
-        self._texts = texts
-        self._shared_words = texts.sparkSession.sparkContext.broadcast(words)
-
-    def count(self, cells_of: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
-        """How often the texts hit each cell of an array whose size does not depend on them."""
-        words, size = self._shared_words, math.prod(shape)
-
-        def tally(batches: Batches) -> Iterator[Columns]:
-            counts = np.zeros(size, np.int64)
-            for batch in slices(batches):
-                np.add.at(counts, cells_of(words.value.find(_tokens(batch["text"])[0])), 1)
-            yield np.flatnonzero(counts), counts[counts > 0]
-
-        tallies = map_partitions(self._texts, tally, "cell bigint, n bigint")
-        totals = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        dense = np.zeros(size)
-        dense[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-        return dense.reshape(shape)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.lower_cased(texts)
-    ended = np.insert(words.hashes(), words.bounds[1:], _END)
-    return ended, words.bounds + np.arange(len(words.bounds))
-
-
-def _count_tokens(batch: pa.RecordBatch) -> Columns:
-    tokens = np.sort(np.concatenate([_tokens(part["text"])[0] for part in slices([batch])]))
-    bounds = run_bounds(tokens)
-    return tokens[bounds[:-1]].view(np.int64), np.diff(bounds)
-
-
-def _cluster(corpus: _Corpus, counts: np.ndarray, settings: Settings) -> np.ndarray:
-    """The class of each frequent word. Every text ends in the end token, so rolling is right."""
-    ranked = 1 + np.argsort(-counts[1:], kind="stable")[: settings.clustered_words]
-    seeds, others = np.split(ranked[counts[ranked] >= settings.least_count], [settings.seed_words])
-    classes, side = settings.classes, FIXED_CLASSES + len(seeds)
-
-    seed_of = np.full(len(counts) + 1, RARE_CLASS, np.int32)
-    seed_of[0], seed_of[seeds] = END_CLASS, np.arange(FIXED_CLASSES, side)
-    bigrams = corpus.count(lambda words: _ngram_cells(seed_of[words], 2, side), (side, side))
-    seed_classes = word_classes.exchange(bigrams, classes)
-    seeded = seed_classes[seed_of].astype(np.int32)
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        return self._numbers[self._sorted.find(words)]
 
-    row_of = np.full(len(counts) + 1, len(others), np.int32)
-    row_of[others] = np.arange(len(others))
+    def bigram_cells(self, batches: Batches) -> Iterator[np.ndarray]:
+        for batch in slices(batches):
+            yield _ngram_cells(self.numbers(tokens(batch["text"])[0]), 2, self.count)
+
+
+def _with_classes(vocabulary: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Add the ``word_class`` of every word."""
+    classes = settings.classes
+    movable = vocabulary.where((F.col("word") != END) & (F.col("n") >= settings.least_count))
+    ranked = movable.orderBy(F.desc("n"), "word").limit(settings.seed_words).toArrow()
+    seeds = _Seeds(ranked["word"].to_numpy())
+    bigrams = _count_cells(texts, seeds.bigram_cells, (seeds.count, seeds.count))
+    seed_classes = word_classes.exchange(bigrams, classes)
 
-    def neighbour_cells(words: np.ndarray) -> np.ndarray:
-        rows, own = row_of[words] * 2 * classes, seeded[words]
-        return np.append(rows + np.roll(own, 1), rows + classes + np.roll(own, -1))
+    def neighbour_keys(words: np.ndarray) -> np.ndarray:
+        # Every text ends in the end token, so rolling gives the first word its right neighbour.
+        own = seed_classes[seeds.numbers(words)]
+        stems, is_open = words.view(np.int64) & ~_NEIGHBOUR_BITS, own == RARE_CLASS
+        before, after = stems + np.roll(own, 1), stems + classes + np.roll(own, -1)
+        return np.append(before[is_open], after[is_open])
 
-    neighbours = corpus.count(neighbour_cells, (len(others) + 1, 2, classes))[:-1]
     pairs = word_classes.class_bigrams(bigrams, seed_classes, classes)
-    class_of = seeded.copy()
-    class_of[others] = word_classes.best_classes(neighbours[:, 0], neighbours[:, 1], pairs)
-    return class_of
+    moved = _exchange_step(movable, _count_keys(texts, neighbour_keys), pairs)
+    seeded = [seeds.words.view(np.int64), seed_classes[seeds.numbers(seeds.words)]]
+    placed = moved.union(texts.sparkSession.createDataFrame(pa.table(seeded, moved.columns)))
+    return vocabulary.join(placed, "word", "left").fillna({"word_class": RARE_CLASS})
+
+
+def _exchange_step(words: DataFrame, neighbours: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """``word`` and best ``word_class`` of the words whose neighbours have been counted."""
+
+    def choose(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            rows = batch["neighbours"].value_parent_indices().to_numpy()
+            cells, n = (field.to_numpy() for field in batch["neighbours"].flatten().flatten())
+            counts = np.zeros((len(batch), 2 * len(pairs)))
+            counts[rows, cells] = n
+            yield batch["word"], word_classes.best_classes(*np.hsplit(counts, 2), pairs)
+
+    # A word's list has one entry at most for each side and class.
+    entry = F.struct(F.col("key").bitwiseAND(_NEIGHBOUR_BITS), "n")
+    stems = words.select("word", F.col("word").bitwiseAND(~_NEIGHBOUR_BITS).alias("stem"))
+    listed = (
+        neighbours.withColumn("stem", F.col("key").bitwiseAND(~_NEIGHBOUR_BITS))
+        .join(stems, "stem")
+        .groupBy("stem", "word")
+        .agg(F.collect_list(entry).alias("neighbours"))
+    )
+    return map_partitions(listed, choose, "word bigint, word_class bigint")
+
+
+def _count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each 64-bit ``key`` that the tokens of the texts give, and its count ``n``."""
+
+    def tally(batch: pa.RecordBatch) -> Columns:
+        parts = [keys_of(tokens(part["text"])[0]) for part in slices([batch])]
+        keys = np.sort(np.concatenate(parts))
+        bounds = run_bounds(keys)
+        return keys[bounds[:-1]].view(np.int64), np.diff(bounds)
+
+    tallies = map_slices(texts, tally, "key bigint, n bigint", BATCH_BYTES)
+    return tallies.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _count_cells(
+    rows: DataFrame, cells_of: Callable[[Batches], Iterator[np.ndarray]], shape: tuple[int, ...]
+) -> np.ndarray:
+    """How often the rows hit each cell of an array whose size does not depend on them."""
+    size = math.prod(shape)
+
+    def tally(batches: Batches) -> Iterator[Columns]:
+        counts = np.zeros(size, np.int64)
+        for cells in cells_of(batches):
+            np.add.at(counts, cells, 1)
+        yield np.flatnonzero(counts), counts[counts > 0]
+
+    tallies = map_partitions(rows, tally, "cell bigint, n bigint")
+    totals = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    dense = np.zeros(size)
+    dense[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    return dense.reshape(shape)
 
 
 def _ngram_cells(symbols: np.ndarray, order: int, base: int) -> np.ndarray:

@@ -5,10 +5,12 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airside.llm import queries, word_classes
 from airside.llm.language_model import ClassModel, Settings
+from airside.llm.lexicon import tokens
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, sample_rows
 
@@ -71,22 +73,35 @@ def test_held_out_text_is_nearly_as_likely_as_under_the_true_grammar(spark, mode
 
 
 def test_transitions_and_emissions_are_distributions(model):
-    frequent = model.frequent
+    unknown_word = word_classes.RARE_CLASS, 0
+    classes, counts = np.array([*values(model.words, "word_class", "n"), unknown_word]).T
 
-    np.testing.assert_allclose(frequent.transitions.sum(axis=-1), 1)
-    emitted = np.bincount(frequent.class_of, frequent.emissions)
-    np.testing.assert_allclose(emitted[frequent.class_of], 1)
+    np.testing.assert_allclose(model.transitions.sum(axis=-1), 1)
+    emitted = np.bincount(classes, (counts + 1) / model.masses[classes])
+    np.testing.assert_allclose(emitted[classes], 1)
 
 
-def test_counts_are_exact_whether_a_word_is_broadcast_or_joined(spark, model):
-    rows = [(None, "ONCE never"), *enumerate([*ODD_TEXTS, "twice dog3"]), *[(99, "twice")] * 2]
+def test_words_beyond_the_seeds_get_a_class_of_their_own_kind(model):
+    class_of = dict(values(model.words, "word", "word_class"))
+
+    hashes = [tokens(pa.array([" ".join(kind)]))[0][:-1].view(np.int64) for kind in KINDS]
+    classes = [{class_of[word] for word in kind} for kind in hashes]
+
+    assert sum(map(len, KINDS)) > SETTINGS.seed_words
+    assert sum(map(len, classes)) == len(set().union(*classes) - {word_classes.RARE_CLASS})
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 30, 61])
+def test_scores_are_the_same_whether_a_word_is_broadcast_or_joined(spark, model, broadcast_words):
+    texts = [*ODD_TEXTS, "twice dog3", *sentences(2, 5)]
+    rows = [(None, "ONCE never"), *enumerate(texts), *[(99, "twice")] * 2]
     partly_joined = ClassModel.fit(
-        documents(spark, enumerate(TRAINING)), replace(SETTINGS, broadcast_words=61)
+        documents(spark, enumerate(TRAINING)), replace(SETTINGS, broadcast_words=broadcast_words)
     )
 
     scored = partly_joined.score(documents(spark, rows))
 
-    assert model.rare_counts.isEmpty() and not partly_joined.rare_counts.isEmpty()
+    assert model.lexicon.tail.isEmpty() and not partly_joined.lexicon.tail.isEmpty()
     found = values(scored)
     assert [row[:4] for row in found] == list(counts_and_base_scores(TRAINING, rows))
     assert found == list(map(pytest.approx, values(model.score(documents(spark, rows)))))
