@@ -2,10 +2,12 @@
 
 Every window of a document that is as long as an item gets a SimHash fingerprint. A multi-index
 finds all items of that length within a Hamming radius, and the exact weighted similarity of the
-shingles decides. A window is passed over only if so few of its shingles occur in any item that it
-is certain to fail that last test.
+shingles decides. A window or an item is passed over only if so few of its shingles occur on the
+other side that it is certain to fail that last test.
 
 The benchmark is broadcast in blocks of bounded size, each of which costs one scan of the documents.
+The multi-index takes far more room than the items, so it is not broadcast: each slice of documents
+builds one for the few items that it could hold.
 """
 
 import math
@@ -24,11 +26,12 @@ from pyspark.sql import functions as F
 from airside.llm.arrays import SortedHashes, bounds_of, pack, ranges, row_sums, unpack
 from airside.llm.simhash import HammingIndex, simhashes
 from airside.llm.tables import id_filter
-from airside.llm.tasks import Columns, map_slices, texts_by_id, whole_text
+from airside.llm.tasks import Batches, Columns, map_partitions, slices, texts_by_id, whole_text
 from airside.llm.words import Words
 
-ITEMS_PER_BLOCK = 4_000
-BYTES_PER_BLOCK = 2 << 20
+ITEMS_PER_BLOCK = 500_000
+BYTES_PER_BLOCK = 16 << 20
+ITEMS_PER_INDEX = 1_000
 
 _MATCH_SCHEMA = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
 _WINDOWS_PER_STEP = 50_000
@@ -70,8 +73,8 @@ def find_benchmark_items(
 
     def matches_of(block: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(_ItemIndex(some, matching))
-        return map_slices(texts, lambda batch: index.value.match(batch), _MATCH_SCHEMA)
+        shared = documents.sparkSession.sparkContext.broadcast(_ItemBlock(some, matching))
+        return map_partitions(texts, lambda batches: shared.value.match(batches), _MATCH_SCHEMA)
 
     return reduce(lambda one, other: one.union(other), map(matches_of, range(blocks)))
 
@@ -122,6 +125,11 @@ class _Shingles(NamedTuple):
         end = np.minimum(first + size, np.repeat(words.bounds[1:], np.diff(bounds)))
         return cls(hashes, weight_before[end] - weight_before[first], bounds)
 
+    def take(self, rows: np.ndarray) -> "_Shingles":
+        counts = self.bounds[rows + 1] - self.bounds[rows]
+        places = ranges(self.bounds[rows], counts)
+        return _Shingles(self.hashes[places], self.weights[places], bounds_of(counts))
+
     def bag(self, start: int, end: int) -> Counter:
         """The total weight of each distinct shingle in a range."""
         bag, span = Counter(), slice(start, end)
@@ -130,22 +138,53 @@ class _Shingles(NamedTuple):
         return bag
 
 
-class _ItemIndex:
+class _ItemBlock:
+    """The shingles of as many items as may be broadcast at once."""
+
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
-        self._ids = items["item_id"].to_pylist()
+        self._ids = items["item_id"].combine_chunks()
         self._items = _Shingles.of(items["text"].combine_chunks(), matching.shingle_words)
-        hashes, weights, bounds = self._items
+        distinct, places = np.unique(self._items.hashes, return_inverse=True)
+        self._known, self._places = SortedHashes(distinct), places.astype(np.int32)
+        self._weights = row_sums(self._items.weights, self._items.bounds)
+
+    def match(self, batches: Batches) -> Iterator[Columns]:
+        for batch in slices(batches):
+            texts = _Shingles.of(batch["text"], self._matching.shingle_words)
+            possible = self._possible_items(texts)
+            for first in range(0, len(possible), ITEMS_PER_INDEX):
+                some = possible[first : first + ITEMS_PER_INDEX]
+                index = _ItemIndex(self._items.take(some), self._matching)
+                rows, items, *details = index.match(texts)
+                yield batch["doc_id"].take(rows), self._ids.take(some[items]), *details
+
+    def _possible_items(self, texts: _Shingles) -> np.ndarray:
+        """The items of whose weight the texts, taken together, have enough for a match."""
+        is_present = np.zeros(len(self._known) + 1, bool)
+        is_present[self._known.find(texts.hashes)] = True
+        _, weights, bounds = self._items
+        shared = row_sums(weights * is_present[self._places], bounds, np.int64)
+        is_enough = shared >= self._matching.least_similarity * self._weights
+        return np.flatnonzero(is_enough & (shared > 0))
+
+
+class _ItemIndex:
+    """The fingerprints of some items that have words, grouped by their length."""
+
+    def __init__(self, items: _Shingles, matching: Matching):
+        self._matching = matching
+        self._items = items
+        hashes, weights, bounds = items
         self._known = SortedHashes(np.unique(hashes))
         self._sizes, size_of = np.unique(np.diff(bounds), return_inverse=True)
         self._lightest = np.full(len(self._sizes), np.inf)
         np.minimum.at(self._lightest, size_of, row_sums(weights, bounds))
-        self._lightest[self._sizes == 0] = np.inf
         fingerprints = simhashes(hashes, weights, bounds[:-1], bounds[1:])
         self._index = HammingIndex(fingerprints, size_of, matching.radius)
 
-    def match(self, batch: pa.RecordBatch) -> Columns:
-        texts = _Shingles.of(batch["text"], self._matching.shingle_words)
+    def match(self, texts: _Shingles) -> Columns:
+        """The row, item, similarity and first word of the best window of each matching pair."""
         best, first_words = {}, {}
         for rows, starts, ends, sizes in self._windows(texts):
             fingerprints = simhashes(texts.hashes, texts.weights, starts, ends)
@@ -156,23 +195,19 @@ class _ItemIndex:
                 similarity = self._similarity(texts.bag(start, ends[window]), item)
                 if similarity > so_far and similarity >= self._matching.least_similarity:
                     best[row, item], first_words[row, item] = similarity, start - texts.bounds[row]
-        return (
-            batch["doc_id"].take(np.array([row for row, _ in best], np.int64)),
-            [self._ids[item] for _, item in best],
-            list(best.values()),
-            list(first_words.values()),
-        )
+        rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
+        return rows, items, list(best.values()), list(first_words.values())
 
     def _windows(self, texts: _Shingles) -> Iterator[tuple[np.ndarray, ...]]:
         """Row, start, end and size class of the windows that might be similar enough to an item."""
         share, bounds = self._matching.least_similarity, texts.bounds
         is_known = self._known.find(texts.hashes) < len(self._known)
         weight_before, known_before = bounds_of(texts.weights), bounds_of(texts.weights * is_known)
-        longest = self._sizes.max(initial=0)
+        longest = self._sizes.max()
         known_ahead = np.pad(known_before, (0, longest), "edge")[longest:] - known_before
-        hopeful = np.flatnonzero(known_ahead[:-1] >= share * self._lightest.min(initial=np.inf))
+        hopeful = np.flatnonzero(known_ahead[:-1] >= share * self._lightest.min())
 
-        step = max(1, _WINDOWS_PER_STEP // max(1, len(self._sizes)))
+        step = max(1, _WINDOWS_PER_STEP // len(self._sizes))
         for first in range(0, len(hopeful), step):
             starts = hopeful[first : first + step, None]
             rows = np.searchsorted(bounds, starts, "right") - 1
