@@ -44,6 +44,9 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
 
     A null text has no words. A row without an id neither loses words nor makes others lose any.
     Rows that share an id are one document, not earlier than itself, and lose the same places.
+
+    Give it a stored table: the rows are read several times, and must come in the same order when
+    the tasks of a lost executor are run again.
     """
     texts, cover = texts_by_id(documents), _Cover(window_words)
     identified = texts.where(F.col("doc_id").isNotNull())
@@ -53,7 +56,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
 
     # An anchor that is shared by mistake costs only some work, so half a key is enough.
     anchors = repeated_places(identified, cover.anchors, buckets, np.uint32, with_first=True)
-    anchored = identified.join(anchors, "doc_id")
+    anchored = identified.join(anchors, "doc_id").sortWithinPartitions("doc_id")
     windows = repeated_places(anchored, cover.windows, buckets, np.uint64, with_first=False)
     # In this order the two joins share one shuffle of the texts.
     marked = texts.where(F.col("doc_id").isNull()).unionByName(

@@ -43,6 +43,9 @@ def repeated_places(
     ``find`` gives the occurrences in a slice of the texts, and a second hash of each that picks
     its bucket. Within a bucket, keys are compared as ``key_type``. The earliest occurrence of
     something repeated is listed only ``with_first``.
+
+    Where an occurrence is sent depends on the others in its slice. A task that is run again must
+    therefore get its texts in the same order, as it does from stored or sorted rows.
     """
 
     def send(batches: Batches) -> Iterator[Columns]:
@@ -70,15 +73,29 @@ def repeated_places(
                 yield sift_held()
         yield sift_held()
 
-    def gather(batches: Batches) -> Iterator[Columns]:
-        doc_ids, places = map(np.concatenate, zip(*map(_places, batches)))
-        order = np.argsort(doc_ids)
-        bounds = run_bounds(doc_ids[order])
-        yield doc_ids[order[bounds[:-1]]], lists(places[order], bounds)
-
     sent = map_partitions(texts, send, _BLOCK_SCHEMA)
     settled = map_groups(sent, "bucket", settle, _BLOCK_SCHEMA)
-    return map_groups(settled, "bucket", gather, "doc_id bigint, places array<int>")
+    return map_groups(settled, "bucket", _gather, "doc_id bigint, places array<int>")
+
+
+def _gather(batches: Batches) -> Iterator[Columns]:
+    """List the places of each document once, however many rows have reported them."""
+    held = []
+    for batch in batches:
+        held.append(_places(batch))
+        if sum(len(places) for _, places in held[1:]) > _PLACES_PER_SIFT:
+            held = [_distinct(*map(np.concatenate, zip(*held)))]
+    doc_ids, places = _distinct(*map(np.concatenate, zip(*held)))
+    bounds = run_bounds(doc_ids)
+    yield doc_ids[bounds[:-1]], lists(places, bounds)
+
+
+def _distinct(doc_ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of document and place, with those of a document together and in order."""
+    documents = pa.array(doc_ids).dictionary_encode()
+    pairs = np.sort(documents.indices.to_numpy().astype(np.int64) << 32 | places)
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return documents.dictionary.to_numpy()[pairs >> 32], pairs.astype(np.int32)
 
 
 def _sift(found: Occurrences, with_first: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -95,18 +112,19 @@ def _sift(found: Occurrences, with_first: bool) -> tuple[np.ndarray, np.ndarray]
     return np.sort(firsts), np.sort(repeats)
 
 
-def _blocks(found: Occurrences, routes: np.ndarray, buckets: int) -> Columns:
+def _blocks(columns: Iterable[np.ndarray], routes: np.ndarray, buckets: int) -> Columns:
     targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
     bucket = targets[order[bounds[:-1]]].astype(np.int64)
-    return bucket, *(pack(column, bounds) for column in found.at(order))
+    return bucket, *(pack(column[order], bounds) for column in columns)
 
 
 def _settled_blocks(repeats: Occurrences, buckets: int) -> Columns:
     """Known repeats need no key, and go to the bucket of their document."""
-    bucket, doc_ids, places, _ = _blocks(repeats, mix(repeats.doc_ids), buckets)
-    return bucket, doc_ids, places, pa.nulls(len(bucket), pa.binary())
+    doc_ids, places = _distinct(repeats.doc_ids, repeats.places)
+    blocks = _blocks((doc_ids, places), mix(doc_ids), buckets)
+    return *blocks, pa.nulls(len(blocks[0]), pa.binary())
 
 
 def _places(blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

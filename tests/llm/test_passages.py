@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -79,3 +80,14 @@ def test_the_sample_documents_lose_what_a_scan_of_all_windows_takes(spark, mediu
     found = values(queries.repeated_passages(spark, medium_data))
 
     assert found == [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in rows]
+
+
+def test_a_much_repeated_row_has_each_of_its_places_listed_once(spark, monkeypatch):
+    text = " ".join(prose(random.Random(5), 60))
+    monkeypatch.setattr(passages, "repeated_places", spy := Mock(wraps=passages.repeated_places))
+
+    cut = remove_repeated_passages(documents(spark, [(1, text), *[(2, text)] * 900]))
+
+    assert values(cut, "doc_id", "n_removed") == [(1, 0), *[(2, 60)] * 900]
+    (places,) = values(spy.call_args.args[0].select("places").distinct())
+    assert places == sorted(set(places))
