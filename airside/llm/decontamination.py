@@ -2,8 +2,9 @@
 
 Every window of a document that is as long as an item gets a SimHash fingerprint. A multi-index
 finds all items of that length within a Hamming radius, and the exact weighted similarity of the
-shingles decides. A window or an item is passed over only if so few of its shingles occur on the
-other side that it is certain to fail that last test.
+shingles decides. Fingerprints of similar texts can lie further apart, so every other pair that
+shares enough weight to do better is verified too. A window or an item is passed over only if so
+few of its shingles occur on the other side that it is certain to change no result.
 
 The benchmark is broadcast in blocks of bounded size, each of which costs one scan of the documents.
 The multi-index takes far more room than the items, so it is not broadcast: each slice of documents
@@ -15,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -43,11 +45,11 @@ _WITHOUT_PUNCTUATION = bytes(
 
 @dataclass(frozen=True)
 class Matching:
-    """A window matches an item if it is within the radius and similar enough.
+    """A window matches an item if it is similar enough.
 
     Case and punctuation are ignored. A shingle weighs the bytes of its words, since long words are
-    rare, and the similarity is the weighted Jaccard index of the two multisets. The default radius
-    holds an unchanged item always, about 999 in 1,000 windows of similarity 0.8, and 3 in 4 of 0.5.
+    rare, and the similarity is the weighted Jaccard index of the two multisets. Windows within the
+    ``radius`` are verified first; it changes neither the matches nor their similarity.
     """
 
     shingle_words: int = 3
@@ -178,8 +180,10 @@ class _ItemIndex:
         hashes, weights, bounds = items
         self._known = SortedHashes(np.unique(hashes))
         self._sizes, size_of = np.unique(np.diff(bounds), return_inverse=True)
+        self._size_of, self._weights = size_of, row_sums(weights, bounds)
+        self._places = self._known.find(hashes)
         self._lightest = np.full(len(self._sizes), np.inf)
-        np.minimum.at(self._lightest, size_of, row_sums(weights, bounds))
+        np.minimum.at(self._lightest, size_of, self._weights)
         fingerprints = simhashes(hashes, weights, bounds[:-1], bounds[1:])
         self._index = HammingIndex(fingerprints, size_of, matching.radius)
 
@@ -188,9 +192,10 @@ class _ItemIndex:
         best, first_words = {}, {}
         for rows, starts, ends, sizes in self._windows(texts):
             fingerprints = simhashes(texts.hashes, texts.weights, starts, ends)
-            for window, item in zip(*self._index.search(fingerprints, sizes)):
+            close = zip(*self._index.search(fingerprints, sizes), repeat(1))
+            for window, item, at_most in chain(close, self._sharing(texts, starts, ends, sizes)):
                 row, start = rows[window], starts[window]
-                if (so_far := best.get((row, item), 0)) == 1:
+                if (so_far := best.get((row, item), 0)) >= at_most:
                     continue
                 similarity = self._similarity(texts.bag(start, ends[window]), item)
                 if similarity > so_far and similarity >= self._matching.least_similarity:
@@ -218,6 +223,31 @@ class _ItemIndex:
             places, sizes = np.nonzero(is_whole & (most_shared >= share * least_union))
             yield rows[places, 0], starts[places, 0], ends[places, sizes], sizes
 
+    def _sharing(
+        self, texts: _Shingles, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """Each window and item that may match, with an upper bound of their similarity."""
+        is_own = np.zeros(len(self._known) + 1, bool)
+        for size in np.unique(sizes):
+            windows = np.flatnonzero(sizes == size)
+            # Starts and ends both ascend, so each window adds what lies beyond the one before.
+            fresh = np.maximum(starts[windows], np.append(0, ends[windows[:-1]]))
+            covered = ranges(fresh, ends[windows] - fresh)
+            first, end = np.searchsorted(covered, [starts[windows], ends[windows]])
+            places, weights = self._known.find(texts.hashes[covered]), texts.weights[covered]
+            weight_before = bounds_of(weights)
+            window_weights = weight_before[end] - weight_before[first]
+            for item in np.flatnonzero(self._size_of == size):
+                own = self._places[slice(*self._items.bounds[item : item + 2])]
+                is_own[own] = True
+                shared_before = bounds_of(weights * is_own[places])
+                is_own[own] = False
+                shared = np.minimum(shared_before[end] - shared_before[first], self._weights[item])
+                at_most = shared / (window_weights + self._weights[item] - shared)
+                enough = np.flatnonzero(at_most >= self._matching.least_similarity)
+                ranked = enough[np.argsort(-at_most[enough], kind="stable")]
+                yield from zip(windows[ranked], repeat(item), at_most[ranked])
+
     def _similarity(self, window: Counter, item: int) -> float:
         wanted = self._items.bag(*self._items.bounds[item : item + 2])
         return (window & wanted).total() / (window | wanted).total()
