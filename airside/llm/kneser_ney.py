@@ -37,39 +37,61 @@ def character_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class CharacterModel:
-    """A model of one language, made from the counts of its distinct n-grams."""
+    """A model of one language, made from the counts of its distinct n-grams.
+
+    The counts may have several columns. Each gives a variant of the model; all share their keys.
+    """
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
         self._orders: list[tuple[_HashedValues, _HashedValues]] = []
+        counts = np.column_stack([counts])
+        self.is_trained = counts.any(axis=0)
         for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, context_of = np.unique(_contexts(ngrams, order), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            own_shares = _HashedValues(ngrams, (counts - discount) / totals[context_of], absent=0)
-            left_over = discount * np.bincount(context_of) / totals
-            self._orders.insert(0, (own_shares, _HashedValues(contexts, left_over, absent=1)))
+            discounts = _discount(np.sum(counts == 1, axis=0), np.sum(counts == 2, axis=0))
+            _, context_of = np.unique(_contexts(ngrams, order), return_inverse=True)
+            shares = np.maximum(counts - discounts, 0)
+            shares /= np.maximum(_sums(context_of, counts), 1)[context_of]
+            self._add_order(order, ngrams, shares)
             # A shorter n-gram counts once for each symbol that it has followed.
-            ngrams, counts = np.unique(ngrams >> np.uint64(_SYMBOL_BITS), return_counts=True)
+            ngrams, ending_of = np.unique(ngrams >> np.uint64(_SYMBOL_BITS), return_inverse=True)
+            counts = _sums(ending_of, counts > 0)
+
+    def probabilities(self, ngrams: np.ndarray, variants: int | slice = 0) -> np.ndarray:
+        """The probability of the last symbol of each n-gram after its others.
 
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of the last symbol of each n-gram after its others."""
-        probabilities = np.full(len(ngrams), 2.0**-_SYMBOL_BITS)
+        A slice of variants gives a column for each.
+        """
+        probabilities = np.float64(2.0**-_SYMBOL_BITS)
         for order, (own_shares, left_over) in enumerate(self._orders, 1):
             endings = ngrams >> np.uint64(_SYMBOL_BITS * (ORDER - order))
-            probabilities *= left_over[_contexts(endings, order)]
-            probabilities += own_shares[endings]
+            probabilities *= left_over.find(_contexts(endings, order), variants)
+            probabilities += own_shares.find(endings, variants)
         return probabilities
 
+    def _add_order(self, order: int, ngrams: np.ndarray, shares: np.ndarray) -> None:
+        contexts, context_of = np.unique(_contexts(ngrams, order), return_inverse=True)
+        left_over = np.maximum(1 - _sums(context_of, shares), np.finfo(float).eps)
+        own_shares = _HashedValues(ngrams, shares, absent=0)
+        self._orders.insert(0, (own_shares, _HashedValues(contexts, left_over, absent=1)))
+
 
 class _HashedValues:
     def __init__(self, keys: np.ndarray, values: np.ndarray, absent: float):
         hashes = mix(keys)
         self._hashes = SortedHashes(np.sort(hashes))
-        self._values = np.append(values[hashes.argsort()], absent).astype(np.float32)
+        self._values = np.full((len(keys) + 1, values.shape[1]), absent, np.float32)
+        self._values[self._hashes.find(hashes)] = values
+
+    def find(self, keys: np.ndarray, columns: int | slice) -> np.ndarray:
+        return self._values[self._hashes.find(mix(keys)), columns]
+
+
+def _discount(once, twice):
+    return (once + 1) / (once + 2 * twice + 2)
+
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values[self._hashes.find(mix(keys))]
+def _sums(group_of: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(group_of, column) for column in values.T])
 
 
 def _contexts(ngrams: np.ndarray, order: int) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 A text gets the language whose model needs the fewest bits per character for it. It is rejected if
 even that is more than held-out texts of the language need, as for gibberish or another language.
+
+A model remembers what it has learned, gibberish included. So the texts are dealt into folds by
+their letters, and each model has a variant without each fold, by which to judge its own texts.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.llm.arrays import row_sums
+from airside.llm.arrays import mix, row_sums
 from airside.llm.kneser_ney import CharacterModel, character_ngrams
 from airside.llm.tables import most_frequent, stored
 from airside.llm.tasks import Batches, Columns, map_partitions, slices, text_function, whole_text
@@ -22,7 +25,9 @@ from airside.operators.filters import where_computed
 UNDETERMINED = "und"
 
 _VERDICT = "struct<lang_pred string, score double, cross_entropy double, rejected boolean>"
-_CALIBRATION_FOLDS = 10
+_FOLDS = 10
+_COUNTS = ["n", *(f"n_without_{fold}" for fold in range(_FOLDS))]
+_STRAY_FACTOR = 2
 _SLICE_BYTES = 2 << 20
 
 
@@ -44,35 +49,23 @@ class LanguageIdentifier:
         """Learn from ``text`` and ``lang`` of every row that has both.
 
         All texts are counted. To bound the models, each language keeps its equal share of
-        ``max_ngrams``, the most frequent first. Trial models that have not seen a tenth of the
-        texts set the limits: each rejects at most the share ``false_rejections`` of that tenth,
-        and lies at least ``least_margin`` bits above its median.
+        ``max_ngrams``, the most frequent first. Every text is then scored without its fold, which
+        sets the limits: each rejects at most the share ``false_rejections`` of its language, and
+        lies at least ``least_margin`` bits above the median. Strays, which need over twice the
+        median, count as wrongly labelled and set no limit.
         """
-        # Folds go by the text, so that no trial model has seen a copy of what it is tried on.
         labelled = documents.dropna(subset=["text", "lang"]).select(
-            whole_text().alias("text"),
-            F.col("lang").cast("string"),
-            (F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0).alias("withheld"),
+            whole_text().alias("text"), F.col("lang").cast("string")
         )
-        schema = "lang string, ngram bigint, n bigint, n_trial bigint"
+        schema = ", ".join(["lang string", *(f"{name} bigint" for name in ["ngram", *_COUNTS])])
         counts = stored(
             map_partitions(labelled, _count_ngrams, schema)
             .groupBy("lang", "ngram")
-            .agg(F.sum("n").alias("n"), F.sum("n_trial").alias("n_trial"))
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        share = max_ngrams // max(1, counts.select("lang").distinct().count())
-        kept = most_frequent(counts, share, by=["lang"]).toArrow()
-
-        trial = cls(_models(kept, "n_trial"), {})
-        tried = trial.identify(labelled.where("withheld"))
-        # Rounded, the values are few enough for exact percentiles over any number of texts.
-        bits = F.round("cross_entropy", 2)
-        limit = F.greatest(
-            F.percentile(bits, 1 - false_rejections), F.median(bits) + least_margin
-        ).alias("limit")
-        limits = dict(tried.rollup("lang").agg(limit).dropna(subset="limit").collect())
-        models = _models(kept, "n")
-        return cls(models, {lang: limits.get(lang, limits.get(None, np.inf)) for lang in models})
+        models = _models(counts, max_ngrams)
+        scores = cls(models, {})._held_out_scores(labelled)
+        return cls(models, _limits(scores, list(models), false_rejections, least_margin))
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, replacing namesakes.
@@ -86,32 +79,67 @@ class LanguageIdentifier:
         names = "lang_pred", "score", "cross_entropy", "rejected"
         return documents.withColumns({name: verdict[name] for name in names})
 
-    def drop_rejected(self, documents: DataFrame) -> DataFrame:
-        """The rows that :meth:`identify` does not reject, unchanged."""
-        return where_computed(documents, ~self._verdict(documents.sparkSession)["rejected"])
+    def drop_rejected(self, documents: DataFrame, learned_from: bool = False) -> DataFrame:
+        """The rows that :meth:`identify` does not reject, unchanged.
+
+        If the models were ``learned_from`` these rows, each is judged without its fold instead, and
+        so without itself or any copy that differs only in case, digits and punctuation.
+        """
+        verdict = self._verdict(documents.sparkSession, learned_from)
+        return where_computed(documents, ~verdict["rejected"])
 
-    def _verdict(self, spark: SparkSession) -> Column:
+    def _verdict(self, spark: SparkSession, held_out: bool = False) -> Column:
         shared = spark.sparkContext.broadcast(self)
-        judge = text_function(spark, lambda texts: shared.value._judge(texts), _VERDICT)
+        judge = text_function(spark, lambda texts: shared.value._judge(texts, held_out), _VERDICT)
         return judge(whole_text())
 
-    def _judge(self, texts: pa.Array) -> pa.StructArray:
+    def _held_out_scores(self, labelled: DataFrame) -> pa.Table:
+        """The ``count`` of texts by ``lang``, ``length`` and ``bits`` without their fold."""
+        shared = labelled.sparkSession.sparkContext.broadcast(self)
+
+        def score(batches: Batches) -> Iterator[Columns]:
+            for batch in slices(batches, _SLICE_BYTES):
+                entropies, lengths = shared.value._entropies(batch["text"], held_out=True)
+                bits = pa.array(entropies.min(axis=0), mask=~_has_letter(batch["text"]))
+                yield batch["lang"], lengths, bits
+
+        # A language whose texts all lie in one fold has no model to try them on.
+        triable = [lang for lang, model in self.models.items() if model.is_trained.all()]
+        texts = labelled.where(F.col("lang").isin(triable))
+        scores = map_partitions(texts, score, "lang string, length bigint, bits double").dropna()
+        # Rounded, the values are few enough for exact percentiles over any number of texts.
+        length = F.pow(2, F.round(F.log2("length"), 1)).alias("length")
+        return scores.groupBy("lang", length, F.round("bits", 2).alias("bits")).count().toArrow()
+
+    def _entropies(self, texts: pa.Array, held_out: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Bits per character by language and text, infinite without a model, and the lengths."""
         ngrams, bounds = character_ngrams(texts)
         lengths = np.maximum(np.diff(bounds), 1)
-        encoded = pa.array(ngrams).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        languages = list(self.models) or [UNDETERMINED]
-        entropies = np.zeros((len(languages), len(texts)))
+        distinct, places = _encoded(ngrams)
+        variants = variant_of = 0
+        if held_out:
+            folds = _folds(ngrams, bounds)
+            variants, variant_of = slice(1, None), folds + 1
+            places = places * _FOLDS + np.repeat(folds, np.diff(bounds))
+        entropies = np.full((max(1, len(self.models)), len(texts)), np.inf)
         for row, model in zip(entropies, self.models.values()):
-            row[:] = row_sums(np.log2(model.probabilities(distinct))[places], bounds) / -lengths
+            logs = row_sums(np.log2(model.probabilities(distinct, variants)).take(places), bounds)
+            np.divide(logs, -lengths, out=row, where=model.is_trained[variant_of])
+        return entropies, lengths
+
+    def _judge(self, texts: pa.Array, held_out: bool) -> pa.StructArray:
+        entropies, lengths = self._entropies(texts, held_out)
+        languages = list(self.models) or [UNDETERMINED]
+        has_model = np.isfinite(entropies).any(axis=0)
+        entropies[:, ~has_model] = 0
 
         best, least = entropies.argmin(axis=0), entropies.min(axis=0)
         limits = np.array([self.limits.get(lang, np.inf) for lang in languages])[best]
         # Characters are not independent, so evidence is taken to grow with the root of the length.
         evidence = (least - np.vstack([entropies, limits])) * np.sqrt(lengths)
         scores = np.exp2(-np.logaddexp2.reduce(evidence))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        undetermined = ~(has_letter & bool(self.models))
+        has_letter = _has_letter(texts)
+        undetermined = ~(has_letter & has_model)
         return pa.record_batch(
             {
                 "lang_pred": pc.if_else(undetermined, UNDETERMINED, pa.array(languages).take(best)),
@@ -122,21 +150,60 @@ class LanguageIdentifier:
         ).to_struct_array()
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _encoded(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and the place of each n-gram among them."""
+    encoded = pa.array(ngrams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
+def _folds(ngrams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The fold of each text, which is the same for texts that the models cannot tell apart."""
+    return (mix(row_sums(ngrams, bounds, np.uint64)) % np.uint64(_FOLDS)).astype(np.int8)
+
+
 def _count_ngrams(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        for lang, withheld in set(zip(batch["lang"].to_pylist(), batch["withheld"].to_pylist())):
-            chosen = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["withheld"], withheld))
-            for part in slices([batch.filter(chosen)], _SLICE_BYTES):
-                tally = pc.value_counts(character_ngrams(part["text"])[0].view(np.int64))
-                ngrams, counts = (column.to_numpy() for column in tally.flatten())
-                yield pa.repeat(lang, len(ngrams)), ngrams, counts, counts * (not withheld)
-
-
-def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    seen = counts.filter(pc.field(column) > 0)
-    models = {}
-    for lang in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.field("lang") == lang)
-        ngrams = own["ngram"].to_numpy().view(np.uint64)
-        models[lang] = CharacterModel(ngrams, own[column].to_numpy())
-    return models
+        for lang in batch["lang"].unique():
+            for part in slices([batch.filter(pc.equal(batch["lang"], lang))], _SLICE_BYTES):
+                ngrams, bounds = character_ngrams(part["text"])
+                distinct, places = _encoded(ngrams)
+                cells = places * _FOLDS + np.repeat(_folds(ngrams, bounds), np.diff(bounds))
+                by_fold = np.bincount(cells, minlength=len(distinct) * _FOLDS).reshape(-1, _FOLDS)
+                n = by_fold.sum(axis=1)
+                yield pa.repeat(lang, len(n)), distinct.view(np.int64), n, *(n - by_fold.T)
+
+
+def _models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
+    share = max_ngrams // max(1, counts.select("lang").distinct().count())
+    kept = most_frequent(counts, share, by=["lang"]).toArrow()
+    languages = sorted(kept["lang"].unique().to_pylist())
+    return {lang: CharacterModel(*_of_language(kept, lang)) for lang in languages}
+
+
+def _of_language(table: pa.Table, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    own = table.filter(pc.field("lang") == lang)
+    columns = [own[name].to_numpy() for name in _COUNTS]
+    return own["ngram"].to_numpy().view(np.uint64), np.column_stack(columns)
+
+
+def _limits(
+    scores: pa.Table, languages: list[str], false_rejections: float, least_margin: float
+) -> dict[str, float]:
+    if not len(scores):
+        return {}
+    labels, bits, counts = (scores[name].to_numpy() for name in ("lang", "bits", "count"))
+    limits = {}
+    for lang in languages:
+        texts = counts * (labels == lang) if lang in labels else counts
+        median = _quantile(bits, texts, 0.5)
+        most = _quantile(bits, texts * (bits <= _STRAY_FACTOR * median), 1 - false_rejections)
+        limits[lang] = max(most, median + least_margin)
+    return limits
+
+
+def _quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
+    return float(np.quantile(values, share, weights=weights, method="inverted_cdf"))

@@ -22,7 +22,7 @@ from airside.session import build_session
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts in none of them or without a letter."""
-    return LanguageIdentifier.fit(docs).drop_rejected(docs)
+    return LanguageIdentifier.fit(docs).drop_rejected(docs, learned_from=True)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

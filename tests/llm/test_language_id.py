@@ -60,6 +60,17 @@ def test_probabilities_follow_the_definition_and_add_up_to_one():
         assert model.probabilities(every_next).sum() == pytest.approx(1)
 
 
+def test_a_variant_is_the_model_of_its_own_counts_alone():
+    ngrams = np.unique(character_ngrams(pa.array([text for text, _ in labelled_texts(0, 2)]))[0])
+    counts = np.random.default_rng(0).integers(0, 4, (len(ngrams), 3))
+
+    found = CharacterModel(ngrams, counts).probabilities(ngrams, slice(None))
+
+    for probabilities, own in zip(found.T, counts.T):
+        alone = CharacterModel(ngrams[own > 0], own[own > 0])
+        np.testing.assert_allclose(probabilities, alone.probabilities(ngrams))
+
+
 def test_held_out_texts_get_their_language_and_are_kept(spark, identifier):
     found = identifier.identify(frame(spark, labelled_texts(1, 100), SCHEMA))
 

@@ -1,6 +1,7 @@
 """The documents and the address in these tests are made up."""
 
 import random
+import string
 
 import pytest
 
@@ -49,6 +50,20 @@ def test_each_stage_makes_its_own_decision_and_leaves_the_rest_alone(spark, data
     assert values(encoded, "doc_id", "text") == values(docs, "doc_id", "text")
 
 
+def test_a_label_does_not_save_gibberish_or_another_script(spark, data_dir):
+    dice = random.Random(0)
+    # Gibberish in three scripts, made up for the test.
+    alphabets = string.ascii_lowercase, "абвгдежз", "漢字文章語"
+    strays = [" ".join(prose(dice, 200, letters)) for letters in alphabets]
+    copies = [strays[0], strays[1].upper() + " 42!"]
+    texts = [*map(text, range(80)), *strays, *copies]
+    docs = frame(spark, [(n, own, "xx", None, None) for n, own in enumerate(texts)], SCHEMA)
+
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+
+    assert values(kept, "doc_id") == list(range(80))
+
+
 def test_an_empty_table_passes_through_all_stages(spark, data_dir):
     frame(spark, [], SCHEMA).write.parquet(f"{data_dir}/documents.parquet")
 
