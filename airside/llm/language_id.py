@@ -8,7 +8,7 @@ their letters, and each model has a variant without each fold, by which to judge
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,31 +28,62 @@ _VERDICT = "struct<lang_pred string, score double, cross_entropy double, rejecte
 _FOLDS = 10
 _COUNTS = ["n", *(f"n_without_{fold}" for fold in range(_FOLDS))]
 _STRAY_FACTOR = 2
+# Three standard deviations of a normal distribution, in median absolute deviations.
+_NOISE_DEVIATIONS = 3 * 1.4826
 _SLICE_BYTES = 2 << 20
 
 
+@dataclass(frozen=True)
+class Limit:
+    """The bits per character that a language allows, which fall as a text gets longer.
+
+    A long text may lie ``margin`` above the ``median``, and a short one ``spread`` over the root of
+    its length. Both are extremes of a sample, so the usual ``noise`` of a score is allowed on top.
+    """
+
+    median: float = np.inf
+    margin: float = 0
+    spread: float = 0
+    noise: float = 0
+
+    @classmethod
+    def of(cls, scores: pa.Table, false_rejections: float) -> "Limit":
+        """A limit that rejects at most the given share of some held-out texts, strays aside.
+
+        Strays need clearly over twice the median. They count as wrongly labelled.
+        """
+        bits, lengths, texts = (scores[name].to_numpy() for name in ("bits", "length", "count"))
+        median, roots = _quantile(bits, texts, 0.5), np.sqrt(lengths)
+        excess = bits - median
+        noise = _NOISE_DEVIATIONS * _quantile(np.abs(excess) * roots, texts, 0.5)
+        texts = texts * (bits <= _STRAY_FACTOR * median + noise / roots)
+        margin = _quantile(excess, texts * lengths, 1 - false_rejections)
+        return cls(median, margin, _quantile(excess * roots, texts, 1 - false_rejections), noise)
+
+    def at(self, lengths: np.ndarray) -> np.ndarray:
+        roots = np.sqrt(lengths)
+        return self.median + np.maximum(self.margin, self.spread / roots) + self.noise / roots
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The model of each language, and the bits per character beyond which it rejects a text."""
 
     models: Mapping[str, CharacterModel]
-    limits: Mapping[str, float]
+    limits: Mapping[str, Limit]
 
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
         false_rejections: float = 0.001,
-        least_margin: float = 2.5,
         max_ngrams: int = 2_000_000,
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang`` of every row that has both.
 
         All texts are counted. To bound the models, each language keeps its equal share of
         ``max_ngrams``, the most frequent first. Every text is then scored without its fold, which
-        sets the limits: each rejects at most the share ``false_rejections`` of its language, and
-        lies at least ``least_margin`` bits above the median. Strays, which need over twice the
-        median, count as wrongly labelled and set no limit.
+        sets the :class:`Limit` of each language, to reject at most the share ``false_rejections``.
         """
         labelled = documents.dropna(subset=["text", "lang"]).select(
             whole_text().alias("text"), F.col("lang").cast("string")
@@ -65,7 +96,7 @@ class LanguageIdentifier:
         )
         models = _models(counts, max_ngrams)
         scores = cls(models, {})._held_out_scores(labelled)
-        return cls(models, _limits(scores, list(models), false_rejections, least_margin))
+        return cls(models, _limits(scores, list(models), false_rejections))
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, replacing namesakes.
@@ -134,7 +165,8 @@ class LanguageIdentifier:
         entropies[:, ~has_model] = 0
 
         best, least = entropies.argmin(axis=0), entropies.min(axis=0)
-        limits = np.array([self.limits.get(lang, np.inf) for lang in languages])[best]
+        allowed = np.array([self.limits.get(lang, Limit()).at(lengths) for lang in languages])
+        limits = allowed[best, np.arange(len(texts))]
         # Characters are not independent, so evidence is taken to grow with the root of the length.
         evidence = (least - np.vstack([entropies, limits])) * np.sqrt(lengths)
         scores = np.exp2(-np.logaddexp2.reduce(evidence))
@@ -190,19 +222,22 @@ def _of_language(table: pa.Table, lang: str) -> tuple[np.ndarray, np.ndarray]:
     return own["ngram"].to_numpy().view(np.uint64), np.column_stack(columns)
 
 
-def _limits(
-    scores: pa.Table, languages: list[str], false_rejections: float, least_margin: float
-) -> dict[str, float]:
+def _limits(scores: pa.Table, languages: list[str], false_rejections: float) -> dict[str, Limit]:
     if not len(scores):
         return {}
-    labels, bits, counts = (scores[name].to_numpy() for name in ("lang", "bits", "count"))
-    limits = {}
-    for lang in languages:
-        texts = counts * (labels == lang) if lang in labels else counts
-        median = _quantile(bits, texts, 0.5)
-        most = _quantile(bits, texts * (bits <= _STRAY_FACTOR * median), 1 - false_rejections)
-        limits[lang] = max(most, median + least_margin)
-    return limits
+    labels = scores["lang"].unique().to_pylist()
+    tried = {lang: scores.filter(pc.field("lang") == lang) for lang in labels}
+    limits = {lang: Limit.of(own, false_rejections) for lang, own in tried.items()}
+    # Moved to one median, languages do not widen the common limit by being unlike each other.
+    medians = np.array([limits[lang].median for lang in scores["lang"].to_pylist()])
+    moved = scores["bits"].to_numpy() - medians + Limit.of(scores, false_rejections).median
+    common = Limit.of(scores.drop_columns("bits").append_column("bits", [moved]), false_rejections)
+    for lang, limit in limits.items():
+        # So few texts cannot show so rare an extreme, and those of all languages help out.
+        if pc.sum(tried[lang]["count"]).as_py() * false_rejections < 1:
+            margin, spread = max(limit.margin, common.margin), max(limit.spread, common.spread)
+            limits[lang] = replace(limit, margin=margin, spread=spread)
+    return dict.fromkeys(languages, common) | limits
 
 
 def _quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:

@@ -90,6 +90,19 @@ def test_other_languages_are_rejected_and_texts_without_letters_undetermined(spa
     assert values(identifier.drop_rejected(table)) == values(table.where("doc_id IS NULL"))
 
 
+def test_long_texts_of_a_close_relative_go_and_short_clean_ones_stay(spark, identifier):
+    dice = random.Random(2)
+    one_more_letter = LETTERS["soft"] * 2 + "s"
+    relative = [(" ".join(prose(dice, 300, one_more_letter)), "relative") for _ in range(20)]
+    short = [(" ".join(prose(dice, 2, LETTERS["soft"])), "soft") for _ in range(200)]
+
+    found = identifier.identify(frame(spark, relative + short, SCHEMA))
+
+    assert set(values(found, "lang", "rejected")) == {("relative", True), ("soft", False)}
+    kept = values(found.where("NOT rejected"), "cross_entropy")
+    assert identifier.limits["soft"].at(len(relative[0][0])) < max(kept)
+
+
 def test_odd_texts_get_a_score(spark, identifier):
     scores = values(identifier.identify(documents(spark, enumerate(ODD_TEXTS))), "score")
 
