@@ -6,13 +6,17 @@ else. A symbol takes 16 bits, so an n-gram is one 64-bit number with its last sy
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airside.llm.arrays import SortedHashes, bounds_of, mix, ranges, row_sums, unpack
+from airside.llm.tables import most_frequent, stored
 
 ORDER = 4
 
@@ -43,7 +47,7 @@ class CharacterModel:
     """
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
-        self._orders: list[tuple[_HashedValues, _HashedValues]] = []
+        self._orders: dict[int, tuple[_HashedValues, _HashedValues]] = {}
         counts = np.column_stack([counts])
         self.is_trained = counts.any(axis=0)
         for order in range(ORDER, 0, -1):
@@ -51,7 +55,7 @@ class CharacterModel:
             _, context_of = np.unique(_contexts(ngrams, order), return_inverse=True)
             shares = np.maximum(counts - discounts, 0)
             shares /= np.maximum(_sums(context_of, counts), 1)[context_of]
-            self._add_order(order, ngrams, shares)
+            self._set_order(order, ngrams, shares)
             # A shorter n-gram counts once for each symbol that it has followed.
             ngrams, ending_of = np.unique(ngrams >> np.uint64(_SYMBOL_BITS), return_inverse=True)
             counts = _sums(ending_of, counts > 0)
@@ -62,17 +66,75 @@ class CharacterModel:
         A slice of variants gives a column for each.
         """
         probabilities = np.float64(2.0**-_SYMBOL_BITS)
-        for order, (own_shares, left_over) in enumerate(self._orders, 1):
+        for order, (own_shares, left_over) in sorted(self._orders.items()):
             endings = ngrams >> np.uint64(_SYMBOL_BITS * (ORDER - order))
             probabilities *= left_over.find(_contexts(endings, order), variants)
             probabilities += own_shares.find(endings, variants)
         return probabilities
 
-    def _add_order(self, order: int, ngrams: np.ndarray, shares: np.ndarray) -> None:
+    def _set_order(self, order: int, ngrams: np.ndarray, shares: np.ndarray) -> None:
         contexts, context_of = np.unique(_contexts(ngrams, order), return_inverse=True)
         left_over = np.maximum(1 - _sums(context_of, shares), np.finfo(float).eps)
         own_shares = _HashedValues(ngrams, shares, absent=0)
-        self._orders.insert(0, (own_shares, _HashedValues(contexts, left_over, absent=1)))
+        self._orders[order] = own_shares, _HashedValues(contexts, left_over, absent=1)
+
+
+def character_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
+    """The model of each ``lang``, from a stored table of the count ``n`` of each ``ngram``.
+
+    Further columns count for further variants. Only if there are over ``max_ngrams`` rows in all do
+    the largest languages lose their rarest n-grams. Discounts, context totals and continuation
+    counts still come from all rows, and the share of a lost n-gram goes to the next shorter ones.
+    """
+    names = counts.drop("lang", "ngram").columns
+    totals = sorted(counts.groupBy("lang").agg(F.count("*"), *map(F.sum, names)).collect())
+    sizes = {lang: size for lang, size, *_ in totals}
+    if sum(sizes.values()) <= max_ngrams:
+        table = counts.toArrow()
+        return {lang: CharacterModel(*_of_language(table, lang, names)) for lang in sizes}
+
+    models = {}
+    for lang, _, *sums in totals:
+        models[lang] = CharacterModel(np.zeros(0, np.uint64), np.zeros((0, len(names))))
+        models[lang].is_trained = np.array(sums) > 0
+    room = _room_per_language(list(sizes.values()), max_ngrams)
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:
+            ending = F.shiftrightunsigned("ngram", _SYMBOL_BITS).alias("ngram")
+            continuations = (F.count_if(F.col(name) > 0).alias(name) for name in names)
+            counts = stored(counts.groupBy("lang", ending).agg(*continuations))
+        table = _frequent_shares(counts, order, names, room).toArrow()
+        for lang, model in models.items():
+            model._set_order(order, *_of_language(table, lang, names))
+    return models
+
+
+def _room_per_language(sizes: Sequence[int], budget: int) -> int:
+    """The highest cap that fits the budget, as small languages leave their room to the others."""
+    smaller = bounds_of(np.sort(sizes))[:-1]
+    return int(np.max((budget - smaller) // np.arange(len(sizes), 0, -1)))
+
+
+def _frequent_shares(counts: DataFrame, order: int, names: Sequence[str], room: int) -> DataFrame:
+    """The most frequent n-grams of one order, with their discounted shares of their contexts."""
+    context = F.col("ngram").bitwiseAND((1 << _SYMBOL_BITS * (order - 1)) - 1)
+    rows = counts.withColumn("context", context)
+    totals = rows.groupBy("lang", "context").agg(F.array(*map(F.sum, names)).alias("totals"))
+    each = (_discount(F.count_if(F.col(name) == 1), F.count_if(F.col(name) == 2)) for name in names)
+    discounts = counts.groupBy("lang").agg(F.array(*each).alias("discounts"))
+    shares = {
+        name: F.greatest(F.col(name) - F.col("discounts")[at], F.lit(0))
+        / F.greatest(F.col("totals")[at], F.lit(1))
+        for at, name in enumerate(names)
+    }
+    kept = most_frequent(rows, room, by=["lang"]).join(totals, ["lang", "context"])
+    return kept.join(discounts, "lang").withColumns(shares).select("lang", "ngram", *names)
+
+
+def _of_language(table: pa.Table, lang: str, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    own = table.filter(pc.field("lang") == lang)
+    columns = [own[name].to_numpy() for name in names]
+    return own["ngram"].to_numpy().view(np.uint64), np.column_stack(columns)
 
 
 class _HashedValues:

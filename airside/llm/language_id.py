@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm.arrays import mix, row_sums
-from airside.llm.kneser_ney import CharacterModel, character_ngrams
-from airside.llm.tables import most_frequent, stored
+from airside.llm.kneser_ney import CharacterModel, character_models, character_ngrams
+from airside.llm.tables import stored
 from airside.llm.tasks import Batches, Columns, map_partitions, slices, text_function, whole_text
 from airside.operators.filters import where_computed
 
@@ -81,9 +81,9 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang`` of every row that has both.
 
-        All texts are counted. To bound the models, each language keeps its equal share of
-        ``max_ngrams``, the most frequent first. Every text is then scored without its fold, which
-        sets the :class:`Limit` of each language, to reject at most the share ``false_rejections``.
+        All texts are counted. The models keep ``max_ngrams`` between them, the most frequent first.
+        Every text is then scored without its fold, which sets the :class:`Limit` of each language
+        so that it rejects at most the share ``false_rejections``.
         """
         labelled = documents.dropna(subset=["text", "lang"]).select(
             whole_text().alias("text"), F.col("lang").cast("string")
@@ -94,7 +94,7 @@ class LanguageIdentifier:
             .groupBy("lang", "ngram")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        models = _models(counts, max_ngrams)
+        models = character_models(counts, max_ngrams)
         scores = cls(models, {})._held_out_scores(labelled)
         return cls(models, _limits(scores, list(models), false_rejections))
 
@@ -209,19 +209,6 @@ def _count_ngrams(batches: Batches) -> Iterator[Columns]:
                 yield pa.repeat(lang, len(n)), distinct.view(np.int64), n, *(n - by_fold.T)
 
 
-def _models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    share = max_ngrams // max(1, counts.select("lang").distinct().count())
-    kept = most_frequent(counts, share, by=["lang"]).toArrow()
-    languages = sorted(kept["lang"].unique().to_pylist())
-    return {lang: CharacterModel(*_of_language(kept, lang)) for lang in languages}
-
-
-def _of_language(table: pa.Table, lang: str) -> tuple[np.ndarray, np.ndarray]:
-    own = table.filter(pc.field("lang") == lang)
-    columns = [own[name].to_numpy() for name in _COUNTS]
-    return own["ngram"].to_numpy().view(np.uint64), np.column_stack(columns)
-
-
 def _limits(scores: pa.Table, languages: list[str], false_rejections: float) -> dict[str, Limit]:
     if not len(scores):
         return {}

@@ -125,6 +125,30 @@ def test_pruned_models_still_tell_the_languages_apart(spark):
     assert found.where("lang != lang_pred").isEmpty()
 
 
+def test_only_an_exceeded_total_prunes_and_what_is_kept_has_its_whole_counts(spark):
+    large = " ".join(prose(random.Random(0), 3_000, LETTERS["soft"]))
+    rows = [(large, "large"), ("tiny little text", "small")]
+    counts = {
+        lang: np.unique(character_ngrams(pa.array([text]))[0], return_counts=True)
+        for text, lang in rows
+    }
+    total = sum(len(ngrams) for ngrams, _ in counts.values())
+
+    def ratios_to_whole_models(max_ngrams):
+        models = LanguageIdentifier.fit(frame(spark, rows, SCHEMA), max_ngrams=max_ngrams).models
+        for lang, (ngrams, n) in counts.items():
+            after_unseen_symbol = ngrams | np.uint64(0xFFFF)
+            asked = np.append(ngrams, after_unseen_symbol)
+            whole = CharacterModel(ngrams, n).probabilities(asked)
+            yield np.split(models[lang].probabilities(asked) / whole, 2)
+
+    for ratios in ratios_to_whole_models(total):
+        np.testing.assert_allclose(ratios, 1, rtol=1e-5)
+    (longest, shorter), small = ratios_to_whole_models(total // 2)
+    np.testing.assert_allclose(np.append(small, shorter), 1, rtol=1e-5)
+    assert longest.min() < 0.9 and longest[counts["large"][1].argsort()[-100:]].min() > 0.9999
+
+
 def test_the_held_out_sample_documents_get_their_labels(spark, medium_data):
     labels = dict(sample_rows(medium_data, "documents", "doc_id", "lang"))
 
