@@ -4,6 +4,7 @@ The moved rows are first committed as one load of the archive. The raw loads tha
 then rewritten, which can be repeated, so the next run finishes a stopped one.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,43 @@ ARCHIVED_FLIGHTS = "archived_flights"
 
 # Notes in a load of the archive: the newest raw load that it drew on, and that the move is done.
 _DREW_ON, _MOVED = "_drew-on-", "_moved"
-_FLIGHT = ("id", "_lone_date")
+
+
+@dataclass(frozen=True)
+class _Move:
+    """Tells the rows of past flights from the others without bringing a flight's rows together.
+
+    A row's own date decides, unless its flight is ``mixed``: it has rows dated before the cut-off
+    and rows that are not. Only those flights are looked up by id.
+    """
+
+    before: Column
+    mixed: Lookup
+
+    @classmethod
+    def of(cls, rows: DataFrame, before: Column) -> "_Move":
+        flights = (
+            rows.where(F.col("id").isNotNull())
+            .select("id", (_schedule_date() < before).alias("is_before"))
+            .groupBy("id")
+            .agg(
+                F.bool_and("is_before").alias("_is_past"),
+                F.count_if("is_before").between(1, F.count("*") - 1).alias("is_mixed"),
+            )
+        )
+        return cls(before, Lookup.of(flights.where("is_mixed").drop("is_mixed")))
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``_is_past``, which is never null."""
+        if self.mixed.fits_broadcast():
+            known = self.mixed.attach(rows, ["id"])
+        else:
+            # Only a flight that was rescheduled across the cut-off overrules a valid date.
+            rescheduled = Lookup.of_stored(self.mixed.rows.where("NOT _is_past"))
+            dated = rescheduled.attach(rows.where(_schedule_date().isNotNull()), ["id"])
+            known = dated.union(self.mixed.attach(rows.where(_schedule_date().isNull()), ["id"]))
+        is_past = F.coalesce("_is_past", _schedule_date() < self.before, F.lit(False))
+        return known.withColumn("_is_past", is_past)
 
 
 def archive_flights(lake: Lake, before: date) -> None:
@@ -37,43 +74,45 @@ def archive_flights(lake: Lake, before: date) -> None:
     for load in archive.loads()[-1:]:
         _finish_move(live, archive, load)
 
-    rows = _keyed(live.read_loads(loads))
-    last_date = F.max(valid_date(F.col("scheduleDate"))).alias("last_date")
-    past = rows.groupBy(*_FLIGHT).agg(last_date).where(F.col("last_date") < F.lit(before))
+    rows = live.read_loads(loads)
+    move = _Move.of(rows, F.lit(before))
     load = max(archive.loads(), default=0) + 1
     with archive.new_load(load) as folder:
-        moved = _marked(rows, past).where("_is_past")
-        moved.drop("_lone_date", "_is_past").write.parquet(folder.path)
+        move.marked(rows).where("_is_past").drop("_is_past").write.parquet(folder.path)
         (folder / f"{_DREW_ON}{loads[-1]}").create()
-    _finish_move(live, archive, load)
+    _finish_move(live, archive, load, move)
 
 
-def _finish_move(live: Table, archive: Table, load: int) -> None:
+def _finish_move(live: Table, archive: Table, load: int, move: _Move | None = None) -> None:
     folder = archive.load_folder(load)
     if (folder / _MOVED).exists():
         return
     (newest,) = map(int, folder.names_after(_DREW_ON))
     rows = live.read_loads(number for number in live.loads() if number <= newest)
-    marked = _marked(
-        _keyed(rows.withColumn(LOAD, _load_of_row())), _keyed(archive.read_loads([load]))
-    )
-    touched = [row[0] for row in marked.where("_is_past").select(LOAD).distinct().collect()]
-    if touched:
+    move = move or _stopped_move(rows, archive.read_loads([load]))
+    marked = move.marked(rows.withColumn(LOAD, _load_of_row()))
+    if touched := [row[0] for row in marked.where("_is_past").select(LOAD).distinct().collect()]:
         # A load's ledger would go with its files.
         bundle_ledgers(live)
-        staying = marked.where(F.col(LOAD).isin(touched) & F.col("_is_past").isNull())
-        live.overwrite_loads(staying.drop("_lone_date", "_is_past"), touched)
+        # Each task sorts its rows by load before it writes them.
+        held = live.read_in_small_tasks(rows.schema.toDDL(), map(live.load_folder, touched))
+        staying = move.marked(held.withColumn(LOAD, _load_of_row())).where("NOT _is_past")
+        live.overwrite_loads(staying.drop("_is_past"), touched)
     (folder / _MOVED).create()
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    """Rows without an id move by their own date, so that date can stand for them."""
-    return rows.withColumn("_lone_date", F.when(F.col("id").isNull(), F.col("scheduleDate")))
+def _stopped_move(left: DataFrame, archived: DataFrame) -> _Move:
+    """The move that archived some rows, however many of them are still left in the raw table.
+
+    It took exactly the flights whose latest date is no later than the latest that it archived.
+    """
+    last_day = archived.agg(F.unix_date(F.max(_schedule_date()))).first()[0]
+    both = left.select("id", "scheduleDate").union(archived.select("id", "scheduleDate"))
+    return _Move.of(both, F.date_from_unix_date(F.lit(last_day).cast("int") + 1))
 
 
-def _marked(rows: DataFrame, past: DataFrame) -> DataFrame:
-    flights = past.select(*_FLIGHT).distinct().withColumn("_is_past", F.lit(True))
-    return Lookup.of(flights).attach(rows, _FLIGHT, null_safe=True)
+def _schedule_date() -> Column:
+    return valid_date(F.col("scheduleDate"))
 
 
 def _load_of_row() -> Column:

@@ -1,12 +1,16 @@
 """Reading results, and comparing them with those of SQL statements in any order of rows."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.builders import TABLE_SCHEMAS
 
@@ -49,6 +53,21 @@ def data_files(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether computing the rows takes a shuffle."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return bool(re.search(r"\bExchange\b", plan.getvalue()))
+
+
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")[-1]
+
+
+def most_rows_in_a_file(rows: DataFrame) -> int:
+    return values(rows.groupBy("_metadata.file_path").count(), "count")[-1]
+
+
 def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
     columns = ([_plain(value) for value in table[name].to_pylist()] for name in names)
     return sorted(zip(*columns), key=repr)

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from airside import Lake
 from airside.session import build_session
@@ -51,6 +52,20 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(spark, monkeypatch) -> list[DataFrame]:
+    """The DataFrames that get written during the test, in order."""
+    frames, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def noted(rows):
+        frames.append(rows)
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(noted))
+    return frames
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

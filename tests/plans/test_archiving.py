@@ -1,14 +1,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from airside.operators.lookup import BROADCAST_SETTING
 from airside.plans.archiving import ARCHIVED_FLIGHTS, archive_flights
 from airside.plans.ingestion import ingest_endpoint
 from airside.schemas import FLIGHTS
 from airside.sources.lake import Table
 from airside.streaming.runner import checkpoint_folder
-from tests.builders import record, response, responses
-from tests.compare import data_files, values
+from tests.builders import raw_flights, record, response, responses
+from tests.compare import data_files, is_shuffled, values
 from tests.stops import stop_at
 
 CUT_OFF = date(2025, 11, 20)
@@ -53,6 +55,37 @@ def test_a_stopped_move_is_finished_without_archiving_a_row_twice(filled, is_rew
     assert_past_flights_are_archived_once(filled)
 
 
+def test_an_undated_row_follows_its_flight_when_the_dated_ones_left_before_a_stop(spark, filled):
+    with stop_at(Table, "overwrite_loads"):
+        archive_flights(filled, CUT_OFF)
+    staying = raw_flights(spark, record("moved", day=0)).withColumn("load", F.lit(1))
+    filled.raw["flights"].overwrite_loads(staying, [1])
+
+    archive_flights(filled, date(2020, 1, 1))
+
+    assert_past_flights_are_archived_once(filled)
+
+
+def test_flights_move_alike_when_nothing_may_be_broadcast(filled, settings):
+    settings({BROADCAST_SETTING: "0"})
+
+    archive_flights(filled, CUT_OFF)
+
+    assert_past_flights_are_archived_once(filled)
+
+
+def test_no_row_is_shuffled_though_past_flights_exceed_a_broadcast(spark, lake, settings, written):
+    flights = [*(record(str(n)) for n in range(200)), record("0", day=5)]
+    lake.raw["flights"].append(raw_flights(spark, *flights, record("1", scheduleDate=None)), 0)
+    settings({BROADCAST_SETTING: "1000"})
+
+    archive_flights(lake, CUT_OFF)
+
+    assert [is_shuffled(rows) for rows in written] == [False] * 3
+    assert values(lake.raw["flights"].read(), "id") == ["0", "0"]
+    assert lake.raw[ARCHIVED_FLIGHTS].read().count() == 200
+
+
 def test_a_table_that_a_stream_follows_is_not_rewritten(lake):
     checkpoint_folder(lake.enriched["flights"].folder).create()
 
