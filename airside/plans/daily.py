@@ -72,7 +72,8 @@ def _rebuild_stale_days(lake: Lake, rules: Rules) -> list[str]:
     days = sorted({day for folder in folders for day in folder.partition_values(DAY)})
     if days:
         schema = ddl(ENRICHED_COLUMNS | _FIRST_STOP)
-        rows = enriched.read(schema, enriched.partition_folders(DAY, days))
+        # Each task sorts its rows by day before it writes them.
+        rows = enriched.read_in_small_tasks(schema, enriched.partition_folders(DAY, days))
         rebuilt = curate_flights(rows, rules, keep=_FIRST_STOP).withColumn(DAY, day_partition())
         curated.overwrite_partitions(rebuilt, DAY)
     curated.mark_built_from(*loads)

@@ -54,6 +54,6 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_behind_schedule()).alias("delayed_rows"),
             F.max("no_flights_in_airport").alias("no_flights_in_airport"),
             F.max("congestion_index").alias("congestion_index"),
-            F.max(daily.DAY).isin(rewritten).alias("is_rewritten"),
+            F.bool_or(F.col(daily.DAY).isin(rewritten)).alias("is_rewritten"),
         )
     )

@@ -1,9 +1,10 @@
 from airside.operators.curation import curate_flights
 from airside.operators.enrichment import enrich_flights
 from airside.plans import daily
+from airside.session import ROWS_IN_MEMORY_SETTING
 from airside.sources.lake import Table
 from tests.builders import raw_flights, record
-from tests.compare import assert_same_rows, data_files, values
+from tests.compare import assert_same_rows, data_files, most_rows_in_a_task, values
 from tests.stops import stop_at
 
 
@@ -38,6 +39,17 @@ def test_the_next_run_finishes_the_days_of_a_stopped_one(spark, lake):
     assert values(daily.read_curated_days(lake), "id") == ["1", "2"]
 
 
+def test_a_task_sorts_few_rows_however_many_days_are_rebuilt(spark, lake, settings, written):
+    settings({ROWS_IN_MEMORY_SETTING: "25", "spark.sql.files.minPartitionNum": "1"})
+    flights = raw_flights(spark, *(record(str(n), day=n % 12) for n in range(120)))
+
+    daily.refresh_days(flights, 0, lake)
+
+    (rebuilt,) = (rows for rows in written if "congestion_index" in rows.columns)
+    assert most_rows_in_a_task(rebuilt) <= 25
+    assert values(daily.read_curated_days(lake), "no_flights_in_airport") == [10] * 120
+
+
 def test_every_garbled_date_has_a_partition_of_its_own(spark):
     garbled = spark.range(50_000).selectExpr("concat('2025-11-18T', id) AS scheduleDate")
 
