@@ -59,7 +59,8 @@ def fold_repeats(rows: DataFrame) -> DataFrame:
 
 def compact_flights(lake: Lake) -> DataFrame:
     """Overwrite a copy of the raw flights without exact repeats, and return the stored rows."""
-    return lake.enriched[COMPACTED_FLIGHTS].overwrite(fold_repeats(lake.raw["flights"].read()))
+    rows = lake.raw["flights"].read_in_small_tasks()
+    return lake.enriched[COMPACTED_FLIGHTS].overwrite(fold_repeats(rows))
 
 
 def leftovers(lake: Lake) -> list[Folder]:

@@ -1,6 +1,7 @@
 from airside.plans import housekeeping
+from airside.session import ROWS_IN_MEMORY_SETTING
 from tests.builders import raw_flights, record
-from tests.compare import assert_same_rows, values
+from tests.compare import assert_same_rows, most_rows_in_a_file, values
 
 
 def test_every_row_ends_up_whole_in_either_the_valid_or_the_quarantined_table(spark, lake):
@@ -29,3 +30,16 @@ def test_maps_are_equal_in_any_order_but_null_empty_and_blank_ones_differ(spark,
     lake.raw["flights"].overwrite(raw_flights(spark, *(record(route=route) for route in routes)))
 
     assert values(housekeeping.compact_flights(lake), "copies") == [1, 1, 1, 2]
+
+
+def test_a_task_groups_few_rows_however_few_partitions_the_session_has(spark, lake, settings):
+    settings({ROWS_IN_MEMORY_SETTING: "50", "spark.sql.shuffle.partitions": "1"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    flights = raw_flights(spark, *(record(str(n)) for n in range(200)))
+    for load in range(3):
+        lake.raw["flights"].append(flights, load)
+
+    compacted = housekeeping.compact_flights(lake)
+
+    assert most_rows_in_a_file(compacted) <= 50
+    assert values(compacted, "copies") == [3] * 200
