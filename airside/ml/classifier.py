@@ -5,9 +5,8 @@ delays rather than foreseeing them. ``airside.ml.forecasts`` uses the timetable
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.punctuality import is_measured
 from airside.ml.features import (
     FEATURES,
     LABEL,
@@ -26,7 +26,6 @@ from airside.ml.features import (
     CategoryRanks,
     labelled_examples,
     log_loss,
-    split_cases,
     weighted_cases,
     weighted_mean,
     with_label,
@@ -139,15 +138,15 @@ class DelayModel:
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model together with its test cases, and a way to the rows it was split from."""
+    """A fitted model together with its test cases and the rows it was split from."""
 
     model: DelayModel
-    split_rows: Callable[[], DataFrame]
+    split_rows: DataFrame
     holdout: DataFrame
 
     def scored_rows(self) -> DataFrame:
         """Every curated row with its label, split and scores."""
-        return self.model.score(self.split_rows())
+        return self.model.score(self.split_rows)
 
     def scored_holdout(self) -> DataFrame:
         """The weighted test cases with their scores."""
@@ -158,13 +157,9 @@ def train_delay_model(
     curated: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> Training:
     """Split the stored curated flights at random and fit the model on the training rows."""
-    rows, split = with_label(curated), F.col("split_name")
-    cases = materialise(split_cases(rows, test_share, seed))
-    return Training(
-        DelayModel.fit(cases.where(split == TRAIN)),
-        partial(with_random_split, rows, test_share, seed),
-        cases.where(split == TEST),
-    )
+    rows, split = with_random_split(with_label(curated), test_share, seed), F.col("split_name")
+    cases = materialise(weighted_cases(rows.where(is_measured()), "split_name"))
+    return Training(DelayModel.fit(cases.where(split == TRAIN)), rows, cases.where(split == TEST))
 
 
 def all_cases(curated: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from airside.functions.punctuality import is_behind_schedule, is_measured
 from airside.operators.filters import where_computed
-from airside.operators.lookup import Lookup, rows_per_task
+from airside.operators.lookup import Lookup
+from airside.operators.ordered import hot_keys
+from airside.sources.scratch import stored_meanwhile
 
 # The classifier's inputs: four measures of load, and four categories that enter by rank.
 LOADS = ("traffic_hour", "no_flights_in_airport", "no_flights_in_terminal", "congestion_index")
@@ -25,6 +27,9 @@ TEST_SHARE = 0.2
 SEED = 42
 _STEPS = 1_000_000
 
+# The draw is kept as one bit per row, in words, for each block of a file's successive rows.
+_WORD_BITS, _BLOCK_WORDS = 64, 64
+
 
 def with_label(flights: DataFrame) -> DataFrame:
     """Add ``is_delayed``: 1 for a flight that is behind schedule, else 0."""
@@ -42,26 +47,45 @@ def with_random_split(
     """Add ``split_name``, drawn row by row; rows that teach nothing are excluded.
 
     The draw depends on the seed, a row's content and its number among its exact copies, and so
-    not on how the rows are stored. ``flights`` must be read from Parquet files.
+    not on how the rows are stored. ``flights`` must be read from Parquet files: only a hash and
+    the place of each row are shuffled, and the outcome is joined back by place as one bit a row.
     """
-    numbered = _with_copy_numbers(flights.withColumn("_lot", _content_lot(flights, seed)))
-    copy = F.col("_copy")
-    is_test = _held_out_among(copy, test_share) > _held_out_among(copy - 1, test_share)
+    placed = flights.withColumns(_stored_place())
+    lots = placed.select(_content_lot(flights, seed).alias("_lot"), *_stored_place())
+    with stored_meanwhile(lots) as stored:
+        held_out = Lookup.of(_held_out_bits(stored, test_share))
+    is_test = F.getbit(F.get("_held_out", F.col("_word")), F.col("_bit")) == 1
     side = F.when(~is_measured(), EXCLUDED).when(is_test, TEST).otherwise(TRAIN)
-    return numbered.withColumn("split_name", side).drop("_lot", "_copy")
+    drawn = held_out.attach(placed, ["_block"]).withColumn("split_name", side)
+    return drawn.drop("_held_out", *_stored_place())
+
 
+def _stored_place() -> dict[str, Column]:
+    row = F.col("_metadata.row_index")
+    word = F.floor(row / _WORD_BITS)
+    return {
+        "_block": F.xxhash64("_metadata.file_path", F.floor(word / _BLOCK_WORDS)),
+        "_word": (word % _BLOCK_WORDS).cast("int"),
+        "_bit": (row % _WORD_BITS).cast("int"),
+    }
 
-def split_cases(flights: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """The weighted cases of both sides of :func:`with_random_split`, from counts of copies."""
-    examples = flights.withColumn("_lot", _content_lot(flights, seed)).where(is_measured())
-    tested = _held_out_among(F.col("count"), test_share)
+
+def _held_out_bits(lots: DataFrame, test_share: float) -> DataFrame:
+    """Each ``_block`` with its words of bits as ``_held_out``; null for a word with none set."""
+    copy = F.col("_copy")
+    is_test = _held_out_among(copy, test_share) > _held_out_among(copy - 1, test_share)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bit"))
+    every_word = F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1))
     return (
-        examples.groupBy("_lot", *INPUTS, LABEL)
-        .count()
-        .groupBy(*INPUTS, LABEL)
-        .agg(F.sum(F.col("count") - tested).alias(TRAIN), F.sum(tested).alias(TEST))
-        .unpivot([*INPUTS, LABEL], [TRAIN, TEST], "split_name", WEIGHT)
-        .where(F.col(WEIGHT) > 0)
+        _with_copy_numbers(lots)
+        .where(is_test)
+        .repartition("_block")
+        .groupBy("_block", "_word")
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy("_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "bits"))).alias("words"))
+        .withColumn("_held_out", F.transform(every_word, lambda word: F.col("words")[word]))
+        .drop("words")
     )
 
 
@@ -82,23 +106,18 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
 
     Copies too many for one task are numbered per stored block, on from those of earlier blocks.
     """
-    limit = rows_per_task(rows)
-    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / limit))
-    placed = rows.withColumn("_block", block)
-    copies = Window.partitionBy("_lot")
-    earlier = F.sum("count").over(copies.orderBy("_block")) - F.col("count")
+    earlier = F.sum("count").over(Window.partitionBy("_lot").orderBy("_block")) - F.col("count")
     offsets = Lookup.of(
-        placed.groupBy("_lot", "_block")
+        rows.join(hot_keys(rows, ["_lot"]).join_side(), "_lot", "left_semi")
+        .groupBy("_lot", "_block")
         .count()
-        .withColumns({"_earlier": earlier, "total": F.sum("count").over(copies)})
-        .where(F.col("total") > limit)
-        .drop("count", "total")
+        .select("_lot", "_block", earlier.alias("_earlier"))
     )
-    place = F.row_number().over(Window.partitionBy("_lot", "_earlier").orderBy("_lot"))
+    place = F.row_number().over(Window.partitionBy("_lot", "_earlier").orderBy(*_stored_place()))
     return (
-        offsets.attach(placed, ["_lot", "_block"])
+        offsets.attach(rows, ["_lot", "_block"])
         .withColumn("_copy", F.zeroifnull("_earlier") + place)
-        .drop("_block", "_earlier")
+        .drop("_earlier")
     )
 
 

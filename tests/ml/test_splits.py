@@ -10,7 +10,7 @@ from airside.queries.models import delay_model_metrics, holdout_split_by_flight
 from airside.queries.sql import statement
 from airside.schemas import STATUS
 from tests.builders import raw_flights, record
-from tests.compare import assert_same_rows, run_sql, values
+from tests.compare import assert_same_rows, is_shuffled, run_sql, values
 
 
 def test_copies_are_drawn_one_by_one_and_alike_however_they_are_stored(spark, lake, settings):
@@ -30,6 +30,20 @@ def test_copies_are_drawn_one_by_one_and_alike_however_they_are_stored(spark, la
     assert abs(len(draws[0]) - 1800) < 4 * math.sqrt(9000 * 0.2 * 0.8)
 
 
+def test_one_of_five_copies_is_held_out_without_shuffling_the_rows(spark, lake):
+    rows = spark.range(20_005, numPartitions=2).select(
+        (F.col("id") % 4001).alias("id"),
+        F.lit(0).alias("delay_minutes"),
+        F.lit("OnTime").alias(STATUS),
+    )
+
+    split = with_random_split(lake.curated["flights"].overwrite(rows))
+
+    assert not is_shuffled(split)
+    assert values(split.where("split_name = 'test'"), "id") == list(range(4001))
+    assert_same_rows(split.drop("split_name"), rows)
+
+
 def test_the_model_does_not_depend_on_spreading_or_broadcasting(spark, small_data, settings):
     usual = delay_model_metrics(spark, small_data).first()
     settings({BROADCAST_SETTING: "0", "spark.sql.files.maxPartitionBytes": "4k"})
