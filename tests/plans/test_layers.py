@@ -2,8 +2,9 @@ from airside import Rules
 from airside.plans import layers
 from airside.queries.dataset import Dataset
 from airside.schemas import AIRLINES, CURATED_COLUMNS, STATUS
-from tests.builders import frame, record, response, responses
-from tests.compare import data_files, values
+from airside.session import ROWS_IN_MEMORY_SETTING
+from tests.builders import frame, raw_flights, record, response, responses
+from tests.compare import data_files, is_shuffled, most_rows_in_a_file, values
 from tests.stops import stop_at
 
 
@@ -32,6 +33,20 @@ def test_a_refresh_resumes_after_a_stop_and_rebuilds_only_when_something_changed
     assert values(lake.insights[layers.PREDICTIONS].read(), STATUS) == ["Delayed", "Early", "Late"]
 
 
+def test_a_refresh_moves_flights_up_in_even_tasks_and_unshuffled(spark, lake, settings, written):
+    settings({ROWS_IN_MEMORY_SETTING: "25", "spark.sql.files.minPartitionNum": "1"})
+    files = spark.sparkContext.defaultParallelism + 4
+    history = raw_flights(spark, *(record(str(n), delay=n % 40) for n in range(10 * files)))
+    lake.raw["flights"].append(history.coalesce(1).repartition(files), load=0)
+
+    layers.refresh_lake(responses(spark, response(1, [record("new")])), lake)
+
+    assert [is_shuffled(rows) for rows in written if "IsIn_EU" in rows.columns] == [False] * 3
+    assert lake.insights[layers.PREDICTIONS].read().count() == 10 * files + 1
+    for layer in (lake.enriched, lake.curated):
+        assert most_rows_in_a_file(layer["flights"].read()) <= 25
+
+
 def test_a_clean_dimension_moves_up_with_its_repeats_and_new_columns(spark, lake):
     row = ("XA", None, 417, " Zephyr")
     lake.raw["airlines"].append(frame(spark, [row, row], AIRLINES.raw_schema), load=0)
