@@ -4,7 +4,7 @@ from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airside.operators import dimensions
@@ -13,7 +13,7 @@ from airside.plans import layers, merges
 from airside.plans.daily import FLIGHTS_BY_DAY, read_curated_days
 from airside.rules import DEFAULT_RULES, Rules
 from airside.schemas import AIRCRAFT_TYPES, AIRLINES, DESTINATIONS, ENDPOINTS, FLIGHTS, Endpoint
-from airside.session import in_parallel, spread
+from airside.session import in_parallel, in_small_tasks, spread
 from airside.sources.catalog import create_database, register, register_view
 from airside.sources.csv_files import read_csv, write_csv
 from airside.sources.lake import Lake, Namespace, Table
@@ -131,7 +131,13 @@ class _PublishedTable(Table):
     name: str
 
     def read(self, schema: str | None = None) -> DataFrame:
-        rows = self.spark.table(self.name)
+        return self._read_in(self.spark, schema)
+
+    def read_in_small_tasks(self, schema: str | None = None) -> DataFrame:
+        return in_small_tasks(self.spark, partial(self._read_in, schema=schema))
+
+    def _read_in(self, spark: SparkSession, schema: str | None) -> DataFrame:
+        rows = spark.table(self.name)
         return rows.select(*StructType.fromDDL(schema).names) if schema else rows
 
 

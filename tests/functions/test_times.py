@@ -1,4 +1,5 @@
 from datetime import UTC, date, datetime
+from itertools import product
 
 from airside.functions import times
 from tests.builders import evaluate
@@ -54,6 +55,22 @@ def test_minutes_are_utc_with_the_seconds_cut_off(spark):
     assert evaluate(spark, by_way_of_the_instant, READABLE) == expected
 
 
+def test_replacing_the_hour_agrees_with_reading_on_any_day_and_at_any_offset(spark):
+    days = product((0, 1900, 2024, 9999), range(14), range(33))
+    clocks = product(range(25), "+-", range(20), ("00", "30"))
+    texts = [
+        *READABLE,
+        *UNREADABLE,
+        *(f"{year:04}-{month:02}-{day:02}T12:59:59.9+01:00" for year, month, day in days),
+        *(f"2025-12-31T{hour:02}:05:00{sign}{off:02}:{rest}" for hour, sign, off, rest in clocks),
+        *(f"2025-11-18T07:{end}" for end in ("60:00+01:00", "05:60+01:00", "05:00+01:00\n")),
+    ]
+
+    expected = evaluate(spark, lambda text: times.minute_text(times.iso_minute(text)), texts)
+
+    assert evaluate(spark, times.iso_minute_text, texts) == expected
+
+
 def test_days_are_utc_days(spark):
     days = evaluate(spark, lambda text: times.utc_date(times.iso_instant(text)), READABLE)
 

@@ -1,3 +1,5 @@
+from hashlib import sha512
+
 from airside import Rules
 from airside.plans import layers
 from airside.queries.dataset import Dataset
@@ -47,6 +49,20 @@ def test_a_refresh_moves_flights_up_in_even_tasks_and_unshuffled(spark, lake, se
         assert most_rows_in_a_file(layer["flights"].read()) <= 25
 
 
+def test_a_refresh_divides_large_loads_among_tasks_up_to_the_predictions(spark, lake, settings):
+    settings({ROWS_IN_MEMORY_SETTING: "2000", "spark.sql.files.minPartitionNum": "1"})
+    # Long ids keep the files from being mostly footer.
+    records = [record(sha512(b"%d" % n).hexdigest(), delay=n % 40) for n in range(12_000)]
+    lake.raw["flights"].append(raw_flights(spark, *records[:6000]).coalesce(1), load=0)
+
+    layers.refresh_lake(responses(spark, response(1, records[6000:])), lake)
+
+    tables = lake.enriched["flights"], lake.curated["flights"], lake.insights[layers.PREDICTIONS]
+    for table in tables:
+        assert table.read().count() == 12_000
+        assert most_rows_in_a_file(table.read()) <= 3000
+
+
 def test_a_clean_dimension_moves_up_with_its_repeats_and_new_columns(spark, lake):
     row = ("XA", None, 417, " Zephyr")
     lake.raw["airlines"].append(frame(spark, [row, row], AIRLINES.raw_schema), load=0)

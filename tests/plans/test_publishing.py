@@ -56,6 +56,16 @@ def test_layers_built_through_the_catalog_have_the_rows_and_nulls_of_their_sql(s
             assert (*name.split("."), column, table.num_rows, table[column].null_count) in counted
 
 
+def test_each_layer_reads_its_flights_by_their_catalog_name(spark, odd_data, written, capsys):
+    layers.publish_tables(spark, odd_data)
+
+    flights = [rows for rows in written if "IsIn_EU" in rows.columns]
+    assert len(flights) == 3
+    for rows in flights:
+        rows.explain()
+        assert "FileScan parquet spark_catalog." in capsys.readouterr().out
+
+
 def test_the_star_is_the_same_from_the_days_as_from_the_raw_rows(spark, odd_data):
     lake = Dataset(spark, odd_data).lake_with_copied_history()
     daily.refresh_days_from_raw(lake)

@@ -71,6 +71,17 @@ def test_an_overwrite_that_fails_leaves_the_old_rows(spark, lake, load):
     assert table.read().columns == ["id"]
 
 
+def test_a_first_overwrite_that_fails_leaves_nothing_and_can_be_tried_again(spark, lake):
+    table = lake.curated["numbers"]
+    rows = spark.range(4, numPartitions=1)
+
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(rows.where(F.assert_true(F.col("id") < 3, "lost").isNull()))
+
+    assert table.loads() == leftovers(lake) == []
+    assert values(table.overwrite(rows)) == [0, 1, 2, 3]
+
+
 def test_a_layer_may_live_elsewhere(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), raw=str(tmp_path / "archive"))
 

@@ -14,3 +14,18 @@ def test_tasks_are_sized_by_rows_and_the_callers_settings_stay(spark, lake, sett
     assert most_rows_in_a_task(rows) <= 100
     assert rows.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Baku"
     assert spark.conf.getAll == before
+
+
+def test_what_one_task_wrote_is_read_in_small_tasks(spark, lake, settings):
+    settings({ROWS_IN_MEMORY_SETTING: "4000", "spark.sql.files.minPartitionNum": "1"})
+    rows = spark.range(40_000, numPartitions=1).selectExpr("xxhash64(id) AS number")
+    lake.raw["appended"].append(rows, load=1)
+    lake.raw["new"].overwrite(rows)
+    for name, load in (("replaced", 0), ("gathered", 1)):
+        lake.raw[name].append(rows.limit(1), load)
+        lake.raw[name].overwrite(rows)
+
+    for name in ("appended", "new", "replaced", "gathered"):
+        stored = lake.raw[name].read_in_small_tasks()
+        assert stored.count() == 40_000
+        assert most_rows_in_a_task(stored) <= 5000
